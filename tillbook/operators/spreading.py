@@ -1,0 +1,19 @@
+"""Keeping the cluster busy on inputs that arrive in only a few pieces."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_RUN_LENGTH = 2048
+
+
+def use_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal a file scan out over all cores if it would leave most of them idle; large scans stay as they are.
+
+    Rows move in runs, which keeps the lines of a basket next to each other for later aggregation.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if 2 * scan.rdd.getNumPartitions() > cores:
+        return scan
+    return scan.repartition(cores, F.expr(f"monotonically_increasing_id() div {_RUN_LENGTH}"))
