@@ -82,7 +82,7 @@ class Feed:
         behind = {name: target for name, target in tables.items() if target[0].tag(progress, -1) < delivery}
         if behind:
             routed = self.route(use_all_cores(raw), warehouse.parameters)
-            write_routed(routed, behind, append=True, tags={progress: delivery})
+            write_routed(routed, behind, replacing=(), tags={progress: delivery})
 
     def route(self, raw: DataFrame, parameters: Parameters) -> DataFrame:
         return derive(

@@ -20,14 +20,22 @@ from tillbook.functions.parsing import BOOL, DATE, INT, matches
 from tillbook.functions.rules import literal
 from tillbook.operators.frames import derive, summarize
 from tillbook.operators.joins import lookup
-from tillbook.sources.layouts import AMOUNT, CODES, PERCENTAGE, PRICE, RESCUED, TRANSACTIONS, Layout
+from tillbook.sources.layouts import (
+    AMOUNT,
+    BATCH_ID_FORM,
+    CODES,
+    PERCENTAGE,
+    PRICE,
+    RESCUED,
+    TRANSACTIONS,
+    Layout,
+    file_date,
+)
 from tillbook.sources.tables import Table
 from tillbook.warehouse import Warehouse
 
 REPAIRED, UNREPAIRABLE = "REPAIRED", "UNREPAIRABLE"
 
-BATCH_ID_FORM = "BATCH_[0-9A-F]{16}"
-
 
 def _rewritten(text: str, pattern: str, replacement: str) -> str:
     """``text`` rewritten if the whole of it has the form ``pattern``, else null."""
@@ -56,10 +64,9 @@ def _implied_line_values() -> dict[str, tuple[str, str]]:
     """For each derivable column of a till line: when it needs deriving, and from what."""
     value = TRANSACTIONS.value
     day = value("order_date")
-    file_day = _rewritten("source_file", "[^_]*_([0-9]{4})([0-9]{2})([0-9]{2})_.*", "$1-$2-$3")
     return {
         "batch_id": ("coalesce(trim(batch_id), '') = ''", f"regexp_substr(source_file, '{BATCH_ID_FORM}')"),
-        "ingestion_date": (f"isnull({value('ingestion_date')})", file_day),
+        "ingestion_date": (f"isnull({value('ingestion_date')})", f"string({file_date('source_file')})"),
         "promo_week_id": (
             f"{matches('trim(promo_week_id)', PROMO_WEEK_FORM)} IS NOT TRUE AND isnotnull({day})",
             promo_week_id(day),
@@ -133,7 +140,7 @@ def _deliver(warehouse: Warehouse, feed: Feed, attempt: int) -> None:
     delivery = warehouse.repairs(feed.layout) / f"attempt-{attempt}"
     if not delivery.exists():
         repaired = _repair_log(warehouse, feed).read([str(attempt)]).where(f"outcome = '{REPAIRED}'")
-        draft = warehouse.new_draft()
+        draft = warehouse.location.new_draft()
         repaired.selectExpr("repaired_row.*", "source_file").write.parquet(draft.uri)
         draft.move_to(delivery)
 

@@ -4,8 +4,14 @@ from __future__ import annotations
 
 import re
 from dataclasses import astuple, dataclass
+from datetime import date
 from decimal import Decimal
 
+# The last business day that a load should reach, and the period that the price history should cover,
+# wherever a caller does not name others.
+DEFAULT_END_DATE = date(2025, 8, 31)
+DEFAULT_PRICE_PERIOD = (date(2024, 7, 1), date(2025, 12, 31))
+
 _NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
 
 

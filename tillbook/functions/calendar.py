@@ -24,6 +24,9 @@ def year_month(day: str) -> str:
     return f"substr(string({day}), 1, 7)"
 
 
+ORDER_MONTH = year_month("order_date")
+
+
 def utc_hour(instant: str) -> str:
     return f"int(pmod(unix_seconds({instant}), 86400) div 3600)"
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tillbook.functions.amounts import per, total
-from tillbook.functions.calendar import utc_hour
+from tillbook.functions.calendar import ORDER_MONTH, utc_hour
 from tillbook.functions.keys import surrogate_key
 from tillbook.functions.rules import first_match
 from tillbook.gold import figures
@@ -63,7 +63,7 @@ def summarize_baskets(sales: DataFrame, stores: DataFrame) -> DataFrame:
     )
 
 
-@dataset("gold")
+@dataset("gold", partition_by=ORDER_MONTH)
 def basket_analysis(warehouse: Warehouse) -> DataFrame:
     return summarize_baskets(fact_sales(warehouse), dim_store(warehouse))
 

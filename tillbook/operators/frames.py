@@ -80,3 +80,8 @@ def as_rows(wide: DataFrame, records: Iterable[Mapping[str, str]], keep: Sequenc
     """Turn each row into several: one per record, which gives an expression for each new column."""
     structs = (", ".join(f"'{name}', {value}" for name, value in record.items()) for record in records)
     return wide.selectExpr(*keep, f"inline(array({', '.join(f'named_struct({fields})' for fields in structs)}))")
+
+
+def distinct_values(rows: DataFrame, expression: str) -> list:
+    """The sorted values of an expression that can only have few of them, such as a month or a day."""
+    return sorted(value for (value,) in rows.selectExpr(expression).distinct().collect())

@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame
 
 from tillbook.bronze import feeds
 from tillbook.bronze.feed_rules import RETRY_MARK
+from tillbook.functions.calendar import ORDER_MONTH
 from tillbook.functions.keys import content_hash
 from tillbook.operators.copies import collapse_rare_repeats, conflicting_rows
 from tillbook.operators.frames import derive, stack, summarize
 from tillbook.operators.joins import lookup
 from tillbook.sources.layouts import TRANSACTIONS
+from tillbook.sources.tables import Tags
 from tillbook.warehouse import Dataset, Warehouse, dataset, routed_datasets
 
 # A retry may come in another batch, on another day and with another flag, and is still the same line.
@@ -31,13 +33,23 @@ PREFERENCE = (
 
 # Enough to find a line's Bronze row, which has the rest of its provenance.
 TRACE = ("fingerprint", "source_file", "source_file_path", "ingested_at")
+LINE_COLUMNS = (*feeds.TILL_LINES.typed_columns, "warning_codes", *TRACE)
 
+# The tag that says how much of Bronze the collapsed lines cover.
+BRONZE_POSITION = "bronze_position"
 
-@dataset("silver")
-def collapsed_lines(warehouse: Warehouse) -> DataFrame:
-    """One row per record hash, marked ``has_conflict`` if the hash was used for different payloads."""
-    accepted = feeds.transactions(warehouse).select(*feeds.TILL_LINES.typed_columns, "warning_codes", *TRACE)
-    return collapse_rare_repeats(accepted, "record_hash", PAYLOAD, PREFERENCE)
+
+def _collapse_all_lines(warehouse: Warehouse, tags: Tags) -> None:
+    accepted = feeds.transactions(warehouse).selectExpr(*LINE_COLUMNS)
+    collapsed_lines.table(warehouse).write(
+        collapse_rare_repeats(accepted, "record_hash", PAYLOAD, PREFERENCE),
+        partition_by=ORDER_MONTH if warehouse.partitioned else None,
+        tags={**tags, BRONZE_POSITION: feeds.transactions.table(warehouse).position()},
+    )
+
+
+# One row per record hash, marked ``has_conflict`` if the hash was used for different payloads.
+collapsed_lines = Dataset("silver", "collapsed_lines", _collapse_all_lines)
 
 
 def deduplicated(collapsed: DataFrame) -> DataFrame:

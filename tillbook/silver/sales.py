@@ -6,7 +6,7 @@ take almost no room in Parquet, and they spare most marts a join of the fact wit
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from tillbook.bronze.feed_rules import LATE_ARRIVAL, LINE_TOTAL
 from tillbook.config import Parameters
 from tillbook.functions.amounts import money
-from tillbook.functions.calendar import is_sunday, utc_hour
+from tillbook.functions.calendar import ORDER_MONTH, is_sunday, utc_hour
 from tillbook.functions.keys import surrogate_key
 from tillbook.functions.rules import Rules, apart, broken_rules, carried, first_match
 from tillbook.operators.frames import derive, summarize
@@ -185,10 +185,11 @@ def classify_lines(
     )
 
 
-def _route(warehouse: Warehouse) -> DataFrame:
+def classified_lines(warehouse: Warehouse, months: Collection[str] | None = None) -> DataFrame:
+    """The warehouse's lines, or those of some order months, classified."""
     inputs = warehouse.together(dim_store, dim_terminal, dim_customer, dim_product, dim_price, *disputed_keys)
-    dimensions, disputed = Dimensions(*inputs[:5]), inputs[5:]
-    return classify_lines(deduplicated(collapsed_lines(warehouse)), dimensions, disputed, warehouse.parameters)
+    lines = deduplicated(collapsed_lines.table(warehouse).read(months))
+    return classify_lines(lines, Dimensions(*inputs[:5]), inputs[5:], warehouse.parameters)
 
 
 _LINE = [
@@ -205,11 +206,13 @@ _SALE = """price_version_sk order_hour arrival_delay_days is_late_arrival custom
     loyalty_points_earned coupon_applied coupon_code is_private_label terminal_type is_self_checkout cashier_id
     promo_week_id is_promo_period is_promo_price""".split()
 
+DESTINATIONS = {
+    "fact_sales": [*_LINE, *_KEYS, *_SALE],
+    "sales_review": [*_LINE, "net_revenue_eur", "effective_list_price_eur", "review_reasons"],
+    "fact_voids": [*_LINE, *_KEYS, "net_revenue_eur"],
+    "voids_review": [*_LINE, "net_revenue_eur", "review_reasons"],
+}
+
 fact_sales, sales_review, fact_voids, voids_review = routed_datasets(
-    "silver",
-    _route,
-    fact_sales=[*_LINE, *_KEYS, *_SALE],
-    sales_review=[*_LINE, "net_revenue_eur", "effective_list_price_eur", "review_reasons"],
-    fact_voids=[*_LINE, *_KEYS, "net_revenue_eur"],
-    voids_review=[*_LINE, "net_revenue_eur", "review_reasons"],
+    "silver", classified_lines, partition_by=ORDER_MONTH, **DESTINATIONS
 )

@@ -24,8 +24,13 @@ PROVENANCE = {
     "ingested_at": "current_timestamp()",
 }
 
-# Spark reports file names percent-encoded, with any plus sign left as it is.
-FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+
+def decoded(uri: str) -> str:
+    """Spark reports file names and paths percent-encoded, with any plus sign left as it is."""
+    return f"url_decode(replace({uri}, '+', '%2B'))"
+
+
+FILE_NAME = decoded("_metadata.file_name")
 
 
 def stream_feed_files(folder: Location, layout: Layout) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -28,6 +29,10 @@ class Location:
     def parent(self) -> Location:
         return Location(self.spark, self.uri.rpartition("/")[0])
 
+    def new_draft(self) -> Location:
+        """An unused name in this folder, hidden from Spark's readers, for something to be moved into place."""
+        return self / f"_draft-{uuid.uuid4().hex}"
+
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
@@ -48,6 +53,11 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in fs.listStatus(path))
 
+    def partitions(self, column: str) -> dict[str, Location]:
+        """The folders that a write partitioned by ``column`` left here, by their value."""
+        prefix = f"{column}="
+        return {unquote(name.removeprefix(prefix)): self / name for name in self.children() if name.startswith(prefix)}
+
     def read_text(self) -> str:
         fs, path = self._resolve()
         stream = fs.open(path)
@@ -58,7 +68,7 @@ class Location:
 
     def publish_text(self, text: str) -> None:
         """Create this file so that readers see all of it or nothing."""
-        draft = self.parent / f"_draft-{uuid.uuid4().hex}"
+        draft = self.parent.new_draft()
         fs, path = draft._resolve()
         stream = fs.create(path, False)
         try:

@@ -50,15 +50,26 @@ class Table:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, or only those of the given partitions."""
-        snapshot = self.snapshot()
-        if snapshot is None:
-            raise FileNotFoundError(f"No table has been stored at {self.location}")
-        folders = [
-            (self.location / folder).uri
-            for folder, partition in snapshot.folders.items()
-            if partitions is None or partition in partitions
-        ]
-        return self.location.spark.read.schema(StructType.fromJson(snapshot.schema)).parquet(*folders)
+        snapshot = self._existing_snapshot()
+        folders = [name for name, value in snapshot.folders.items() if partitions is None or value in partitions]
+        return self._scan(snapshot, folders)
+
+    def position(self) -> int:
+        """How far a table that is only ever appended to has got."""
+        return len(self._existing_snapshot().folders)
+
+    def read_since(self, position: int) -> DataFrame:
+        snapshot = self._existing_snapshot()
+        return self._scan(snapshot, list(snapshot.folders)[position:])
+
+    def as_sql(self) -> str:
+        """A SQL relation for the rows of the current version, which later writes do not change."""
+        snapshot = self._existing_snapshot()
+        schema = StructType.fromJson(snapshot.schema)
+        if not snapshot.folders:
+            nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
+            return f"(SELECT {nulls} WHERE false)"
+        return f"(SELECT {', '.join(schema.names)} FROM parquet.`{self.location}/{{{','.join(snapshot.folders)}}}`)"
 
     def write(
         self,
@@ -73,16 +84,8 @@ class Table:
         ``partition_by`` is a SQL expression whose values are fit for folder names, such as a month.
         """
         version = self._next_version()
-        target = self.location / version
-        if partition_by is None:
-            rows.write.parquet(target.uri)
-            folders = {version: None}
-        else:
-            # Rebalancing gathers each partition into few files, and splits one that is too large for a task.
-            placed = rows.selectExpr("*", f"{partition_by} AS {_PARTITION}").hint("rebalance", _PARTITION)
-            written = _write_partitions(placed, target)
-            folders = {f"{version}/{folder.name}": value for value, folder in written.items()}
-        self._commit(version, rows.schema, folders, replacing, tags)
+        _write(rows, self.location / version, partition_by)
+        self._commit(version, rows.schema, self._folders(version, partition_by), replacing, tags)
 
     def append(self, rows: DataFrame, *, partition_by: str | None = None, tags: Tags | None = None) -> None:
         self.write(rows, partition_by=partition_by, replacing=(), tags=tags)
@@ -91,12 +94,28 @@ class Table:
         """Create the table empty if it is absent, and set tags without changing a row."""
         self._commit(self._next_version(), schema, {}, (), tags)
 
+    def _existing_snapshot(self) -> Snapshot:
+        snapshot = self.snapshot()
+        if snapshot is None:
+            raise FileNotFoundError(f"No table has been stored at {self.location}")
+        return snapshot
+
+    def _scan(self, snapshot: Snapshot, folders: Sequence[str]) -> DataFrame:
+        reader = self.location.spark.read.schema(StructType.fromJson(snapshot.schema))
+        return reader.parquet(*((self.location / folder).uri for folder in folders))
+
     def _versions(self) -> list[str]:
         return [name for name in self.location.children() if name[0] == "v" and name[1:].isdigit()]
 
     def _next_version(self) -> str:
         return f"v{max((int(name[1:]) for name in self._versions()), default=0) + 1:08d}"
 
+    def _folders(self, folder: str, partition_by: str | None) -> dict[str, str | None]:
+        if partition_by is None:
+            return {folder: None}
+        written = (self.location / folder).partitions(_PARTITION)
+        return {f"{folder}/{place.name}": value for value, place in written.items()}
+
     def _commit(
         self,
         version: str,
@@ -119,31 +138,32 @@ def write_routed(
     rows: DataFrame,
     destinations: Mapping[str, tuple[Table, Sequence[str]]],
     *,
-    append: bool = False,
+    partition_by: str | None = None,
+    replacing: Collection[str] | None = None,
     tags: Tags | None = None,
 ) -> None:
-    """Fill several tables in one pass over ``rows``, whose ``destination`` column names each row's table.
+    """``Table.write`` to several tables in one pass over ``rows``, whose ``destination`` column names the table.
 
     ``destinations`` gives the table and its columns for each name. Rows for other names are left out.
     """
     versions = {name: table._next_version() for name, (table, _) in destinations.items()}
     first = next(iter(destinations))
     staging = destinations[first][0].location / versions[first]
-    wanted = {column for _, columns in destinations.values() for column in columns}
     schema = rows.schema
-    stored = rows.selectExpr(*(name for name in schema.names if name in wanted), f"destination AS {_PARTITION}")
-    written = _write_partitions(stored, staging)
+    wanted = {"destination"}.union(*(columns for _, columns in destinations.values()))
+    _write(rows.selectExpr(*(name for name in schema.names if name in wanted)), staging, partition_by, "destination")
     for name, (table, columns) in destinations.items():
+        staged, folder = staging / f"destination={name}", f"{versions[name]}/rows"
         folders = {}
-        if name in written:
-            folder = f"{versions[name]}/rows"
-            written[name].move_to(table.location / folder)
-            folders[folder] = None
-        own_schema = StructType([schema[column] for column in columns])
-        table._commit(versions[name], own_schema, folders, () if append else None, tags)
-
-
-def _write_partitions(rows: DataFrame, target: Location) -> dict[str, Location]:
-    rows.write.partitionBy(_PARTITION).parquet(target.uri)
-    prefix = f"{_PARTITION}="
-    return {name.removeprefix(prefix): target / name for name in target.children() if name.startswith(prefix)}
+        if staged.exists():
+            staged.move_to(table.location / folder)
+            folders = table._folders(folder, partition_by)
+        table._commit(versions[name], StructType([schema[column] for column in columns]), folders, replacing, tags)
+
+
+def _write(rows: DataFrame, target: Location, partition_by: str | None, *split_by: str) -> None:
+    if partition_by is not None:
+        # Rebalancing gathers each partition into few files, and splits one that is too large for a task.
+        split_by = (*split_by, _PARTITION)
+        rows = rows.selectExpr("*", f"{partition_by} AS {_PARTITION}").hint("rebalance", *split_by)
+    rows.write.partitionBy(*split_by).parquet(target.uri)

@@ -6,15 +6,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from tillbook.sources.locations import Location
 
 
-def stream_parquet(place: Location, schema: str, **options: object) -> DataFrame:
+def stream_parquet(place: Location, schema: StructType | str) -> DataFrame:
     """Stream a Parquet file, or the files arriving anywhere below a folder."""
     # The file source insists on a folder unless it is given a pattern, here one with a single alternative.
     pattern = place.parent / f"{{{place.name}}}"
-    reader = place.spark.readStream.schema(schema).options(recursiveFileLookup=True, **options)
+    reader = place.spark.readStream.schema(schema).option("recursiveFileLookup", True)
     return reader.parquet(pattern.uri)
 
 

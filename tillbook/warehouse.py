@@ -8,12 +8,12 @@ stopped refresh resume where it was.
 from __future__ import annotations
 
 import hashlib
+import logging
 import threading
-import uuid
-from collections.abc import Callable, Sequence
+import time
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
-from functools import cached_property
+from dataclasses import dataclass, field, replace
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -24,7 +24,9 @@ from tillbook.session import apply_defaults
 from tillbook.sources.layouts import FEEDS, MASTERS, Layout
 from tillbook.sources.locations import Location
 from tillbook.sources.scratch import new_scratch_folder, scratch_root
-from tillbook.sources.tables import Table, write_routed
+from tillbook.sources.tables import Table, Tags, write_routed
+
+log = logging.getLogger(__name__)
 
 T = TypeVar("T")
 
@@ -39,7 +41,9 @@ def _digest(*parts: object) -> str:
 class Warehouse:
     """One run's view of the warehouse at ``root``. Without ``sources`` it only reads what is stored.
 
-    The sources are looked at once per instance; ``reopen`` starts a run that sees later arrivals.
+    The sources are looked at when it is opened; ``reopen`` starts a run that sees later arrivals. In a
+    ``partitioned`` warehouse the large tables are stored by month, which costs each a shuffle and lets later
+    loads restate only the months that they touch.
     """
 
     spark: SparkSession
@@ -47,13 +51,15 @@ class Warehouse:
     sources: Sources | None = None
     parameters: Parameters = field(default_factory=Parameters)
     layers: Layers = field(default_factory=Layers)
+    partitioned: bool = True
 
     def __post_init__(self) -> None:
         apply_defaults(self.spark)
         self.location = Location(self.spark, self.root).qualified()
+        self.tags = self._identify_input() if self.sources else {}
 
     def reopen(self) -> Warehouse:
-        return Warehouse(self.spark, self.root, self.sources, self.parameters, self.layers)
+        return replace(self)
 
     def folder(self, layer: str) -> Location:
         return self.location / getattr(self.layers, layer)
@@ -61,12 +67,15 @@ class Warehouse:
     def table(self, layer: str, name: str) -> Table:
         return Table(self.folder(layer) / name)
 
+    def destinations(self, layer: str, columns: Mapping[str, Sequence[str]]) -> dict[str, tuple[Table, Sequence[str]]]:
+        return {name: (self.table(layer, name), kept) for name, kept in columns.items()}
+
     def checkpoint(self, layer: str, stream: str) -> str:
         return (self.folder(layer) / "_checkpoints" / stream).uri
 
-    def new_draft(self) -> Location:
-        """A fresh folder on the warehouse's file system, in which to prepare what is then moved into place."""
-        return self.location / "_drafts" / uuid.uuid4().hex
+    @property
+    def landing(self) -> Location:
+        return Location(self.spark, self.sources.landing)
 
     def source_table(self, layout: Layout) -> Location | None:
         """Where the source lies as a Parquet table, if it does."""
@@ -88,20 +97,18 @@ class Warehouse:
         places = [place for layout in layouts for place in (self.source_table(layout), self.landed(layout))]
         return [place and place.signature() for place in places]
 
-    @cached_property
-    def master_load(self) -> str:
-        """Identifies the master snapshots and parameters of this run."""
-        return _digest(self.sources, self.parameters, self._signatures(MASTERS))
-
-    @cached_property
-    def load(self) -> str:
-        """Identifies all input of this run."""
+    def _identify_input(self) -> dict[str, str]:
+        """What this run works from: ``masters`` identifies its snapshots and settings, ``load`` all of its input."""
+        masters = _digest(self.sources, self.parameters, self.partitioned, self._signatures(MASTERS))
         repairs = [self.repairs(layout).children() for layout in FEEDS]
-        return _digest(self.master_load, self._signatures(FEEDS), repairs)
+        return {"masters": masters, "load": _digest(masters, self._signatures(FEEDS), repairs)}
+
+    def ensure(self, *datasets: Dataset) -> None:
+        self.together(*(wanted.ensure for wanted in datasets))
 
     def together(self, *steps: Callable[[Warehouse], T]) -> list[T]:
         """Run datasets or other steps as concurrent Spark jobs, so that small ones fill idle cores."""
-        with ThreadPoolExecutor(len(steps)) as pool:
+        with ThreadPoolExecutor(max(len(steps), 1)) as pool:
             running = [
                 pool.submit(inheritable_thread_target(self.spark)(lambda step=step: step(self)))
                 for step in steps
@@ -115,31 +122,40 @@ class Dataset:
 
     layer: str
     name: str
-    step: Callable[[Warehouse, dict[str, str]], None]
+    step: Callable[[Warehouse, Tags], None]
     masters_only: bool = False
 
     def __call__(self, warehouse: Warehouse) -> DataFrame:
         """The rows for the warehouse's current load, built first if they are not stored yet."""
+        self.ensure(warehouse)
+        return self.stored(warehouse)
+
+    def ensure(self, warehouse: Warehouse) -> None:
         if warehouse.sources is not None:
             with self._lock(warehouse):
-                if self.table(warehouse).tag("load") != self._load(warehouse):
-                    return self.refresh(warehouse)
-        return self.stored(warehouse)
+                if not self.is_current(warehouse):
+                    self._build(warehouse)
 
     def refresh(self, warehouse: Warehouse) -> DataFrame:
         """Run the dataset's own step whether or not it is current."""
         with self._lock(warehouse):
-            self.step(warehouse, {"load": self._load(warehouse)})
+            self._build(warehouse)
             return self.stored(warehouse)
 
+    def is_current(self, warehouse: Warehouse) -> bool:
+        scope = "masters" if self.masters_only else "load"
+        return self.table(warehouse).tag(scope) == warehouse.tags[scope]
+
     def stored(self, warehouse: Warehouse) -> DataFrame:
         return self.table(warehouse).read()
 
     def table(self, warehouse: Warehouse) -> Table:
         return warehouse.table(self.layer, self.name)
 
-    def _load(self, warehouse: Warehouse) -> str:
-        return warehouse.master_load if self.masters_only else warehouse.load
+    def _build(self, warehouse: Warehouse) -> None:
+        started = time.monotonic()
+        self.step(warehouse, warehouse.tags)
+        log.info("Built %s.%s in %.1f s", self.layer, self.name, time.monotonic() - started)
 
     def _lock(self, warehouse: Warehouse) -> threading.RLock:
         return _BUILD_LOCKS.setdefault((warehouse.location.uri, self.step), threading.RLock())
@@ -154,8 +170,9 @@ def dataset(
     """Declare a table, by default named after the decorated function, that each build replaces."""
 
     def declare(build: Builder) -> Dataset:
-        def step(warehouse: Warehouse, tags: dict[str, str]) -> None:
-            declared.table(warehouse).write(build(warehouse), partition_by=partition_by, tags=tags)
+        def step(warehouse: Warehouse, tags: Tags) -> None:
+            partitions = partition_by if warehouse.partitioned else None
+            declared.table(warehouse).write(build(warehouse), partition_by=partitions, tags=tags)
 
         declared = Dataset(layer, name or build.__name__, step, masters_only)
         return declared
@@ -164,13 +181,18 @@ def dataset(
 
 
 def routed_datasets(
-    layer: str, build: Builder, *, masters_only: bool = False, **columns: Sequence[str]
+    layer: str,
+    build: Builder,
+    *,
+    masters_only: bool = False,
+    partition_by: str | None = None,
+    **columns: Sequence[str],
 ) -> list[Dataset]:
-    """Declare one table per keyword, all filled in one pass by the ``destination`` column of ``build``."""
+    """Declare one table per further keyword, all filled in one pass by the ``destination`` column of ``build``."""
 
-    def step(warehouse: Warehouse, tags: dict[str, str]) -> None:
-        destinations = {name: (warehouse.table(layer, name), kept) for name, kept in columns.items()}
-        write_routed(build(warehouse), destinations, tags=tags)
+    def step(warehouse: Warehouse, tags: Tags) -> None:
+        partitions = partition_by if warehouse.partitioned else None
+        write_routed(build(warehouse), warehouse.destinations(layer, columns), partition_by=partitions, tags=tags)
 
     return [Dataset(layer, name, step, masters_only) for name in columns]
 
@@ -178,21 +200,21 @@ def routed_datasets(
 def session_warehouse(spark: SparkSession, source_dir: str, parameters: Parameters | None = None) -> Warehouse:
     """The scratch warehouse that this Spark application keeps for the raw tables in ``source_dir``.
 
-    Queries over the same unchanged files share it, and so share the layers below their own result.
+    Queries over the same unchanged files share it, and so share the layers below their own result. It is
+    never loaded twice: changed files get a new one.
     """
-    sources, parameters = Sources(tables=source_dir), parameters or Parameters()
-    load = Warehouse(spark, scratch_root(spark).uri, sources, parameters).load
-    return _scratch_warehouse(scratch_root(spark) / f"warehouse-{load}", sources, parameters)
+    unplaced = Warehouse(spark, scratch_root(spark).uri, Sources(source_dir), parameters or Parameters())
+    root = scratch_root(spark) / f"warehouse-{unplaced.tags['load']}"
+    return replace(unplaced, root=root.uri, layers=_scratch_layers(root), partitioned=False)
 
 
 def empty_warehouse(spark: SparkSession, source_dir: str, parameters: Parameters | None = None) -> Warehouse:
     """A new scratch warehouse over the raw tables in ``source_dir``, with a landing folder of its own."""
     root = new_scratch_folder(spark, "warehouse")
     sources = Sources(tables=source_dir, landing=(root / "landing").uri)
-    return _scratch_warehouse(root, sources, parameters or Parameters())
+    return Warehouse(spark, root.uri, sources, parameters or Parameters(), _scratch_layers(root))
 
 
-def _scratch_warehouse(root: Location, sources: Sources, parameters: Parameters) -> Warehouse:
-    """Its views go to a namespace of their own, so they cannot replace those of a real warehouse."""
-    layers = Layers(reporting=f"reporting_{_digest(root.uri)}")
-    return Warehouse(root.spark, root.uri, sources, parameters, layers)
+def _scratch_layers(root: Location) -> Layers:
+    """A scratch warehouse's views get a namespace of their own, so they cannot replace a real warehouse's."""
+    return Layers(reporting=f"reporting_{_digest(root.uri)}")
