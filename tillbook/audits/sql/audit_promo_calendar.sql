@@ -4,7 +4,7 @@ SELECT order_date, is_promo_day, expected_week_id, count() AS line_count,
 FROM (
     SELECT *, strftime(order_date, 'PW%Y-%V') AS expected_week_id,
         strftime(order_date, '%m-%d') BETWEEN '12-01' AND '12-23'
-            OR strftime(order_date, '%m/%V') ~ '../47|0[34]/1[345]' AS is_promo_day
+            OR regexp_full_match(strftime(order_date, '%m/%V'), '../47|0[34]/1[345]') AS is_promo_day
     FROM bronze_transactions_accepted
 )
 GROUP BY ALL

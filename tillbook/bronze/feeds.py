@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 from tillbook.bronze.feed_rules import judge_returns, judge_transactions
 from tillbook.config import Parameters
@@ -68,9 +67,8 @@ class Feed:
             for_each_delivery(stream, checkpoint, partial(self.append, warehouse, channel))
         for name, columns in self.columns.items():
             table = warehouse.table("bronze", name)
-            stored = table.snapshot()
-            if stored:
-                schema = StructType.fromJson(stored.schema)
+            if table.snapshot():
+                schema = table.schema()
             else:
                 schema = self.route(read_raw(warehouse, self.layout), warehouse.parameters).select(columns).schema
             table.declare(schema, tags)

@@ -10,7 +10,7 @@ SELECT * EXCLUDE (gender_text, member_text),
     concat_ws('|',
         if(customer_id > '', NULL, 'ERR:MISSING_CUSTOMER_ID'),
         if(age ISNULL, 'ERR:INVALID_AGE', NULL),
-        if(gender_text !~ '[MFDU]', 'ERR:INVALID_GENDER_CODE', NULL),
+        if(NOT regexp_full_match(gender_text, '[MFDU]'), 'ERR:INVALID_GENDER_CODE', NULL),
         if(member_text NOTNULL AND is_member ISNULL, 'ERR:INVALID_MEMBER_FLAG', NULL),
         if(is_member AND loyalty_card_id ISNULL, 'ERR:MISSING_LOYALTY_CARD', NULL)
     ) AS quarantine_reasons,

@@ -9,11 +9,11 @@ SELECT * EXCLUDE (count_text),
     concat_ws('|',
         if(store_id > '', NULL, 'MISSING_STORE_ID'),
         if(city > '', NULL, 'MISSING_CITY'),
-        if(country_code ~ '[A-Z]{2}', NULL, 'INVALID_COUNTRY_CODE'),
+        if(regexp_full_match(country_code, '[A-Z]{2}'), NULL, 'INVALID_COUNTRY_CODE'),
         if(count_text > '', if(terminal_count ISNULL, 'INVALID_TERMINAL_COUNT', NULL), 'MISSING_TERMINAL_COUNT'),
         if(terminal_count < 1, 'NON_POSITIVE_TERMINAL_COUNT', NULL),
         if(opening_hours > '', if(json_valid(opening_hours), NULL, 'INVALID_OPENING_HOURS_JSON'), 'MISSING_OPENING_HOURS'),
-        if(currency ~ '[A-Z]{3}', NULL, 'INVALID_CURRENCY')
+        if(regexp_full_match(currency, '[A-Z]{3}'), NULL, 'INVALID_CURRENCY')
     ) AS quarantine_reasons,
     quarantine_reasons = '' AS is_accepted
 FROM cleaned

@@ -15,7 +15,7 @@ SELECT *,
         if(original_discount_pct ISNULL, 'ERR:INVALID_ORIGINAL_DISCOUNT', NULL),
         if(net_unit_price_eur ISNULL, 'ERR:INVALID_NET_UNIT_PRICE', NULL),
         if(refund_amount_eur ISNULL, 'ERR:INVALID_REFUND_AMOUNT', NULL),
-        if(reason_code !~ 'Changed_Mind|Damaged|Wrong_Item|Defective|Expired', 'ERR:INVALID_RETURN_REASON', NULL),
+        if(NOT regexp_full_match(reason_code, 'Changed_Mind|Damaged|Wrong_Item|Defective|Expired'), 'ERR:INVALID_RETURN_REASON', NULL),
         if(ingestion_date ISNULL, 'ERR:INVALID_INGESTION_DATE', NULL)
     ) AS quarantine_reasons,
     concat_ws('|',

@@ -5,13 +5,13 @@ SELECT *,
         if(transaction_id > '', NULL, 'ERR:MISSING_TRANSACTION_ID'),
         if(basket_id > '', NULL, 'ERR:MISSING_BASKET_ID'),
         if(batch_id > '', NULL, 'ERR:MISSING_BATCH_ID'),
-        if(source_system !~ 'SAP_POS|LEGACY_POS_CSV', 'ERR:INVALID_SOURCE_SYSTEM', NULL),
-        if(record_hash ~ '[0-9a-f]{32}', NULL, 'ERR:INVALID_RECORD_HASH'),
+        if(NOT regexp_full_match(source_system, 'SAP_POS|LEGACY_POS_CSV'), 'ERR:INVALID_SOURCE_SYSTEM', NULL),
+        if(regexp_full_match(record_hash, '[0-9a-f]{32}'), NULL, 'ERR:INVALID_RECORD_HASH'),
         if(order_date ISNULL, 'ERR:INVALID_ORDER_DATE', NULL),
         if(order_timestamp ISNULL, 'ERR:INVALID_ORDER_TIME', NULL),
         if(ingestion_date ISNULL, 'ERR:INVALID_INGESTION_DATE', NULL),
         if(sales_channel != 'IN_STORE', 'ERR:INVALID_SALES_CHANNEL', NULL),
-        if(order_status !~ 'Completed|Voided', 'ERR:INVALID_ORDER_STATUS', NULL),
+        if(NOT regexp_full_match(order_status, 'Completed|Voided'), 'ERR:INVALID_ORDER_STATUS', NULL),
         if(store_id > '', NULL, 'ERR:MISSING_STORE_ID'),
         if(membership_active ISNULL, 'ERR:INVALID_MEMBERSHIP_FLAG', NULL),
         if(coupon_applied ISNULL, 'ERR:INVALID_COUPON_FLAG', NULL),
@@ -23,11 +23,11 @@ SELECT *,
         if(discount_pct ISNULL, 'ERR:INVALID_DISCOUNT', NULL),
         if(transaction_currency != 'EUR', 'ERR:INVALID_CURRENCY', NULL),
         if(net_revenue_eur ISNULL, 'ERR:INVALID_NET_REVENUE', NULL),
-        if(payment_type !~ 'Card|Cash|Apple_Pay|Google_Pay|Voucher|Gift_Card', 'ERR:INVALID_PAYMENT_TYPE', NULL),
+        if(NOT regexp_full_match(payment_type, 'Card|Cash|Apple_Pay|Google_Pay|Voucher|Gift_Card'), 'ERR:INVALID_PAYMENT_TYPE', NULL),
         if(pos_terminal_id > '', NULL, 'ERR:MISSING_TERMINAL_ID'),
-        if(terminal_type !~ 'CASHIER|SELF_CHECKOUT', 'ERR:INVALID_TERMINAL_TYPE', NULL),
+        if(NOT regexp_full_match(terminal_type, 'CASHIER|SELF_CHECKOUT'), 'ERR:INVALID_TERMINAL_TYPE', NULL),
         if(is_self_checkout ISNULL, 'ERR:INVALID_SELF_CHECKOUT_FLAG', NULL),
-        if(promo_week_id ~ 'PW\d{4}-\d\d', NULL, 'ERR:INVALID_PROMO_WEEK_ID'),
+        if(regexp_full_match(promo_week_id, 'PW\d{4}-\d\d'), NULL, 'ERR:INVALID_PROMO_WEEK_ID'),
         if(is_promo_period ISNULL, 'ERR:INVALID_PROMO_PERIOD_FLAG', NULL),
         if(data_quality_flag NOT IN ('', 'MISSING'), NULL, 'ERR:MISSING_SOURCE_DQ_FLAG'),
         if('|' || data_quality_flag LIKE '%|ERR:%', 'ERR:SOURCE_FLAGGED_ROW', NULL)

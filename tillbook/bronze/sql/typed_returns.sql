@@ -2,7 +2,7 @@
 WITH trimmed AS (
     SELECT trim(COLUMNS(* EXCLUDE (rescued_data, source_file)), ' '), rescued_data, source_file FROM pos_returns
 )
-SELECT *, CASE WHEN return_time ~ '([01]\d|2[0-3]):[0-5]\d:[0-5]\d' THEN return_date + return_time::TIME END AS return_timestamp
+SELECT *, CASE WHEN regexp_full_match(return_time, '([01]\d|2[0-3]):[0-5]\d:[0-5]\d') THEN return_date + return_time::TIME END AS return_timestamp
 FROM (
     SELECT return_id, original_transaction_id, original_basket_id, return_time, store_id, product_id, reason_code,
         rescued_data, source_file,

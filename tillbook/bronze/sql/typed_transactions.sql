@@ -2,7 +2,7 @@
 WITH trimmed AS (
     SELECT trim(COLUMNS(* EXCLUDE (rescued_data, source_file)), ' '), rescued_data, source_file FROM pos_transactions
 )
-SELECT *, CASE WHEN order_time ~ '([01]\d|2[0-3]):[0-5]\d:[0-5]\d' THEN order_date + order_time::TIME END AS order_timestamp
+SELECT *, CASE WHEN regexp_full_match(order_time, '([01]\d|2[0-3]):[0-5]\d:[0-5]\d') THEN order_date + order_time::TIME END AS order_timestamp
 FROM (
     SELECT transaction_id, basket_id, batch_id, source_system, lower(record_hash) AS record_hash, order_time,
         sales_channel, order_status, store_id, product_id, brand, transaction_currency, payment_type,

@@ -48,6 +48,9 @@ class Table:
         snapshot = self.snapshot()
         return snapshot.tags.get(name, default) if snapshot else default
 
+    def schema(self) -> StructType:
+        return StructType.fromJson(self._existing_snapshot().schema)
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, or only those of the given partitions."""
         snapshot = self._existing_snapshot()
