@@ -1,0 +1,7 @@
+"""A retail warehouse on Spark: from raw till feeds to trusted facts, marts and dashboard measures."""
+
+from tillbook.config import Layers, Parameters, Sources
+from tillbook.session import build_session
+from tillbook.warehouse import Warehouse
+
+__all__ = ["Layers", "Parameters", "Sources", "Warehouse", "build_session"]

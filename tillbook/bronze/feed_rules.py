@@ -33,8 +33,6 @@ _FINGERPRINT_IDS = {
     RETURNS.name: ("return_id", "original_basket_id", "product_id"),
 }
 
-_ORDER_TIMESTAMP = utc_timestamp("order_date", "order_time")
-_RETURN_TIMESTAMP = utc_timestamp("return_date", "return_time")
 LINE_TOTAL = discounted_total("unit_price_eur", "quantity", "discount_pct")
 
 
@@ -55,7 +53,7 @@ def transaction_errors(parameters: Parameters) -> Rules:
         "INVALID_SOURCE_SYSTEM": unknown_code("source_system", parameters),
         "INVALID_RECORD_HASH": off_pattern("record_hash", RECORD_HASH_FORM),
         "INVALID_ORDER_DATE": "isnull(order_date)",
-        "INVALID_ORDER_TIME": f"isnull({_ORDER_TIMESTAMP})",
+        "INVALID_ORDER_TIME": "isnull(order_timestamp)",
         "INVALID_INGESTION_DATE": "isnull(ingestion_date)",
         "INVALID_SALES_CHANNEL": unknown_code("sales_channel", parameters),
         "INVALID_ORDER_STATUS": unknown_code("order_status", parameters),
@@ -113,7 +111,7 @@ def return_errors(parameters: Parameters) -> Rules:
         "MISSING_ORIGINAL_TRANSACTION_ID": missing("original_transaction_id"),
         "MISSING_ORIGINAL_BASKET_ID": missing("original_basket_id"),
         "INVALID_RETURN_DATE": "isnull(return_date)",
-        "INVALID_RETURN_TIME": f"isnull({_RETURN_TIMESTAMP})",
+        "INVALID_RETURN_TIME": "isnull(return_timestamp)",
         "MISSING_STORE_ID": missing("store_id"),
         "MISSING_PRODUCT_ID": missing("product_id"),
         "INVALID_ORIGINAL_QUANTITY": "isnull(original_quantity)",
@@ -146,10 +144,18 @@ _RECORD_STATUS = first_match(
 )
 
 
-def typed_with_lineage(raw: DataFrame, layout: Layout) -> DataFrame:
-    """Typed rows with their original values as JSON, and a fingerprint of those and the file they came in."""
-    typed = layout.typed(raw, raw_record_json=f"to_json({layout.original}, map('ignoreNullFields', 'true'))")
-    return derive(typed, fingerprint=positional_key(*_FINGERPRINT_IDS[layout.name], "source_file", "raw_record_json"))
+def with_lineage(raw: DataFrame, layout: Layout) -> DataFrame:
+    """Add a raw row's values as JSON, and a fingerprint of those and the file that they came in."""
+    described = derive(raw, raw_record_json=f"to_json({layout.original}, map('ignoreNullFields', 'true'))")
+    ids = map(layout.value, _FINGERPRINT_IDS[layout.name])
+    return derive(described, fingerprint=positional_key(*ids, "source_file", "raw_record_json"))
+
+
+def _judge(raw: DataFrame, layout: Layout, event: str, errors: Rules, warnings: str) -> DataFrame:
+    timestamp = {f"{event}_timestamp": utc_timestamp(f"{event}_date", f"{event}_time")}
+    typed = derive(layout.typed(with_lineage(raw, layout)), **timestamp)
+    judged = derive(typed, quarantine_reasons=broken_rules(errors, "ERR:"), warning_codes=warnings)
+    return derive(judged, record_status=_RECORD_STATUS)
 
 
 def judge_transactions(raw: DataFrame, parameters: Parameters) -> DataFrame:
@@ -157,21 +163,10 @@ def judge_transactions(raw: DataFrame, parameters: Parameters) -> DataFrame:
     senders_claims = [
         f"if({has_entry('data_quality_flag', level)}, data_quality_flag, NULL)" for level in ("WARN:", "INFO:")
     ]
-    judged = derive(
-        typed_with_lineage(raw, TRANSACTIONS),
-        order_timestamp=_ORDER_TIMESTAMP,
-        quarantine_reasons=broken_rules(transaction_errors(parameters), "ERR:"),
-        warning_codes=broken_rules(TRANSACTION_WARNINGS, before=senders_claims),
-    )
-    return derive(judged, record_status=_RECORD_STATUS)
+    warnings = broken_rules(TRANSACTION_WARNINGS, before=senders_claims)
+    return _judge(raw, TRANSACTIONS, "order", transaction_errors(parameters), warnings)
 
 
 def judge_returns(raw: DataFrame, parameters: Parameters) -> DataFrame:
     """Raw return events typed, with their errors, warnings, status and lineage."""
-    judged = derive(
-        typed_with_lineage(raw, RETURNS),
-        return_timestamp=_RETURN_TIMESTAMP,
-        quarantine_reasons=broken_rules(return_errors(parameters), "ERR:"),
-        warning_codes=broken_rules(RETURN_WARNINGS),
-    )
-    return derive(judged, record_status=_RECORD_STATUS)
+    return _judge(raw, RETURNS, "return", return_errors(parameters), broken_rules(RETURN_WARNINGS))

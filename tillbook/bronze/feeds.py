@@ -12,7 +12,7 @@ from tillbook.bronze.feed_rules import judge_returns, judge_transactions
 from tillbook.config import Parameters
 from tillbook.operators.frames import derive, stack
 from tillbook.operators.spreading import use_all_cores
-from tillbook.sources.csv_files import PROVENANCE
+from tillbook.sources.csv_files import PROVENANCE, stream_feed_files
 from tillbook.sources.layouts import RESCUED, RETURNS, TRANSACTIONS, Layout
 from tillbook.sources.locations import Location
 from tillbook.sources.tables import write_routed
@@ -27,6 +27,11 @@ LINEAGE = ("fingerprint", "source_file", *PROVENANCE, "processed_at")
 _FOR_REPAIR = ("quarantine_reasons", "warning_codes", "raw_record_json", RESCUED, "repair_status")
 
 
+def _stamped(raw: DataFrame) -> DataFrame:
+    """In a stream this is the time of the micro-batch, which a replay keeps."""
+    return derive(raw, processed_at="current_timestamp()")
+
+
 @dataclass(frozen=True, eq=False)
 class Feed:
     """A feed that reaches Bronze over up to three channels: a raw table, landed files and repairs."""
@@ -64,13 +69,14 @@ class Feed:
         """Append whatever has arrived on any channel since the last run."""
         for channel, stream in self._channels(warehouse):
             checkpoint = warehouse.checkpoint("bronze", f"{self.name}-{channel}")
-            for_each_delivery(stream, checkpoint, partial(self.append, warehouse, channel))
+            for_each_delivery(_stamped(stream), checkpoint, partial(self.append, warehouse, channel))
         for name, columns in self.columns.items():
             table = warehouse.table("bronze", name)
             if table.snapshot():
                 schema = table.schema()
             else:
-                schema = self.route(read_raw(warehouse, self.layout), warehouse.parameters).select(columns).schema
+                nothing = _stamped(read_raw(warehouse, self.layout))
+                schema = self.route(nothing, warehouse.parameters).select(columns).schema
             table.declare(schema, tags)
 
     def append(self, warehouse: Warehouse, channel: str, raw: DataFrame, delivery: int) -> None:
@@ -88,10 +94,14 @@ class Feed:
             destination=f"if(quarantine_reasons = '', '{self.accepted.name}', '{self.quarantine.name}')",
             raw_record_json="if(quarantine_reasons = '', NULL, raw_record_json)",
             repair_status="if(quarantine_reasons = '', NULL, 'PENDING')",
-            processed_at="current_timestamp()",
             **{ROW_NUMBER: "monotonically_increasing_id()"},
         )
 
+    def follow(self, warehouse: Warehouse) -> DataFrame:
+        """The acceptable rows of the files in the landing folder, as a stream for jobs that run between refreshes."""
+        landed = stream_feed_files(warehouse.landing / self.layout.landing_path, self.layout)
+        return self.judge(landed, warehouse.parameters).where("quarantine_reasons = ''").select(self.typed_columns)
+
     def received(self, warehouse: Warehouse) -> DataFrame:
         """The raw text of everything that has come in on any channel."""
         places = (warehouse.source_table(self.layout), warehouse.repairs(self.layout))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.bronze import feeds, masters, summary
-from tillbook.bronze.feed_rules import typed_with_lineage
+from tillbook.bronze.feed_rules import with_lineage
 from tillbook.bronze.repair import quarantine_with_status, repair_and_replay
 from tillbook.operators.frames import derive, pick, stack
 from tillbook.sources.layouts import FEEDS
@@ -45,7 +45,7 @@ def bronze_returns_quarantine(spark: SparkSession, source_dir: str) -> DataFrame
 def bronze_record_lineage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every raw feed row as JSON, with the fingerprint that traces it to its file."""
     return stack(
-        typed_with_lineage(layout.read(spark, source_dir), layout).selectExpr(
+        with_lineage(layout.read(spark, source_dir), layout).selectExpr(
             f"'{layout.name}' AS dataset_name", "source_file", "fingerprint", "raw_record_json"
         )
         for layout in FEEDS

@@ -23,7 +23,7 @@ def _files() -> Mapping[str, str]:
     return {path.stem: path.read_text(encoding="utf-8") for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
-def _is_defined(name: str) -> bool:
+def is_defined(name: str) -> bool:
     return name in _files() or name.removesuffix(_AFTER_BATCH) in _files()
 
 
@@ -46,7 +46,7 @@ def _reads_feeds(name: str) -> bool:
 @cache
 def prerequisites(name: str) -> tuple[str, ...]:
     """The definitions that ``name`` builds on, each after those that it needs itself."""
-    direct = filter(_is_defined, _RELATION.findall(definition(name)))
+    direct = filter(is_defined, _RELATION.findall(definition(name)))
     return tuple(dict.fromkeys(needed for used in direct for needed in (*prerequisites(used), used)))
 
 

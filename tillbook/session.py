@@ -8,8 +8,6 @@ from pyspark.sql import SparkSession
 
 # These only affect speed; no result depends on them.
 SQL_DEFAULTS = {
-    # The JVM never compiles a method above 8,000 bytes, which a stage with dozens of rules exceeds.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Writing one pass to several destinations then needs no sort by destination.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

@@ -103,12 +103,12 @@ def _tills_by_id(terminals: DataFrame) -> DataFrame:
     """Lines name a till by id alone, and two stores may use one id: reduce each id to the range of its values."""
     ranges = ", ".join(f"{bound}({name}) AS {bound}_{name}" for name in _TILL_COLUMNS for bound in ("min", "max"))
     by_id = terminals.withColumnRenamed("terminal_id", "pos_terminal_id")
-    return summarize(by_id, ["pos_terminal_id"], till=f"struct({ranges})")
+    return summarize(by_id, ["pos_terminal_id"], till=f"struct(min(terminal_sk) AS terminal_sk, {ranges})")
 
 
 def _with_master_data(lines: DataFrame, dimensions: Dimensions, disputed: Sequence[DataFrame]) -> DataFrame:
     attach = partial(lookup, spread_by=["record_hash"], keys_from=lines)
-    stores = dimensions.stores.selectExpr("store_id", "struct(source_system) AS store")
+    stores = dimensions.stores.selectExpr("store_id", "struct(store_sk, source_system) AS store")
     products = dimensions.products.selectExpr("product_id", "struct(default_brand, category, subcategory) AS product")
     prices = dimensions.prices.selectExpr(
         "product_id",
@@ -147,6 +147,8 @@ def classify_lines(
         _with_master_data(lines.where("isnotnull(order_status)"), dimensions, disputed),
         review_reasons=f"if({is_sale}, {sale_reasons}, {void_reasons})",
         warning_codes=broken_rules(notes, before=[carried("warning_codes")]),
+        store_sk="store.store_sk",
+        terminal_sk="till.terminal_sk",
         category="product.category",
         subcategory="product.subcategory",
         customer_age_group="customer.age_group",
@@ -168,8 +170,6 @@ def classify_lines(
             },
             "voids_review",
         ),
-        store_sk=surrogate_key("store_id"),
-        terminal_sk=surrogate_key("store_id", "pos_terminal_id"),
         customer_sk=surrogate_key("customer_id"),
         product_sk=surrogate_key("product_id"),
         customer_type=first_match({WALK_IN: "isnull(customer_id)", MEMBER: "membership_active"}, NON_MEMBER),
@@ -188,6 +188,7 @@ def classify_lines(
 def classified_lines(warehouse: Warehouse, months: Collection[str] | None = None) -> DataFrame:
     """The warehouse's lines, or those of some order months, classified."""
     inputs = warehouse.together(dim_store, dim_terminal, dim_customer, dim_product, dim_price, *disputed_keys)
+    collapsed_lines.ensure(warehouse)
     lines = deduplicated(collapsed_lines.table(warehouse).read(months))
     return classify_lines(lines, Dimensions(*inputs[:5]), inputs[5:], warehouse.parameters)
 
