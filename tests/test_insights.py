@@ -21,12 +21,20 @@ DAYS = [date(2024, 7, 1) + timedelta(days=number) for number in range(300)]
 
 def test_itemsets_match_a_count_of_all_subsets(spark):
     chance = random.Random(1)
-    baskets = [sorted({*chance.sample("abcdefghij", chance.randrange(1, 5)), *chance.choice(["", "abc"])}) for _ in range(200)]
+    baskets = [
+        sorted({*chance.sample("abcdefghij", chance.randrange(1, 5)), *chance.choice(["", "abc"])}) for _ in range(200)
+    ]
     counts = Counter(items for basket in baskets for size in range(1, 8) for items in combinations(basket, size))
     lines = [(str(number), item) for number, basket in enumerate(baskets) for item in basket]
     lines += [("enormous", f"rare{number}") for number in range(400)]
     expected = [
-        ("|".join(items), len(items), count, count / 201, count / 201 / math.prod(counts[(item,)] / 201 for item in items))
+        (
+            "|".join(items),
+            len(items),
+            count,
+            count / 201,
+            count / 201 / math.prod(counts[(item,)] / 201 for item in items),
+        )
         for items, count in counts.items()
         if len(items) > 1 and count >= 7
     ]
@@ -46,7 +54,9 @@ def demand():
         for category in ("Larder", "Treats")
         for day in DAYS
     ]
-    sales = pd.DataFrame([*rows, ("NEW", "Larder", DAYS[-1], 9)], columns=["store_id", "category", "order_date", "quantity"])
+    sales = pd.DataFrame(
+        [*rows, ("NEW", "Larder", DAYS[-1], 9)], columns=["store_id", "category", "order_date", "quantity"]
+    )
     return sales[sales.quantity > 0]
 
 
@@ -57,7 +67,9 @@ def test_forecast_beats_the_flat_baseline_without_seeing_the_test_days(spark, de
     result, is_test_day = backtest(demand), demand.order_date >= DAYS[-28]
     assert len(result) == 3 * 2 * 28 and result.actual_units.sum() == demand.quantity[is_test_day].sum() - 9
     assert result.baseline_units.sum() == pytest.approx(28 * demand.quantity[~is_test_day].sum() / 272)
-    model, baseline = (((result[column] - result.actual_units) ** 2).sum() for column in ("predicted_units", "baseline_units"))
+    model, baseline = (
+        ((result[column] - result.actual_units) ** 2).sum() for column in ("predicted_units", "baseline_units")
+    )
     assert model < 0.2 * baseline and result.predicted_units.min() >= 0
 
     inflated = backtest(demand.assign(quantity=demand.quantity * np.where(is_test_day, 10, 1)))
@@ -73,7 +85,9 @@ def test_forecast_with_little_or_no_history(spark, demand, days, pairs):
 def risk_scores(spark, sales, came_back):
     returns = spark.createDataFrame(sales).where(came_back).selectExpr("basket_id AS original_basket_id", "product_id")
     scores = score_return_risk(spark.createDataFrame(sales.drop(columns="returned")), returns.union(returns))
-    return scores.select("basket_id", "order_date", "was_returned", "return_probability").orderBy("basket_id").toPandas()
+    return scores.select(
+        "basket_id", "order_date", "was_returned", "return_probability"
+    ).orderBy("basket_id").toPandas()
 
 
 @pytest.fixture(scope="module")

@@ -128,7 +128,10 @@ def test_requests_are_compared_with_published_batches_only(spark):
         "unpriced": ("2025-06-01", "2025-07-01"),
     }
     manifests = spark.createDataFrame(
-        [(name, *map(date.fromisoformat, days), datetime.now() if name == "done" else None) for name, days in periods.items()],
+        [
+            (name, *map(date.fromisoformat, days), datetime.now() if name == "done" else None)
+            for name, days in periods.items()
+        ],
         "batch_id STRING, start_date DATE, end_date DATE, published_at_utc TIMESTAMP",
     )
     prices = spark.createDataFrame([(date(2025, 1, 1), date(2025, 6, 30))], "effective_from DATE, effective_to DATE")

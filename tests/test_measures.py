@@ -28,8 +28,8 @@ def test_filters_reach_both_facts_through_their_dimensions(warehouse, in_sql):
     where = {"store_size_class": ["L", None], "calendar_date": Between(date(2024, 9, 1), date(2025, 5, 15))}
     measures = ["revenue_eur", "baskets", "transactions", "refunds_eur"]
     assert bag(evaluate(warehouse, measures, ["price_band", "age_group"], where, totals=["price_band"])) == in_sql(
-        """SELECT ifnull(price_band, '(all)'), shopper.age_group, sum(net_sales_eur), nullif(count(DISTINCT basket_id), 0),
-            nullif(count(DISTINCT transaction_id), 0), sum(refund_amount_eur)
+        """SELECT ifnull(price_band, '(all)'), shopper.age_group, sum(net_sales_eur),
+            nullif(count(DISTINCT basket_id), 0), nullif(count(DISTINCT transaction_id), 0), sum(refund_amount_eur)
         FROM (SELECT *, order_date AS day FROM silver_fact_sales
             UNION ALL BY NAME SELECT *, return_date AS day FROM silver_fact_returns)
         JOIN silver_dim_store USING (store_id) JOIN silver_dim_product USING (product_id)
@@ -53,7 +53,9 @@ def test_earlier_periods_look_beyond_the_date_filter(warehouse, in_sql):
     measures = ["previous_month_revenue_eur", "year_to_date_revenue_eur"]
     revenue = "(SELECT sum(net_sales_eur) FROM silver_fact_sales WHERE order_date BETWEEN '{}' AND '{}')".format
     by_month = evaluate(warehouse, measures, ["quarter"], {"year_month": ["2025-05", "2025-06"]})
-    assert bag(by_month) == in_sql(f"SELECT 'Q2', {revenue('2025-04-01', '2025-05-31')}, {revenue('2025-01-01', '2025-06-30')}")
+    assert bag(by_month) == in_sql(
+        f"SELECT 'Q2', {revenue('2025-04-01', '2025-05-31')}, {revenue('2025-01-01', '2025-06-30')}"
+    )
     by_day = evaluate(warehouse, measures, where={"calendar_date": Between(date(2025, 2, 10), date(2025, 2, 28))})
     assert bag(by_day) == in_sql(f"SELECT {revenue('2025-01-10', '2025-01-31')}, {revenue('2025-01-01', '2025-02-28')}")
 

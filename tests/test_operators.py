@@ -96,7 +96,9 @@ def test_every_row_is_kept_a_surplus_copy_or_in_conflict(any_size):
     payloads = {key: len({row[1] for row in members}) for key, members in groups.items()}
     agreed = [members for key, members in groups.items() if payloads[key] == 1]
 
-    frame, content = stored(any_size, rows, "key STRING, payload STRING, arrival INT, id INT"), content_hash(["payload"])
+    frame, content = stored(
+        any_size, rows, "key STRING, payload STRING, arrival INT, id INT"
+    ), content_hash(["payload"])
     collapsed = materialize(copies.collapse_rare_repeats(frame, "key", content, ["arrival"]), "test")
     assert bag(collapsed.where("NOT has_conflict")) == bag((*members[0], len(members), False) for members in agreed)
 
@@ -115,7 +117,9 @@ def day(number):
 def prices():
     chance = random.Random(4)
     starts = [(key or "other", chance.randrange(60)) for key in skewed_keys(120, others=12)]
-    rows = [(key, day(start), day(start + chance.choice([0, 1, 3, 20])), chance.randrange(1, 9)) for key, start in starts]
+    rows = [
+        (key, day(start), day(start + chance.choice([0, 1, 3, 20])), chance.randrange(1, 9)) for key, start in starts
+    ]
     return [*rows, *rows[:5], ("open", day(0), date.max, 1)]
 
 

@@ -23,7 +23,11 @@ def evaluated(spark, expression, texts):
             {"2.495": Decimal("2.50"), "-2.495": Decimal("-2.50"), ".5": Decimal("0.50"), "7.": Decimal("7.00")},
             ["2,49", "999.995", "1e2", "€1.00", ".", "NaN"],
         ),
-        (DATE, {" 2024-02-29": date(2024, 2, 29)}, ["2025-02-29", "2025-3-1", "2025", "2025-03-01 10:00", "0000-01-01"]),
+        (
+            DATE,
+            {" 2024-02-29": date(2024, 2, 29)},
+            ["2025-02-29", "2025-3-1", "2025", "2025-03-01 10:00", "0000-01-01"],
+        ),
         (BOOL, {"TRUE": True, "1": True, " fAlSe ": False, "0": False}, ["yes", "t", "2", ""]),
         (OPTIONAL, {" a b ": "a b", "\t": "\t"}, ["", "   "]),
     ],
@@ -58,7 +62,9 @@ def test_promotion_calendar_at_its_edges(spark):
         "2025-04-13": (True, "PW2025-15"),
     }
     day = "date(text)"
-    assert evaluated(spark, f"struct({calendar.is_promo_day(day)}, {calendar.promo_week_id(day)})", expected) == expected
+    assert evaluated(
+        spark, f"struct({calendar.is_promo_day(day)}, {calendar.promo_week_id(day)})", expected
+    ) == expected
 
 
 def test_sunday_falls_back_to_saturday():

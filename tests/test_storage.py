@@ -40,6 +40,18 @@ def test_replacing_partitions_can_also_empty_them(spark, table):
     table.write(spark.range(9, 10), partition_by="id % 3", replacing=["0", "1"])
     assert ids(table.read()) == ids(spark.sql(f"SELECT * FROM {table.as_sql()}")) == [2, 5, 9]
     assert (ids(table.read(["0"])), ids(table.read(["1"]))) == ([9], [])
+    assert [folder.name for folder in table.superseded(keep=1)] == ["partition=0", "partition=1"]
+    assert table.superseded(keep=2) == []
+
+
+@pytest.mark.parametrize("files", [3, 300])
+def test_a_signature_notices_one_rewritten_file(spark, tmp_path, files):
+    for number in range(files):
+        (tmp_path / f"{number}.csv").write_text("row")
+    before = Location(spark, tmp_path).signature()
+    assert Location(spark, tmp_path).signature() == before
+    (tmp_path / "1.csv").write_text("other row")
+    assert Location(spark, tmp_path).signature() != before
 
 
 def test_routing_fills_each_table_and_empties_one_that_gets_nothing(spark, table, tmp_path):

@@ -21,9 +21,15 @@ DELIVERIES = [
     ),
     (
         [*[line("retried", **A_YEAR_LATE)] * 3, line("altered", quantity="5"), line("late", **A_YEAR_LATE)],
-        [taken_back("day-30", "retried", return_date="2025-04-02"), taken_back("day-31", "retried", return_date="2025-04-03")],
+        [
+            taken_back("day-30", "retried", return_date="2025-04-02"),
+            taken_back("day-31", "retried", return_date="2025-04-03"),
+        ],
+    ),
+    (
+        [line("altered"), line("other-month", order_date="2025-05-05")],
+        [taken_back("day-30", "retried", return_date="2025-04-02")],
     ),
-    ([line("altered"), line("other-month", order_date="2025-05-05")], [taken_back("day-30", "retried", return_date="2025-04-02")]),
 ]
 
 

@@ -79,7 +79,10 @@ COPIES = [
 DOUBTFUL_RETURNS = [
     (taken_back("unknown", "twice"), "ORIGINAL_TRUSTED_SALE_NOT_FOUND"),
     (taken_back("receipt", "family", original_transaction_id="T-x"), "ORIGINAL_TRANSACTION_ID_MISMATCH"),
-    (taken_back("elsewhere", "family", store_id="S2", customer_id=None), "RETURN_STORE_MISMATCH|RETURN_CUSTOMER_MISMATCH"),
+    (
+        taken_back("elsewhere", "family", store_id="S2", customer_id=None),
+        "RETURN_STORE_MISMATCH|RETURN_CUSTOMER_MISMATCH",
+    ),
     (taken_back("early", "regretted", return_date=shop.SUNDAY), "RETURN_BEFORE_SALE|SUNDAY_RETURN"),
     (taken_back("late", "family", return_date="2025-04-03"), "RETURN_WINDOW_EXCEEDED"),
     (taken_back("unattended", "family", cashier_id=""), "MISSING_RETURN_CASHIER"),
@@ -110,7 +113,14 @@ def folder(spark, tmp_path_factory):
             tmp_path_factory.mktemp("shop"),
             lines=[*TRUSTED, *COPIES, *doubtful, void("void", brand="Other"), line("undecided", order_status=None)],
             returns=[*TRUSTED_RETURNS, *repeated_returns, *(row for row, _ in DOUBTFUL_RETURNS)],
-            stores=[store("S1"), store(" S1"), store("S2"), store("IDLE"), store("TORN"), store("TORN", city="Elsewhere")],
+            stores=[
+                store("S1"),
+                store(" S1"),
+                store("S2"),
+                store("IDLE"),
+                store("TORN"),
+                store("TORN", city="Elsewhere"),
+            ],
             customers=[
                 customer("C1"),
                 customer("GUEST", is_member="0", age="17", gender_code=None, loyalty_card_id=None),
@@ -118,7 +128,10 @@ def folder(spark, tmp_path_factory):
                 customer("TORN", age="121", loyalty_card_id="CARD-C1"),
                 customer("NEVER", is_member=None),
             ],
-            products=[*map(product, ["P1", "P1", "P2", "P3", "UNSOLD"]), product("BULK", default_brand="bulk", category="Dry")],
+            products=[
+                *map(product, ["P1", "P1", "P2", "P3", "UNSOLD"]),
+                product("BULK", default_brand="bulk", category="Dry"),
+            ],
             prices=[
                 *map(price, ["P1", "P1", "P2"]),
                 price("BULK", default_brand="Own-Basic", category="Dry", is_promo_price=None),
@@ -157,7 +170,12 @@ def test_trusted_lines_are_kept_once_with_their_amounts(warehouse):
     facts = sales.fact_sales(warehouse).collect()
     assert sorted(row.record_hash for row in facts) == sorted(row["record_hash"] for row in TRUSTED)
     (minor,) = (row for row in facts if row.record_hash == record_hash("minor"))
-    amounts = (minor.pre_discount_sales_eur, minor.discount_amount_eur, minor.net_sales_ex_vat_eur, minor.vat_amount_eur)
+    amounts = (
+        minor.pre_discount_sales_eur,
+        minor.discount_amount_eur,
+        minor.net_sales_ex_vat_eur,
+        minor.vat_amount_eur,
+    )
     assert amounts == (10, 1, Decimal("8.41"), Decimal("0.59"))
     assert minor.warning_codes == "INFO:LATE_ARRIVAL|INFO:LATE_ARRIVAL|INFO:CUSTOMER_AGE_NOT_VALID"
     assert (minor.customer_type, minor.arrival_delay_days, minor.order_hour) == ("Registered Non-member", 4, 10)

@@ -24,7 +24,9 @@ REFUND_SLACK_EUR = Decimal("0.011")
 
 def flag_rates(lines: DataFrame) -> DataFrame:
     """The share of lines in each class, by the worst entry of the sender's own flag."""
-    worst = first_match({name: f"contains(data_quality_flag, '{name.upper()}')" for name in ("err", "warn", "info")}, "ok")
+    worst = first_match(
+        {name: f"contains(data_quality_flag, '{name.upper()}')" for name in ("err", "warn", "info")}, "ok"
+    )
     counts = summarize(
         lines.selectExpr(f"{worst} AS row_class"),
         all_lines="greatest(count(*), 1)",
@@ -59,7 +61,9 @@ def acceptance_checks(lines: DataFrame, raw_returns: DataFrame) -> DataFrame:
     baskets = summarize(lines.where("basket_id != ''"), ["basket_id"], is_walk_in="bool_or(isnull(customer_id))")
     contexts = lines.select("transaction_id", "basket_id", "store_id", "order_date", "customer_id").distinct()
     transactions = summarize(contexts.where("transaction_id != ''"), ["transaction_id"], contexts="count(*)")
-    hashes = summarize(lines, ["record_hash"], copies="count(*)", marked=f"count_if(contains(data_quality_flag, '{RETRY_MARK}'))")
+    hashes = summarize(
+        lines, ["record_hash"], copies="count(*)", marked=f"count_if(contains(data_quality_flag, '{RETRY_MARK}'))"
+    )
     returns = RETURNS.typed(raw_returns, paid_per_unit=decimal(18, 4).read("trim(net_unit_price_eur)"))
     checks = stack(
         [
@@ -67,7 +71,9 @@ def acceptance_checks(lines: DataFrame, raw_returns: DataFrame) -> DataFrame:
             _tally(baskets, "walk_in_rate", "is_walk_in"),
             _tally(transactions, "transaction_context", "contexts > 1"),
             _tally(hashes, "orphan_retries", f"copies = 1 OR {missing('record_hash')}", weight="marked"),
-            _tally(returns, "over_refunds", f"refund_amount_eur - paid_per_unit * return_quantity > {REFUND_SLACK_EUR}"),
+            _tally(
+                returns, "over_refunds", f"refund_amount_eur - paid_per_unit * return_quantity > {REFUND_SLACK_EUR}"
+            ),
         ]
     )
     fewest, most = (f"{share} * checked_count" for share in WALK_IN_SHARE)
@@ -94,7 +100,9 @@ def unstable_attributes(lines: DataFrame, stores: DataFrame) -> DataFrame:
         observed_values="sort_array(collect_list(observed))",
         line_count="sum(lines)",
     )
-    master = stores.selectExpr("'source_system' AS attribute_name", "store_id AS business_key", "source_system AS master_value")
+    master = stores.selectExpr(
+        "'source_system' AS attribute_name", "store_id AS business_key", "source_system AS master_value"
+    )
     compared = ids.join(master, ["attribute_name", "business_key"], "left")
     return compared.where("size(observed_values) > 1 OR observed_values[0] != master_value")
 

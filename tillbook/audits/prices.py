@@ -55,7 +55,9 @@ def prices_as_of(lines: DataFrame, prices: DataFrame, row_id: Sequence[str]) ->
         "BEFORE_HISTORY": "isnull(latest)",
         "COVERAGE_GAP": "latest.effective_to < day",
     }
-    days = derive(timeline(prices, *_SPAN, "effective_price_eur", probes=sold), lookup_status=first_match(status, "FOUND"))
+    days = derive(
+        timeline(prices, *_SPAN, "effective_price_eur", probes=sold), lookup_status=first_match(status, "FOUND")
+    )
     resolved = days.where("is_probe").selectExpr(
         "product_id",
         "day AS order_date",

@@ -57,12 +57,15 @@ def audit_source_acceptance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Five acceptance checks on the raw feeds. A failure marks the run in its log; the rows are still returned."""
     lines = TRANSACTIONS.typed(TRANSACTIONS.read(spark, source_dir))
     checks = feeds.acceptance_checks(lines, RETURNS.read(spark, source_dir))
-    return store_and_record(session_warehouse(spark, source_dir), "raw", "source_acceptance", checks, "check_name").checks
+    warehouse = session_warehouse(spark, source_dir)
+    return store_and_record(warehouse, "raw", "source_acceptance", checks, "check_name").checks
 
 
 def audit_attribute_stability(spark: SparkSession, source_dir: str) -> DataFrame:
     """Products whose brand or own-label flag varies, and stores whose lines name an unexpected source system."""
-    lines = TRANSACTIONS.read_typed(spark, source_dir, "product_id", "brand", "is_private_label", "store_id", "source_system")
+    lines = TRANSACTIONS.read_typed(
+        spark, source_dir, "product_id", "brand", "is_private_label", "store_id", "source_system"
+    )
     unstable = feeds.unstable_attributes(lines, dim_store(session_warehouse(spark, source_dir)))
     return pick(unstable, "attribute_name business_key observed_values master_value line_count")
 
@@ -94,5 +97,6 @@ def audit_price_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     lines, history = session_warehouse(spark, source_dir).together(transactions, masters.prices.accepted)
     return pick(
         prices.prices_as_of(lines, history, row_id=[ROW_NUMBER]),
-        "record_hash product_id order_date unit_price_eur matching_intervals lookup_status as_of_price_eur price_matches",
+        """record_hash product_id order_date unit_price_eur matching_intervals lookup_status as_of_price_eur
+        price_matches""",
     )

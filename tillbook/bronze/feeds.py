@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from tillbook.bronze.feed_rules import judge_returns, judge_transactions
 from tillbook.config import Parameters
-from tillbook.operators.frames import derive, stack
+from tillbook.operators.frames import derive, send_to, stack
 from tillbook.operators.spreading import use_all_cores
 from tillbook.sources.csv_files import PROVENANCE, stream_feed_files
 from tillbook.sources.layouts import RESCUED, RETURNS, TRANSACTIONS, Layout
@@ -100,7 +100,10 @@ class Feed:
     def follow(self, warehouse: Warehouse) -> DataFrame:
         """The acceptable rows of the files in the landing folder, as a stream for jobs that run between refreshes."""
         landed = stream_feed_files(warehouse.landing / self.layout.landing_path, self.layout)
-        return self.judge(landed, warehouse.parameters).where("quarantine_reasons = ''").select(self.typed_columns)
+        # A plain filter would be pushed below the typing, where the optimiser restates it for every subset of
+        # the typed columns and never finishes.
+        accepted = send_to(self.judge(landed, warehouse.parameters), accepted="quarantine_reasons = ''")
+        return accepted.select(self.typed_columns)
 
     def received(self, warehouse: Warehouse) -> DataFrame:
         """The raw text of everything that has come in on any channel."""

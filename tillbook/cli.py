@@ -83,6 +83,17 @@ def _measure(options: argparse.Namespace) -> None:
     _deliver(evaluate(_open(options), options.measures, options.by, where, options.totals), options)
 
 
+def _superseded(options: argparse.Namespace) -> None:
+    """List the data folders that only older table versions use."""
+    if options.keep < 1:
+        raise ValueError("Keep at least the current version.")
+    warehouse = _open(options)
+    for layer in fields(Layers):
+        for table in warehouse.tables(layer.name).values():
+            for folder in table.superseded(options.keep):
+                print(folder)
+
+
 def _query(options: argparse.Namespace) -> None:
     """Run one query over a folder of raw tables, in scratch space."""
     _deliver(all_queries()[options.name](build_session(options.master), options.tables), options)
@@ -126,6 +137,7 @@ def _parser() -> argparse.ArgumentParser:
     measure.add_argument("--by", nargs="+", default=[], metavar="ATTRIBUTE")
     measure.add_argument("--where", nargs="+", default=[], metavar="ATTRIBUTE=VALUE")
     measure.add_argument("--totals", nargs="+", default=[], metavar="ATTRIBUTE")
+    command(_superseded, stored).add_argument("--keep", type=int, default=7, help="how many versions stay in use")
     query = command(_query, shown)
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     query.add_argument("--tables", required=True, help="folder of raw Parquet tables")

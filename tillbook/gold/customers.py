@@ -71,7 +71,9 @@ def value_customers(customers: DataFrame, baskets: DataFrame, returns: DataFrame
     ranked = with_overall(ranked, baskets, latest_order_date="max(order_date)")
 
     recency = "datediff(latest_order_date, last_purchase_date)"
-    by_value = {name: f"100 * (overall_ltv_rank - 1) <= {last} * other_customers" for name, last in VALUE_SEGMENTS.items()}
+    by_value = {
+        name: f"100 * (overall_ltv_rank - 1) <= {last} * other_customers" for name, last in VALUE_SEGMENTS.items()
+    }
     by_recency = {name: f"{recency} <= {days}" for name, days in RECENCY_SEGMENTS.items()}
     return derive(
         ranked,

@@ -30,7 +30,9 @@ def rank_catalogue(products: DataFrame, sales: DataFrame) -> DataFrame:
         keep=["product_id"],
     )
     ranked = summarize(
-        running_totals(entries, within=["by_revenue"], order_by=["amount DESC", "product_id"], place="1L", so_far="amount"),
+        running_totals(
+            entries, within=["by_revenue"], order_by=["amount DESC", "product_id"], place="1L", so_far="amount"
+        ),
         ["product_id"],
         net_sales_eur="max(amount) FILTER (WHERE by_revenue)",
         units_sold="bigint(max(amount) FILTER (WHERE NOT by_revenue))",

@@ -25,7 +25,10 @@ def group_by_cards(customers: DataFrame) -> DataFrame:
 
     first_held = summarize(cards, ["first_holder"], cards="count(*)").withColumnRenamed("first_holder", "customer_id")
     sizes = summarize(
-        members.join(first_held, "customer_id", "left"), ["group_id"], group_customers="count(*)", group_cards="sum(cards)"
+        members.join(first_held, "customer_id", "left"),
+        ["group_id"],
+        group_customers="count(*)",
+        group_cards="sum(cards)",
     )
     sized = lookup(members, measured(sizes), on=["group_id"], spread_by=["customer_id"])
     return sized.select("customer_id", "group_id", "group_customers", "group_cards")

@@ -17,7 +17,9 @@ MIN_SUPPORT, MIN_BASKETS = Fraction(1, 200), 5
 _SCHEMA = "itemset STRING, item_count INT, basket_count BIGINT, support DOUBLE, lift DOUBLE"
 
 
-def frequent_itemsets(sales: DataFrame, min_support: Fraction = MIN_SUPPORT, min_baskets: int = MIN_BASKETS) -> DataFrame:
+def frequent_itemsets(
+    sales: DataFrame, min_support: Fraction = MIN_SUPPORT, min_baskets: int = MIN_BASKETS
+) -> DataFrame:
     """Every frequent set of two or more products, exactly. ``sales`` has one line per basket and product.
 
     Only frequent products can be in a frequent set, and there are at most (mean basket size / support) of
@@ -43,7 +45,9 @@ def frequent_itemsets(sales: DataFrame, min_support: Fraction = MIN_SUPPORT, min
     members = model.freqItemsets.where("size(items) > 1").selectExpr(
         "sort_array(items) AS items", "freq", "explode(items) AS product_id"
     )
-    sets = summarize(members.join(frequent, "product_id"), ["items", "freq"], holders="sort_array(collect_list(holders))")
+    sets = summarize(
+        members.join(frequent, "product_id"), ["items", "freq"], holders="sort_array(collect_list(holders))"
+    )
     support = f"freq / {all_baskets}"
     return sets.selectExpr(
         "array_join(items, '|') AS itemset",

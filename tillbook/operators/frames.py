@@ -60,6 +60,22 @@ def side_by_side(*frames: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return summarize(stacked, by, **{name: f"max(`{name}`)" for name in stacked.columns if name not in by})
 
 
+def row_counts(**frames: DataFrame) -> DataFrame:
+    """A single row with the number of rows of each named frame, all counted in one stage."""
+    marked = stack(rows.selectExpr(f"{position} AS frame") for position, rows in enumerate(frames.values()))
+    return summarize(marked, **{name: f"count_if(frame = {position})" for position, name in enumerate(frames)})
+
+
+def counts_per_dataset(frames: Mapping[str, Mapping[str, DataFrame]]) -> DataFrame:
+    """One row per ``dataset_name``, with the number of rows of each of its named frames."""
+    flat = {f"{name}_{column}": rows for name, columns in frames.items() for column, rows in columns.items()}
+    records = (
+        {"dataset_name": f"'{name}'", **{column: f"{name}_{column}" for column in columns}}
+        for name, columns in frames.items()
+    )
+    return as_rows(row_counts(**flat), records)
+
+
 def zero_filled(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     return derive(rows, **{column: f"coalesce({column}, 0)" for column in columns})
 

@@ -68,7 +68,9 @@ def warehouse_grains(spark: SparkSession, source_dir: str) -> DataFrame:
     silver = {**DIMENSION_KEYS, fact_sales: "record_hash", fact_returns: "return_id"}
     keys = {**{table: (key,) for table, key in silver.items()}, **MART_KEYS}
     grains = stack(
-        summarize(rows, dataset_name=f"'{table.layer}_{table.name}'", row_count="count(*)", distinct_keys=distinct_keys(*key))
+        summarize(
+            rows, dataset_name=f"'{table.layer}_{table.name}'", row_count="count(*)", distinct_keys=distinct_keys(*key)
+        )
         for (table, key), rows in zip(keys.items(), warehouse.together(*keys))
     )
     return derive(grains, surplus_rows="row_count - distinct_keys")
@@ -102,7 +104,9 @@ def review_reason_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
         "silver_price_review": (price_review, "review_reasons"),
     }
     returns_review.ensure(warehouse)
-    return profiles.reason_histogram({name: table(warehouse).select(column) for name, (table, column) in sources.items()})
+    return profiles.reason_histogram(
+        {name: table(warehouse).select(column) for name, (table, column) in sources.items()}
+    )
 
 
 def late_arrival_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -113,4 +117,6 @@ def late_arrival_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 def sales_financial_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gross, discount, net and VAT totals by customer type, with the lines whose amounts do not add up."""
     totals = profiles.financial_totals(fact_sales(session_warehouse(spark, source_dir)))
-    return totals.select("customer_type", "sales_lines", "baskets", "transactions", *SALES_AMOUNTS, "non_reconciling_lines")
+    return totals.select(
+        "customer_type", "sales_lines", "baskets", "transactions", *SALES_AMOUNTS, "non_reconciling_lines"
+    )

@@ -118,4 +118,6 @@ def report_ad_hoc_measures(
 def report_product_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every sold product's revenue rank, pricing and return rate, overall and within its category."""
     measures = "product_revenue_rank revenue_eur units_sold average_selling_price discount_rate unit_return_rate"
-    return evaluate(session_warehouse(spark, source_dir), measures.split(), ["category", "product_id"], totals=["category"])
+    return evaluate(
+        session_warehouse(spark, source_dir), measures.split(), ["category", "product_id"], totals=["category"]
+    )

@@ -122,8 +122,7 @@ def publish_tables(warehouse: Warehouse) -> None:
     """Make every stored Bronze, Silver and Gold table readable in SQL as ``<namespace>.<table>``."""
     for layer in ("bronze", "silver", "gold"):
         create_namespace(warehouse, layer)
-        tables = {name: warehouse.table(layer, name) for name in warehouse.folder(layer).children()}
-        queries = {name: f"SELECT * FROM {table.as_sql()}" for name, table in tables.items() if table.snapshot()}
+        queries = {name: f"SELECT * FROM {table.as_sql()}" for name, table in warehouse.tables(layer).items()}
         _create_views(warehouse, getattr(warehouse.layers, layer), queries)
 
 

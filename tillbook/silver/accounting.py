@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tillbook.bronze import feeds, masters
 from tillbook.operators.copies import repeated_exactly, surplus_copies
-from tillbook.operators.frames import as_rows, derive, side_by_side, stack, summarize
+from tillbook.operators.frames import as_rows, counts_per_dataset, derive, row_counts, stack, with_overall
 from tillbook.silver.customers import customer_review, dim_customer
 from tillbook.silver.lines import PREFERENCE, collapsed_lines, hash_conflict_review
 from tillbook.silver.prices import dim_price, price_review
@@ -49,10 +49,8 @@ def _reconciliation(
 ) -> DataFrame:
     counted = {"bronze_rows": accepted, **routes}
     tables = warehouse.together(*counted.values())
-    return side_by_side(
-        *(summarize(rows, **{name: "count(*)"}) for name, rows in zip(counted, tables)),
-        summarize(trusted(warehouse), trusted_total=f"CAST(sum({amount}) AS DECIMAL(20, 2))"),
-    ).selectExpr(*counted, f"{' - '.join(counted)} AS reconciliation_difference", f"trusted_total AS trusted_{amount}")
+    counts = derive(row_counts(**dict(zip(counted, tables))), reconciliation_difference=" - ".join(counted))
+    return with_overall(counts, trusted(warehouse), **{f"trusted_{amount}": f"CAST(sum({amount}) AS DECIMAL(20, 2))"})
 
 
 @dataset("silver")
@@ -80,7 +78,9 @@ def return_reconciliation(warehouse: Warehouse) -> DataFrame:
 
 
 def _as_metrics(figures: DataFrame) -> DataFrame:
-    metrics = ({"metric_name": f"'{name}'", "metric_value": f"CAST({name} AS DECIMAL(20, 2))"} for name in figures.columns)
+    metrics = (
+        {"metric_name": f"'{name}'", "metric_value": f"CAST({name} AS DECIMAL(20, 2))"} for name in figures.columns
+    )
     return derive(as_rows(figures, metrics), measured_at="current_timestamp()")
 
 
@@ -97,20 +97,21 @@ def return_metrics(warehouse: Warehouse) -> DataFrame:
 @dataset("silver")
 def dimension_summary(warehouse: Warehouse) -> DataFrame:
     """Received, trusted and reviewed rows per dimension. A key can be both trusted and under review."""
-    dimensions = (
-        (dim_store, masters.stores.accepted, "count(*)", store_review, "count(DISTINCT store_id)"),
-        (dim_customer, masters.customers.accepted, "count(*)", customer_review, "count(*)"),
-        (dim_product, masters.products.accepted, "count(*)", product_review, "count(DISTINCT product_id)"),
-        (dim_price, masters.prices.accepted, "count(*)", price_review, "count(*)"),
-        (dim_terminal, feeds.transactions, "count(DISTINCT pos_terminal_id)", terminal_review, "count(*)"),
+    warehouse.ensure(dim_customer, dim_price, dim_terminal, store_review, product_review)
+
+    def keys(table: Dataset, key: str) -> DataFrame:
+        return table(warehouse).select(key).distinct()
+
+    dimensions = {
+        dim_store: (masters.stores.accepted(warehouse), keys(store_review, "store_id")),
+        dim_customer: (masters.customers.accepted(warehouse), customer_review(warehouse)),
+        dim_product: (masters.products.accepted(warehouse), keys(product_review, "product_id")),
+        dim_price: (masters.prices.accepted(warehouse), price_review(warehouse)),
+        dim_terminal: (keys(feeds.transactions, "pos_terminal_id"), terminal_review(warehouse)),
+    }
+    return counts_per_dataset(
+        {
+            f"silver_{table.name}": {"bronze_rows": received, "silver_rows": table(warehouse), "review_keys": reviewed}
+            for table, (received, reviewed) in dimensions.items()
+        }
     )
-    warehouse.together(dim_customer, dim_price, dim_terminal, store_review, product_review)
-    counts = []
-    for trusted, received, received_count, review, review_count in dimensions:
-        name = f"'silver_{trusted.name}'"
-        counts += [
-            summarize(received(warehouse), dataset_name=name, bronze_rows=received_count),
-            summarize(trusted(warehouse), dataset_name=name, silver_rows="count(*)"),
-            summarize(review(warehouse), dataset_name=name, review_keys=review_count),
-        ]
-    return side_by_side(*counts, by=["dataset_name"])

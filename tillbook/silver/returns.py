@@ -128,7 +128,9 @@ def classify_returns(linked: DataFrame, parameters: Parameters) -> DataFrame:
         cumulative_return_quantity=f"if({sound}, units_so_far, NULL)",
         cumulative_refund_amount_eur=f"if({sound}, {money('refunds_so_far')}, NULL)",
     )
-    judged = derive(limited, review_reasons=broken_rules(limit_rules(parameters), before=[carried("base_review_reasons")]))
+    judged = derive(
+        limited, review_reasons=broken_rules(limit_rules(parameters), before=[carried("base_review_reasons")])
+    )
     return derive(
         judged,
         destination="if(review_reasons = '', 'fact_returns', 'returns_review')",

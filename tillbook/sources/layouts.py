@@ -33,7 +33,9 @@ BATCH_ID_FORM = "BATCH_[0-9A-F]{16}"
 
 def file_date(file_name: str) -> str:
     """SQL for the yyyyMMdd after the first underscore of a feed file's name, null if there is none."""
-    parts = (f"regexp_extract({file_name}, '^[^_]*_([0-9]{{4}})([0-9]{{2}})([0-9]{{2}})', {part})" for part in (1, 2, 3))
+    parts = (
+        f"regexp_extract({file_name}, '^[^_]*_([0-9]{{4}})([0-9]{{2}})([0-9]{{2}})', {part})" for part in (1, 2, 3)
+    )
     return f"try_cast(concat_ws('-', {', '.join(parts)}) AS DATE)"
 
 

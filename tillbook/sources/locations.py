@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+# Up to this many files are looked at one by one; a Spark job lists more.
+_FEW_FILES = 256
+
 
 class Location:
     """A file or folder, reached through Hadoop's file system layer so that any Spark URI works."""
@@ -90,11 +94,18 @@ class Location:
     def signature(self) -> str:
         """A short text that changes whenever a file at or below this place is added or rewritten."""
         fs, path = self._resolve()
-        if not fs.exists(path):
-            return "absent"
-        status = fs.getFileStatus(path)
-        if status.isFile():
-            return f"{status.getLen()}@{status.getModificationTime()}"
-        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.uri)
-        files, mix = listing.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
-        return f"{files}#{mix}"
+        files, waiting = [], [fs.getFileStatus(path)]
+        while waiting:
+            status = waiting.pop()
+            if status.isFile():
+                files.append(f"{status.getPath().toString()} {status.getLen()} {status.getModificationTime()}")
+                continue
+            entries = fs.listStatus(status.getPath())
+            if len(files) + len(waiting) + len(entries) > _FEW_FILES:
+                return self._signature_of_many_files()
+            waiting.extend(entries)
+        return hashlib.sha256("\n".join(sorted(files)).encode()).hexdigest()
+
+    def _signature_of_many_files(self) -> str:
+        listing = self.spark.read.format("binaryFile").load(self.uri, recursiveFileLookup=True)
+        return str(tuple(listing.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()))

@@ -8,7 +8,7 @@ validated on.
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
@@ -38,11 +38,7 @@ class Table:
         self.location = location
 
     def snapshot(self) -> Snapshot | None:
-        for version in reversed(self._versions()):
-            file = self.location / version / _SNAPSHOT_FILE
-            if file.exists():
-                return Snapshot(**json.loads(file.read_text()))
-        return None
+        return next(self._history(), None)
 
     def tag(self, name: str, default: object = None) -> object:
         snapshot = self.snapshot()
@@ -97,6 +93,19 @@ class Table:
         """Create the table empty if it is absent, and set tags without changing a row."""
         self._commit(self._next_version(), schema, {}, (), tags)
 
+    def superseded(self, keep: int) -> list[Location]:
+        """The data folders that none of the latest ``keep`` versions uses. Removing them is up to their owner."""
+        history = [set(snapshot.folders) for snapshot in self._history()]
+        unused = set().union(*history[keep:]).difference(*history[:keep])
+        return [self.location / folder for folder in sorted(unused) if (self.location / folder).exists()]
+
+    def _history(self) -> Iterator[Snapshot]:
+        """The committed versions, latest first."""
+        for version in reversed(self._versions()):
+            file = self.location / version / _SNAPSHOT_FILE
+            if file.exists():
+                yield Snapshot(**json.loads(file.read_text()))
+
     def _existing_snapshot(self) -> Snapshot:
         snapshot = self.snapshot()
         if snapshot is None:

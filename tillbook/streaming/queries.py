@@ -47,5 +47,7 @@ def stream_store_takings(spark: SparkSession, source_dir: str, deliveries: int =
 
 def stream_return_matching(spark: SparkSession, source_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """Each return with the purchase that it matches, flagged if it takes back more than was bought or paid."""
-    events = return_matching.as_events(*session_warehouse(spark, source_dir).together(feeds.transactions, feeds.returns))
+    events = return_matching.as_events(
+        *session_warehouse(spark, source_dir).together(feeds.transactions, feeds.returns)
+    )
     return return_matching.matches_table(_backfill(return_matching.maintain_matches, events, deliveries)).read()

@@ -20,7 +20,11 @@ LINE = ("record_hash", "store_id", "order_date", "quantity", "net_revenue_eur")
 
 def _per_day(lines: DataFrame) -> DataFrame:
     return summarize(
-        lines, ["store_id", "order_date"], line_count="count(*)", units_sold="sum(quantity)", takings_eur=total("net_revenue_eur")
+        lines,
+        ["store_id", "order_date"],
+        line_count="count(*)",
+        units_sold="sum(quantity)",
+        takings_eur=total("net_revenue_eur"),
     )
 
 

@@ -67,6 +67,11 @@ class Warehouse:
     def table(self, layer: str, name: str) -> Table:
         return Table(self.folder(layer) / name)
 
+    def tables(self, layer: str) -> dict[str, Table]:
+        """The tables that are stored in a layer, by name."""
+        found = {name: self.table(layer, name) for name in self.folder(layer).children()}
+        return {name: table for name, table in found.items() if table.snapshot()}
+
     def destinations(self, layer: str, columns: Mapping[str, Sequence[str]]) -> dict[str, tuple[Table, Sequence[str]]]:
         return {name: (self.table(layer, name), kept) for name, kept in columns.items()}
 
