@@ -61,7 +61,8 @@ def warehouse(spark, tmp_path_factory):
 
 def test_line_status_absorbs_retries_and_keeps_a_conflict(warehouse):
     statuses = line_status.line_status_table(warehouse).read()
-    assert bag(statuses.selectExpr("record_hash", "line_status", "copies", "year(last_ingestion_date)", "quantity")) == bag(
+    shown = statuses.selectExpr("record_hash", "line_status", "copies", "year(last_ingestion_date)", "quantity")
+    assert bag(shown) == bag(
         [
             (record_hash("retried"), "RETRIED", 4, 2026, 4),
             (record_hash("altered"), "CONFLICT", 3, 2025, None),

@@ -127,8 +127,12 @@ def publish_tables(warehouse: Warehouse) -> None:
 
 
 def _create_views(warehouse: Warehouse, namespace: str, queries: Mapping[str, str]) -> None:
+    """An existing view is altered: replacing it would drop it first, and fail whoever reads it just then."""
+
     def create(name: str, warehouse: Warehouse) -> None:
-        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS {queries[name]}")
+        view, spark = f"{namespace}.{name}", warehouse.spark
+        action = "ALTER VIEW" if spark.catalog.tableExists(view) else "CREATE VIEW IF NOT EXISTS"
+        spark.sql(f"{action} {view} AS {queries[name]}")
 
     warehouse.together(*(partial(create, name) for name in queries))
 
