@@ -14,5 +14,9 @@ FROM (
             FROM bronze_price_history
     ) ids(dataset_name, key_name, text)
     GROUP BY ALL
+    UNION ALL
+    SELECT *, NULL, 0 FROM (VALUES ('pos_transactions', 'record_hash'), ('pos_returns', 'return_id'),
+        ('store_master', 'store_id'), ('product_master', 'product_id'), ('customer_master', 'customer_id'),
+        ('customer_master', 'loyalty_card_id'), ('price_history', 'product_id,effective_from'))
 )
 GROUP BY dataset_name, key_name

@@ -13,3 +13,4 @@ FROM (
     FROM gold_customer_ltv JOIN silver_dim_customer USING (customer_id)
 ) shopper
 GROUP BY CUBE (shopper.customer_segment, shopper.age_group, shopper.membership)
+HAVING count() > 0

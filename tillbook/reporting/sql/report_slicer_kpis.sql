@@ -6,3 +6,4 @@ SELECT ifnull(year_month, '(all)') AS year_month, ifnull(store_id, '(all)') AS s
     nullif(count(DISTINCT basket_id) FILTER (is_self_checkout), 0) / baskets AS self_checkout_basket_share
 FROM trade_events event
 GROUP BY CUBE (event.year_month, event.store_id, event.category)
+HAVING count() > 0
