@@ -1,4 +1,4 @@
-"""A shop in which everything goes wrong once, run with broadcasts off and in a far-away time zone."""
+"""A shop in which everything goes wrong once, run as if it were large and in a far-away time zone."""
 
 from decimal import Decimal
 
@@ -9,6 +9,7 @@ from tests.comparison import AS_IF_LARGE, Expected, bag, settings
 from tests.shop import customer, line, price, product, record_hash, store, taken_back, void
 from tillbook import Parameters
 from tillbook.gold.products import product_performance
+from tillbook.operators import sizing
 from tillbook.queries import all_queries
 from tillbook.silver import accounting, lines, returns, sales
 from tillbook.silver.prices import price_review
@@ -108,7 +109,9 @@ TRUSTED_RETURNS = [
 def folder(spark, tmp_path_factory):
     doubtful = [row for row, _ in (*DOUBTFUL_SALES, *DOUBTFUL_VOIDS)]
     repeated_returns = [*TRUSTED_RETURNS[:1] * 9, taken_back("torn", "family"), taken_back("torn", "regretted")]
-    with settings(spark, {**AS_IF_LARGE, "spark.sql.session.timeZone": "Pacific/Auckland"}):
+    far_and_large = settings(spark, {**AS_IF_LARGE, "spark.sql.session.timeZone": "Pacific/Auckland"})
+    with far_and_large, pytest.MonkeyPatch.context() as patched:
+        patched.setattr(sizing, "LONG_RUNNING_BYTES_PER_CORE", 0)
         yield shop.write_tables(
             tmp_path_factory.mktemp("shop"),
             lines=[*TRUSTED, *COPIES, *doubtful, void("void", brand="Other"), line("undecided", order_status=None)],

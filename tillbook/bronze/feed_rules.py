@@ -17,6 +17,7 @@ from tillbook.functions.keys import positional_key
 from tillbook.functions.parsing import matches, utc_timestamp
 from tillbook.functions.rules import Rules, apart, broken_rules, first_match, has_entry, missing, unlisted
 from tillbook.operators.frames import derive
+from tillbook.operators.sizing import stage_breaker
 from tillbook.sources.layouts import CODES, RETURNS, TRANSACTIONS, Layout
 
 # How far a sender's own arithmetic may be off before it draws a warning.
@@ -152,10 +153,11 @@ def with_lineage(raw: DataFrame, layout: Layout) -> DataFrame:
 
 
 def _judge(raw: DataFrame, layout: Layout, event: str, errors: Rules, warnings: str) -> DataFrame:
+    end_stage = stage_breaker(raw)
+    typed = end_stage(layout.typed(with_lineage(raw, layout)))
     timestamp = {f"{event}_timestamp": utc_timestamp(f"{event}_date", f"{event}_time")}
-    typed = derive(layout.typed(with_lineage(raw, layout)), **timestamp)
-    judged = derive(typed, quarantine_reasons=broken_rules(errors, "ERR:"), warning_codes=warnings)
-    return derive(judged, record_status=_RECORD_STATUS)
+    warned = end_stage(derive(typed, **timestamp, warning_codes=warnings))
+    return derive(derive(warned, quarantine_reasons=broken_rules(errors, "ERR:")), record_status=_RECORD_STATUS)
 
 
 def judge_transactions(raw: DataFrame, parameters: Parameters) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from tillbook.bronze.feed_rules import judge_returns, judge_transactions
 from tillbook.config import Parameters
 from tillbook.operators.frames import derive, send_to, stack
-from tillbook.operators.spreading import use_all_cores
+from tillbook.operators.sizing import use_all_cores
 from tillbook.sources.csv_files import PROVENANCE, stream_feed_files
 from tillbook.sources.layouts import RESCUED, RETURNS, TRANSACTIONS, Layout
 from tillbook.sources.locations import Location

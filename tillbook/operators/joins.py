@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.sizing import size_in_bytes
 from tillbook.sources.scratch import materialize
 
 # A key is hot from one row in this many, so there are never more hot keys than this.
@@ -27,7 +28,7 @@ class Conditional:
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the measured size of a stored table is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return size_in_bytes(table) <= limit
 
 
 def measured(table: DataFrame) -> DataFrame:

@@ -19,12 +19,14 @@ from tillbook.functions.calendar import ORDER_MONTH, is_sunday, utc_hour
 from tillbook.functions.keys import surrogate_key
 from tillbook.functions.rules import Rules, apart, broken_rules, carried, first_match
 from tillbook.operators.frames import derive, summarize
-from tillbook.operators.joins import Conditional, lookup
+from tillbook.operators.joins import Conditional, fits_broadcast, lookup
+from tillbook.operators.sizing import stage_breaker
 from tillbook.silver.customers import dim_customer
 from tillbook.silver.lines import AGREEMENTS, TRACE, collapsed_lines, deduplicated, disputed_keys
 from tillbook.silver.prices import dim_price
 from tillbook.silver.profiles import dim_product, dim_store, sold_as
 from tillbook.silver.terminals import dim_terminal
+from tillbook.sources.scratch import materialize
 from tillbook.warehouse import Warehouse, routed_datasets
 
 WALK_IN, MEMBER, NON_MEMBER = "Walk-in", "Loyalty Member", "Registered Non-member"
@@ -106,6 +108,28 @@ def _tills_by_id(terminals: DataFrame) -> DataFrame:
     return summarize(by_id, ["pos_terminal_id"], till=f"struct(min(terminal_sk) AS terminal_sk, {ranges})")
 
 
+def _with_disputes(rows: DataFrame, lines: DataFrame, disputed: Sequence[DataFrame]) -> DataFrame:
+    """Flag the ``rows`` of disputed keys.
+
+    The three lists have three different keys. Where they are too long to broadcast, they are joined to the
+    ids of ``lines`` alone, so that the wide rows are shuffled once for them rather than three times.
+    """
+    flags = [f"in_disputed_{rule.name}" for rule in AGREEMENTS]
+    lists = [keys.selectExpr(*rule.key, f"true AS {flag}") for rule, keys, flag in zip(AGREEMENTS, disputed, flags)]
+    attach = partial(lookup, spread_by=["record_hash"], keys_from=lines)
+
+    def flagged(target: DataFrame) -> DataFrame:
+        for rule, keys in zip(AGREEMENTS, lists):
+            target = attach(target, keys, on=rule.key)
+        return target
+
+    if all(map(fits_broadcast, lists)):
+        return flagged(rows)
+    ids = flagged(lines.select("record_hash", "transaction_id", "basket_id", "product_id"))
+    affected = materialize(ids.where(" OR ".join(flags)).select("record_hash", *flags), "disputed-lines")
+    return rows.join(affected, "record_hash", "left")
+
+
 def _with_master_data(lines: DataFrame, dimensions: Dimensions, disputed: Sequence[DataFrame]) -> DataFrame:
     attach = partial(lookup, spread_by=["record_hash"], keys_from=lines)
     stores = dimensions.stores.selectExpr("store_id", "struct(store_sk, source_system) AS store")
@@ -123,8 +147,7 @@ def _with_master_data(lines: DataFrame, dimensions: Dimensions, disputed: Sequen
 
     rows = attach(lines, products, price_in_force, on=["product_id"])
     rows = attach(rows, customers, on=["customer_id"])
-    for rule, keys in zip(AGREEMENTS, disputed):
-        rows = attach(rows, keys.selectExpr(*rule.key, f"true AS in_disputed_{rule.name}"), on=rule.key)
+    rows = _with_disputes(rows, lines, disputed)
     rows = attach(rows, _tills_by_id(dimensions.terminals), on=["pos_terminal_id"])
     return attach(rows, stores, on=["store_id"])
 
@@ -142,10 +165,11 @@ def classify_lines(
         LATE_ARRIVAL: "ingestion_date > order_date",
         "INFO:CUSTOMER_AGE_NOT_VALID": f"{is_sale} AND customer.age_quality_status = 'INVALID'",
     }
-    sale_reasons, void_reasons = broken_rules(sale_rules(parameters)), broken_rules(void_rules(parameters))
+    end_stage = stage_breaker(lines)
+    described = end_stage(_with_master_data(lines.where("isnotnull(order_status)"), dimensions, disputed))
     judged = derive(
-        _with_master_data(lines.where("isnotnull(order_status)"), dimensions, disputed),
-        review_reasons=f"if({is_sale}, {sale_reasons}, {void_reasons})",
+        end_stage(derive(described, reasons_as_sale=broken_rules(sale_rules(parameters)))),
+        review_reasons=f"if({is_sale}, reasons_as_sale, {broken_rules(void_rules(parameters))})",
         warning_codes=broken_rules(notes, before=[carried("warning_codes")]),
         store_sk="store.store_sk",
         terminal_sk="till.terminal_sk",
