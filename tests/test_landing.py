@@ -1,6 +1,7 @@
 """Files on their way in. The malformed lines and awkward values are made up for the tests."""
 
 import hashlib
+import os
 import random
 from datetime import date, datetime
 
@@ -67,12 +68,14 @@ def test_a_staged_path_cannot_leave_the_landing_folder(spark, warehouse):
         land_files(staged(spark, {"returns/../../outside.csv": ["header"]}), warehouse.landing)
 
 
-def test_each_file_is_ingested_once_and_malformed_lines_are_kept(warehouse, landing):
+def test_each_file_is_ingested_once_however_old_and_malformed_lines_are_kept(warehouse, landing):
     overlong = ",".join("x" * 18)
     shop.land(landing, RETURNS, [shop.taken_back(' r "1", ', "a")], "first one.csv", f"\nshort,line\n{overlong}\n")
     assert ingest_files(warehouse, RETURNS) == Ingested(rows=3, rescued_rows=2)
     assert ingest_files(warehouse, RETURNS) == Ingested()
     shop.land(landing, RETURNS, [shop.taken_back("r2", "a")], "second.csv")
+    long_ago = datetime(2020, 1, 1).timestamp()
+    os.utime(landing / "returns" / "second.csv", (long_ago, long_ago))
     assert ingest_files(warehouse, RETURNS) == Ingested(rows=1)
     assert bag(read_raw(warehouse, RETURNS).select("return_id", "rescued_data", "source_file")) == bag(
         [

@@ -39,6 +39,14 @@ def test_filters_reach_both_facts_through_their_dimensions(warehouse, in_sql):
     )
 
 
+def test_a_month_filter_reaches_the_scan(warehouse, capsys):
+    evaluate(warehouse, ["revenue_eur"], where={"year_month": "2025-02"}).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "GreaterThanOrEqual(order_date,2025-02-01), LessThanOrEqual(order_date,2025-02-28)" in plan
+    assert "ReadSchema: struct<order_date:date,net_sales_eur:decimal(18,2)>" in plan
+    assert evaluate(warehouse, ["revenue_eur"], ["store_id"], {"year": 1999}).isEmpty()
+
+
 def test_a_fact_repeats_along_attributes_that_it_lacks(warehouse, in_sql):
     measures = evaluate(warehouse, ["units_sold", "returned_units", "customers"], ["year", "order_hour"])
     assert bag(measures) == in_sql(

@@ -12,10 +12,11 @@ from tillbook.bronze.feed_rules import judge_returns, judge_transactions
 from tillbook.config import Parameters
 from tillbook.operators.frames import derive, send_to, stack
 from tillbook.operators.sizing import use_all_cores
-from tillbook.sources.csv_files import PROVENANCE, stream_feed_files
+from tillbook.sources.arrivals import PROVENANCE, arriving_files
+from tillbook.sources.csv_files import stream_feed_files
 from tillbook.sources.layouts import RESCUED, RETURNS, TRANSACTIONS, Layout
 from tillbook.sources.locations import Location
-from tillbook.sources.tables import write_routed
+from tillbook.sources.tables import Tags, write_routed
 from tillbook.streaming.ingest import ingest_files, raw_folder, raw_schema, read_raw
 from tillbook.streaming.runner import for_each_delivery, stream_parquet
 from tillbook.warehouse import Dataset, Warehouse
@@ -65,7 +66,7 @@ class Feed:
             self.quarantine.name: [*self.ids, *_FOR_REPAIR, *LINEAGE, ROW_NUMBER],
         }
 
-    def catch_up(self, warehouse: Warehouse, tags: dict[str, str]) -> None:
+    def catch_up(self, warehouse: Warehouse, tags: Tags) -> None:
         """Append whatever has arrived on any channel since the last run."""
         for channel, stream in self._channels(warehouse):
             checkpoint = warehouse.checkpoint("bronze", f"{self.name}-{channel}")
@@ -121,7 +122,7 @@ class Feed:
         if warehouse.landed(self.layout):
             ingest_files(warehouse, self.layout)
             ingested = raw_folder(warehouse, self.layout).uri
-            yield "files", warehouse.spark.readStream.schema(raw_schema(self.layout)).parquet(ingested)
+            yield "files", arriving_files(warehouse.spark, raw_schema(self.layout)).parquet(ingested)
         if repairs.exists():
             yield "repairs", self._stream_table(repairs)
 

@@ -12,8 +12,10 @@ from tillbook.config import Parameters
 from tillbook.functions.parsing import is_json
 from tillbook.functions.rules import Rules, broken_rules, missing, unlisted
 from tillbook.operators.frames import derive
-from tillbook.sources.csv_files import FILE_NAME, PROVENANCE, read_snapshot
+from tillbook.sources.arrivals import FILE_NAME, PROVENANCE
+from tillbook.sources.csv_files import read_snapshot
 from tillbook.sources.layouts import CODES, CUSTOMERS, PRICES, PRODUCTS, RESCUED, STORES, Layout
+from tillbook.sources.tables import Tags
 from tillbook.warehouse import Dataset, Warehouse, routed_datasets
 
 
@@ -128,7 +130,7 @@ class Master:
         rows = warehouse.spark.read.schema(self.layout.text_schema(RESCUED)).parquet(table.uri)
         return derive(rows, source_file=FILE_NAME, **PROVENANCE)
 
-    def _store_landed_snapshot(self, warehouse: Warehouse, tags: dict[str, str]) -> None:
+    def _store_landed_snapshot(self, warehouse: Warehouse, tags: Tags) -> None:
         self.raw.table(warehouse).write(read_snapshot(warehouse.landed(self.layout), self.layout), tags=tags)
 
 

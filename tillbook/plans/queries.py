@@ -10,7 +10,7 @@ from tillbook.config import DEFAULT_END_DATE, Parameters
 from tillbook.gold.daily import daily_sales
 from tillbook.landing.files import land_files
 from tillbook.operators.frames import derive, pick
-from tillbook.plans.refresh import inventory, load, load_and_compare, refresh
+from tillbook.plans.refresh import build, inventory, load_and_compare, refresh
 from tillbook.plans.restatement import merge_daily_sales
 from tillbook.sources.staging import read_staged_lines
 from tillbook.warehouse import empty_warehouse
@@ -31,7 +31,7 @@ def retail_full_refresh(
 def retail_incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the raw tables, then the staged batch on top, and return each day's figures before and after."""
     warehouse = empty_warehouse(spark, source_dir)
-    load(warehouse)
+    build(warehouse)
     land_files(read_staged_lines(spark, source_dir), warehouse.landing)
     return pick(
         load_and_compare(warehouse.reopen()),

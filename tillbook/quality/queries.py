@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.bronze import feeds
 from tillbook.config import DEFAULT_END_DATE
+from tillbook.gold.customers import customer_ltv
 from tillbook.gold.figures import SALES_AMOUNTS
 from tillbook.gold.products import return_analysis
 from tillbook.operators.frames import derive, pick, stack, summarize
@@ -17,6 +18,7 @@ from tillbook.quality.gold_checks import MART_KEYS, gold_checks, gold_gate, reas
 from tillbook.quality.release import data_quality_summary, validate_release
 from tillbook.quality.runs import record
 from tillbook.quality.silver_checks import DIMENSION_KEYS, silver_checks, silver_gate
+from tillbook.silver.accounting import line_retries
 from tillbook.silver.prices import price_review
 from tillbook.silver.returns import fact_returns, returns_review
 from tillbook.silver.sales import fact_sales, sales_review, voids_review
@@ -109,6 +111,22 @@ def review_reason_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def price_review_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which reasons for review occur together in the price history, by versions and products affected."""
+    versions = price_review(session_warehouse(spark, source_dir))
+    return summarize(versions, ["review_reasons"], versions="count(*)", products="count(DISTINCT product_id)")
+
+
+def most_retried_lines(spark: SparkSession, source_dir: str, top: int = 50) -> DataFrame:
+    """The till lines that were resent most often, and where the kept copy of each ended up."""
+    return profiles.most_retried(line_retries(session_warehouse(spark, source_dir)), top)
+
+
+def customer_ranking_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many customers hold a top rank, and whether those ranks are distinct and start at 1."""
+    return profiles.ranking_coverage(customer_ltv(session_warehouse(spark, source_dir)))
+
+
 def late_arrival_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many trusted sales and returns arrived how many days after they happened."""
     return profiles.arrival_delays(*session_warehouse(spark, source_dir).together(fact_sales, fact_returns))

@@ -155,7 +155,7 @@ def _sliced(
         name: f"if({measure.where}, {measure.amount if isinstance(measure, Total) else 1}, NULL)"
         for name, measure in measures.items()
     }
-    lines = selection.filter(fact.table(warehouse).select(*named(**grain, **shares)))
+    lines = selection.filter(_within_dates(warehouse, fact, selection).select(*named(**grain, **shares)))
     if not dimensions:
         return lines
     rows = summarize(lines, list(grain), **merged)
@@ -166,6 +166,15 @@ def _sliced(
     return selection.only(foreign.__contains__).filter(rows)
 
 
+def _within_dates(warehouse: Warehouse, fact: star.Fact, selection: _Selection) -> DataFrame:
+    """Restate calendar filters as a range of dates, which Parquet can skip data by, as it cannot by year or month."""
+    dated = selection.only(star.CALENDAR.__contains__)
+    if not dated.where:
+        return fact.table(warehouse)
+    first, last = dated.filter(dim_date(warehouse)).selectExpr("min(calendar_date)", "max(calendar_date)").first()
+    return fact.table(warehouse).where(F.col(fact.date_column).between(first, last))
+
+
 def _over_periods(warehouse: Warehouse, measures: Mapping[str, OverPeriod], selection: _Selection) -> DataFrame:
     """Totals over other periods, through a bridge from each calendar group to the periods that count for it.
 

@@ -29,6 +29,7 @@ class Fact:
     table: Dataset
     attributes: Mapping[str, str]
     dimensions: Sequence[Dimension] = ()
+    date_column: str | None = None
 
     def knows(self, attribute: str) -> bool:
         return attribute in self.attributes or any(attribute in joined.attributes for joined in self.dimensions)
@@ -72,11 +73,13 @@ SALES = Fact(
         "age_group": "customer_age_group",
     },
     (STORE, PRODUCT, CUSTOMER),
+    "order_date",
 )
 RETURNS = Fact(
     fact_returns,
     {**_OF_ANY_EVENT, **calendar_fields("return_date"), **_columns("reason_code")},
     (STORE, PRODUCT, CUSTOMER),
+    "return_date",
 )
 CUSTOMER_VALUE = Fact(customer_ltv, {**CUSTOMER.attributes, **_columns("customer_id customer_segment recency_segment")})
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tillbook.operators.frames import derive
+from tillbook.sources.arrivals import FILE_NAME, PROVENANCE, arriving_files
 from tillbook.sources.layouts import RESCUED, STORES, Layout
 from tillbook.sources.locations import Location
 
@@ -17,25 +18,10 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-PROVENANCE = {
-    "source_file_path": "_metadata.file_path",
-    "source_file_size": "_metadata.file_size",
-    "source_file_modified_at": "_metadata.file_modification_time",
-    "ingested_at": "current_timestamp()",
-}
-
-
-def decoded(uri: str) -> str:
-    """Spark reports file names and paths percent-encoded, with any plus sign left as it is."""
-    return f"url_decode(replace({uri}, '+', '%2B'))"
-
-
-FILE_NAME = decoded("_metadata.file_name")
-
 
 def stream_feed_files(folder: Location, layout: Layout) -> DataFrame:
     """The lines of the files arriving in ``folder``; one with too few or too many fields is also kept whole."""
-    reader = folder.spark.readStream.schema(layout.text_schema(RESCUED))
+    reader = arriving_files(folder.spark, layout.text_schema(RESCUED))
     lines = reader.options(**_DIALECT, mode="PERMISSIVE", columnNameOfCorruptRecord=RESCUED).csv(folder.uri)
     return derive(lines, source_file=FILE_NAME, **PROVENANCE)
 

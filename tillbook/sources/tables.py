@@ -47,9 +47,9 @@ class Table:
     def schema(self) -> StructType:
         return StructType.fromJson(self._existing_snapshot().schema)
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows, or only those of the given partitions."""
-        snapshot = self._existing_snapshot()
+    def read(self, partitions: Collection[str] | None = None, as_of: Snapshot | None = None) -> DataFrame:
+        """The rows of the current or an earlier version, or only those of the given partitions."""
+        snapshot = as_of or self._existing_snapshot()
         folders = [name for name, value in snapshot.folders.items() if partitions is None or value in partitions]
         return self._scan(snapshot, folders)
 

@@ -8,18 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillbook.sources.arrivals import arriving_files
 from tillbook.sources.locations import Location
 
-# A larger backlog is taken in several micro-batches, so that a failure loses only the last of them.
-MAX_DELIVERY_BYTES = 1 << 40
-
 
 def stream_parquet(place: Location, schema: StructType | str) -> DataFrame:
     """Stream a Parquet file, or the files arriving anywhere below a folder."""
     # The file source insists on a folder unless it is given a pattern, here one with a single alternative.
     pattern = place.parent / f"{{{place.name}}}"
-    reader = place.spark.readStream.schema(schema)
-    return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_DELIVERY_BYTES).parquet(pattern.uri)
+    return arriving_files(place.spark, schema).parquet(pattern.uri, recursiveFileLookup=True)
 
 
 def drain(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
