@@ -14,6 +14,7 @@ from tillbook.operators.components import connected_components
 from tillbook.operators.frames import side_by_side, summarize_with_totals
 from tillbook.operators.joins import Conditional, lookup
 from tillbook.operators.ranking import dense_ranked, running_totals
+from tillbook.operators.sizing import use_all_cores
 from tillbook.sources.scratch import materialize
 
 
@@ -155,6 +156,12 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     assert bag(connected_components(edges, "a", "b")) == bag((node, min(group)) for group in groups for node in group)
 
 
+def test_an_input_in_one_piece_is_dealt_out_whole(spark):
+    rows = materialize(spark.range(20_000, numPartitions=1).selectExpr("id", "md5(string(id)) AS text"), "test")
+    dealt = use_all_cores(rows).selectExpr("id", "spark_partition_id() AS task")
+    assert dealt.selectExpr("count(*)", "count(DISTINCT id)", "count(DISTINCT task)").first() == (20_000, 20_000, 2)
+
+
 def test_totals_keep_a_null_group_apart_from_all(spark):
     rows = spark.createDataFrame([("a", 1), (None, 2)], "key STRING, amount INT")
     totals = summarize_with_totals(rows, ["key"], ["key"], amount="sum(amount)")

@@ -7,6 +7,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 
 from tillbook.bronze.feed_rules import RETRY_MARK
+from tillbook.bronze.feeds import ROW_NUMBER
 from tillbook.functions.calendar import WEEKDAYS, is_promo_day, is_sunday, promo_week_id, weekday_name
 from tillbook.functions.parsing import decimal, matches
 from tillbook.functions.rules import first_match, missing
@@ -127,7 +128,7 @@ def outside_opening_hours(lines: DataFrame, stores: DataFrame) -> DataFrame:
         derive(lines, weekday=weekday_name("order_date", weekdays)),
         derive(windows, violation=first_match(whole_day)),
         on=["store_id", "weekday"],
-        spread_by=["record_hash"],
+        spread_by=[ROW_NUMBER],
         how="inner",
     )
     return derive(timed, violation=f"coalesce(violation, {first_match(by_the_clock)})").where("isnotnull(violation)")

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
+from tillbook.bronze.feeds import ROW_NUMBER
 from tillbook.functions.rules import first_match
 from tillbook.operators.frames import derive, summarize, zero_filled
 from tillbook.operators.intervals import spans, timeline
@@ -47,7 +47,7 @@ def history_faults(prices: DataFrame, catalogue: DataFrame, first_day: date, las
     )
 
 
-def prices_as_of(lines: DataFrame, prices: DataFrame, row_id: Sequence[str]) -> DataFrame:
+def prices_as_of(lines: DataFrame, prices: DataFrame) -> DataFrame:
     """Each line with the shelf price of its day, resolved once per product and day in a sweep over the calendar."""
     sold = lines.selectExpr("product_id", "order_date AS day")
     status = {
@@ -67,6 +67,6 @@ def prices_as_of(lines: DataFrame, prices: DataFrame, row_id: Sequence[str]) ->
         "if(open_count = 1, CAST(open_total AS DECIMAL(10, 2)), NULL) AS sole_price",
     )
     return derive(
-        lookup(lines, measured(resolved), on=["product_id", "order_date"], spread_by=row_id),
+        lookup(lines, measured(resolved), on=["product_id", "order_date"], spread_by=[ROW_NUMBER]),
         price_matches="if(contains(data_quality_flag, 'PRICE_'), NULL, sole_price <=> unit_price_eur)",
     )

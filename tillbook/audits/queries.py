@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.audits import feeds, keys, prices
 from tillbook.bronze import masters
-from tillbook.bronze.feeds import ROW_NUMBER, transactions
+from tillbook.bronze.feeds import transactions
 from tillbook.config import DEFAULT_PRICE_PERIOD
 from tillbook.operators.frames import derive, pick, stack
 from tillbook.quality.runs import store_and_record
@@ -96,7 +96,7 @@ def audit_price_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each accepted till line's price against the shelf price of its day in the unrepaired history."""
     lines, history = session_warehouse(spark, source_dir).together(transactions, masters.prices.accepted)
     return pick(
-        prices.prices_as_of(lines, history, row_id=[ROW_NUMBER]),
+        prices.prices_as_of(lines, history),
         """record_hash product_id order_date unit_price_eur matching_intervals lookup_status as_of_price_eur
         price_matches""",
     )

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 # From this much input per core, a stage runs for longer than the JVM needs to optimise it.
 LONG_RUNNING_BYTES_PER_CORE = 32 << 20
 
-_RUN_LENGTH = 2048
+_BYTES_WORTH_A_TASK = 256 << 10
+_RUN_LENGTH = 512
 
 
 def size_in_bytes(rows: DataFrame) -> int:
@@ -36,7 +37,7 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
 
     Rows move in runs, which keeps the lines of a basket next to each other for later aggregation.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if 2 * scan.rdd.getNumPartitions() > cores:
+    tasks = min(scan.sparkSession.sparkContext.defaultParallelism, size_in_bytes(scan) // _BYTES_WORTH_A_TASK)
+    if tasks < 2 or tasks < 2 * scan.rdd.getNumPartitions():
         return scan
-    return scan.repartition(cores, F.expr(f"monotonically_increasing_id() div {_RUN_LENGTH}"))
+    return scan.repartition(tasks, F.expr(f"monotonically_increasing_id() div {_RUN_LENGTH}"))

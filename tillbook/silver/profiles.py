@@ -13,6 +13,7 @@ from tillbook.functions.keys import content_hash, surrogate_key
 from tillbook.functions.rules import first_match
 from tillbook.operators.copies import collapse, variants
 from tillbook.operators.frames import derive, summarize
+from tillbook.operators.joins import lookup, measured
 from tillbook.sources.layouts import PRODUCTS, STORES
 from tillbook.warehouse import Warehouse, dataset
 
@@ -39,7 +40,8 @@ def _disagreements(rows: DataFrame, key: str, profile: str, reason: str) -> Data
     """One row per profile of each key that has several."""
     profiles = variants(rows, key, profile)
     disputed = summarize(profiles, [key], distinct_profile_count="count(*)").where("distinct_profile_count > 1")
-    return profiles.join(disputed, key).selectExpr(
+    listed = lookup(profiles, measured(disputed), on=[key], spread_by=["content"], how="inner", keys_from=rows)
+    return listed.selectExpr(
         key, "content AS profile_hash", "copies", "distinct_profile_count", f"'{reason}' AS review_reason"
     )
 

@@ -8,6 +8,7 @@ validated on.
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
@@ -68,7 +69,17 @@ class Table:
         if not snapshot.folders:
             nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
             return f"(SELECT {nulls} WHERE false)"
-        return f"(SELECT {', '.join(schema.names)} FROM parquet.`{self.location}/{{{','.join(snapshot.folders)}}}`)"
+        partitions = defaultdict(list)
+        sources = []
+        for folder, value in snapshot.folders.items():
+            if value is None:
+                sources.append(f"parquet.`{self.location / folder}`")
+            else:
+                partitions[(self.location / folder).parent.uri].append(f"'{value}'")
+        for parent, values in partitions.items():
+            sources.append(f"parquet.`{parent}` WHERE string({_PARTITION}) IN ({', '.join(values)})")
+        selects = (f"SELECT {', '.join(schema.names)} FROM {source}" for source in sources)
+        return f"({' UNION ALL '.join(selects)})"
 
     def write(
         self,

@@ -14,6 +14,7 @@ import time
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -114,10 +115,7 @@ class Warehouse:
     def together(self, *steps: Callable[[Warehouse], T]) -> list[T]:
         """Run datasets or other steps as concurrent Spark jobs, so that small ones fill idle cores."""
         with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-            running = [
-                pool.submit(inheritable_thread_target(self.spark)(lambda step=step: step(self)))
-                for step in steps
-            ]
+            running = [pool.submit(inheritable_thread_target(self.spark)(partial(step, self))) for step in steps]
             return [future.result() for future in running]
 
 
