@@ -51,5 +51,6 @@ def test_repairs_restore_the_original_rows_and_are_replayed_once(spark, tmp_path
     hopeless = [row for row in outcomes if row.repair_status == "UNREPAIRABLE"]
     assert len(hopeless) == len(lost) and all(row.remaining_reasons == row.quarantine_reasons for row in hopeless)
 
+    assert RETURN_EVENTS.quarantine.stored(warehouse).select("repair_status").collect() == [("REPAIRED",)]
     replayed = RETURN_EVENTS.accepted.stored(warehouse).selectExpr("reason_code", "string(refund_amount_eur)")
     assert replayed.collect() == [("Changed_Mind", "2.25")]

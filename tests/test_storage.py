@@ -82,6 +82,8 @@ def test_a_dataset_is_rebuilt_only_for_new_input(spark, tmp_path):
     assert builds[2:] == ["feeds"]
     Warehouse(spark, warehouse.root, sources, Parameters(return_window_days=7)).ensure(of_masters)
     assert builds[3:] == ["masters"]
+    Warehouse(spark, warehouse.root, sources, revision="new rules").ensure(of_feeds)
+    assert builds[4:] == ["feeds"]
 
 
 def test_changed_source_files_get_a_new_scratch_warehouse(spark, tmp_path):
@@ -93,7 +95,13 @@ def test_changed_source_files_get_a_new_scratch_warehouse(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "settings", [lambda: Layers(gold="gold; DROP"), lambda: Parameters(price_tolerance_eur=-1), lambda: Sources()]
+    "settings",
+    [
+        lambda: Layers(gold="gold; DROP"),
+        lambda: Layers(gold="Silver"),
+        lambda: Parameters(price_tolerance_eur=-1),
+        lambda: Sources(),
+    ],
 )
 def test_invalid_settings_are_refused(settings):
     with pytest.raises(ValueError):

@@ -145,13 +145,22 @@ def _deliver(warehouse: Warehouse, feed: Feed, attempt: int) -> None:
         draft.move_to(delivery)
 
 
+def _replay_feed(feed: Feed, warehouse: Warehouse) -> None:
+    """A row is marked as repaired only once Bronze has taken its repaired copy."""
+    feed.accepted.ensure(warehouse)
+    quarantine, attempt = feed.quarantine.table(warehouse), _repair_log(warehouse, feed).tag("attempt")
+    if quarantine.tag("attempt") != attempt:
+        updated = quarantine_with_status(warehouse, feed).select(quarantine.schema().names)
+        quarantine.write(updated, tags={"attempt": attempt})
+
+
 def repair_and_replay(warehouse: Warehouse, feeds: Sequence[Feed] = (TILL_LINES, RETURN_EVENTS)) -> None:
-    """Try every quarantined row not tried before, and stream the repaired ones into Bronze.
+    """Try each quarantined row not tried before, stream the repaired ones into Bronze, and update the statuses.
 
     Identical copies within a file are replayed once. Silver and Gold pick the rows up at the next refresh.
     """
     warehouse.together(*(partial(_repair_feed, feed) for feed in feeds))
-    warehouse.reopen().together(*(feed.accepted for feed in feeds))
+    warehouse.reopen().together(*(partial(_replay_feed, feed) for feed in feeds))
 
 
 def quarantine_with_status(warehouse: Warehouse, feed: Feed) -> DataFrame:

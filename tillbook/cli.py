@@ -33,7 +33,8 @@ def _open(options: argparse.Namespace) -> Warehouse:
     layers = Layers(**{layer.name: given[layer.name] for layer in fields(Layers)})
     parameters = Parameters(**{setting.name: given[setting.name] for setting in fields(Parameters)})
     sources = Sources(options.tables, options.landing) if "landing" in given else None
-    return Warehouse(build_session(options.master), options.warehouse, sources, parameters, layers)
+    spark = build_session(options.master)
+    return Warehouse(spark, options.warehouse, sources, parameters, layers, revision=options.revision)
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
@@ -102,6 +103,7 @@ def _query(options: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     stored, sources, dated, shown = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     stored.add_argument("--warehouse", required=True, help="root folder of the warehouse")
+    stored.add_argument("--revision", default="", help="any text; changing it rebuilds the tables derived from Bronze")
     for layer in fields(Layers):
         stored.add_argument(f"--{layer.name}", default=layer.default, metavar="NAMESPACE")
     stored.add_argument("--price-tolerance-eur", type=Decimal, default=Parameters.price_tolerance_eur)

@@ -46,6 +46,8 @@ class Layers:
         for name in astuple(self):
             if not _NAME.fullmatch(name):
                 raise ValueError(f"Invalid namespace {name!r}: use letters, digits and underscores.")
+        if len({name.lower() for name in astuple(self)}) < len(astuple(self)):
+            raise ValueError("Each layer needs a namespace of its own.")
 
 
 @dataclass(frozen=True)

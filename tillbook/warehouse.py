@@ -44,7 +44,8 @@ class Warehouse:
 
     The sources are looked at when it is opened; ``reopen`` starts a run that sees later arrivals. In a
     ``partitioned`` warehouse the large tables are stored by month, which costs each a shuffle and lets later
-    loads restate only the months that they touch.
+    loads restate only the months that they touch. A new ``revision``, such as that of changed rules, rebuilds
+    everything except the rows that the feeds have already appended to Bronze.
     """
 
     spark: SparkSession
@@ -53,6 +54,7 @@ class Warehouse:
     parameters: Parameters = field(default_factory=Parameters)
     layers: Layers = field(default_factory=Layers)
     partitioned: bool = True
+    revision: str = ""
 
     def __post_init__(self) -> None:
         apply_defaults(self.spark)
@@ -105,7 +107,7 @@ class Warehouse:
 
     def _identify_input(self) -> dict[str, str]:
         """What this run works from: ``masters`` identifies its snapshots and settings, ``load`` all of its input."""
-        masters = _digest(self.sources, self.parameters, self.partitioned, self._signatures(MASTERS))
+        masters = _digest(self.sources, self.parameters, self.partitioned, self.revision, self._signatures(MASTERS))
         repairs = [self.repairs(layout).children() for layout in FEEDS]
         return {"masters": masters, "load": _digest(masters, self._signatures(FEEDS), repairs)}
 
