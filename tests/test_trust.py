@@ -144,6 +144,7 @@ def folder(spark, tmp_path_factory):
                 price("P3", "2025-05-01", "2025-05-02"),
                 price("UNSOLD", unit="kg"),
                 price("P404"),
+                *[price("P2", "2025-03-10", "2025-03-01")] * 2,
             ],
         )
 

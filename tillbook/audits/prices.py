@@ -24,11 +24,15 @@ def history_faults(prices: DataFrame, catalogue: DataFrame, first_day: date, las
     previous interval and the others follow their own kind.
     """
     dated = prices.where("product_id != '' AND isnotnull(effective_from) AND isnotnull(effective_to)")
+
+    def starts(days_after_previous_end: str) -> str:
+        first_rows = f"count_if(datediff(effective_from, previous_end) {days_after_previous_end})"
+        repeats = f"sum(if(datediff(effective_from, effective_to) {days_after_previous_end}, span_rows - 1, 0))"
+        return f"{first_rows} + {repeats}"
+
     faults = {
-        "gap_count": "count_if(datediff(effective_from, previous_end) > 1)",
-        "overlap_count": (
-            "count_if(effective_from <= previous_end) + sum(if(effective_from <= effective_to, span_rows - 1, 0))"
-        ),
+        "gap_count": starts("> 1"),
+        "overlap_count": starts("< 1"),
         "long_promo_count": f"sum(if(datediff(effective_to, effective_from) >= {LONGEST_OFFER_DAYS}, offers, 0))",
     }
     histories = summarize(
