@@ -4,16 +4,17 @@ import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from itertools import accumulate, combinations, groupby
+from statistics import median_low
 
 import pytest
 
 from tests.comparison import AS_IF_LARGE, bag, settings
 from tillbook.functions.keys import content_hash
-from tillbook.operators import copies, intervals
+from tillbook.operators import copies, intervals, joins
 from tillbook.operators.components import connected_components
 from tillbook.operators.frames import side_by_side, summarize_with_totals
 from tillbook.operators.joins import Conditional, lookup
-from tillbook.operators.ranking import dense_ranked, running_totals
+from tillbook.operators.ranking import dense_ranked, lower_median, running_totals
 from tillbook.operators.sizing import use_all_cores
 from tillbook.sources.scratch import materialize
 
@@ -50,7 +51,9 @@ def test_lookup_equals_a_plain_join(any_size, how):
     assert bag(lookup(rows, table, on=["key"], spread_by=["id"], how=how)) == bag(rows.join(table, "key", how))
 
 
-def test_lookup_spreads_hot_and_null_keys_in_one_shuffle(large):
+@pytest.mark.parametrize("bytes_to_inspect", [1 << 30, 10_000])
+def test_lookup_spreads_hot_and_null_keys_in_one_shuffle(large, monkeypatch, bytes_to_inspect):
+    monkeypatch.setattr(joins, "_BYTES_TO_INSPECT", bytes_to_inspect)
     rows = stored(large, list(zip(skewed_keys(6000, others=900), range(6000))), "key STRING, id INT")
     names = stored(large, [("hot", "Hot")], "key STRING, name STRING")
     ranges = stored(large, [("hot", 0, 2999), ("hot", 3000, 5999)], "key STRING, since INT, until INT")
@@ -85,6 +88,15 @@ def test_dense_ranks_share_ties_and_put_nulls_last(large):
     assert bag(dense_ranked(frame, "place", highest="amount", within=["key"], identity=["id"])) == bag(expected)
 
 
+def test_lower_median_is_exact(spark):
+    chance, groups = random.Random(6), defaultdict(list)
+    for key in skewed_keys(400):
+        groups[key].append(chance.randrange(30))
+    rows = spark.createDataFrame([(key, value) for key in groups for value in groups[key]], "key STRING, value INT")
+    medians = lower_median(rows, "median", of="value", within=["key"])
+    assert dict(medians.collect()) == {key: median_low(values) for key, values in groups.items()}
+
+
 def test_every_row_is_kept_a_surplus_copy_or_in_conflict(any_size):
     chance = random.Random(3)
     rows = [

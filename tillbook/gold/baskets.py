@@ -70,11 +70,10 @@ def basket_analysis(warehouse: Warehouse) -> DataFrame:
 
 @dataset("gold")
 def hourly_traffic(warehouse: Warehouse) -> DataFrame:
-    slots = summarize(
+    slots = figures.basket_figures(
         basket_analysis(warehouse),
         ["order_hour", "weekday_number", "store_size_class", "weekday_name"],
         **figures.BASKET_MIX,
-        **figures.TYPICAL_BASKET,
         units_sold="sum(total_units)",
         **figures.totals(["net_sales_eur", "discount_amount_eur"]),
     )

@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillbook.functions.amounts import money, per, percent, total
 from tillbook.functions.calendar import weekday_name
 from tillbook.operators.frames import derive, summarize, zero_filled
+from tillbook.operators.ranking import lower_median
 from tillbook.silver.sales import MEMBER, NON_MEMBER, WALK_IN
 
 CUSTOMER_TYPES = {
@@ -25,15 +27,6 @@ SALES_AMOUNTS = (
     "vat_amount_eur",
 )
 
-# The median's rank is off by at most one basket in this many.
-MEDIAN_ACCURACY = 50_000
-
-TYPICAL_BASKET = {
-    "average_basket_value_eur": per("sum(net_sales_eur)", "count(*)"),
-    "average_units_per_basket": per("sum(total_units)", "count(*)"),
-    "median_basket_value_eur": f"percentile_approx(net_sales_eur, 0.5, {MEDIAN_ACCURACY})",
-}
-
 BASKET_MIX = {
     "basket_count": "count(*)",
     **{f"{kind}_baskets": f"count_if({condition})" for kind, condition in CUSTOMER_TYPES.items()},
@@ -79,6 +72,19 @@ def store_details(stores: DataFrame, *more: str) -> DataFrame:
     return stores.selectExpr("store_id", "store_sk", *described, "currency", *more)
 
 
+def basket_figures(baskets: DataFrame, by: Sequence[str], **more: str) -> DataFrame:
+    """The mean and the median basket of each group, with further aggregates."""
+    means = {
+        "average_basket_value_eur": per("sum(net_sales_eur)", "count(*)"),
+        "average_units_per_basket": per("sum(total_units)", "count(*)"),
+    }
+    medians = lower_median(baskets, "median_basket_value_eur", of="net_sales_eur", within=by)
+    keys = {name: f"median_of_{name}" for name in by}
+    same_group = F.expr(" AND ".join(f"{name} <=> {other}" for name, other in keys.items()))
+    groups = summarize(baskets, by, **more, **means)
+    return groups.join(medians.withColumnsRenamed(keys), same_group).drop(*keys.values())
+
+
 def return_figures(returns: DataFrame, by: Sequence[str], **more: str) -> DataFrame:
     return summarize(
         returns,

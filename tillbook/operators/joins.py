@@ -14,6 +14,9 @@ from tillbook.sources.scratch import materialize
 # A key is hot from one row in this many, so there are never more hot keys than this.
 HOT_KEY_ONE_IN = 1000
 
+# Hot keys are looked for in about this much of a table, which bounds what the sketch has to merge.
+_BYTES_TO_INSPECT = 256 << 20
+
 _SALT = "join_salt"
 
 
@@ -84,7 +87,9 @@ def _salt_counts(rows: DataFrame, on: Sequence[str]) -> str | None:
     evenly rows spread, never which rows match.
     """
     key = f"xxhash64({', '.join(on)})"
-    row_count, frequent = rows.selectExpr("count(*)", f"approx_top_k({key}, {HOT_KEY_ONE_IN})").first()
+    share = _BYTES_TO_INSPECT / max(size_in_bytes(rows), 1)
+    inspected = rows if share >= 1 else rows.select(*on).sample(share, seed=0)
+    row_count, frequent = inspected.selectExpr("count(*)", f"approx_top_k({key}, {HOT_KEY_ONE_IN})").first()
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     needed = {
         item: -(-4 * partitions * count // row_count)

@@ -78,3 +78,18 @@ def dense_ranked(
     ranks = numbered(values, name, order_by=[f"{highest} DESC"], within=within).select("rank_key", name)
     ranked = lookup(keyed, materialize(ranks, "ranks"), on=["rank_key"], spread_by=identity)
     return ranked.select(*rows.columns, name)
+
+
+def lower_median(rows: DataFrame, name: str, *, of: str, within: Sequence[str]) -> DataFrame:
+    """The exact lower median of a column with a limited range of values, such as an amount in cents.
+
+    Rows are counted per value first, which spreads a large group over all tasks. Quantile sketches would all
+    be merged in one.
+    """
+    group = f"PARTITION BY {', '.join(within)}"
+    histogram = derive(
+        summarize(rows, [*within, of], frequency="count(*)"),
+        so_far=f"sum(frequency) OVER ({group} ORDER BY {of} ROWS UNBOUNDED PRECEDING)",
+        in_all=f"sum(frequency) OVER ({group})",
+    )
+    return summarize(histogram.where("2 * so_far >= in_all"), within, **{name: f"min({of})"})
