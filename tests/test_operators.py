@@ -66,6 +66,35 @@ def test_lookup_spreads_hot_and_null_keys_in_one_shuffle(large, monkeypatch, byt
     assert max(Counter(row.task for row in placed).values()) < 6000 / 6
 
 
+@pytest.mark.parametrize(("left_rows", "right_rows"), [(600, 600), (6, 3000), (3000, 6)])
+def test_pairs_of_a_hot_key_are_spread_and_built_once(large, left_rows, right_rows):
+    left = stored(large, list(zip(["hot", *skewed_keys(left_rows)], range(left_rows))), "key STRING, one INT")
+    right = stored(large, list(zip(["hot", *skewed_keys(right_rows)], range(right_rows))), "key STRING, other INT")
+    with settings(large, {"spark.sql.shuffle.partitions": "16"}):
+        placed = joins.all_pairs(left, right, on=["key"]).selectExpr("*", "spark_partition_id()").collect()
+    assert bag(row[:3] for row in placed) == bag(left.join(right, "key"))
+    assert max(Counter(row[3] for row in placed).values()) < len(placed) / 2
+
+
+def test_sifting_loses_no_match_and_shuffles_no_row(spark, monkeypatch):
+    rows, keys = spark.range(50_000), spark.range(0, 50_000, 20)
+    doubtful, others = joins.sift(rows, keys)
+    assert others.where("id % 20 = 0").isEmpty() and doubtful.count() + others.count() == 50_000
+    assert doubtful.count() < 3500 and "SortMergeJoin" not in plan(doubtful)
+    monkeypatch.setattr(joins, "_MOST_FILTER_WORDS", 100)
+    assert [part.count() for part in joins.sift(rows, keys)] == [50_000, 0]
+
+
+def test_a_rare_key_is_hot_once_it_would_fill_a_task(spark, monkeypatch):
+    rows = spark.range(40_000).selectExpr("if(id < 20, -1, id) AS key")
+    monkeypatch.setattr(joins, "_BYTES_TO_INSPECT", 1 << 60)
+    with settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
+        assert joins._salt_counts(rows, ["key"]) is None
+        monkeypatch.setattr(joins, "size_in_bytes", lambda _: 1 << 40)
+        tasks = rows.selectExpr("key", joins._salt_counts(rows, ["key"])).where("key IN (-1, 20)").distinct()
+    assert dict(tasks.collect()) == {-1: 10, 20: 1}
+
+
 def test_running_totals_continue_across_ranges(large):
     chance = random.Random(1)
     rows = [(key, chance.choice([None, 1, 2, 50]), position) for position, key in enumerate(skewed_keys(500))]

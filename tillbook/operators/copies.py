@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.frames import derive, summarize
-from tillbook.operators.joins import fits_broadcast, lookup, measured
+from tillbook.operators.joins import fits_broadcast, lookup, measured, sift
 from tillbook.operators.ranking import numbered
 from tillbook.sources.scratch import materialize
 
@@ -34,17 +34,19 @@ def collapse(rows: DataFrame, key: str, content: str, prefer: Sequence[str] = ()
 def collapse_rare_repeats(rows: DataFrame, key: str, content: str, prefer: Sequence[str]) -> DataFrame:
     """``collapse`` for a wide stored table in which most keys, none of them null, occur once.
 
-    The key column alone reveals the repeated keys. While they fit a broadcast, all other rows pass
-    through unshuffled and unhashed; beyond that, everything is collapsed in a single shuffle.
+    The key column alone reveals the repeated keys, and only their rows are hashed and compared. The others pass
+    through unshuffled as long as a broadcast of those keys, or of a filter of them, can tell them apart.
     """
     counts = summarize(rows, [key], copies="count(*)")
     repeated = materialize(counts.where("copies > 1").select(key), "repeated-keys")
-    if not fits_broadcast(repeated):
-        return collapse(rows, key, content, prefer)
-    single = rows.join(F.broadcast(repeated), key, "left_anti")
-    several = rows.join(F.broadcast(repeated), key, "left_semi")
+    if fits_broadcast(repeated):
+        doubtful, single, repeated = rows, rows.where("false"), F.broadcast(repeated)
+    else:
+        # With this filter the two joins below have the same input, and so share its shuffle.
+        doubtful, single = sift(rows.where(f"isnotnull({key})"), repeated)
+    single = single.unionByName(doubtful.join(repeated, key, "left_anti"))
     untouched = derive(single, source_row_count="1L", has_conflict="false")
-    return untouched.unionByName(collapse(several, key, content, prefer))
+    return untouched.unionByName(collapse(doubtful.join(repeated, key, "left_semi"), key, content, prefer))
 
 
 def variants(rows: DataFrame, key: str, content: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,8 +12,12 @@ from pyspark.sql import functions as F
 from tillbook.operators.sizing import size_in_bytes
 from tillbook.sources.scratch import materialize
 
-# A key is hot from one row in this many, so there are never more hot keys than this.
-HOT_KEY_ONE_IN = 1000
+# A key is hot if its rows would fill a task. One row in the first number always is, one in fewer than the second
+# never, so there are no more hot keys than that.
+_HOT_KEY_ONE_IN = (1000, 100_000)
+
+# A Bloom filter of keys is broadcast as at most this many 64-bit words, with 4 to 16 keys in each.
+_MOST_FILTER_WORDS = 1 << 21
 
 # Hot keys are looked for in about this much of a table, which bounds what the sketch has to merge.
 _BYTES_TO_INSPECT = 256 << 20
@@ -28,10 +33,14 @@ class Conditional:
     condition: str
 
 
-def fits_broadcast(table: DataFrame) -> bool:
+def fits_broadcast(table: DataFrame | Conditional) -> bool:
     """Whether the measured size of a stored table is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return size_in_bytes(table) <= limit
+    rows = table.table if isinstance(table, Conditional) else table
+    return size_in_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
+
+
+def _settings(rows: DataFrame):
+    return rows.sparkSession._jsparkSession.sessionState().conf()
 
 
 def measured(table: DataFrame) -> DataFrame:
@@ -71,6 +80,47 @@ def lookup(
     return rows.drop(_SALT) if salts else rows
 
 
+def all_pairs(
+    left: DataFrame, right: DataFrame, *, on: Sequence[str], keys_from: tuple[DataFrame, DataFrame] | None = None
+) -> DataFrame:
+    """An inner join in which a key may be hot on either side or on both.
+
+    The rows of a hot key are cut into bands on each side, and every pair of bands meets in a task of its own.
+    ``keys_from`` are stored tables in which to count the two sides' keys.
+    """
+    needs = [_salt_counts(side, on) or "1" for side in keys_from or (left, right)]
+    if needs == ["1", "1"]:
+        return left.join(right, list(on))
+    bands = [f"int(if({other} > 1, ceil(sqrt({own})), {own}))" for own, other in (needs, needs[::-1])]
+    salts = [f"{_SALT}_left", f"{_SALT}_right"]
+    left, right = (
+        side.selectExpr(
+            "*",
+            f"int(pmod(xxhash64(*), {bands[own]})) AS {salts[own]}",
+            f"explode(sequence(0, {bands[1 - own]} - 1)) AS {salts[1 - own]}",
+        )
+        for own, side in enumerate((left, right))
+    )
+    return left.join(right, [*on, *salts]).drop(*salts)
+
+
+def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, without a shuffle, into those that may have one of the stored ``keys`` and those that have not.
+
+    A broadcast Bloom filter tells them apart, and holds far more keys than a broadcast of the keys could. With
+    too many even for that, or with broadcasts turned off, every row may have one.
+    """
+    count = keys.count()
+    if count > 16 * _MOST_FILTER_WORDS or _settings(keys).autoBroadcastJoinThreshold() < 0:
+        return rows, rows.where("false")
+    hashed = f"xxhash64({', '.join(keys.columns)})"
+    word = f"pmod({hashed} >> 18, {min(count // 4 + 1, _MOST_FILTER_WORDS)})"
+    bits = " | ".join(f"shiftleft(1L, int({hashed} >> {shift} & 63))" for shift in (0, 6, 12))
+    bloom = keys.groupBy(F.expr(f"{word} AS filter_word")).agg(F.expr(f"bit_or({bits}) AS filter_bits"))
+    may_match = F.expr(f"filter_word = {word} AND ({bits}) & ~filter_bits = 0")
+    return rows.join(F.broadcast(bloom), may_match, "left_semi"), rows.join(F.broadcast(bloom), may_match, "left_anti")
+
+
 def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], condition: str, how: str) -> DataFrame:
     if condition == "true":
         return rows.join(table, list(keys), how)
@@ -87,17 +137,14 @@ def _salt_counts(rows: DataFrame, on: Sequence[str]) -> str | None:
     evenly rows spread, never which rows match.
     """
     key = f"xxhash64({', '.join(on)})"
-    share = _BYTES_TO_INSPECT / max(size_in_bytes(rows), 1)
-    inspected = rows if share >= 1 else rows.select(*on).sample(share, seed=0)
-    row_count, frequent = inspected.selectExpr("count(*)", f"approx_top_k({key}, {HOT_KEY_ONE_IN})").first()
+    size, (always, never) = size_in_bytes(rows), _HOT_KEY_ONE_IN
+    one_in = min(max(size // _settings(rows).filesMaxPartitionBytes(), always), never)
+    inspected = rows if size <= _BYTES_TO_INSPECT else rows.select(*on).sample(_BYTES_TO_INSPECT / size, seed=0)
+    row_count, frequent = inspected.selectExpr("count(*)", f"approx_top_k({key}, {one_in}, {10 * one_in})").first()
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    needed = {
-        item: -(-4 * partitions * count // row_count)
-        for item, count in frequent
-        if count * HOT_KEY_ONE_IN >= row_count
-    }
-    hot = {item: tasks for item, tasks in needed.items() if tasks > 1}
-    if not hot:
-        return None
-    keys, counts = ", ".join(f"{item}L" for item in hot), ", ".join(map(str, hot.values()))
-    return f"if({key} IN ({keys}), map_from_arrays(array({keys}), array({counts}))[{key}], 1)"
+    keys_by_tasks = defaultdict(list)
+    for item, count in frequent:
+        if count * one_in >= row_count and 4 * partitions * count > row_count:
+            keys_by_tasks[-(-4 * partitions * count // row_count)].append(f"{item}L")
+    cases = " ".join(f"WHEN {key} IN ({', '.join(items)}) THEN {tasks}" for tasks, items in keys_by_tasks.items())
+    return f"CASE {cases} ELSE 1 END" if cases else None
