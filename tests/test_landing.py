@@ -8,12 +8,12 @@ from datetime import date, datetime
 import pytest
 
 from tests import shop
-from tests.comparison import bag
+from tests.comparison import AS_IF_LARGE, bag, settings
 from tillbook import Sources, Warehouse
 from tillbook.bronze import feeds, masters
 from tillbook.landing.batches import admit_requests
 from tillbook.landing.files import MANIFESTS, land_files, measure_files, publish_manifests
-from tillbook.sources import tables
+from tillbook.sources import arrivals, tables
 from tillbook.sources.csv_files import read_snapshot, write_snapshot
 from tillbook.sources.layouts import CUSTOMERS, RETURNS, STORES, TRANSACTIONS
 from tillbook.sources.locations import Location
@@ -21,6 +21,12 @@ from tillbook.streaming.ingest import Ingested, ingest_files, read_raw
 
 BATCH = "BATCH_00000000000000A1"
 
+IN_SMALL_PARTS = {
+    "spark.sql.files.maxPartitionBytes": "4096",
+    "spark.sql.files.openCostInBytes": "1",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "700",
+}
+
 
 @pytest.fixture
 def landing(tmp_path):
@@ -41,7 +47,7 @@ def staged(spark, files):
 def test_files_are_landed_and_measured_byte_for_byte(spark, warehouse, landing):
     files = {
         f"transactions/long_{BATCH}.csv": ["header", *(f'{number},"ü, ""x"""' for number in range(3000))],
-        f"returns/a b+c%20_{BATCH}.csv": ["", "header", " ", "row"],
+        f"returns/a b+c%20_{BATCH}.csv": ["", "header", " ", "\t", "row\r", ""],
         "returns/header_only.csv": ["header"],
     }
     contents = {path: "".join(f"{text}\n" for text in texts).encode() for path, texts in files.items()}
@@ -51,7 +57,48 @@ def test_files_are_landed_and_measured_byte_for_byte(spark, warehouse, landing):
         (path, path.split("/")[0], batch, len(content), hashlib.sha256(content).hexdigest(), rows)
         for (path, content), batch, rows in zip(contents.items(), (BATCH, BATCH, None), (3000, 1, 0))
     ]
-    assert bag(measure_files(warehouse.landing, whole_file_bytes=100)) == bag(expected)
+    with settings(spark, IN_SMALL_PARTS):
+        assert bag(measure_files(warehouse.landing)) == bag(expected)
+
+
+def test_checksums_cover_what_a_line_reader_hides(warehouse, landing):
+    contents = [b"no final line feed", b"\xef\xbb\xbfmarked\n", b"\xef\xbb\xbfboth", b"\xff\xfe\r\n\n", b"\n"]
+    landing.mkdir()
+    for number, content in enumerate(contents):
+        (landing / f"{number}.csv").write_bytes(content)
+    measured = measure_files(warehouse.landing).orderBy("file_path").collect()
+    assert [row.sha256 for row in measured] == [hashlib.sha256(content).hexdigest() for content in contents]
+
+
+def test_no_name_or_line_is_lost_in_a_store_that_only_spark_reaches(spark, tmp_path, landing):
+    landing.mkdir()
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.shop.link./in", landing.as_uri())
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), Sources(landing="viewfs://shop/in"))
+    commas, names = "," * 16, ["_a.csv", ".b.csv", "~_a.csv", "~c.csv", "d._COPYING_"]
+    awkward = {
+        f'"one\rtwo"{commas}': ("one\rtwo", False),
+        "wide" + "," * 21_000: ("wide", True),
+        '"wide"' + ',""' * 21_000: ("wide", True),
+        f"#\x00\uffff\x1f\uffff\x1e\ufffe{commas}": ("#\x00\uffff\x1f\uffff\x1e\ufffe", False),
+        f'"{'""' * 50_000}"{commas}': ('"' * 50_000, False),
+        commas: (None, False),
+    }
+    files = {f"returns/{name}": ["header", f"{name}{commas}"] for name in names}
+    land_files(staged(spark, {**files, "returns/_odd/e.csv": ["\t", "header", "\t", *awkward]}), warehouse.landing)
+
+    assert ingest_files(warehouse, RETURNS) == Ingested(rows=11, rescued_rows=2)
+    rows = read_raw(warehouse, RETURNS).selectExpr("source_file", "return_id", "isnotnull(rescued_data)")
+    assert bag(rows) == bag([*((name, name, False) for name in names), *(("e.csv", *row) for row in awkward.values())])
+    ledger = measure_files(warehouse.landing).select("file_path", "data_rows")
+    assert dict(ledger.collect()) == {**dict.fromkeys(files, 1), "returns/_odd/e.csv": len(awkward)}
+
+
+def test_rescued_rows_are_counted_over_more_deliveries_than_spark_remembers(spark, warehouse, landing, monkeypatch):
+    monkeypatch.setattr(arrivals, "BYTES_PER_DELIVERY", 1)
+    for number in range(5):
+        shop.land(landing, RETURNS, [], f"{number}.csv", "short,line\n")
+    with settings(spark, {"spark.sql.streaming.numRecentProgressUpdates": "2"}):
+        assert ingest_files(warehouse, RETURNS) == Ingested(rows=5, rescued_rows=5)
 
 
 def test_a_second_delivery_changes_neither_files_nor_manifest(spark, warehouse, landing):
@@ -113,6 +160,24 @@ def test_a_snapshot_survives_csv_character_for_character(spark, tmp_path):
     assert bag(read_snapshot(place, CUSTOMERS).select(*CUSTOMERS.columns, "rescued_data")) == bag(expected)
 
 
+@pytest.mark.parametrize("cards", [["plain", '"a, b"'], ["plain", 'two\n"lines"', "\n\n", '",\n",', "long\n" * 1500]])
+def test_one_snapshot_file_is_read_by_several_tasks(spark, landing, cards):
+    cards = cards * 3 + cards[:4] * 200
+    rows = [shop.customer(f"C{number}", loyalty_card_id=card) for number, card in enumerate(cards)]
+    shop.land(landing, CUSTOMERS, rows, more_lines='stray,1,F,True,5" card\nlast,1,F,True,x')
+    with settings(spark, IN_SMALL_PARTS | AS_IF_LARGE):
+        read = read_snapshot(Location(spark, landing / CUSTOMERS.landing_path), CUSTOMERS)
+        placed = read.selectExpr("customer_id", "loyalty_card_id", "spark_partition_id()").collect()
+    expected = [(row["customer_id"], row["loyalty_card_id"]) for row in rows] + [("stray", '5" card'), ("last", "x")]
+    assert bag(row[:2] for row in placed) == bag(expected) and len({row[2] for row in placed}) > 1
+
+
+def test_a_snapshot_may_end_its_records_with_carriage_returns(spark, tmp_path):
+    (tmp_path / "dos.csv").write_bytes(b'a,b,c,d,e\r\nC1,40,F,True,"x\r\ny"\r\nC2,41,M,False,\r\n')
+    read = read_snapshot(Location(spark, tmp_path / "dos.csv"), CUSTOMERS)
+    assert bag(read.select("customer_id", "loyalty_card_id")) == bag([("C1", "x\r\ny"), ("C2", None)])
+
+
 def test_a_malformed_line_fails_the_stores_and_is_quarantined_elsewhere(warehouse, landing):
     shop.land(landing, STORES, [shop.store("S1")], more_lines="S2,short\n")
     shop.land(landing, CUSTOMERS, [shop.customer("C1")], more_lines="C2,40,F,False,,surplus\n")

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+# A backlog is taken this much at a time, so that a failure loses only the last part.
+BYTES_PER_DELIVERY = 1 << 40
+
 PROVENANCE = {
     "source_file_path": "_metadata.file_path",
     "source_file_size": "_metadata.file_size",
@@ -14,18 +19,27 @@ PROVENANCE = {
 }
 
 
-def decoded(uri: str) -> str:
-    """Spark reports file names and paths percent-encoded, with any plus sign left as it is."""
-    return f"url_decode(replace({uri}, '+', '%2B'))"
+def visible_path(path: str) -> str:
+    """The path under which a file must lie for Spark's readers to see it.
+
+    They skip names that start with ``_`` or ``.`` or end in ``._COPYING_``. These get a ``~`` at that end, and so
+    do names that would otherwise look as if they had been given one.
+    """
+    return re.sub(r"(\._COPYING_~*)(?=/|$)", r"\1~", re.sub(r"(^|/)(?=~*[_.])", r"\1~", path))
+
+
+def original_path(uri: str) -> str:
+    """SQL that undoes ``visible_path`` and Spark's percent-encoding, which leaves plus signs as they are."""
+    decoded = f"url_decode(replace({uri}, '+', '%2B'))"
+    return f"regexp_replace(regexp_replace({decoded}, '(^|/)~(?=~*[_.])', '$1'), '([.]_COPYING_~*)~(?=/|$)', '$1')"
 
 
-FILE_NAME = decoded("_metadata.file_name")
+FILE_NAME = original_path("_metadata.file_name")
 
 
 def arriving_files(spark: SparkSession, schema: StructType | str) -> DataStreamReader:
     """A stream reader that takes every file.
 
     By default Spark would skip a file dated over a week before the newest one, as a late copy may well be.
-    A backlog is taken a terabyte at a time, so that a failure loses only the last part.
     """
-    return spark.readStream.schema(schema).options(maxFileAge="36500d", maxBytesPerTrigger=1 << 40)
+    return spark.readStream.schema(schema).options(maxFileAge="36500d", maxBytesPerTrigger=BYTES_PER_DELIVERY)

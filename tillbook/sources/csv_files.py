@@ -1,43 +1,110 @@
-"""CSV files of the sources, read with a fixed all-text schema so that no value is lost to typing."""
+"""CSV files of the sources, read as lines of text and cut into all-text columns, so that no value is lost.
+
+Commas separate fields, and double quotes may enclose one and are doubled inside it. Spaces around a value belong
+to it, an empty or absent field is null, and a record with too few or too many fields is also kept whole.
+"""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
-from tillbook.operators.frames import derive
+from tillbook.functions.parsing import matches
+from tillbook.operators.frames import derive, summarize
+from tillbook.operators.joins import lookup, measured
+from tillbook.operators.ranking import running_totals
 from tillbook.sources.arrivals import FILE_NAME, PROVENANCE, arriving_files
 from tillbook.sources.layouts import RESCUED, STORES, Layout
 from tillbook.sources.locations import Location
+from tillbook.sources.scratch import materialize
+
+# Only Spark's CSV reader can skip the header of a file that is read in parts. With a separator that no line can
+# hold and a quote that is no character, it delivers lines whole.
+_WHOLE_LINES = {"header": True, "lineSep": "\n", "sep": f"\x1f{uuid.uuid4()}", "quote": "\uffff", "escape": "\uffff"}
+
+_WITHIN_QUOTES = '[^"]*+(?:""[^"]*+)*+'
+_FIELD = f'("{_WITHIN_QUOTES}"|[^,]*+),'
+_UP_TO_AN_OPEN_QUOTE = f'(?:(?:"{_WITHIN_QUOTES}"|(?!"))[^,]*+,)*+"{_WITHIN_QUOTES}'
+
+
+def is_blank(line: str) -> str:
+    """Whether a line has nothing but spaces and control characters, such as tabs. Blank lines are not rows."""
+    return matches(line, r"[\x00-\x20]*+")
+
 
-# Quotes are doubled inside a quoted field, and spaces around a value belong to it.
-_DIALECT = {
-    "header": True,
-    "quote": '"',
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+def _as_columns(records: DataFrame, layout: Layout) -> DataFrame:
+    """Replace each ``record`` by the layout's columns and ``RESCUED``."""
+    width = len(layout.columns)
+    is_quoted = matches("field", '(?s)".*"')
+    unquoted = f"""if({is_quoted}, replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
+    with_quotes = f"transform(regexp_extract_all(record || ',', r'{_FIELD}', 1), field -> {unquoted})"
+    cut = derive(records, fields=f"""if(contains(record, '"'), {with_quotes}, split(record, ',', {width + 1}))""")
+    return cut.selectExpr(
+        *(f"nullif(get(fields, {place}), '') AS {column}" for place, column in enumerate(layout.columns)),
+        f"if(size(fields) = {width}, NULL, record) AS {RESCUED}",
+        "source_file",
+        *PROVENANCE,
+    )
 
 
 def stream_feed_files(folder: Location, layout: Layout) -> DataFrame:
-    """The lines of the files arriving in ``folder``; one with too few or too many fields is also kept whole."""
-    reader = arriving_files(folder.spark, layout.text_schema(RESCUED))
-    lines = reader.options(**_DIALECT, mode="PERMISSIVE", columnNameOfCorruptRecord=RESCUED).csv(folder.uri)
-    return derive(lines, source_file=FILE_NAME, **PROVENANCE)
+    """One row per line of the files arriving in ``folder``, but for blank lines and each file's header.
+
+    Only a line feed ends a line. A carriage return is part of its field, even that of the last one.
+    """
+    reader = arriving_files(folder.spark, "record STRING").options(**_WHOLE_LINES, recursiveFileLookup=True)
+    return _as_columns(derive(reader.csv(folder.uri), source_file=FILE_NAME, **PROVENANCE), layout)
 
 
 def read_snapshot(place: Location, layout: Layout) -> DataFrame:
-    """A master snapshot, given as one file or a folder of files. Quoted fields may hold line breaks.
+    """A master snapshot, given as one file or a folder of files. A large file is read by many tasks.
+
+    Quoted fields may hold line breaks. If a file's header ends in a carriage return, so do its records. Every
+    sale depends on the short list of stores, so a malformed store line fails the read. Malformed lines of the
+    other snapshots are kept as rescued.
+    """
+    lines = derive(
+        place.spark.read.text(place.uri, lineSep="\n"),
+        place="struct(_metadata.file_block_start AS part, monotonically_increasing_id() AS line)",
+        opens=f"""contains(value, '"') AND {matches("value", _UP_TO_AN_OPEN_QUOTE)}""",
+        source_file=FILE_NAME,
+        **PROVENANCE,
+    )
+    records = materialize(lines.withColumnRenamed("value", "record"), "snapshot-lines")
+    if not records.where("opens").isEmpty():
+        records = materialize(_rejoined(records), "snapshot-records")
+    records = records.where(f"NOT {is_blank('record')}")
+
+    headers = summarize(records, ["source_file_path"], header=r"min(struct(place, endswith(record, '\r') AS is_dos))")
+    rows = lookup(records, measured(headers), on=["source_file_path"], spread_by=["place"], how="inner")
+    ended = r"if(header.is_dos AND endswith(record, '\r'), left(record, length(record) - 1), record)"
+    rows = _as_columns(derive(rows.where("place > header.place"), record=ended), layout)
+    if layout is not STORES:
+        return rows
+    return rows.where(f"if(isnull({RESCUED}), true, raise_error('MALFORMED store line: ' || {RESCUED}))")
+
+
+def _rejoined(lines: DataFrame) -> DataFrame:
+    """Put the lines back together between which a quoted field runs on, without reading a file from its start.
 
-    Every sale depends on the short list of stores, so a malformed store line fails the read. Malformed
-    lines of the other snapshots are kept as rescued.
+    A line either ends inside quotes or outside whatever came before it, or it keeps or flips that state. So the
+    state after a line is the parity of the flips since the last line of the first kind.
     """
-    mode = "FAILFAST" if layout is STORES else "PERMISSIVE"
-    reader = place.spark.read.schema(layout.text_schema(RESCUED))
-    rows = reader.options(**_DIALECT, mode=mode, columnNameOfCorruptRecord=RESCUED, multiLine=True).csv(place.uri)
-    return derive(rows, source_file=FILE_NAME, **PROVENANCE)
+    in_file = {"within": ["source_file_path"], "order_by": ["place"]}
+    stays_open = matches("""'"' || record""", _UP_TO_AN_OPEN_QUOTE)
+    lines = running_totals(lines, **in_file, stretch=f"int(opens = {stays_open})")
+    lines = running_totals(lines, within=["source_file_path", "stretch"], order_by=["place"], flips="int(opens)")
+    lines = running_totals(lines, **in_file, ended="1 - flips % 2")
+    return summarize(
+        derive(lines, number="ended + flips % 2"),
+        ["source_file", *PROVENANCE, "number"],
+        place="min(place)",
+        record=r"array_join(sort_array(collect_list(struct(place, record))).record, '\n')",
+    )
 
 
 def write_snapshot(rows: DataFrame, place: Location, layout: Layout) -> None:
     """Export a master table as a new CSV snapshot that ``read_snapshot`` reads back unchanged."""
-    rows.select(*layout.columns).write.options(**_DIALECT, lineSep="\n").csv(place.uri)
+    untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    rows.select(*layout.columns).write.csv(place.uri, header=True, escape='"', lineSep="\n", **untrimmed)

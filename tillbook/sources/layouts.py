@@ -28,7 +28,10 @@ CODES = {
 
 PRICE, PERCENTAGE, AMOUNT, RATE = decimal(10, 2), decimal(5, 2), decimal(14, 2), decimal(5, 4)
 
-BATCH_ID_FORM = "BATCH_[0-9A-F]{16}"
+
+def batch_of(file_name: str) -> str:
+    """SQL for the first batch id in a file's name or path, null if there is none."""
+    return f"regexp_substr({file_name}, 'BATCH_[0-9A-F]{{16}}')"
 
 
 def file_date(file_name: str) -> str:

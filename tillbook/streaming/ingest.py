@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
-from tillbook.operators.frames import named
 from tillbook.sources.csv_files import stream_feed_files
 from tillbook.sources.layouts import RESCUED, Layout
 from tillbook.sources.locations import Location
@@ -42,12 +42,12 @@ def ingest_files(warehouse: Warehouse, layout: Layout) -> Ingested:
     landed = warehouse.landed(layout)
     if landed is None:
         return Ingested()
-    counts = named(rows="count(*)", rescued_rows=f"count({RESCUED})")
-    lines = stream_feed_files(landed, layout).observe("ingested", *counts)
-    writer = lines.writeStream.format("parquet").option("path", raw_folder(warehouse, layout).uri)
-    query = drain(writer, warehouse.checkpoint("raw", layout.name))
-    batches = [row for progress in query.recentProgress for row in progress.observedMetrics.values()]
-    added = Ingested(sum(row["rows"] for row in batches), sum(row["rescued_rows"] for row in batches))
+    earlier = set(read_raw(warehouse, layout).inputFiles())
+    writer = stream_feed_files(landed, layout).writeStream.format("parquet")
+    drain(writer.option("path", raw_folder(warehouse, layout).uri), warehouse.checkpoint("raw", layout.name))
+    written = set(read_raw(warehouse, layout).inputFiles()) - earlier
+    stored = warehouse.spark.read.schema(raw_schema(layout)).parquet(*map(unquote, written))
+    added = Ingested(*stored.selectExpr("count(*)", f"count({RESCUED})").first())
     if added.rescued_rows:
         log.warning("%s: rescued %d of %d new lines", layout.name, added.rescued_rows, added.rows)
     return added
