@@ -3,11 +3,11 @@
 from tests import shop
 from tillbook import Sources, Warehouse
 from tillbook.bronze.feeds import RETURN_EVENTS, TILL_LINES
-from tillbook.bronze.repair import quarantine_with_status, repair_and_replay
+from tillbook.bronze.repair import CONTRADICTS, quarantine_with_status, repair_and_replay
+from tillbook.silver.lines import collapsed_lines
 
 REPAIRABLE = {
     "order_date": "03.03.2025",
-    "order_time": "10:15",
     "unit_price_eur": "2,50",
     "net_revenue_eur": "€9.00",
     "quantity": "4.0",
@@ -21,6 +21,7 @@ REPAIRABLE = {
     "is_self_checkout": "?",
 }
 BEYOND_REPAIR = {
+    "order_time": "10:15",
     "quantity": "1.5",
     "unit_price_eur": "1,234",
     "product_id": None,
@@ -30,7 +31,7 @@ BEYOND_REPAIR = {
 }
 
 
-def test_repairs_restore_the_original_rows_and_are_replayed_once(spark, tmp_path):
+def test_repairs_restore_the_original_rows_and_every_copy_is_replayed_once(spark, tmp_path):
     damaged = [{**shop.line(column), column: value} for column, value in REPAIRABLE.items()]
     lost = [{**shop.line(f"lost {column}"), column: value} for column, value in BEYOND_REPAIR.items()]
     returns = [shop.taken_back("r", "a", refund_amount_eur="2,25", reason_code="changed mind")]
@@ -40,7 +41,7 @@ def test_repairs_restore_the_original_rows_and_are_replayed_once(spark, tmp_path
     repair_and_replay(warehouse)
     repair_and_replay(warehouse.reopen())
 
-    intact = TILL_LINES.layout.typed(shop.frame(spark, TILL_LINES.layout, map(shop.line, REPAIRABLE)))
+    intact = TILL_LINES.layout.typed(shop.frame(spark, TILL_LINES.layout, map(shop.line, [*REPAIRABLE, "order_date"])))
     accepted, columns = TILL_LINES.accepted.stored(warehouse), TILL_LINES.layout.columns
     assert sorted(accepted.select(columns).collect()) == sorted(intact.select(columns).collect())
 
@@ -54,3 +55,20 @@ def test_repairs_restore_the_original_rows_and_are_replayed_once(spark, tmp_path
     assert RETURN_EVENTS.quarantine.stored(warehouse).select("repair_status").collect() == [("REPAIRED",)]
     replayed = RETURN_EVENTS.accepted.stored(warehouse).selectExpr("reason_code", "string(refund_amount_eur)")
     assert replayed.collect() == [("Changed_Mind", "2.25")]
+
+
+def test_a_repair_never_withdraws_an_accepted_line(spark, tmp_path):
+    intact = shop.line("a", order_time="10:15:37")
+    damage = [{"order_time": "10:15"}, {"unit_price_eur": "2,60"}, {"unit_price_eur": "2,50"}]
+    sources = Sources(shop.write_tables(tmp_path / "raw", lines=[intact, *(intact | change for change in damage)]))
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), sources)
+
+    repair_and_replay(warehouse)
+
+    outcomes = quarantine_with_status(warehouse, TILL_LINES).select("repair_status", "remaining_reasons")
+    assert sorted(outcomes.collect()) == [
+        ("REPAIRED", ""),
+        ("UNREPAIRABLE", "ERR:INVALID_ORDER_TIME"),
+        ("UNREPAIRABLE", CONTRADICTS),
+    ]
+    assert collapsed_lines(warehouse.reopen()).select("source_row_count", "has_conflict").collect() == [(2, False)]

@@ -1,7 +1,9 @@
 import pytest
 
 from tests import shop
+from tests.comparison import AS_IF_LARGE, settings
 from tillbook import Layers, Parameters, Sources, Warehouse
+from tillbook.sources.key_index import KeyIndex
 from tillbook.sources.locations import Location
 from tillbook.sources.scratch import scratch_root
 from tillbook.sources.tables import Table, write_routed
@@ -63,13 +65,24 @@ def test_routing_fills_each_table_and_empties_one_that_gets_nothing(spark, table
     assert ids(other.read()) == ids(spark.sql(f"SELECT * FROM {other.as_sql()}")) == []
 
 
+def test_a_key_index_finds_months_without_shuffling_its_entries(spark, tmp_path):
+    rows = spark.range(1000).selectExpr("string(id) AS line", "string(-(id div 10) - 1) AS basket", "id")
+    for part in ("id < 600", "id >= 400"):
+        KeyIndex(Location(spark, tmp_path)).add(rows.where(part), "line", "basket", month="string(id div 95)")
+    index, asked = KeyIndex(Location(spark, tmp_path)), rows.where("id IN (91, 999)")
+    assert (index.months_of(asked, "line"), index.months_of(asked, "line", "basket")) == (["0", "10"], ["0", "1", "10"])
+    with settings(spark, AS_IF_LARGE):
+        plan = index.entries_of(asked, "line")._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[: plan.index("FileScan")]
+
+
 def test_a_dataset_is_rebuilt_only_for_new_input(spark, tmp_path):
     builds = []
 
     def build(name):
         return lambda warehouse: builds.append(name) or spark.range(1)
 
-    of_masters = dataset("silver", name="of_masters", masters_only=True)(build("masters"))
+    of_masters = dataset("silver", name="of_masters", scope="masters")(build("masters"))
     of_feeds = dataset("silver", name="of_feeds")(build("feeds"))
     sources = Sources(shop.write_tables(tmp_path / "raw"), str(tmp_path / "landing"))
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"), sources)

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 
 from tillbook.bronze.feed_rules import judge_returns, judge_transactions
 from tillbook.config import Parameters
+from tillbook.functions.calendar import year_month
+from tillbook.functions.keys import content_hash
 from tillbook.operators.frames import derive, send_to, stack
 from tillbook.operators.sizing import use_all_cores
 from tillbook.sources.arrivals import PROVENANCE, arriving_files
@@ -35,28 +37,47 @@ def _stamped(raw: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True, eq=False)
 class Feed:
-    """A feed that reaches Bronze over up to three channels: a raw table, landed files and repairs."""
+    """A feed that reaches Bronze as a raw table and as landed files, or else as admitted batches; and as repairs.
+
+    ``event`` names its date and time columns. Two rows with one ``key`` are the same event if they differ at most
+    in the ``delivery_columns``.
+    """
 
     name: str
     layout: Layout
     judge: Callable[[DataFrame, Parameters], DataFrame]
-    time_column: str
+    event: str
     key: str
     ids: Sequence[str]
+    delivery_columns: Sequence[str]
 
     @property
     def accepted(self) -> Dataset:
-        return Dataset("bronze", self.name, self.catch_up)
+        return Dataset("bronze", self.name, self.catch_up, "feeds")
 
     @property
     def quarantine(self) -> Dataset:
-        return Dataset("bronze", f"{self.name}_quarantine", self.catch_up)
+        return Dataset("bronze", f"{self.name}_quarantine", self.catch_up, "feeds")
+
+    @property
+    def tables(self) -> tuple[Dataset, Dataset]:
+        return self.accepted, self.quarantine
+
+    @property
+    def month(self) -> str:
+        """SQL for the business month of an accepted row, by which it is stored however late it came."""
+        return year_month(f"{self.event}_date")
+
+    @property
+    def payload(self) -> str:
+        """SQL for a hash of what a typed row says about its event."""
+        return content_hash(name for name in self.layout.columns if name not in self.delivery_columns)
 
     @property
     def typed_columns(self) -> list[str]:
         """The source columns, with the event's timestamp next to its time of day."""
         columns = self.layout.columns
-        columns.insert(columns.index(self.time_column) + 1, f"{self.time_column}stamp")
+        columns.insert(columns.index(f"{self.event}_time") + 1, f"{self.event}_timestamp")
         return columns
 
     @property
@@ -87,7 +108,8 @@ class Feed:
         behind = {name: target for name, target in tables.items() if target[0].tag(progress, -1) < delivery}
         if behind:
             routed = self.route(use_all_cores(raw), warehouse.parameters)
-            write_routed(routed, behind, replacing=(), tags={progress: delivery})
+            months = f"if(quarantine_reasons = '', {self.month}, 'any')" if warehouse.partitioned else None
+            write_routed(routed, behind, partition_by=months, replacing=(), tags={progress: delivery})
 
     def route(self, raw: DataFrame, parameters: Parameters) -> DataFrame:
         return derive(
@@ -106,20 +128,33 @@ class Feed:
         accepted = send_to(self.judge(landed, warehouse.parameters), accepted="quarantine_reasons = ''")
         return accepted.select(self.typed_columns)
 
+    def delivered(self, warehouse: Warehouse) -> DataFrame:
+        """The raw text of the feed's table and of its ingested files."""
+        return stack([self._read(warehouse, warehouse.source_table(self.layout)), read_raw(warehouse, self.layout)])
+
     def received(self, warehouse: Warehouse) -> DataFrame:
-        """The raw text of everything that has come in on any channel."""
-        places = (warehouse.source_table(self.layout), warehouse.repairs(self.layout))
+        """The raw text of everything that Bronze has been given on any channel."""
+        guarded = warehouse.sources.ledger is not None
+        rows = self._read(warehouse, warehouse.admitted(self.layout)) if guarded else self.delivered(warehouse)
+        return stack([rows, self._read(warehouse, warehouse.repairs(self.layout))])
+
+    def _read(self, warehouse: Warehouse, place: Location | None) -> DataFrame:
         reader = warehouse.spark.read.schema(self.layout.text_schema(RESCUED, "source_file"))
-        tables = [place.uri for place in places if place and place.exists()]
-        return stack([reader.parquet(*tables, recursiveFileLookup=True), read_raw(warehouse, self.layout)])
+        return reader.parquet(*([place.uri] if place and place.exists() else []), recursiveFileLookup=True)
 
     def _channels(self, warehouse: Warehouse) -> Iterator[tuple[str, DataFrame]]:
         table, repairs = warehouse.source_table(self.layout), warehouse.repairs(self.layout)
         if table is None and warehouse.sources.landing is None:
             raise FileNotFoundError(f"There is no {self.layout.name}.parquet in {warehouse.sources.tables}")
-        if table:
+        guarded = warehouse.sources.ledger is not None
+        other_channels = ("table", "files") if guarded else ("admitted",)
+        if any(self.accepted.table(warehouse).tag(f"delivery:{channel}") is not None for channel in other_channels):
+            raise ValueError("A warehouse is loaded either always or never under a ledger, or rows would come twice.")
+        if guarded and warehouse.admitted(self.layout).exists():
+            yield "admitted", self._stream_table(warehouse.admitted(self.layout))
+        if table and not guarded:
             yield "table", self._stream_table(table)
-        if warehouse.landed(self.layout):
+        if warehouse.landed(self.layout) and not guarded:
             ingest_files(warehouse, self.layout)
             ingested = raw_folder(warehouse, self.layout).uri
             yield "files", arriving_files(warehouse.spark, raw_schema(self.layout)).parquet(ingested)
@@ -134,17 +169,19 @@ TILL_LINES = Feed(
     "transactions",
     TRANSACTIONS,
     judge_transactions,
-    time_column="order_time",
+    event="order",
     key="record_hash",
     ids=("transaction_id", "basket_id", "batch_id", "record_hash"),
+    delivery_columns=("record_hash", "batch_id", "ingestion_date", "data_quality_flag"),
 )
 RETURN_EVENTS = Feed(
     "returns",
     RETURNS,
     judge_returns,
-    time_column="return_time",
+    event="return",
     key="return_id",
     ids=("return_id", "original_transaction_id", "original_basket_id", "product_id"),
+    delivery_columns=("ingestion_date",),
 )
 
 transactions, transactions_quarantine = TILL_LINES.accepted, TILL_LINES.quarantine

@@ -97,11 +97,11 @@ class Master:
 
     def __post_init__(self) -> None:
         kept = [*self.layout.columns, "quarantine_reasons", "warning_codes", "source_file", *PROVENANCE]
-        self.raw = Dataset("raw", self.layout.name, self._store_landed_snapshot, masters_only=True)
+        self.raw = Dataset("raw", self.layout.name, self._store_landed_snapshot, scope="masters")
         self.accepted, self.quarantine = routed_datasets(
             "bronze",
             self._route,
-            masters_only=True,
+            scope="masters",
             **{self.name: kept, f"{self.name}_quarantine": [*kept, "raw_record_json", RESCUED]},
         )
 

@@ -2,7 +2,8 @@
 
 A repair only rewrites a value that Bronze could not read, and only to something the row itself states:
 the same value in another notation, or one that its other columns or its file name determine. Nothing is
-guessed, so a row whose fields may have shifted, or that its sender marked as wrong, stays in quarantine.
+guessed, so a row whose fields may have shifted, or that its sender marked as wrong, stays in quarantine. So
+does one that would contradict an accepted row, which Silver would otherwise withdraw.
 """
 
 from __future__ import annotations
@@ -19,22 +20,24 @@ from tillbook.functions.calendar import is_promo_day, promo_week_id
 from tillbook.functions.parsing import BOOL, DATE, INT, matches
 from tillbook.functions.rules import literal
 from tillbook.operators.frames import derive, summarize
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import lookup, measured
 from tillbook.sources.layouts import (
     AMOUNT,
-    BATCH_ID_FORM,
     CODES,
     PERCENTAGE,
     PRICE,
     RESCUED,
     TRANSACTIONS,
     Layout,
+    batch_of,
     file_date,
 )
+from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Table
 from tillbook.warehouse import Warehouse
 
 REPAIRED, UNREPAIRABLE = "REPAIRED", "UNREPAIRABLE"
+CONTRADICTS = "ERR:REPAIR_CONTRADICTS_ACCEPTED_ROW"
 
 
 def _rewritten(text: str, pattern: str, replacement: str) -> str:
@@ -48,8 +51,6 @@ def _in_standard_notation(layout: Layout, column: str) -> str | None:
     if column in CODES:
         codes = ", ".join(f"{literal(code.lower())}, {literal(code)}" for code in CODES[column])
         return f"nullif(try_element_at(map({codes}), lower(translate({text}, ' -', '__'))), {text})"
-    if column.endswith("_time"):
-        return _rewritten(text, "([0-9]{2}:[0-9]{2})", "$1:00")
     if kind in (PRICE, PERCENTAGE, AMOUNT):
         marked = _rewritten(text, "(?:€|EUR)? ?([+-]?[0-9]+)[.,]([0-9]{1,2}) ?(?:€|EUR)?", "$1.$2")
         return f"if(isnull({layout.value(column)}), {marked}, NULL)"
@@ -65,7 +66,7 @@ def _implied_line_values() -> dict[str, tuple[str, str]]:
     value = TRANSACTIONS.value
     day = value("order_date")
     return {
-        "batch_id": ("coalesce(trim(batch_id), '') = ''", f"regexp_substr(source_file, '{BATCH_ID_FORM}')"),
+        "batch_id": ("coalesce(trim(batch_id), '') = ''", batch_of("source_file")),
         "ingestion_date": (f"isnull({value('ingestion_date')})", f"string({file_date('source_file')})"),
         "promo_week_id": (
             f"{matches('trim(promo_week_id)', PROMO_WEEK_FORM)} IS NOT TRUE AND isnotnull({day})",
@@ -92,7 +93,7 @@ def repair(raw: DataFrame, layout: Layout) -> DataFrame:
     return derive(rows, **implied)
 
 
-def attempt_repairs(quarantined: DataFrame, feed: Feed, parameters: Parameters) -> DataFrame:
+def attempt_repairs(quarantined: DataFrame, accepted: DataFrame, feed: Feed, parameters: Parameters) -> DataFrame:
     """One row per distinct quarantined row: its repaired text and what Bronze would say to that."""
     layout = feed.layout
     distinct = summarize(quarantined, ["fingerprint", "source_file", "raw_record_json", RESCUED], copies="count(*)")
@@ -104,10 +105,20 @@ def attempt_repairs(quarantined: DataFrame, feed: Feed, parameters: Parameters)
     ).selectExpr("*", "before.*")
     repaired = derive(repair(originals, layout), after=layout.original)
     changed = ", ".join(f"if(before.{name} <=> after.{name}, NULL, '{name}')" for name in layout.columns)
-    return feed.judge(repaired, parameters).selectExpr(
+    judged = feed.judge(repaired, parameters).selectExpr(
+        "quarantined_fingerprint",
+        "quarantine_reasons",
+        "fingerprint",
+        "after",
+        "source_file",
+        feed.key,
+        f"concat_ws('|', {changed}) AS repaired_columns",
+        f"{feed.payload} AS payload",
+    )
+    return _held_back_if_contradicting(materialize(judged, "repairs"), accepted, feed).selectExpr(
         "quarantined_fingerprint AS fingerprint",
         f"if(quarantine_reasons = '', '{REPAIRED}', '{UNREPAIRABLE}') AS outcome",
-        f"concat_ws('|', {changed}) AS repaired_columns",
+        "repaired_columns",
         "quarantine_reasons AS remaining_reasons",
         "if(quarantine_reasons = '', fingerprint, NULL) AS replayed_fingerprint",
         "if(quarantine_reasons = '', after, NULL) AS repaired_row",
@@ -116,6 +127,16 @@ def attempt_repairs(quarantined: DataFrame, feed: Feed, parameters: Parameters)
     )
 
 
+def _held_back_if_contradicting(judged: DataFrame, accepted: DataFrame, feed: Feed) -> DataFrame:
+    """Give a reason for quarantine to each sound row whose ``payload`` is not that of all accepted rows of its key."""
+    keys = measured(judged.where("quarantine_reasons = ''").select(feed.key).distinct())
+    rivals = lookup(accepted, keys, on=[feed.key], spread_by=[ROW_NUMBER], how="left_semi")
+    known = summarize(derive(rivals, payload=feed.payload), [feed.key], lowest="min(payload)", highest="max(payload)")
+    compared = lookup(judged, measured(known), on=[feed.key], spread_by=["quarantined_fingerprint"])
+    contradicts = "quarantine_reasons = '' AND (payload != lowest OR payload != highest)"
+    return derive(compared, quarantine_reasons=f"if({contradicts}, '{CONTRADICTS}', quarantine_reasons)")
+
+
 def _repair_log(warehouse: Warehouse, feed: Feed) -> Table:
     return warehouse.table("bronze", f"{feed.name}_repair_log")
 
@@ -131,7 +152,7 @@ def _repair_feed(feed: Feed, warehouse: Warehouse) -> None:
         pending = lookup(pending, tried, on=["fingerprint"], spread_by=[ROW_NUMBER], how="left_anti")
     if not attempt or not pending.isEmpty():
         attempt += 1
-        outcomes = attempt_repairs(pending, feed, warehouse.parameters)
+        outcomes = attempt_repairs(pending, feed.accepted(warehouse), feed, warehouse.parameters)
         log.append(outcomes, partition_by=str(attempt), tags={"attempt": attempt})
         _deliver(warehouse, feed, attempt)
 
@@ -140,8 +161,10 @@ def _deliver(warehouse: Warehouse, feed: Feed, attempt: int) -> None:
     delivery = warehouse.repairs(feed.layout) / f"attempt-{attempt}"
     if not delivery.exists():
         repaired = _repair_log(warehouse, feed).read([str(attempt)]).where(f"outcome = '{REPAIRED}'")
+        copies = feed.quarantine.stored(warehouse).select("fingerprint", ROW_NUMBER)
+        replayed = lookup(copies, repaired, on=["fingerprint"], spread_by=[ROW_NUMBER], how="inner")
         draft = warehouse.location.new_draft()
-        repaired.selectExpr("repaired_row.*", "source_file").write.parquet(draft.uri)
+        replayed.selectExpr("repaired_row.*", "source_file").write.parquet(draft.uri)
         draft.move_to(delivery)
 
 
@@ -157,7 +180,7 @@ def _replay_feed(feed: Feed, warehouse: Warehouse) -> None:
 def repair_and_replay(warehouse: Warehouse, feeds: Sequence[Feed] = (TILL_LINES, RETURN_EVENTS)) -> None:
     """Try each quarantined row not tried before, stream the repaired ones into Bronze, and update the statuses.
 
-    Identical copies within a file are replayed once. Silver and Gold pick the rows up at the next refresh.
+    Every copy of a row is replayed, as Bronze keeps repeats. Silver and Gold pick the rows up at the next refresh.
     """
     warehouse.together(*(partial(_repair_feed, feed) for feed in feeds))
     warehouse.reopen().together(*(partial(_replay_feed, feed) for feed in feeds))

@@ -12,6 +12,9 @@ from decimal import Decimal
 DEFAULT_END_DATE = date(2025, 8, 31)
 DEFAULT_PRICE_PERIOD = (date(2024, 7, 1), date(2025, 12, 31))
 
+# The edition of the master tables that a folder of raw tables holds beside the current one.
+NEXT_EDITION = "next"
+
 _NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
 
 
@@ -22,10 +25,15 @@ class Sources:
     ``tables`` holds the raw feeds and master snapshots as ``<name>.parquet``. ``landing`` receives CSV
     files under ``transactions/``, ``returns/`` and ``dimensions/``. Feeds are taken from both; a master
     snapshot in the landing folder takes the place of its table.
+
+    ``edition`` names a later export of the master tables, ``<name>_<edition>.parquet``. With a ``ledger``, a
+    Parquet table of batches, feed rows reach Bronze only once their batch has been admitted.
     """
 
     tables: str | None = None
     landing: str | None = None
+    edition: str | None = None
+    ledger: str | None = None
 
     def __post_init__(self) -> None:
         if not (self.tables or self.landing):

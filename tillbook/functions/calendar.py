@@ -24,7 +24,7 @@ def year_month(day: str) -> str:
     return f"substr(string({day}), 1, 7)"
 
 
-ORDER_MONTH = year_month("order_date")
+ORDER_MONTH, RETURN_MONTH = year_month("order_date"), year_month("return_date")
 
 
 def utc_hour(instant: str) -> str:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from tillbook.functions.amounts import per, percent, total
 from tillbook.functions.rules import first_match
 from tillbook.gold import figures
+from tillbook.gold.baskets import basket_analysis
 from tillbook.operators.frames import as_rows, derive, summarize, with_overall
 from tillbook.operators.ranking import running_totals
 from tillbook.silver.profiles import dim_product
@@ -18,9 +19,28 @@ from tillbook.warehouse import Warehouse, dataset
 PARETO_CLASSES, LONG_TAIL = {"A - Core revenue": 80, "B - Supporting revenue": 95}, "C - Long tail"
 
 
-def rank_catalogue(products: DataFrame, sales: DataFrame) -> DataFrame:
+@dataset("gold")
+def product_sales(warehouse: Warehouse) -> DataFrame:
+    """The one pass over the sales that the product marts need. A trusted basket has one line per product."""
+    return summarize(
+        fact_sales(warehouse),
+        ["product_id"],
+        first_sales_date="min(order_date)",
+        last_sales_date="max(order_date)",
+        active_sales_days="bigint(size(collect_set(order_date)))",
+        sales_line_count="count(*)",
+        sales_basket_count="count(*)",
+        units_sold="sum(quantity)",
+        **figures.totals(figures.SALES_AMOUNTS),
+        promo_period_sales_eur=total("net_sales_eur", "is_promo_period"),
+        self_checkout_sales_eur=total("net_sales_eur", "is_self_checkout"),
+        member_sales_eur=total("net_sales_eur", figures.CUSTOMER_TYPES["member"]),
+        walk_in_sales_eur=total("net_sales_eur", figures.CUSTOMER_TYPES["walk_in"]),
+    )
+
+
+def rank_catalogue(products: DataFrame, sold: DataFrame) -> DataFrame:
     """Every product with its revenue and unit ranks and its Pareto class; both rankings share one sort."""
-    sold = summarize(sales, ["product_id"], net_sales_eur=total("net_sales_eur"), units_sold="sum(quantity)")
     entries = as_rows(
         products.select("product_id").join(sold, "product_id", "left"),
         [
@@ -41,7 +61,7 @@ def rank_catalogue(products: DataFrame, sales: DataFrame) -> DataFrame:
         revenue_so_far="max(so_far) FILTER (WHERE by_revenue)",
     )
     shares = derive(
-        with_overall(ranked, sales, all_revenue="sum(net_sales_eur)"),
+        with_overall(ranked, sold, all_revenue="sum(net_sales_eur)"),
         revenue_share_pct=percent("net_sales_eur", "all_revenue", 4),
         cumulative_revenue_share_pct=percent("revenue_so_far", "all_revenue", 4),
     ).drop("revenue_so_far", "all_revenue")
@@ -51,31 +71,18 @@ def rank_catalogue(products: DataFrame, sales: DataFrame) -> DataFrame:
 
 @dataset("gold")
 def product_pareto(warehouse: Warehouse) -> DataFrame:
-    return rank_catalogue(*warehouse.together(dim_product, fact_sales))
+    return rank_catalogue(*warehouse.together(dim_product, product_sales))
 
 
-def score_products(products: DataFrame, sales: DataFrame, returns: DataFrame, ranking: DataFrame) -> DataFrame:
-    """One row per trusted product. A trusted basket has one line per product, so lines count its baskets."""
-    sold = summarize(
-        sales,
-        ["product_id"],
-        first_sales_date="min(order_date)",
-        last_sales_date="max(order_date)",
-        active_sales_days="bigint(size(collect_set(order_date)))",
-        sales_line_count="count(*)",
-        sales_basket_count="count(*)",
-        units_sold="sum(quantity)",
-        **figures.totals(figures.SALES_AMOUNTS),
-        promo_period_sales_eur=total("net_sales_eur", "is_promo_period"),
-        self_checkout_sales_eur=total("net_sales_eur", "is_self_checkout"),
-        member_sales_eur=total("net_sales_eur", figures.CUSTOMER_TYPES["member"]),
-        walk_in_sales_eur=total("net_sales_eur", figures.CUSTOMER_TYPES["walk_in"]),
-    )
+def score_products(
+    products: DataFrame, sold: DataFrame, returns: DataFrame, ranking: DataFrame, baskets: DataFrame
+) -> DataFrame:
+    """One row per trusted product."""
     catalogue = products.drop("seasonal_months", "source_row_count")
     scored = figures.for_every(catalogue, "product_id", sold, figures.return_figures(returns, ["product_id"]))
     scored = scored.join(ranking.drop("net_sales_eur", "units_sold"), "product_id")
     return derive(
-        with_overall(scored, sales, total_basket_count="count(DISTINCT basket_id)"),
+        with_overall(scored, baskets, total_basket_count="count(*)"),
         **figures.AFTER_RETURNS,
         weighted_average_selling_price_eur=per("net_sales_eur", "units_sold"),
         weighted_discount_rate_pct=figures.DISCOUNT_RATE,
@@ -88,7 +95,8 @@ def score_products(products: DataFrame, sales: DataFrame, returns: DataFrame, ra
 
 @dataset("gold")
 def product_performance(warehouse: Warehouse) -> DataFrame:
-    return score_products(*warehouse.together(dim_product, fact_sales, fact_returns, product_pareto))
+    inputs = warehouse.together(dim_product, product_sales, fact_returns, product_pareto, basket_analysis)
+    return score_products(*inputs)
 
 
 def analyse_returns(returns: DataFrame, products: DataFrame) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 
 from tillbook.bronze import feeds, masters
+from tillbook.functions.calendar import ORDER_MONTH
 from tillbook.operators.copies import repeated_exactly, surplus_copies
 from tillbook.operators.frames import as_rows, counts_per_dataset, derive, row_counts, stack, with_overall
 from tillbook.silver.customers import customer_review, dim_customer
@@ -26,24 +27,30 @@ _LINE_DESTINATIONS = {
 }
 
 
-@dataset("silver")
-def line_retries(warehouse: Warehouse) -> DataFrame:
-    """Every removed copy of a till line, pointing to the copy that was kept and to where that went."""
+def removed_copies(warehouse: Warehouse, months: Collection[str] | None = None) -> DataFrame:
+    """Every removed copy of a till line of some order months, pointing to the kept copy and to where that went."""
+    warehouse.ensure(*_LINE_DESTINATIONS.values())
+
+    def read(table: Dataset) -> DataFrame:
+        return table.table(warehouse).read(months)
+
     destinations = stack(
-        table(warehouse).where("source_row_count > 1").selectExpr("record_hash", f"'{name}' AS canonical_destination")
+        read(table).where("source_row_count > 1").selectExpr("record_hash", f"'{name}' AS canonical_destination")
         for name, table in _LINE_DESTINATIONS.items()
     )
-    kept = repeated_exactly(collapsed_lines(warehouse)).selectExpr(
+    kept = repeated_exactly(read(collapsed_lines)).selectExpr(
         "record_hash", "fingerprint AS canonical_fingerprint", "source_file AS canonical_source_file"
     )
-    copies = feeds.transactions(warehouse).select(
-        *feeds.TILL_LINES.ids, "ingestion_date", "data_quality_flag", "source_file", "fingerprint", feeds.ROW_NUMBER
-    )
+    shown = ("order_date", "ingestion_date", "data_quality_flag", "source_file", "fingerprint", feeds.ROW_NUMBER)
+    copies = read(feeds.transactions).select(*feeds.TILL_LINES.ids, *shown)
     kept = kept.join(destinations, "record_hash", "left")
     removed = surplus_copies(copies, kept, "record_hash", PREFERENCE, feeds.ROW_NUMBER)
     return derive(removed, duplicate_reason="'EXACT_POS_RETRY'")
 
 
+line_retries = dataset("silver", name="line_retries", partition_by=ORDER_MONTH)(removed_copies)
+
+
 def _reconciliation(
     warehouse: Warehouse, accepted: Dataset, routes: Mapping[str, Dataset], trusted: Dataset, amount: str
 ) -> DataFrame:

@@ -68,7 +68,7 @@ def _route(warehouse: Warehouse) -> DataFrame:
 dim_customer, customer_review = routed_datasets(
     "silver",
     _route,
-    masters_only=True,
+    scope="masters",
     dim_customer="""customer_id customer_sk age age_group gender_code is_member loyalty_card_id age_quality_status
         is_loyalty_card_unique source_row_count""".split(),
     customer_review="""customer_id source_age loyalty_card_id source_row_count distinct_profile_count

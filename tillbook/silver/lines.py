@@ -9,18 +9,13 @@ from pyspark.sql import DataFrame
 
 from tillbook.bronze import feeds
 from tillbook.bronze.feed_rules import RETRY_MARK
-from tillbook.functions.calendar import ORDER_MONTH
-from tillbook.functions.keys import content_hash
 from tillbook.operators.copies import collapse_rare_repeats, conflicting_rows
 from tillbook.operators.frames import derive, stack, summarize
-from tillbook.operators.joins import lookup
-from tillbook.sources.layouts import TRANSACTIONS
-from tillbook.sources.tables import Tags
+from tillbook.operators.joins import lookup, measured
+from tillbook.silver.indexes import LINE_KEYS
 from tillbook.warehouse import Dataset, Warehouse, dataset, routed_datasets
 
-# A retry may come in another batch, on another day and with another flag, and is still the same line.
-_DELIVERY_COLUMNS = ("record_hash", "batch_id", "ingestion_date", "data_quality_flag")
-PAYLOAD = content_hash(column for column in TRANSACTIONS.columns if column not in _DELIVERY_COLUMNS)
+PAYLOAD = feeds.TILL_LINES.payload
 
 # Of equal copies the unmarked one is kept, then the earliest.
 PREFERENCE = (
@@ -35,34 +30,29 @@ PREFERENCE = (
 TRACE = ("fingerprint", "source_file", "source_file_path", "ingested_at")
 LINE_COLUMNS = (*feeds.TILL_LINES.typed_columns, "warning_codes", *TRACE)
 
-# The tag that says how much of Bronze the collapsed lines cover.
-BRONZE_POSITION = "bronze_position"
 
-
-def _collapse_all_lines(warehouse: Warehouse, tags: Tags) -> None:
-    accepted = feeds.transactions(warehouse).selectExpr(*LINE_COLUMNS)
-    collapsed_lines.table(warehouse).write(
-        collapse_rare_repeats(accepted, "record_hash", PAYLOAD, PREFERENCE),
-        partition_by=ORDER_MONTH if warehouse.partitioned else None,
-        tags={**tags, BRONZE_POSITION: feeds.transactions.table(warehouse).position()},
-    )
+def _collapse_all_lines(accepted: DataFrame) -> DataFrame:
+    return collapse_rare_repeats(accepted.selectExpr(*LINE_COLUMNS), "record_hash", PAYLOAD, PREFERENCE)
 
 
 # One row per record hash, marked ``has_conflict`` if the hash was used for different payloads.
-collapsed_lines = Dataset("silver", "collapsed_lines", _collapse_all_lines)
+collapsed_lines = LINE_KEYS.indexed_dataset("collapsed_lines", _collapse_all_lines)
 
 
 def deduplicated(collapsed: DataFrame) -> DataFrame:
     return collapsed.where("NOT has_conflict").drop("has_conflict")
 
 
-@dataset("silver")
-def hash_conflict_review(warehouse: Warehouse) -> DataFrame:
-    accepted = feeds.transactions(warehouse)
-    rows = conflicting_rows(accepted, collapsed_lines(warehouse), "record_hash", PAYLOAD, feeds.ROW_NUMBER)
+def hash_conflicts(accepted: DataFrame, collapsed: DataFrame) -> DataFrame:
+    rows = conflicting_rows(accepted, collapsed, "record_hash", PAYLOAD, feeds.ROW_NUMBER)
     return derive(rows, review_reason="'RECORD_HASH_REUSED_WITH_DIFFERENT_PAYLOAD'")
 
 
+@dataset("silver", scope="feeds")
+def hash_conflict_review(warehouse: Warehouse) -> DataFrame:
+    return hash_conflicts(feeds.transactions(warehouse), collapsed_lines(warehouse))
+
+
 @dataclass(frozen=True)
 class Agreement:
     """The rule that all lines with the same ``key`` have one and the same ``context``."""
@@ -96,12 +86,20 @@ AGREEMENTS = (
 
 
 def _route_violations(warehouse: Warehouse) -> DataFrame:
-    lines = deduplicated(collapsed_lines(warehouse))
-    return stack(derive(rule.violations(lines), destination=f"'disputed_{rule.name}'") for rule in AGREEMENTS)
+    """A transaction's context includes its basket's, so the lines are reduced to it once for both id rules."""
+    lines, of_transactions = deduplicated(collapsed_lines(warehouse)), AGREEMENTS[0]
+    contexts = measured(lines.select(*of_transactions.key, *of_transactions.context).distinct())
+    return stack(
+        derive(rule.violations(rows), destination=f"'disputed_{rule.name}'")
+        for rule, rows in zip(AGREEMENTS, (contexts, contexts, lines))
+    )
 
 
 disputed_keys = routed_datasets(
-    "silver", _route_violations, **{f"disputed_{rule.name}": [*rule.key, "contexts"] for rule in AGREEMENTS}
+    "silver",
+    _route_violations,
+    scope="feeds",
+    **{f"disputed_{rule.name}": [*rule.key, "contexts"] for rule in AGREEMENTS},
 )
 
 
@@ -109,7 +107,7 @@ def _review(rule: Agreement, violations: Dataset, name: str) -> Dataset:
     def evidence(warehouse: Warehouse) -> DataFrame:
         return rule.evidence(deduplicated(collapsed_lines(warehouse)), violations(warehouse))
 
-    return dataset("silver", name=name)(evidence)
+    return dataset("silver", name=name, scope="feeds")(evidence)
 
 
 transaction_conflict_review, basket_conflict_review, repeated_product_review = map(

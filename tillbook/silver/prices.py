@@ -73,7 +73,7 @@ def _route(warehouse: Warehouse) -> DataFrame:
 dim_price, price_review = routed_datasets(
     "silver",
     _route,
-    masters_only=True,
+    scope="masters",
     dim_price="""product_id effective_from effective_to price_version_sk product_sk effective_price_eur
         is_promo_price vat_rate has_gap_before exact_duplicate_count""".split(),
     price_review="""price_version_sk product_id effective_from effective_to effective_price_eur is_promo_price

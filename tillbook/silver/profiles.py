@@ -51,18 +51,18 @@ def _catalogue(warehouse: Warehouse) -> DataFrame:
     return derive(rows, default_brand=sold_as("default_brand"))
 
 
-@dataset("silver", masters_only=True)
+@dataset("silver", scope="masters")
 def dim_store(warehouse: Warehouse) -> DataFrame:
     rows = masters.stores.accepted(warehouse).select(*STORES.columns)
     return derive(_agreed(rows, "store_id", _STORE_PROFILE), store_sk=surrogate_key("store_id"))
 
 
-@dataset("silver", masters_only=True)
+@dataset("silver", scope="masters")
 def store_review(warehouse: Warehouse) -> DataFrame:
     return _disagreements(masters.stores.accepted(warehouse), "store_id", _STORE_PROFILE, "CONFLICTING_STORE_PROFILE")
 
 
-@dataset("silver", masters_only=True)
+@dataset("silver", scope="masters")
 def dim_product(warehouse: Warehouse) -> DataFrame:
     middle = "(price_min_eur + price_max_eur) * 0.5"
     return derive(
@@ -73,6 +73,6 @@ def dim_product(warehouse: Warehouse) -> DataFrame:
     )
 
 
-@dataset("silver", masters_only=True)
+@dataset("silver", scope="masters")
 def product_review(warehouse: Warehouse) -> DataFrame:
     return _disagreements(_catalogue(warehouse), "product_id", _PRODUCT_PROFILE, "CONFLICTING_PRODUCT_PROFILE")

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.bronze.feeds import TILL_LINES
 from tillbook.config import Parameters
+from tillbook.config import NEXT_EDITION
 from tillbook.operators.frames import derive, pick, stack, summarize
 from tillbook.silver import accounting, customers, lines, prices, profiles, returns, sales, terminals
+from tillbook.silver.changes import dimension_changes
 from tillbook.warehouse import session_warehouse
 
 
@@ -78,6 +80,12 @@ def silver_dimension_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return accounting.dimension_summary.refresh(session_warehouse(spark, source_dir))
 
 
+def silver_dimension_changes(spark: SparkSession, source_dir: str, edition: str = NEXT_EDITION) -> DataFrame:
+    """The stores, customers, products and prices that enter, leave or change with a later export of the masters."""
+    current, later = (session_warehouse(spark, source_dir, edition=name) for name in (None, edition))
+    return dimension_changes(current, later)
+
+
 def silver_transactions_deduplicated(spark: SparkSession, source_dir: str) -> DataFrame:
     """One copy of each till line whose copies all agree."""
     kept = lines.deduplicated(lines.collapsed_lines.refresh(session_warehouse(spark, source_dir)))

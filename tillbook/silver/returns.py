@@ -10,16 +10,16 @@ from tillbook.bronze import feeds
 from tillbook.bronze.feed_rules import LATE_ARRIVAL
 from tillbook.config import Parameters
 from tillbook.functions.amounts import money, per
-from tillbook.functions.calendar import is_sunday
-from tillbook.functions.keys import content_hash, surrogate_key
+from tillbook.functions.calendar import RETURN_MONTH, is_sunday
+from tillbook.functions.keys import surrogate_key
 from tillbook.functions.rules import Rules, apart, broken_rules, carried
 from tillbook.operators.copies import collapse, conflicting_rows, repeated_exactly, surplus_copies
 from tillbook.operators.frames import derive
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import fits_broadcast, lookup, sift
 from tillbook.operators.ranking import running_totals
+from tillbook.silver.indexes import RETURN_KEYS
 from tillbook.silver.lines import TRACE, deduplicated
 from tillbook.silver.sales import fact_sales
-from tillbook.sources.layouts import RETURNS
 from tillbook.warehouse import Warehouse, dataset, routed_datasets
 
 ID_REUSED, EXACT_RETRY = "RETURN_ID_REUSED_WITH_DIFFERENT_PAYLOAD", "EXACT_RETURN_RETRY"
@@ -27,34 +27,44 @@ ID_REUSED, EXACT_RETRY = "RETURN_ID_REUSED_WITH_DIFFERENT_PAYLOAD", "EXACT_RETUR
 # How far the claimed discount may be from the sale's, in percentage points.
 DISCOUNT_TOLERANCE = Decimal("0.05")
 
-_PAYLOAD = content_hash(column for column in RETURNS.columns if column != "ingestion_date")
+PURCHASE = ("original_basket_id", "product_id")
+
+_PAYLOAD = feeds.RETURN_EVENTS.payload
 _PREFERENCE = ("ingestion_date", "source_file")
-_PURCHASE = ("original_basket_id", "product_id")
 
 
-@dataset("silver")
-def collapsed_returns(warehouse: Warehouse) -> DataFrame:
+def collapse_returns(accepted: DataFrame) -> DataFrame:
     """One row per return id, marked ``has_conflict`` if the id was used for different payloads."""
-    accepted = feeds.returns(warehouse).select(*feeds.RETURN_EVENTS.typed_columns, "warning_codes", *TRACE)
-    return collapse(accepted, "return_id", _PAYLOAD, _PREFERENCE)
+    rows = accepted.select(*feeds.RETURN_EVENTS.typed_columns, "warning_codes", *TRACE)
+    return collapse(rows, "return_id", _PAYLOAD, _PREFERENCE)
 
 
-@dataset("silver")
-def return_conflict_review(warehouse: Warehouse) -> DataFrame:
-    accepted = feeds.returns(warehouse)
-    rows = conflicting_rows(accepted, collapsed_returns(warehouse), "return_id", _PAYLOAD, feeds.ROW_NUMBER)
+def reused_ids(accepted: DataFrame, collapsed: DataFrame) -> DataFrame:
+    rows = conflicting_rows(accepted, collapsed, "return_id", _PAYLOAD, feeds.ROW_NUMBER)
     return derive(rows, review_reason=f"'{ID_REUSED}'")
 
 
-@dataset("silver")
-def return_retries(warehouse: Warehouse) -> DataFrame:
-    kept = repeated_exactly(collapsed_returns(warehouse)).selectExpr(
+def removed_retries(accepted: DataFrame, collapsed: DataFrame) -> DataFrame:
+    kept = repeated_exactly(collapsed).selectExpr(
         "return_id", "source_row_count", "fingerprint AS canonical_fingerprint", "source_file AS canonical_source_file"
     )
-    removed = surplus_copies(feeds.returns(warehouse), kept, "return_id", _PREFERENCE, feeds.ROW_NUMBER)
+    removed = surplus_copies(accepted, kept, "return_id", _PREFERENCE, feeds.ROW_NUMBER)
     return derive(removed, duplicate_reason=f"'{EXACT_RETRY}'")
 
 
+collapsed_returns = RETURN_KEYS.indexed_dataset("collapsed_returns", collapse_returns)
+
+
+@dataset("silver", scope="feeds")
+def return_conflict_review(warehouse: Warehouse) -> DataFrame:
+    return reused_ids(feeds.returns(warehouse), collapsed_returns(warehouse))
+
+
+@dataset("silver", scope="feeds")
+def return_retries(warehouse: Warehouse) -> DataFrame:
+    return removed_retries(feeds.returns(warehouse), collapsed_returns(warehouse))
+
+
 def linkage_rules(parameters: Parameters) -> Rules:
     """Over a return and its ``sale``, which is null if no trusted line matches."""
     price_tolerance = parameters.price_tolerance_eur
@@ -90,7 +100,8 @@ def limit_rules(parameters: Parameters) -> Rules:
 def link_to_sales(returns: DataFrame, sales: DataFrame, parameters: Parameters) -> DataFrame:
     """Each return with its sale and the ``base_review_reasons`` that need no look at other returns.
 
-    A trusted basket has one line per product, so a return matches at most one sale.
+    A trusted basket has one line per product, so a return matches at most one sale. Few sales come back, so
+    the others are sifted out before a shuffle.
     """
     purchases = sales.selectExpr(
         "basket_id AS original_basket_id",
@@ -98,8 +109,10 @@ def link_to_sales(returns: DataFrame, sales: DataFrame, parameters: Parameters)
         "struct(transaction_id, store_id, customer_id, order_date, quantity, unit_price_eur, discount_pct,"
         " net_sales_eur, category, subcategory) AS sale",
     )
+    if not fits_broadcast(purchases):
+        purchases, _ = sift(purchases, returns.select(*PURCHASE))
     linked = derive(
-        lookup(returns, purchases, on=_PURCHASE, spread_by=["return_id"]),
+        lookup(returns, purchases, on=PURCHASE, spread_by=["return_id"]),
         original_order_date="sale.order_date",
         days_to_return="datediff(return_date, sale.order_date)",
         sold_quantity="bigint(sale.quantity)",
@@ -118,7 +131,7 @@ def classify_returns(linked: DataFrame, parameters: Parameters) -> DataFrame:
     sound = "base_review_reasons = ''"
     totalled = running_totals(
         linked,
-        within=_PURCHASE,
+        within=PURCHASE,
         order_by=["return_timestamp", "return_id"],
         units_so_far=f"if({sound}, return_quantity, 0)",
         refunds_so_far=f"if({sound}, refund_amount_eur, 0)",
@@ -167,6 +180,6 @@ _RETURN = [
 _TRUSTED = """store_sk product_sk customer_sk category subcategory original_unit_price_eur original_discount_pct
     net_unit_price_eur arrival_delay_days is_late_arrival""".split()
 
-fact_returns, returns_review = routed_datasets(
-    "silver", _route, fact_returns=[*_RETURN, *_TRUSTED], returns_review=[*_RETURN, "review_reasons"]
-)
+DESTINATIONS = {"fact_returns": [*_RETURN, *_TRUSTED], "returns_review": [*_RETURN, "review_reasons"]}
+
+fact_returns, returns_review = routed_datasets("silver", _route, partition_by=RETURN_MONTH, **DESTINATIONS)

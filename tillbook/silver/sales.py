@@ -26,7 +26,6 @@ from tillbook.silver.lines import AGREEMENTS, TRACE, collapsed_lines, deduplicat
 from tillbook.silver.prices import dim_price
 from tillbook.silver.profiles import dim_product, dim_store, sold_as
 from tillbook.silver.terminals import dim_terminal
-from tillbook.sources.scratch import materialize
 from tillbook.warehouse import Warehouse, routed_datasets
 
 WALK_IN, MEMBER, NON_MEMBER = "Walk-in", "Loyalty Member", "Registered Non-member"
@@ -108,30 +107,9 @@ def _tills_by_id(terminals: DataFrame) -> DataFrame:
     return summarize(by_id, ["pos_terminal_id"], till=f"struct(min(terminal_sk) AS terminal_sk, {ranges})")
 
 
-def _with_disputes(rows: DataFrame, lines: DataFrame, disputed: Sequence[DataFrame]) -> DataFrame:
-    """Flag the ``rows`` of disputed keys.
-
-    The three lists have three different keys. Where they are too long to broadcast, they are joined to the
-    ids of ``lines`` alone, so that the wide rows are shuffled once for them rather than three times.
-    """
-    flags = [f"in_disputed_{rule.name}" for rule in AGREEMENTS]
-    lists = [keys.selectExpr(*rule.key, f"true AS {flag}") for rule, keys, flag in zip(AGREEMENTS, disputed, flags)]
-    attach = partial(lookup, spread_by=["record_hash"], keys_from=lines)
-
-    def flagged(target: DataFrame) -> DataFrame:
-        for rule, keys in zip(AGREEMENTS, lists):
-            target = attach(target, keys, on=rule.key)
-        return target
-
-    if all(map(fits_broadcast, lists)):
-        return flagged(rows)
-    ids = flagged(lines.select("record_hash", "transaction_id", "basket_id", "product_id"))
-    affected = materialize(ids.where(" OR ".join(flags)).select("record_hash", *flags), "disputed-lines")
-    return rows.join(affected, "record_hash", "left")
-
-
 def _with_master_data(lines: DataFrame, dimensions: Dimensions, disputed: Sequence[DataFrame]) -> DataFrame:
-    attach = partial(lookup, spread_by=["record_hash"], keys_from=lines)
+    """The tables that grow with trade have five different keys. If more than one of them needs a shuffle, all are
+    joined to the lines' ids alone, and the wide rows move once, to meet the result."""
     stores = dimensions.stores.selectExpr("store_id", "struct(store_sk, source_system) AS store")
     products = dimensions.products.selectExpr("product_id", "struct(default_brand, category, subcategory) AS product")
     prices = dimensions.prices.selectExpr(
@@ -145,9 +123,18 @@ def _with_master_data(lines: DataFrame, dimensions: Dimensions, disputed: Sequen
     )
     price_in_force = Conditional(prices, "order_date BETWEEN effective_from AND effective_to")
 
-    rows = attach(lines, products, price_in_force, on=["product_id"])
-    rows = attach(rows, customers, on=["customer_id"])
-    rows = _with_disputes(rows, lines, disputed)
+    growing = {("product_id",): [products, price_in_force], ("customer_id",): [customers]}
+    for rule, keys in zip(AGREEMENTS, disputed):
+        growing[tuple(rule.key)] = [keys.selectExpr(*rule.key, f"true AS in_disputed_{rule.name}")]
+    shuffles = sum(not all(map(fits_broadcast, tables)) for tables in growing.values())
+
+    attach = partial(lookup, spread_by=["record_hash"], keys_from=lines)
+    ids = ["order_date", *dict.fromkeys(column for key in growing for column in key)]
+    rows = lines.select("record_hash", *ids) if shuffles > 1 else lines
+    for key, tables in growing.items():
+        rows = attach(rows, *tables, on=key)
+    if shuffles > 1:
+        rows = lines.join(rows.drop(*ids), "record_hash")
     rows = attach(rows, _tills_by_id(dimensions.terminals), on=["pos_terminal_id"])
     return attach(rows, stores, on=["store_id"])
 

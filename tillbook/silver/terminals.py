@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tillbook.bronze import feeds
+from tillbook.functions.calendar import ORDER_MONTH
 from tillbook.functions.keys import surrogate_key
 from tillbook.functions.rules import broken_rules
 from tillbook.operators.frames import derive, send_to, summarize
+from tillbook.silver.indexes import arrivals
 from tillbook.silver.profiles import dim_store
-from tillbook.warehouse import Warehouse, routed_datasets
+from tillbook.sources.tables import Tags
+from tillbook.warehouse import Dataset, Warehouse, routed_datasets
 
 _REVIEW_RULES = {
     "TERMINAL_TYPE_CONFLICT": "size(observed_terminal_types) > 1",
@@ -18,11 +21,19 @@ _REVIEW_RULES = {
 }
 
 
-def judge_terminals(lines: DataFrame, stores: DataFrame) -> DataFrame:
+def _add_claims(warehouse: Warehouse, tags: Tags) -> None:
+    lines, covered = arrivals(feeds.TILL_LINES, till_claims, warehouse)
+    claimed = ("store_id", "pos_terminal_id AS terminal_id", "terminal_type", "is_self_checkout", "source_system")
+    claims = lines.selectExpr(*claimed, f"{ORDER_MONTH} AS order_month").distinct()
+    till_claims.table(warehouse).append(claims, tags={**tags, **covered})
+
+
+# What the lines of each month say about their tills. A load only adds the claims of its own lines.
+till_claims = Dataset("silver", "till_claims", _add_claims, "feeds")
+
+
+def judge_terminals(claims: DataFrame, stores: DataFrame) -> DataFrame:
     """One row per store and till id. Bronze admits two types and two flags, which bounds the lists."""
-    claims = lines.selectExpr(
-        "store_id", "pos_terminal_id AS terminal_id", "terminal_type", "is_self_checkout", "source_system"
-    ).distinct()
     tills = summarize(
         claims,
         ["store_id", "terminal_id"],
@@ -42,7 +53,7 @@ def judge_terminals(lines: DataFrame, stores: DataFrame) -> DataFrame:
 
 def _route(warehouse: Warehouse) -> DataFrame:
     return send_to(
-        judge_terminals(*warehouse.together(feeds.transactions, dim_store)),
+        judge_terminals(*warehouse.together(till_claims, dim_store)),
         dim_terminal="review_reasons = '' AND isnotnull(store_sk)",
         terminal_review="review_reasons != ''",
     )

@@ -94,7 +94,7 @@ class Table:
         ``partition_by`` is a SQL expression whose values are fit for folder names, such as a month.
         """
         version = self._next_version()
-        _write(rows, self.location / version, partition_by)
+        _write(rows, ["*"], self.location / version, partition_by)
         self._commit(version, rows.schema, self._folders(version, partition_by), replacing, tags)
 
     def append(self, rows: DataFrame, *, partition_by: str | None = None, tags: Tags | None = None) -> None:
@@ -174,7 +174,7 @@ def write_routed(
     staging = destinations[first][0].location / versions[first]
     schema = rows.schema
     wanted = {"destination"}.union(*(columns for _, columns in destinations.values()))
-    _write(rows.selectExpr(*(name for name in schema.names if name in wanted)), staging, partition_by, "destination")
+    _write(rows, [name for name in schema.names if name in wanted], staging, partition_by, "destination")
     for name, (table, columns) in destinations.items():
         staged, folder = staging / f"destination={name}", f"{versions[name]}/rows"
         folders = {}
@@ -184,9 +184,11 @@ def write_routed(
         table._commit(versions[name], StructType([schema[column] for column in columns]), folders, replacing, tags)
 
 
-def _write(rows: DataFrame, target: Location, partition_by: str | None, *split_by: str) -> None:
-    if partition_by is not None:
+def _write(rows: DataFrame, columns: Sequence[str], target: Location, partition_by: str | None, *split_by: str) -> None:
+    if partition_by is None:
+        rows = rows.selectExpr(*columns)
+    else:
         # Rebalancing gathers each partition into few files, and splits one that is too large for a task.
         split_by = (*split_by, _PARTITION)
-        rows = rows.selectExpr("*", f"{partition_by} AS {_PARTITION}").hint("rebalance", *split_by)
+        rows = rows.selectExpr(*columns, f"{partition_by} AS {_PARTITION}").hint("rebalance", *split_by)
     rows.write.partitionBy(*split_by).parquet(target.uri)

@@ -15,7 +15,7 @@ from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 from functools import partial
-from typing import TypeVar
+from typing import Literal, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +30,7 @@ from tillbook.sources.tables import Table, Tags, write_routed
 log = logging.getLogger(__name__)
 
 T = TypeVar("T")
+Scope = Literal["masters", "feeds", "load"]
 
 _BUILD_LOCKS: dict[tuple[str, Callable], threading.RLock] = {}
 
@@ -61,8 +62,8 @@ class Warehouse:
         self.location = Location(self.spark, self.root).qualified()
         self.tags = self._identify_input() if self.sources else {}
 
-    def reopen(self) -> Warehouse:
-        return replace(self)
+    def reopen(self, **changed_sources: str | None) -> Warehouse:
+        return replace(self, sources=replace(self.sources, **changed_sources) if self.sources else None)
 
     def folder(self, layer: str) -> Location:
         return self.location / getattr(self.layers, layer)
@@ -83,11 +84,14 @@ class Warehouse:
 
     @property
     def landing(self) -> Location:
+        if self.sources.landing is None:
+            raise ValueError("This needs a landing folder.")
         return Location(self.spark, self.sources.landing)
 
     def source_table(self, layout: Layout) -> Location | None:
         """Where the source lies as a Parquet table, if it does."""
-        return self._if_present(self.sources.tables, f"{layout.name}.parquet")
+        edition = f"_{self.sources.edition}" if self.sources.edition and layout in MASTERS else ""
+        return self._if_present(self.sources.tables, f"{layout.name}{edition}.parquet")
 
     def landed(self, layout: Layout) -> Location | None:
         """Where CSV files of the source have landed, if any have."""
@@ -97,6 +101,10 @@ class Warehouse:
         """Where repaired rows of a feed are delivered."""
         return self.folder("raw") / f"{layout.name}_repairs"
 
+    def admitted(self, layout: Layout) -> Location:
+        """Where the feed's rows of admitted batches are delivered, a folder per batch."""
+        return self.folder("raw") / f"{layout.name}_admitted"
+
     def _if_present(self, folder: str | None, child: str) -> Location | None:
         place = Location(self.spark, folder) / child if folder else None
         return place if place and place.exists() else None
@@ -106,10 +114,13 @@ class Warehouse:
         return [place and place.signature() for place in places]
 
     def _identify_input(self) -> dict[str, str]:
-        """What this run works from: ``masters`` identifies its snapshots and settings, ``load`` all of its input."""
-        masters = _digest(self.sources, self.parameters, self.partitioned, self.revision, self._signatures(MASTERS))
-        repairs = [self.repairs(layout).children() for layout in FEEDS]
-        return {"masters": masters, "load": _digest(masters, self._signatures(FEEDS), repairs)}
+        """What this run works from: its ``masters`` and its ``feeds`` under its settings, and as ``load`` both."""
+        settings = (self.parameters, self.partitioned, self.revision)
+        guarded = self.sources.ledger is not None
+        delivered = [self.admitted(feed).children() for feed in FEEDS] if guarded else self._signatures(FEEDS)
+        masters = _digest(settings, self._signatures(MASTERS))
+        feeds = _digest(settings, delivered, [self.repairs(feed).children() for feed in FEEDS])
+        return {"masters": masters, "feeds": feeds, "load": _digest(masters, feeds)}
 
     def ensure(self, *datasets: Dataset) -> None:
         self.together(*(wanted.ensure for wanted in datasets))
@@ -123,12 +134,12 @@ class Warehouse:
 
 @dataclass(frozen=True)
 class Dataset:
-    """A stored table and the step that writes it. Several datasets may share one step."""
+    """A stored table, the step that writes it, and the input that it depends on. Datasets may share a step."""
 
     layer: str
     name: str
     step: Callable[[Warehouse, Tags], None]
-    masters_only: bool = False
+    scope: Scope = "load"
 
     def __call__(self, warehouse: Warehouse) -> DataFrame:
         """The rows for the warehouse's current load, built first if they are not stored yet."""
@@ -148,8 +159,7 @@ class Dataset:
             return self.stored(warehouse)
 
     def is_current(self, warehouse: Warehouse) -> bool:
-        scope = "masters" if self.masters_only else "load"
-        return self.table(warehouse).tag(scope) == warehouse.tags[scope]
+        return self.table(warehouse).tag(self.scope) == warehouse.tags[self.scope]
 
     def stored(self, warehouse: Warehouse) -> DataFrame:
         return self.table(warehouse).read()
@@ -170,7 +180,7 @@ Builder = Callable[[Warehouse], DataFrame]
 
 
 def dataset(
-    layer: str, *, name: str | None = None, masters_only: bool = False, partition_by: str | None = None
+    layer: str, *, name: str | None = None, scope: Scope = "load", partition_by: str | None = None
 ) -> Callable[[Builder], Dataset]:
     """Declare a table, by default named after the decorated function, that each build replaces."""
 
@@ -179,7 +189,7 @@ def dataset(
             partitions = partition_by if warehouse.partitioned else None
             declared.table(warehouse).write(build(warehouse), partition_by=partitions, tags=tags)
 
-        declared = Dataset(layer, name or build.__name__, step, masters_only)
+        declared = Dataset(layer, name or build.__name__, step, scope)
         return declared
 
     return declare
@@ -189,7 +199,7 @@ def routed_datasets(
     layer: str,
     build: Builder,
     *,
-    masters_only: bool = False,
+    scope: Scope = "load",
     partition_by: str | None = None,
     **columns: Sequence[str],
 ) -> list[Dataset]:
@@ -199,16 +209,19 @@ def routed_datasets(
         partitions = partition_by if warehouse.partitioned else None
         write_routed(build(warehouse), warehouse.destinations(layer, columns), partition_by=partitions, tags=tags)
 
-    return [Dataset(layer, name, step, masters_only) for name in columns]
+    return [Dataset(layer, name, step, scope) for name in columns]
 
 
-def session_warehouse(spark: SparkSession, source_dir: str, parameters: Parameters | None = None) -> Warehouse:
+def session_warehouse(
+    spark: SparkSession, source_dir: str, parameters: Parameters | None = None, edition: str | None = None
+) -> Warehouse:
     """The scratch warehouse that this Spark application keeps for the raw tables in ``source_dir``.
 
     Queries over the same unchanged files share it, and so share the layers below their own result. It is
     never loaded twice: changed files get a new one.
     """
-    unplaced = Warehouse(spark, scratch_root(spark).uri, Sources(source_dir), parameters or Parameters())
+    sources = Sources(source_dir, edition=edition)
+    unplaced = Warehouse(spark, scratch_root(spark).uri, sources, parameters or Parameters())
     root = scratch_root(spark) / f"warehouse-{unplaced.tags['load']}"
     return replace(unplaced, root=root.uri, layers=_scratch_layers(root), partitioned=False)
 
