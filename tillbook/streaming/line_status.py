@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 
 from tillbook.functions.calendar import year_month
 from tillbook.functions.rules import first_match
-from tillbook.operators.frames import derive, distinct_values, stack, summarize
+from tillbook.operators.frames import derive, stack, summarize
 from tillbook.silver.lines import PAYLOAD
+from tillbook.sources.key_index import KeyIndex
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Table
 from tillbook.streaming.runner import for_each_delivery
@@ -51,14 +52,18 @@ def _fold(statuses: DataFrame) -> DataFrame:
     ).drop("agree")
 
 
-def upsert_delivery(table: Table, lines: DataFrame, delivery: int) -> None:
-    """Merge accepted lines into the table. The delivery's number is committed with them, so a replay is skipped."""
+def upsert_delivery(table: Table, homes: KeyIndex, lines: DataFrame, delivery: int) -> None:
+    """Merge accepted lines into the table. The delivery's number is committed with them, so a replay is skipped.
+
+    ``homes`` knows the month of every stored hash, so no other month is read.
+    """
     if table.tag("delivery", -1) >= delivery:
         return
     arrived = materialize(_fold(_as_status(lines)), "arrived-lines")
-    known = table.read().join(arrived, "record_hash", "left_semi")
-    months = distinct_values(stack([arrived, known]), _HOME)
-    merged = _fold(stack([table.read(months), arrived]))
+    homes.add(arrived, "record_hash", month=_HOME)
+    months = homes.months_of(arrived, "record_hash")
+    known, untouched = (table.read(months).join(arrived, "record_hash", how) for how in ("left_semi", "left_anti"))
+    merged = stack([_fold(stack([known, arrived])), untouched])
     table.write(merged, partition_by=_HOME, replacing=months, tags={"delivery": delivery})
 
 
@@ -69,4 +74,5 @@ def line_status_table(warehouse: Warehouse) -> Table:
 def maintain_line_status(warehouse: Warehouse, lines: DataFrame) -> None:
     """Bring the table up to date with a stream of accepted till lines."""
     table = create_if_absent(line_status_table(warehouse), like=_fold(_as_status(lines)))
-    for_each_delivery(lines, warehouse.checkpoint("silver", "line_status"), partial(upsert_delivery, table))
+    homes = KeyIndex(warehouse.folder("silver") / "line_status_key_index")
+    for_each_delivery(lines, warehouse.checkpoint("silver", "line_status"), partial(upsert_delivery, table, homes))

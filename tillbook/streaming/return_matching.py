@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 
 from tillbook.config import Parameters
 from tillbook.operators.frames import derive, distinct_values, stack
+from tillbook.operators.joins import all_pairs
+from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Table
 from tillbook.streaming.runner import for_each_delivery
 from tillbook.streaming.state import add_unseen, create_if_absent, months_of
@@ -31,9 +33,9 @@ def _split(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     return events.where("isnull(return_id)").select(*_SALE), events.where("isnotnull(return_id)").select(*_RETURN)
 
 
-def _match(sales: DataFrame, returns: DataFrame, parameters: Parameters) -> DataFrame:
+def _matches(pairs: DataFrame, parameters: Parameters) -> DataFrame:
     overpaid = f"refund_amount_eur - paid_eur > {parameters.revenue_tolerance_eur}"
-    pairs = returns.join(sales, list(_PURCHASE)).selectExpr(
+    compared = pairs.selectExpr(
         "return_id",
         "record_hash",
         "product_id",
@@ -45,7 +47,7 @@ def _match(sales: DataFrame, returns: DataFrame, parameters: Parameters) -> Data
         "paid_eur",
         f"return_quantity > sold_quantity OR {overpaid} AS exceeds_sale",
     )
-    return pairs.where(f"days_to_return BETWEEN 0 AND {parameters.return_window_days}")
+    return compared.where(f"days_to_return BETWEEN 0 AND {parameters.return_window_days}")
 
 
 def _months_within(days: Iterable[date], offsets: range) -> set[str]:
@@ -63,6 +65,7 @@ def _seen_tables(warehouse: Warehouse) -> tuple[Table, Table]:
 
 def match_delivery(warehouse: Warehouse, events: DataFrame, delivery: int) -> None:
     """Note both sides, then match each against the months of the other that the return window can reach."""
+    events = materialize(events.drop("ingestion_date").distinct(), "delivered-events")
     days = distinct_values(events, "struct(isnull(return_id), coalesce(order_date, return_date))")
     sale_days = [day for is_sale, day in days if is_sale]
     return_days = [day for is_sale, day in days if not is_sale]
@@ -76,19 +79,22 @@ def match_delivery(warehouse: Warehouse, events: DataFrame, delivery: int) -> No
     parameters = warehouse.parameters
     after_sales = _months_within(sale_days, range(parameters.return_window_days + 1))
     before_returns = _months_within(return_days, range(-parameters.return_window_days, 1))
-    matches = stack(
-        [
-            _match(sales.distinct(), seen_returns.read(after_sales), parameters),
-            _match(seen_sales.read(before_returns), returns.distinct(), parameters),
-        ]
-    )
+    # The first join pairs this delivery's sales with its returns too, so the second leaves those sales out.
+    reachable = seen_sales.read(before_returns)
+    earlier = reachable.join(sales, list(_SALE), "left_anti")
+    pairs = [
+        all_pairs(sales, seen_returns.read(after_sales), on=_PURCHASE),
+        all_pairs(earlier, returns, on=_PURCHASE, keys_from=(reachable, returns)),
+    ]
+    matches = _matches(stack(pairs), parameters)
     add_unseen(matches_table(warehouse), matches, "return_date", after_sales | months_of(return_days))
 
 
 def maintain_matches(warehouse: Warehouse, events: DataFrame) -> None:
     """Append the matches that a stream of ``as_events`` completes."""
-    sides = _split(events)
-    for table, side in zip(_seen_tables(warehouse), sides):
+    sales, returns = _split(events)
+    for table, side in zip(_seen_tables(warehouse), (sales, returns)):
         create_if_absent(table, like=side)
-    create_if_absent(matches_table(warehouse), like=_match(*sides, warehouse.parameters))
+    pairs = sales.join(returns, list(_PURCHASE))
+    create_if_absent(matches_table(warehouse), like=_matches(pairs, warehouse.parameters))
     for_each_delivery(events, warehouse.checkpoint("silver", "return_matches"), partial(match_delivery, warehouse))
