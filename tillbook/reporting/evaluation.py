@@ -6,6 +6,7 @@ so no fact can multiply another.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -62,6 +63,9 @@ class _Selection:
         where = {name: wanted for name, wanted in self.where.items() if applies(name)}
         return _Selection(list(filter(applies, self.by)), where, list(filter(applies, self.totals)))
 
+    def without(self, attribute: str | None) -> _Selection:
+        return self.only(lambda name: name != attribute)
+
     def filter(self, rows: DataFrame) -> DataFrame:
         """Apply the filters on the attributes that ``rows`` has."""
         for name, wanted in self.where.items():
@@ -86,7 +90,8 @@ def evaluate(
 
     ``where`` maps attributes to a value, a list of values or a ``Between``. Each attribute in ``totals``
     becomes text and gets further rows in which it reads '(all)'. As on a dashboard, a fact ignores the
-    attributes that it does not have: refunds are the same for every hour of sale.
+    attributes that it does not have: refunds are the same for every hour of sale. Likewise a measure that sets an
+    attribute itself ignores the selection's: walk-in revenue is the same for every customer type.
     """
     selection, needed = _Selection(list(by), dict(where or {}), list(totals)), with_inputs(measures)
     _validate(selection)
@@ -94,12 +99,10 @@ def evaluate(
     def of_kind(kind: type) -> dict:
         return {name: measure for name, measure in needed.items() if isinstance(measure, kind)}
 
-    additive = of_kind(Total | Baskets)
-    facts = [fact for fact in star.FACTS if any(measure.fact is fact for measure in additive.values())]
-    warehouse.ensure(*(fact.table for fact in facts))
+    passes = _passes(of_kind(Total | Baskets), selection)
+    warehouse.ensure(*{fact.table for fact, _ in passes})
     parts = [
-        _aggregate(warehouse, fact, {name: part for name, part in additive.items() if part.fact is fact}, selection)
-        for fact in facts
+        _aggregate(warehouse, fact, own, selection.without(overridden)) for (fact, overridden), own in passes.items()
     ]
     if of_kind(OverPeriod):
         parts.append(_over_periods(warehouse, of_kind(OverPeriod), selection))
@@ -109,6 +112,17 @@ def evaluate(
     return rows.select(*selection.by, *measures)
 
 
+def _passes(measures: Mapping[str, Total | Baskets], selection: _Selection) -> dict[tuple[star.Fact, str | None], dict]:
+    """The measures that can be aggregated together, by their fact and the selected attribute that they override."""
+    passes = defaultdict(dict)
+    for name, measure in measures.items():
+        passes[measure.fact, measure.overrides if measure.overrides in selection.attributes else None][name] = measure
+        if measure.overrides in selection.by:
+            # The measure repeats along that attribute, so something else must say which of its values have rows.
+            passes[measure.fact, None]["selected_rows"] = Total(measure.fact, "1")
+    return passes
+
+
 def _validate(selection: _Selection) -> None:
     unknown = [name for name in selection.attributes if not any(fact.knows(name) for fact in star.FACTS)]
     if unknown:

@@ -12,18 +12,23 @@ from tillbook.reporting.star import CUSTOMER_VALUE, RETURNS, SALES, Fact
 
 @dataclass(frozen=True)
 class Total:
-    """The sum of ``amount`` over the fact's rows that meet ``where``."""
+    """The sum of ``amount`` over the fact's rows that meet ``where``.
+
+    That condition takes the place of any filter or grouping on the attribute that it ``overrides``.
+    """
 
     fact: Fact
     amount: str
     where: str = "true"
+    overrides: str | None = None
 
 
 @dataclass(frozen=True)
 class Baskets:
-    """The distinct baskets among the sales lines that meet ``where``."""
+    """The distinct baskets among the sales lines that meet ``where``, which ``overrides`` as in ``Total``."""
 
     where: str = "true"
+    overrides: str | None = None
     fact: Fact = SALES
 
 
@@ -82,15 +87,16 @@ MEASURES: dict[str, Measure] = {
     "average_basket_value": _ratio("revenue_eur", "baskets"),
     "average_selling_price": _ratio("revenue_eur", "units_sold"),
     "discount_rate": _ratio("discounts_eur", "gross_revenue_eur"),
-    "walk_in_revenue_eur": Total(SALES, "net_sales_eur", _WALK_IN),
-    "registered_revenue_eur": Total(SALES, "net_sales_eur", f"NOT {_WALK_IN}"),
-    "promotion_revenue_eur": Total(SALES, "net_sales_eur", "is_promo_period"),
+    "walk_in_revenue_eur": Total(SALES, "net_sales_eur", _WALK_IN, overrides="customer_type"),
+    "registered_revenue_eur": Total(SALES, "net_sales_eur", f"NOT {_WALK_IN}", overrides="customer_type"),
+    "promotion_revenue_eur": Total(SALES, "net_sales_eur", "is_promo_period", overrides="is_promo_period"),
     "non_promotion_revenue_eur": Formula(
-        money("revenue_eur - coalesce(promotion_revenue_eur, 0)"), ["revenue_eur", "promotion_revenue_eur"]
+        money("coalesce(revenue_eur - promotion_revenue_eur, revenue_eur, -promotion_revenue_eur)"),
+        ["revenue_eur", "promotion_revenue_eur"],
     ),
     "promotion_revenue_share": _ratio("promotion_revenue_eur", "revenue_eur"),
-    "self_checkout_revenue_eur": Total(SALES, "net_sales_eur", "is_self_checkout"),
-    "self_checkout_baskets": Baskets("is_self_checkout"),
+    "self_checkout_revenue_eur": Total(SALES, "net_sales_eur", "is_self_checkout", overrides="is_self_checkout"),
+    "self_checkout_baskets": Baskets("is_self_checkout", overrides="is_self_checkout"),
     "self_checkout_basket_share": _ratio("self_checkout_baskets", "baskets"),
     "refunds_eur": Total(RETURNS, "refund_amount_eur"),
     "returned_units": Total(RETURNS, "return_quantity"),
@@ -99,7 +105,7 @@ MEASURES: dict[str, Measure] = {
     "previous_month_revenue_eur": OverPeriod("revenue_eur", PREVIOUS_MONTH),
     "year_to_date_revenue_eur": OverPeriod("revenue_eur", YEAR_TO_DATE),
     "month_over_month": Formula(_CHANGE, _BOTH_MONTHS),
-    "mom_percentage": Formula(f"100 * {_CHANGE}", _BOTH_MONTHS),
+    "mom_percentage": Formula(_CHANGE, _BOTH_MONTHS),
     "mom_label": Formula(_CHANGE_LABEL, _BOTH_MONTHS),
     "store_revenue_rank": Rank("revenue_eur", among="store_id"),
     "product_revenue_rank": Rank("revenue_eur", among="product_id"),
@@ -125,14 +131,15 @@ _PARTS: dict[str, Measure] = {
 
 def with_inputs(names: Sequence[str]) -> dict[str, Measure]:
     """The named measures and those that they are computed from."""
-    unknown = [name for name in names if name not in MEASURES]
+    known = MEASURES | _PARTS
+    unknown = [name for name in names if name not in known]
     if unknown or not names:
         raise ValueError(f"Unknown measures {unknown}; choose one or more of {sorted(MEASURES)}")
     needed = list(names)
     for name in names:
-        match MEASURES[name]:
+        match known[name]:
             case Formula(inputs=inputs):
                 needed += inputs
             case Rank(measure=measure):
                 needed.append(measure)
-    return {name: MEASURES.get(name) or _PARTS[name] for name in needed}
+    return {name: known[name] for name in needed}

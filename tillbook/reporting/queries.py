@@ -101,6 +101,21 @@ def report_customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.customer_segments(session_warehouse(spark, source_dir))
 
 
+def report_return_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of the sales of each year, quarter, month and day came back, and in which month."""
+    return reports.return_cohorts(session_warehouse(spark, source_dir))
+
+
+def report_customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer value and repeat buying by the period of the first purchase, and by that of the last."""
+    return reports.customer_cohorts(session_warehouse(spark, source_dir))
+
+
+def report_revenue_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The walk-in, promotion and self-checkout measures under slicers on the columns that they set themselves."""
+    return reports.revenue_mix(session_warehouse(spark, source_dir))
+
+
 def report_ad_hoc_measures(
     spark: SparkSession,
     source_dir: str,

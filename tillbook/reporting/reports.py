@@ -2,21 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from tillbook.functions.amounts import money
 from tillbook.functions.calendar import year_month
-from tillbook.operators.frames import ALL, as_rows, derive, stack, summarize, with_overall
+from tillbook.operators.frames import ALL, as_rows, derive, side_by_side, stack, summarize, with_overall
 from tillbook.operators.ranking import numbered
 from tillbook.reporting.evaluation import evaluate
 from tillbook.reporting.headlines import dim_date
-from tillbook.reporting.measures import MEASURES
+from tillbook.reporting.measures import MEASURES, Total, with_inputs
 from tillbook.silver.profiles import dim_product, dim_store
 from tillbook.silver.sales import fact_sales
 from tillbook.warehouse import Warehouse
 
 TOP = 10
 
+_PERIOD = ("period_level", "period_label")
+_RETURNED = ("return_events", "returned_units", "refunds_eur")
+_CUSTOMER_VALUE = """customers customers_with_purchases one_time_customers repeat_customers lifetime_revenue_eur
+    retained_value_eur repeat_customer_rate average_customer_basket average_retained_ltv""".split()
+
 
 def slicer_kpis(warehouse: Warehouse) -> DataFrame:
     slicers = ["year_month", "store_id", "category"]
@@ -74,24 +81,62 @@ def trading_profile(warehouse: Warehouse) -> DataFrame:
     )
 
 
-_PERIOD_LABELS = {
-    "year": "substr(string(calendar_date), 1, 4)",
-    "quarter": "substr(string(calendar_date), 1, 4) || '-Q' || quarter(calendar_date)",
-    "month": year_month("calendar_date"),
-    "day": "string(calendar_date)",
-}
+def _by_period(warehouse: Warehouse, measures: Sequence[str], day: str, totalled: Sequence[str] = ()) -> DataFrame:
+    """Measures per year, quarter, month and day of a date attribute, and per value and total of further ones.
+
+    The facts are read once, by day; the wider periods are sums of days. Rows without the date are in '(none)'.
+    """
+    needed = with_inputs(measures)
+    sums = [name for name, measure in needed.items() if isinstance(measure, Total)]
+    year = f"substr(string({day}), 1, 4)"
+    labels = {"year": year, "quarter": f"{year} || '-Q' || quarter({day})", "month": year_month(day), "day": day}
+    levels = (
+        {"period_level": f"'{level}'", "period_label": f"coalesce(string({label}), '(none)')"}
+        for level, label in labels.items()
+    )
+    days = evaluate(warehouse, sums, by=[day, *totalled], totals=totalled)
+    periods = summarize(
+        as_rows(days, levels, keep=[*totalled, *sums]),
+        [*_PERIOD, *totalled],
+        **{name: money(f"sum({name})") if name.endswith("_eur") else f"sum({name})" for name in sums},
+    )
+    ratios = {name: measure.sql for name, measure in needed.items() if name not in sums}
+    return derive(periods, **ratios).select(*_PERIOD, *totalled, *measures)
 
 
 def return_trend(warehouse: Warehouse) -> DataFrame:
-    """The facts are read once, by day; the wider periods are sums of days."""
-    measures = ["return_events", "returned_units", "refunds_eur", "units_sold"]
-    levels = ({"period_level": f"'{level}'", "period_label": label} for level, label in _PERIOD_LABELS.items())
-    periods = summarize(
-        as_rows(evaluate(warehouse, measures, by=["calendar_date"]), levels, keep=measures),
-        ["period_level", "period_label"],
-        **{name: f"sum({name})" for name in measures},
+    return _by_period(warehouse, [*_RETURNED, "units_sold", "unit_return_rate"], "calendar_date")
+
+
+def return_cohorts(warehouse: Warehouse) -> DataFrame:
+    """What came back of each period's sales, in all and by the month of the return."""
+    sold = _by_period(warehouse, ["units_sold"], "calendar_date")
+    returned = _by_period(warehouse, _RETURNED, "original_order_date", totalled=["year_month"])
+    cohorts = side_by_side(derive(sold, year_month=f"'{ALL}'"), returned, by=[*_PERIOD, "year_month"])
+    return derive(cohorts, units_sold=f"max(units_sold) OVER (PARTITION BY {', '.join(_PERIOD)})").selectExpr(
+        *_PERIOD,
+        "year_month AS return_month",
+        *_RETURNED,
+        "units_sold AS cohort_units_sold",
+        f"{MEASURES['unit_return_rate'].sql} AS cohort_return_rate",
     )
-    return derive(periods, refunds_eur=money("refunds_eur"), unit_return_rate=MEASURES["unit_return_rate"].sql)
+
+
+def customer_cohorts(warehouse: Warehouse) -> DataFrame:
+    """Lifetime figures of the customers who first bought in each period, and of those who last bought in it."""
+    return stack(
+        _by_period(warehouse, _CUSTOMER_VALUE, f"{role}_date").selectExpr(f"'{role}' AS date_role", "*")
+        for role in ("first_purchase", "last_purchase")
+    )
+
+
+def revenue_mix(warehouse: Warehouse) -> DataFrame:
+    slicers = ["customer_type", "is_promo_period", "is_self_checkout"]
+    measures = """revenue_eur baskets walk_in_revenue_eur registered_revenue_eur promotion_revenue_eur
+        non_promotion_revenue_eur self_checkout_revenue_eur self_checkout_baskets promotion_revenue_share
+        self_checkout_basket_share"""
+    mix = evaluate(warehouse, measures.split(), by=slicers, totals=slicers)
+    return mix.withColumnsRenamed({name: name.removeprefix("is_") for name in slicers})
 
 
 def product_returns(warehouse: Warehouse) -> DataFrame:
@@ -105,7 +150,4 @@ def product_returns(warehouse: Warehouse) -> DataFrame:
 
 def customer_segments(warehouse: Warehouse) -> DataFrame:
     slicers = ["customer_segment", "age_group", "membership"]
-    measures = """customers customers_with_purchases one_time_customers repeat_customers lifetime_revenue_eur
-        retained_value_eur repeat_customer_rate average_customer_basket average_retained_ltv
-        average_baskets_per_30_days"""
-    return evaluate(warehouse, measures.split(), by=slicers, totals=slicers)
+    return evaluate(warehouse, [*_CUSTOMER_VALUE, "average_baskets_per_30_days"], by=slicers, totals=slicers)

@@ -39,6 +39,12 @@ def _columns(names: str) -> dict[str, str]:
     return {name: name for name in names.split()}
 
 
+def _second_calendar(role: str) -> dict[str, str]:
+    """The calendar over the column ``<role>_date``, as that and as attributes such as ``<role>_year_month``."""
+    fields = calendar_fields(f"{role}_date")
+    return {f"{role}_{name.removeprefix('calendar_')}": sql for name, sql in fields.items()}
+
+
 STORE = Dimension(
     dim_store,
     "store_id",
@@ -77,11 +83,24 @@ SALES = Fact(
 )
 RETURNS = Fact(
     fact_returns,
-    {**_OF_ANY_EVENT, **calendar_fields("return_date"), **_columns("reason_code")},
+    {
+        **_OF_ANY_EVENT,
+        **calendar_fields("return_date"),
+        **_second_calendar("original_order"),
+        **_columns("reason_code"),
+    },
     (STORE, PRODUCT, CUSTOMER),
     "return_date",
 )
-CUSTOMER_VALUE = Fact(customer_ltv, {**CUSTOMER.attributes, **_columns("customer_id customer_segment recency_segment")})
+CUSTOMER_VALUE = Fact(
+    customer_ltv,
+    {
+        **CUSTOMER.attributes,
+        **_columns("customer_id customer_segment recency_segment"),
+        **_second_calendar("first_purchase"),
+        **_second_calendar("last_purchase"),
+    },
+)
 
 FACTS = (SALES, RETURNS, CUSTOMER_VALUE)
 

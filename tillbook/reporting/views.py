@@ -18,9 +18,9 @@ from tillbook.gold.daily import daily_sales
 from tillbook.gold.products import product_performance, return_analysis
 from tillbook.gold.stores import store_performance
 from tillbook.quality.release import data_quality_summary
+from tillbook.reporting import columns
 from tillbook.reporting.headlines import dim_date, executive_kpis
 from tillbook.silver.customers import dim_customer
-from tillbook.silver.lines import TRACE
 from tillbook.silver.profiles import dim_product, dim_store
 from tillbook.silver.returns import fact_returns
 from tillbook.silver.sales import fact_sales
@@ -28,11 +28,6 @@ from tillbook.warehouse import Dataset, Warehouse
 
 GENDER = "decode(gender_code, 'M', 'Male', 'F', 'Female', 'D', 'Diverse', 'Unknown')"
 
-_HIDDEN = {
-    *TRACE,
-    *"record_hash batch_id ingestion_date data_quality_flag warning_codes source_row_count refreshed_at".split(),
-}
-
 # What dashboards call the columns whose warehouse name differs, in every view. Keys end in _key.
 _BUSINESS_NAMES = {
     "pre_discount_sales_eur": "gross_sales_eur",
@@ -53,13 +48,15 @@ _BUSINESS_NAMES = {
 
 @dataclass(frozen=True)
 class View:
+    """Only the business names in ``shown`` are published, so a new column of the table changes no dashboard."""
+
     source: Dataset
+    shown: str
     renamed: Mapping[str, str] = field(default_factory=dict)
-    hidden: Sequence[str] = ()
 
     def columns(self, stored: Sequence[str]) -> list[str]:
-        shown = (name for name in stored if name in self.renamed or not (name in _HIDDEN or name in self.hidden))
-        return [f"{_presented(name)} AS {self._business_name(name)}" for name in shown]
+        origin = {self._business_name(column): column for column in stored}
+        return [f"{_presented(origin[name])} AS {name}" for name in self.shown.split()]
 
     def _business_name(self, column: str) -> str:
         if column.endswith("_sk"):
@@ -78,24 +75,22 @@ def _presented(column: str) -> str:
 QUALITY_VIEW = "v_data_quality_summary"
 
 VIEWS = {
-    "v_fact_sales": View(
-        fact_sales,
-        renamed={"fingerprint": "sales_line_key"},
-        hidden=("category", "subcategory", "customer_age_group", "customer_gender_code", "customer_master_is_member"),
+    "v_fact_sales": View(fact_sales, columns.FACT_SALES, {"fingerprint": "sales_line_key"}),
+    "v_fact_returns": View(fact_returns, columns.FACT_RETURNS, {"fingerprint": "return_key"}),
+    "v_dim_date": View(dim_date, columns.DIM_DATE),
+    "v_dim_store": View(dim_store, columns.DIM_STORE),
+    "v_dim_product": View(dim_product, columns.DIM_PRODUCT),
+    "v_dim_customer": View(dim_customer, columns.DIM_CUSTOMER),
+    "v_executive_kpis": View(executive_kpis, columns.EXECUTIVE_KPIS),
+    "v_daily_sales": View(daily_sales, columns.DAILY_SALES),
+    "v_store_performance": View(store_performance, columns.STORE_PERFORMANCE),
+    "v_product_performance": View(product_performance, columns.PRODUCT_PERFORMANCE),
+    "v_customer_ltv": View(
+        customer_ltv, columns.CUSTOMER_LTV, {"promo_basket_share_pct": "promotion_basket_share_pct"}
     ),
-    "v_fact_returns": View(fact_returns, renamed={"fingerprint": "return_key"}, hidden=("category", "subcategory")),
-    "v_dim_date": View(dim_date),
-    "v_dim_store": View(dim_store),
-    "v_dim_product": View(dim_product),
-    "v_dim_customer": View(dim_customer),
-    "v_executive_kpis": View(executive_kpis),
-    "v_daily_sales": View(daily_sales),
-    "v_store_performance": View(store_performance),
-    "v_product_performance": View(product_performance),
-    "v_customer_ltv": View(customer_ltv, renamed={"promo_basket_share_pct": "promotion_basket_share_pct"}),
-    "v_returns_analysis": View(return_analysis),
-    "v_hourly_traffic": View(hourly_traffic),
-    QUALITY_VIEW: View(data_quality_summary),
+    "v_returns_analysis": View(return_analysis, columns.RETURNS_ANALYSIS),
+    "v_hourly_traffic": View(hourly_traffic, columns.HOURLY_TRAFFIC),
+    QUALITY_VIEW: View(data_quality_summary, columns.DATA_QUALITY_SUMMARY),
 }
 
 
