@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import logging
+import sys
 from collections.abc import Sequence
 from dataclasses import fields
 from datetime import date
@@ -13,15 +14,18 @@ from pyspark.sql import DataFrame
 
 from tillbook.bronze.repair import repair_and_replay
 from tillbook.config import Layers, Parameters, Sources
+from tillbook.landing.files import measure_files, publish_manifests
+from tillbook.landing.reconciliation import reconcile_manifests
 from tillbook.plans.refresh import refresh
-from tillbook.quality.release import validate_release
+from tillbook.quality.release import require_open_gates, validate_release
 from tillbook.quality.runs import RunFailed
 from tillbook.queries import all_queries
 from tillbook.reporting.evaluation import evaluate
 from tillbook.reporting.measures import MEASURES
 from tillbook.reporting.view_checks import validate_views
-from tillbook.reporting.views import create_namespace, publish_tables, publish_views
+from tillbook.reporting.views import VIEWS, create_namespace, publish_tables, publish_views
 from tillbook.session import build_session
+from tillbook.sources.locations import Location
 from tillbook.streaming.live import catch_up
 from tillbook.warehouse import Warehouse
 
@@ -32,11 +36,17 @@ def _open(options: argparse.Namespace) -> Warehouse:
     given = vars(options)
     layers = Layers(**{layer.name: given[layer.name] for layer in fields(Layers)})
     parameters = Parameters(**{setting.name: given[setting.name] for setting in fields(Parameters)})
-    sources = Sources(options.tables, options.landing) if "landing" in given else None
+    sources = Sources(**{part.name: given.get(part.name) for part in fields(Sources)}) if "landing" in given else None
     spark = build_session(options.master)
     return Warehouse(spark, options.warehouse, sources, parameters, layers, revision=options.revision)
 
 
+def _open_if_gates_passed(options: argparse.Namespace) -> Warehouse:
+    warehouse = _open(options)
+    require_open_gates(warehouse, (view.source for view in VIEWS.values()))
+    return warehouse
+
+
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
@@ -55,8 +65,8 @@ def _validate(options: argparse.Namespace) -> None:
 
 
 def _publish(options: argparse.Namespace) -> None:
-    """Publish the reporting views over the stored tables and check them."""
-    warehouse = _open(options)
+    """Publish the reporting views over the stored tables, if those passed their gates, and check them."""
+    warehouse = _open_if_gates_passed(options)
     if options.create_namespace:
         create_namespace(warehouse)
     publish_views(warehouse)
@@ -70,18 +80,29 @@ def _repair(options: argparse.Namespace) -> None:
     repair_and_replay(_open(options))
 
 
+def _announce(options: argparse.Namespace) -> None:
+    """Store a manifest, with each file's size, checksum and rows, for every landed batch that has none."""
+    landing = Location(build_session(options.master), options.landing)
+    publish_manifests(measure_files(landing), landing)
+
+
+def _reconcile(options: argparse.Namespace) -> None:
+    """Check the landed files, and their rows in Bronze, against the manifests."""
+    reconcile_manifests(_open(options)).raise_if_failed()
+
+
 def _stream(options: argparse.Namespace) -> None:
     """Update line status, provisional takings and return matches from newly landed files."""
     catch_up(_open(options))
 
 
 def _measure(options: argparse.Namespace) -> None:
-    """Evaluate business measures over the stored tables."""
+    """Evaluate business measures over the stored tables, if those passed their gates."""
     where: dict[str, list[str]] = {}
     for condition in options.where:
         attribute, _, value = condition.partition("=")
         where.setdefault(attribute, []).append(value)
-    _deliver(evaluate(_open(options), options.measures, options.by, where, options.totals), options)
+    _deliver(evaluate(_open_if_gates_passed(options), options.measures, options.by, where, options.totals), options)
 
 
 def _superseded(options: argparse.Namespace) -> None:
@@ -112,6 +133,8 @@ def _parser() -> argparse.ArgumentParser:
     stored.add_argument("--strict-nulls", action="store_true", help="quarantine rows with a null in a coded column")
     sources.add_argument("--tables", help="folder of raw Parquet tables")
     sources.add_argument("--landing", help="folder in which CSV files arrive")
+    sources.add_argument("--edition", help="read the master tables from <name>_<edition>.parquet")
+    sources.add_argument("--ledger", help="Parquet table of batches; only those that pass their checks are loaded")
     dated.add_argument("--expected-end-date", type=date.fromisoformat, required=True, metavar="YYYY-MM-DD")
     shown.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
     shown.add_argument("--rows", type=int, default=40, help="how many rows to show")
@@ -128,9 +151,9 @@ def _parser() -> argparse.ArgumentParser:
     command(_refresh, stored, sources, dated)
     command(_validate, stored, dated)
     command(_repair, stored, sources)
-    stream = command(_stream, stored)
-    stream.add_argument("--landing", required=True, help="folder in which CSV files arrive")
-    stream.set_defaults(tables=None)
+    command(_reconcile, stored, sources)
+    for over_files in (command(_stream, stored), command(_announce)):
+        over_files.add_argument("--landing", required=True, help="folder in which CSV files arrive")
     publish = command(_publish, stored)
     publish.add_argument("--create-namespace", action="store_true", help="create the reporting database if absent")
     publish.add_argument("--with-tables", action="store_true", help="also expose the Bronze, Silver and Gold tables")
@@ -153,7 +176,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         options.run(options)
-    except RunFailed:
+    except RunFailed as failure:
+        print(f"tillbook: {failure}", file=sys.stderr)
         return 1
     except (ValueError, LookupError, FileNotFoundError) as mistake:
         parser.exit(2, f"tillbook: {mistake}\n")

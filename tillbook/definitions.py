@@ -13,9 +13,14 @@ from pathlib import Path
 
 _RELATION = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 
-# ``x_after_batch`` is ``x`` over feeds that are extended by the staged batch.
-_AFTER_BATCH = "_after_batch"
+# ``x`` with one of these endings is ``x`` over other versions of some raw tables, which have that ending too.
 _FEEDS = ("pos_transactions", "pos_returns")
+_VARIANTS = {
+    "_after_batch": _FEEDS,
+    "_by_file_batch": _FEEDS,
+    "_admitted": _FEEDS,
+    "_next": ("store_master", "customer_master", "product_master", "price_history"),
+}
 
 
 @cache
@@ -24,23 +29,24 @@ def _files() -> Mapping[str, str]:
 
 
 def is_defined(name: str) -> bool:
-    return name in _files() or name.removesuffix(_AFTER_BATCH) in _files()
+    return any(name.removesuffix(ending) in _files() for ending in ("", *_VARIANTS))
 
 
 def definition(name: str) -> str:
     """The statement that defines ``name``."""
     if name in _files():
         return _files()[name]
+    (ending,) = filter(name.endswith, _VARIANTS)
 
-    def after_batch(relation: re.Match) -> str:
-        return relation[0] + _AFTER_BATCH if _reads_feeds(relation[1]) else relation[0]
+    def varied(relation: re.Match) -> str:
+        return relation[0] + ending if _reads(relation[1], _VARIANTS[ending]) else relation[0]
 
-    return _RELATION.sub(after_batch, _files()[name.removesuffix(_AFTER_BATCH)])
+    return _RELATION.sub(varied, _files()[name.removesuffix(ending)])
 
 
 @cache
-def _reads_feeds(name: str) -> bool:
-    return name in _FEEDS or any(map(_reads_feeds, _RELATION.findall(_files().get(name, ""))))
+def _reads(name: str, tables: tuple[str, ...]) -> bool:
+    return name in tables or any(_reads(used, tables) for used in _RELATION.findall(_files().get(name, "")))
 
 
 @cache

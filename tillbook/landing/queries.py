@@ -6,9 +6,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.bronze import feeds
 from tillbook.bronze.masters import SNAPSHOTS
 from tillbook.landing.batches import admit_requests, validate_deliveries
 from tillbook.landing.files import land_files, measure_files, publish_manifests
+from tillbook.landing.reconciliation import reconcile_manifests
 from tillbook.operators.frames import stack
 from tillbook.sources.csv_files import write_snapshot
 from tillbook.sources.layouts import PRICES, RESCUED, RETURNS, STORES, TRANSACTIONS, Layout
@@ -66,6 +68,15 @@ def landing_file_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
     return ledger
 
 
+def landing_manifest_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the raw tables, then the staged batch with its manifests, and set each file's rows against those."""
+    warehouse = empty_warehouse(spark, source_dir)
+    warehouse.ensure(feeds.transactions, feeds.returns)
+    land_files(read_staged_lines(spark, source_dir), warehouse.landing)
+    publish_manifests(measure_files(warehouse.landing), warehouse.landing)
+    return reconcile_manifests(warehouse.reopen()).checks.drop("passed")
+
+
 def landing_batch_admission(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each requested batch, refused if it overlaps a published one or lies outside the price history."""
     prices = PRICES.read_typed(spark, source_dir, "effective_from", "effective_to")

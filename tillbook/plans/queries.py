@@ -6,13 +6,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.config import DEFAULT_END_DATE, Parameters
+from tillbook.config import DEFAULT_END_DATE, NEXT_EDITION, Parameters
 from tillbook.gold.daily import daily_sales
+from tillbook.landing.admission import admit_batches, batch_report
 from tillbook.landing.files import land_files
 from tillbook.operators.frames import derive, pick
-from tillbook.plans.refresh import build, inventory, load_and_compare, refresh
-from tillbook.plans.restatement import merge_daily_sales
-from tillbook.sources.staging import read_staged_lines
+from tillbook.plans.refresh import build, daily_contents, inventory, load, load_and_compare, load_master_data, refresh
+from tillbook.plans.restatement import can_restate, merge_daily_sales, restate_facts
+from tillbook.silver.returns import fact_returns
+from tillbook.sources.staging import ledger_path, read_staged_lines
 from tillbook.warehouse import empty_warehouse
 
 
@@ -46,3 +48,31 @@ def gold_daily_sales_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     daily_sales.ensure(warehouse)
     land_files(read_staged_lines(spark, source_dir), warehouse.landing)
     return merge_daily_sales(warehouse.reopen())
+
+
+def retail_master_refresh(spark: SparkSession, source_dir: str, edition: str = NEXT_EDITION) -> DataFrame:
+    """Load the raw tables, then a later export of the masters, and return the records that gain or lose trust."""
+    warehouse = empty_warehouse(spark, source_dir)
+    build(warehouse)
+    return load_master_data(warehouse.reopen(edition=edition))
+
+
+def retail_guarded_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the raw tables and the staged files under the batch ledger, and return each batch's fate and figures."""
+    warehouse = empty_warehouse(spark, source_dir)
+    land_files(read_staged_lines(spark, source_dir), warehouse.landing)
+    warehouse = admit_batches(warehouse.reopen(ledger=ledger_path(source_dir)))
+    load(warehouse)
+    return batch_report(warehouse).drop("failed_checks")
+
+
+def warehouse_date_layout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the raw tables and then the staged batch into tables stored by month, and return each day's contents."""
+    warehouse = empty_warehouse(spark, source_dir)
+    fact_returns.ensure(warehouse)
+    land_files(read_staged_lines(spark, source_dir), warehouse.landing)
+    warehouse = warehouse.reopen()
+    if can_restate(warehouse):
+        restate_facts(warehouse)
+    fact_returns.ensure(warehouse)
+    return daily_contents(warehouse)
