@@ -11,13 +11,13 @@ from tillbook.config import DEFAULT_END_DATE
 from tillbook.gold.customers import customer_ltv
 from tillbook.gold.figures import SALES_AMOUNTS
 from tillbook.gold.products import return_analysis
-from tillbook.operators.frames import derive, pick, stack, summarize
+from tillbook.operators.frames import pick, summarize
 from tillbook.quality import profiles
-from tillbook.quality.checks import FAILED_CRITICAL, distinct_keys
-from tillbook.quality.gold_checks import MART_KEYS, gold_checks, gold_gate, reason_share_totals, totals_across_marts
+from tillbook.quality.checks import FAILED_CRITICAL
+from tillbook.quality.gold_checks import gold_checks, gold_gate, reason_share_totals, totals_across_marts
 from tillbook.quality.release import data_quality_summary, validate_release
 from tillbook.quality.runs import record
-from tillbook.quality.silver_checks import DIMENSION_KEYS, silver_checks, silver_gate
+from tillbook.quality.silver_checks import silver_checks, silver_gate
 from tillbook.silver.accounting import line_retries
 from tillbook.silver.prices import price_review
 from tillbook.silver.returns import fact_returns, returns_review
@@ -66,16 +66,7 @@ def post_run_validation(spark: SparkSession, source_dir: str, expected_end_date:
 
 def warehouse_grains(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows against distinct business keys for every dimension, fact and mart."""
-    warehouse = session_warehouse(spark, source_dir)
-    silver = {**DIMENSION_KEYS, fact_sales: "record_hash", fact_returns: "return_id"}
-    keys = {**{table: (key,) for table, key in silver.items()}, **MART_KEYS}
-    grains = stack(
-        summarize(
-            rows, dataset_name=f"'{table.layer}_{table.name}'", row_count="count(*)", distinct_keys=distinct_keys(*key)
-        )
-        for (table, key), rows in zip(keys.items(), warehouse.together(*keys))
-    )
-    return derive(grains, surplus_rows="row_count - distinct_keys")
+    return profiles.grains(session_warehouse(spark, source_dir))
 
 
 def mart_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
