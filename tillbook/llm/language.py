@@ -12,7 +12,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import bounds_of, find, from_bytes, mix, ranges, row_of_each, row_sums, to_lists
 from tillbook.llm.crf import forward_backward
