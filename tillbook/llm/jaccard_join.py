@@ -26,8 +26,8 @@ from tillbook.llm.prefix_index import PrefixIndex
 from tillbook.llm.runtime import stored, unused_name
 from tillbook.llm.shingle_sets import LIGHTEST_SET, shingle_sets
 from tillbook.operators.components import connected_components
-from tillbook.operators.frames import derive, summarize
-from tillbook.operators.joins import lookup
+from tillbook.operators.frames import derive, stack, summarize
+from tillbook.operators.joins import Conditional, lookup
 
 _BLOCKS_PER_LIST = 1024
 
@@ -153,8 +153,13 @@ def _itineraries(labelled: DataFrame, share: Fraction) -> DataFrame:
         is_open=f"min(low) {of_token} < max(high) {of_token} AND any(early) {of_token}",
         part=f"block % ceil(count(*) {of_token} / {_BLOCKS_PER_LIST})",
     )
-    lists = summarize(homes.where("is_open"), ["token", "part"], homes="collect_list(struct(block, low, early))")
-    met = lookup(entries, stored(lists, "open-tokens"), on=["token"], spread_by=["doc_id"], how="inner")
+    lists = summarize(
+        homes.where("is_open"), ["token", "part"], homes="collect_list(struct(block, low, early))", lowest="min(low)"
+    )
+    # Every set meets its token's empty list, and only those that have somewhere to go meet the others.
+    empty = derive(lists.select("token").distinct(), part="0L", homes="array()")
+    wanted = Conditional(stored(stack([lists, empty]), "open-tokens"), "isnull(lowest) OR lowest < component")
+    met = lookup(entries, wanted, on=["token"], spread_by=["doc_id"], how="inner")
     met = derive(met, targets="filter(homes, home -> home.low < component AND (home.early OR is_early)).block")
     return summarize(met, [*own, "part"], targets="array_distinct(flatten(collect_list(targets)))").drop("part")
 
