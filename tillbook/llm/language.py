@@ -75,7 +75,8 @@ class LanguageModel:
     def emissions(self, features: _Features) -> np.ndarray:
         ngrams = sum(self.feature_weights.take(template, axis=0) for template in features.at_characters)
         words = sum(self.feature_weights.take(template, axis=0) for template in features.of_words)
-        return row_sums(ngrams, features.bounds, np.float32) + words + features.in_lexicons @ self.lexicon_weights
+        lexicons = features.in_lexicons @ self.lexicon_weights.astype(np.float64)
+        return row_sums(ngrams, features.bounds, np.float32) + words + lexicons
 
     def posteriors(self, words: Spans) -> np.ndarray:
         """The probability of each language at each word, given its whole line."""
@@ -112,7 +113,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
         has_words = np.diff(words.bounds) > 0
         return {
             "lang_pred": names[np.where(has_words, amounts.argmax(axis=1), -1)],
-            "score": amounts.max(axis=1) / np.where(has_words, amounts.sum(axis=1), 1),
+            # The last digits would depend on a text's place in its batch.
+            "score": (amounts.max(axis=1) / np.where(has_words, amounts.sum(axis=1), 1)).round(6),
         }
 
     return annotate(docs, identify, "lang_pred string, score double", text)
@@ -212,8 +214,8 @@ def _gradients(
     emissions = model.emissions(features)
     posteriors, expected = forward_backward(emissions[form_of], model.transitions, chains)
     posteriors[np.arange(len(gold)), gold] -= 1
-    surprise = np.zeros_like(emissions)
-    np.subtract.at(surprise, form_of, posteriors)
+    surprise = np.zeros(emissions.shape, np.float32)
+    np.subtract.at(surprise, form_of, posteriors.astype(np.float32))
 
     hashed = np.zeros_like(model.feature_weights)
     for label, of_word in enumerate(surprise.T):
