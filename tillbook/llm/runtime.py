@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from itertools import pairwise
@@ -25,6 +26,7 @@ _BYTES_PER_ROW = 64
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SENDING = threading.Lock()
 
 Columns = Mapping[str, np.ndarray | pa.Array]
 
@@ -35,15 +37,19 @@ def prepare_workers(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES, str(SLICE_BYTES))
     package = Path(__file__).resolve().parents[1]
     archive = scratch_root(spark).qualified() / f"{package.name}-modules.zip"
-    # A package that is no folder was imported from an archive, which spark-submit has already sent.
-    if not package.is_dir() or archive.exists():
-        return
+    with _SENDING:
+        # A package that is no folder was imported from an archive, which spark-submit has already sent.
+        if package.is_dir() and not archive.exists():
+            archive.publish_bytes(_zipped(package))
+            spark.sparkContext.addPyFile(archive.uri)
+
+
+def _zipped(package: Path) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as modules:
         for module in package.rglob("*.py"):
             modules.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    archive.publish_bytes(content.getvalue())
-    spark.sparkContext.addPyFile(archive.uri)
+    return content.getvalue()
 
 
 def whole_text(column: str = "text") -> Column:
