@@ -1,5 +1,6 @@
 """A shop in which everything goes wrong once, run as if it were large and in a far-away time zone."""
 
+import re
 from decimal import Decimal
 
 import pytest
@@ -9,7 +10,7 @@ from tests.comparison import AS_IF_LARGE, Expected, bag, settings
 from tests.shop import customer, line, price, product, record_hash, store, taken_back, void
 from tillbook import Parameters
 from tillbook.gold.products import product_performance
-from tillbook.operators import sizing
+from tillbook.operators import joins, sizing
 from tillbook.queries import all_queries
 from tillbook.silver import accounting, lines, returns, sales
 from tillbook.silver.prices import price_review
@@ -196,6 +197,16 @@ def test_a_line_without_status_shows_in_the_reconciliation(warehouse):
     assert (figures.hash_conflict_rows, figures.valid_void_rows, figures.reconciliation_difference) == (3, 1, 1)
 
 
+def test_wide_rows_are_shuffled_once_to_meet_the_growing_dimensions(warehouse, monkeypatch, capsys):
+    growing = {"product_id", "customer_id", "basket_id", "transaction_id"}
+    sales.fact_sales.ensure(warehouse)
+    for user in (sales, joins):
+        monkeypatch.setattr(user, "fits_broadcast", lambda side: not growing & {*getattr(side, "table", side).columns})
+    sales.classified_lines(warehouse).explain("formatted")
+    exchanges = re.findall(r"\) Exchange\n(Input.*)", capsys.readouterr().out)
+    assert len(exchanges) > 5 and sum("cashier_id" in columns for columns in exchanges) == 1
+
+
 def test_only_sound_returns_use_up_their_purchase(warehouse):
     reviewed = reasons(returns.returns_review(warehouse), "return_id")
     assert reviewed == {row["return_id"]: why for row, why in DOUBTFUL_RETURNS}
