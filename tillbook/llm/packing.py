@@ -101,14 +101,15 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, capacity: in
 def pack_pieces(pieces: DataFrame, capacity: int, pieces_per_pool: int = 1 << 16) -> DataFrame:
     """Add or replace each piece's ``sequence_id`` and its ``offset`` there; all other columns pass through.
 
-    A hash of ``doc_id`` and ``piece`` deals the pieces into pools of about ``pieces_per_pool``, each with the
-    corpus's mix of lengths. Spark sorts a pool by decreasing ``length``, ties by id, and it streams through
+    A hash of ``doc_id``, ``piece`` and ``length`` deals the pieces into pools of about ``pieces_per_pool``, each
+    with the corpus's mix of lengths. Spark sorts a pool by decreasing length, ties by id, and it streams through
     ``BestFit``. Splitting costs about one partly filled sequence per pool. Repeated rows each get a place.
     """
     prepare_workers(pieces.sparkSession)
     pieces = stored(pieces.drop("sequence_id", "offset"), "pieces")
     pools = max(1, -(-pieces.count() // pieces_per_pool))
-    dealt = pieces.select(F.expr(f"pmod(xxhash64(doc_id, piece), {pools}) AS pool"), F.struct("*").alias("row"))
+    pool = F.expr(f"pmod(xxhash64(doc_id, piece, length), {pools}) AS pool")
+    dealt = pieces.select(pool, F.struct("*").alias("row"))
     ordered = dealt.repartition("pool").sortWithinPartitions("pool", F.desc("row.length"), "row.doc_id", "row.piece")
     schema = StructType(list(pieces.schema)).add("sequence_id", LongType()).add("offset", LongType())
     return ordered.mapInArrow(partial(_place, capacity, pools), schema)
