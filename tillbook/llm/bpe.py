@@ -23,7 +23,7 @@ from tokenizers.pre_tokenizers import Split
 
 from tillbook.llm.arrays import bounds_of, from_bytes, from_lists, ranges, to_bytes, to_lists
 from tillbook.llm.runtime import Columns, annotate, prepare_workers
-from tillbook.llm.tokenizing import WordwiseEncoder
+from tillbook.llm.tokenizing import SENTENCE_MARKS, WordwiseEncoder
 
 # How byte-level tokenizers cut a text into the pieces within which merges apply.
 PIECE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -40,7 +40,6 @@ class BytePairCodec(WordwiseEncoder):
     """The byte-level BPE of a ``tokenizers`` JSON file. Special tokens in a text get their own ids."""
 
     def __init__(self, path: str | Path) -> None:
-        super().__init__()
         definition = json.loads(Path(path).read_text(encoding="utf-8"))
         _require_plain_byte_level(definition)
         vocabulary, alphabet = definition["model"]["vocab"], _byte_alphabet()
@@ -204,6 +203,6 @@ def _require_plain_byte_level(definition: dict) -> None:
         or splitter.get("add_prefix_space")
         or any(model.get(option) for option in options)
         or any(token[option] for token in special for option in ("single_word", "lstrip", "rstrip"))
-        or any(regex.search(r"\s", token["content"]) for token in special)
+        or any(regex.search(rf"\s|[A-Za-z][{SENTENCE_MARKS}]", token["content"]) for token in special)
     ):
-        raise ValueError("Expected a byte-level BPE without normalizer, prefix space, dropout or spaced added tokens.")
+        raise ValueError("Expected a byte-level BPE without normalizer, prefix space, dropout or added phrases.")

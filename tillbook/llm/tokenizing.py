@@ -9,19 +9,21 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tillbook.llm.arrays import bounds_of, from_bytes, from_lists, to_bytes, to_lists
-from tillbook.llm.words import distinct
+from tillbook.llm.arrays import bounds_of, from_bytes, from_lists, ranges, to_bytes, to_lists
+from tillbook.llm.words import distinct, hash_strings
 
-_REMEMBERED_WORDS = 1 << 19
-_LONGEST_REMEMBERED = 48
+# A worker has this many slots for words of up to this many ids: 80 MB when all are in use.
+_REMEMBERED_WORDS = 1 << 21
+_REMEMBERED_IDS = 8
 _WORDS_PER_CALL = 256
 
 # The last but one byte of every white space character beyond ASCII, in UTF-8.
 _IN_WIDE_SPACES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 
+SENTENCE_MARKS = ".,;:!?"
+
 _PROBE = "It's a test.\n\nOf the  1234 5 wörds, \t in (the) end!\nA  b \n"
 
 
@@ -31,24 +33,22 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 
 
 class WordwiseEncoder(ABC):
-    """An encoder whose tokens never run from a word on into the white space after it.
+    """An encoder whose tokens never run from a word on into the white space or the sentence mark after it.
 
     Texts are cut at such places into words with their leading white space. Each worker remembers the ids of a
-    bounded number of recently seen words, so that only the others reach ``encode_words``.
+    bounded number of words under their 64-bit hashes, so that only the others reach ``encode_words``.
     """
 
-    def __init__(self) -> None:
-        self._words = pa.array([], pa.binary())
-        self._ids = pa.array([], pa.list_(pa.int32()))
-
     @abstractmethod
     def encode_words(self, words: list[str]) -> pa.ListArray:
         """The 32-bit ids of each word."""
 
     def cuts(self, content: np.ndarray) -> np.ndarray:
-        """The places of spaces and line feeds that surely follow something other than white space."""
-        places = np.flatnonzero(((content[2:] == 32) | (content[2:] == 10)) & (content[1:-1] > 32)) + 2
-        return places[(content[places - 1] < 0x80) | ~np.isin(content[places - 2], _IN_WIDE_SPACES)]
+        """Where a space or line feed surely follows no white space, and where a sentence mark follows a letter."""
+        spaces = np.flatnonzero(((content[2:] == 32) | (content[2:] == 10)) & (content[1:-1] > 32)) + 2
+        spaces = spaces[(content[spaces - 1] < 0x80) | ~np.isin(content[spaces - 2], _IN_WIDE_SPACES)]
+        is_mark = np.logical_or.reduce([content[1:] == mark for mark in SENTENCE_MARKS.encode()])
+        return np.append(spaces, np.flatnonzero(is_mark & ((content[:-1] | 32) - ord("a") < 26)) + 1)
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts and their bounds, with ``end_id`` after each text if given. Null is empty."""
@@ -63,23 +63,28 @@ class WordwiseEncoder(ABC):
             return ids, bounds
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
+    @cached_property
+    def _memory(self) -> tuple[np.ndarray, np.ndarray]:
+        """Per slot, the hash of the word that last used it, and that word's ids plus 1, padded with zeros."""
+        return np.zeros(_REMEMBERED_WORDS, np.uint64), np.zeros((_REMEMBERED_WORDS, _REMEMBERED_IDS), np.int32)
+
     def _recall(self, words: pa.Array) -> pa.ListArray:
-        wanted_as = np.asarray(pc.index_in(self._words, value_set=words).fill_null(-1))
-        known = np.flatnonzero(wanted_as >= 0)
-        source = np.full(len(words), -1)
-        source[wanted_as[known]] = known
-        new = np.flatnonzero(source < 0)
-        source[new] = len(self._words) + np.arange(len(new))
+        (owners, remembered), hashes = self._memory, hash_strings(words)
+        slots = (hashes % len(owners)).astype(np.int64)
+        is_known = owners[slots] == hashes
+        known, new = np.flatnonzero(is_known), np.flatnonzero(~is_known)
+        rows = remembered.take(slots[known], axis=0)
+        recalled = to_lists(rows[rows > 0] - 1, bounds_of(np.count_nonzero(rows, axis=1)))
         encoded = self.encode_words(words.take(new).cast(pa.string()).to_numpy(zero_copy_only=False).tolist())
-        ids = pa.concat_arrays([self._ids, encoded]).take(source)
 
-        recent = np.flatnonzero(np.asarray(pc.binary_length(words)) <= _LONGEST_REMEMBERED)[:_REMEMBERED_WORDS]
-        older = np.flatnonzero(wanted_as < 0)[: _REMEMBERED_WORDS - len(recent)]
-        self._words, self._ids = (
-            pa.concat_arrays([words.take(recent), self._words.take(older)]),
-            pa.concat_arrays([ids.take(recent), self._ids.take(older)]),
-        )
-        return ids
+        ids, bounds = from_lists(encoded)
+        short = np.flatnonzero(np.diff(bounds) <= _REMEMBERED_IDS)
+        taken, first = np.unique(slots[new[short]], return_index=True)
+        lengths = np.diff(bounds)[short[first]]
+        rows = np.zeros((len(taken), _REMEMBERED_IDS), np.int32)
+        rows[np.arange(_REMEMBERED_IDS) < lengths[:, None]] = ids[ranges(bounds[short[first]], lengths)] + 1
+        owners[taken], remembered[taken] = hashes[new[short[first]]], rows
+        return pa.concat_arrays([recalled, encoded]).take(np.argsort(np.append(known, new), kind="stable"))
 
 
 class LibraryEncoder(WordwiseEncoder):
@@ -90,7 +95,6 @@ class LibraryEncoder(WordwiseEncoder):
     """
 
     def __init__(self, path: str | Path) -> None:
-        super().__init__()
         self._definition = Path(path).read_text(encoding="utf-8")
 
     @cached_property
@@ -102,9 +106,10 @@ class LibraryEncoder(WordwiseEncoder):
 
     @cached_property
     def _is_wordwise(self) -> bool:
-        content, bounds = from_bytes(pa.array([_PROBE]))
+        probe = _PROBE + " ".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        content, bounds = from_bytes(pa.array([probe]))
         words = to_bytes(content, np.union1d(bounds, super().cuts(content))).cast(pa.string()).to_pylist()
-        return self.encode_words(words).flatten().equals(self.encode_words([_PROBE]).flatten())
+        return self.encode_words(words).flatten().equals(self.encode_words([probe]).flatten())
 
     def cuts(self, content: np.ndarray) -> np.ndarray:
         return super().cuts(content) if self._is_wordwise else np.zeros(0, np.int64)
