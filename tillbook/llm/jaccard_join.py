@@ -27,7 +27,7 @@ from tillbook.llm.runtime import stored, unused_name
 from tillbook.llm.shingle_sets import LIGHTEST_SET, shingle_sets
 from tillbook.operators.components import connected_components
 from tillbook.operators.frames import derive, stack, summarize
-from tillbook.operators.joins import Conditional, lookup
+from tillbook.operators.joins import Conditional, lookup, sift
 
 _BLOCKS_PER_LIST = 1024
 
@@ -72,7 +72,8 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     own_blocks = f"explode(array_distinct(transform(cells, cell -> pmod(cell, {blocks}))))"
     at_home = derive(linkable, block=own_blocks, shift="0L", component="doc_id", resides="true", visits="true")
     near = merged(at_home).withColumnRenamed("node", "doc_id")
-    labelled = derive(linkable.join(near, "doc_id", "left"), component="coalesce(component, doc_id)")
+    labelled = _prefixes(linkable, similarity.share).join(near, "doc_id", "left")
+    labelled = derive(labelled, component="coalesce(component, doc_id)")
     far = merged(_seated_with_visitors(labelled, linkable, similarity)).toDF("component", "merged_into")
 
     documents = docs.select(F.col("doc_id").cast("long")).where("doc_id IS NOT NULL").distinct()
@@ -94,8 +95,8 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     firsts = stored(summarize(contents, ["content"], other_id="min(doc_id)"), "first-copies")
     copies = lookup(contents, firsts, on=["content"], spread_by=["doc_id"]).where("doc_id != other_id")
 
-    different = derive(linkable.join(firsts.selectExpr("other_id AS doc_id"), "doc_id"), component="doc_id")
-    seated = _seated_with_visitors(different, linkable, similarity)
+    different = _prefixes(linkable, similarity.share).join(firsts.selectExpr("other_id AS doc_id"), "doc_id")
+    seated = _seated_with_visitors(derive(different, component="doc_id"), linkable, similarity)
     links = _at_each_table(seated, _all_links, similarity, "doc_id long, other_id long, n_shared long, jaccard double")
     return links.unionByName(copies.selectExpr("doc_id", "other_id", "size AS n_shared", "1D AS jaccard"))
 
@@ -129,21 +130,28 @@ def _in_blocks(sets: DataFrame, similarity: Similarity) -> tuple[DataFrame, int]
     return derive(linkable, block=f"pmod(get(cells, 0), {blocks})"), blocks
 
 
-def _itineraries(labelled: DataFrame, share: Fraction) -> DataFrame:
-    """The sets that share a prefix token with another ``component``, and the blocks that they must visit.
+def _prefixes(sets: DataFrame, share: Fraction) -> DataFrame:
+    """Each set's shortest ``prefix``, and the length of its ``head``.
 
-    Of two components the one with the greater id does the visiting. A large component nearly always has the
-    smaller id, so its members stay at home. The first common token of a linked pair lies early in the smaller
-    set, which needs the larger share of its tokens to match; a token that is early in no set leads nowhere.
+    The first common token of a linked pair lies in both prefixes, and in the head of the smaller set, which needs
+    the larger share of its tokens to match.
     """
 
-    def prefix_length(needed: Fraction) -> str:
+    def length(needed: Fraction) -> str:
         return f"int(n_tokens - (size * {needed.numerator} + {needed.denominator - 1}) div {needed.denominator} + 1)"
 
+    prefix, head = f"slice(tokens, 1, {length(share)})", length(2 * share / (1 + share))
+    return sets.selectExpr("doc_id", "block", "weight", f"{prefix} AS prefix", f"{head} AS head")
+
+
+def _itineraries(labelled: DataFrame) -> DataFrame:
+    """The sets that share a prefix token with another ``component``, and the blocks that they must visit.
+
+    Of two components the one with the greater id does the visiting. A large component nearly always has the
+    smaller id, so its members stay at home. A token that is in the head of no set leads nowhere.
+    """
     own = ["doc_id", "component", "block", "weight"]
-    prefix, head = f"slice(tokens, 1, {prefix_length(share)})", prefix_length(2 * share / (1 + share))
-    prefixes = stored(labelled.selectExpr(*own, f"{prefix} AS prefix", f"{head} AS head"), "prefixes")
-    entries = prefixes.selectExpr(*own, "head", "posexplode(prefix) AS (place, token)")
+    entries = stored(labelled, "prefixes").selectExpr(*own, "head", "posexplode(prefix) AS (place, token)")
     entries = entries.selectExpr(*own, "token", "place < head AS is_early")
 
     homes = summarize(entries, ["token", "block"], low="min(component)", high="max(component)", early="any(is_early)")
@@ -166,7 +174,7 @@ def _itineraries(labelled: DataFrame, share: Fraction) -> DataFrame:
 
 def _seated_with_visitors(labelled: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Each visited block's residents and visitors. A block with many visitors receives them in several shifts."""
-    itineraries = stored(_itineraries(labelled, similarity.share), "itineraries")
+    itineraries = stored(_itineraries(labelled), "itineraries")
     visitors = itineraries.selectExpr("doc_id", "component", "weight", "explode(targets) AS block", "true AS visits")
     residents = itineraries.selectExpr("doc_id", "component", "weight", "block", "false AS visits")
     shifts = stored(summarize(visitors, ["block"], shifts=f"ceil(sum(weight) / {similarity.block_tokens})"), "shifts")
@@ -174,7 +182,8 @@ def _seated_with_visitors(labelled: DataFrame, sets: DataFrame, similarity: Simi
     own_shifts = "if(visits, array(pmod(xxhash64(doc_id), shifts)), sequence(0L, shifts - 1))"
     seats = seats.selectExpr("doc_id", "component", "block", "visits", f"explode({own_shifts}) AS shift")
     seats = stored(derive(seats, resides="NOT visits").distinct(), "seats")
-    return sets.select("doc_id", "size", "tokens").join(seats, "doc_id")
+    concerned, _ = sift(sets.select("doc_id", "size", "tokens"), itineraries.select("doc_id"))
+    return concerned.join(seats, "doc_id")
 
 
 def _at_each_table(
