@@ -109,7 +109,7 @@ class Feed:
         if behind:
             routed = self.route(use_all_cores(raw), warehouse.parameters)
             months = f"if(quarantine_reasons = '', {self.month}, 'any')" if warehouse.partitioned else None
-            write_routed(routed, behind, partition_by=months, replacing=(), tags={progress: delivery})
+            write_routed(routed, behind, partition_by=months, gather=False, replacing=(), tags={progress: delivery})
 
     def route(self, raw: DataFrame, parameters: Parameters) -> DataFrame:
         return derive(

@@ -40,14 +40,14 @@ class FeedKeys:
         self.index(warehouse).add(arrived, *self.columns, month=self.feed.month)
         return covered
 
-    def indexed_dataset(self, name: str, build: Callable[[DataFrame], DataFrame]) -> Dataset:
+    def indexed_dataset(self, name: str, build: Callable[[DataFrame], DataFrame], gather: bool = True) -> Dataset:
         """A Silver table that is built from all the feed's accepted rows, while the index takes in the new ones."""
 
         def step(warehouse: Warehouse, tags: Tags) -> None:
             accepted = self.feed.accepted(warehouse)
             rows, covered = warehouse.together(lambda _: build(accepted), partial(self.catch_up, declared))
             months = self.feed.month if warehouse.partitioned else None
-            declared.table(warehouse).write(rows, partition_by=months, tags={**tags, **covered})
+            declared.table(warehouse).write(rows, partition_by=months, gather=gather, tags={**tags, **covered})
 
         declared = Dataset("silver", name, step, "feeds")
         return declared

@@ -35,8 +35,9 @@ def _collapse_all_lines(accepted: DataFrame) -> DataFrame:
     return collapse_rare_repeats(accepted.selectExpr(*LINE_COLUMNS), "record_hash", PAYLOAD, PREFERENCE)
 
 
-# One row per record hash, marked ``has_conflict`` if the hash was used for different payloads.
-collapsed_lines = LINE_KEYS.indexed_dataset("collapsed_lines", _collapse_all_lines)
+# One row per record hash, marked ``has_conflict`` if the hash was used for different payloads. Nearly all rows
+# come straight from Bronze's months.
+collapsed_lines = LINE_KEYS.indexed_dataset("collapsed_lines", _collapse_all_lines, gather=False)
 
 
 def deduplicated(collapsed: DataFrame) -> DataFrame:

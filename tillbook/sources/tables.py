@@ -49,10 +49,10 @@ class Table:
         return StructType.fromJson(self._existing_snapshot().schema)
 
     def read(self, partitions: Collection[str] | None = None, as_of: Snapshot | None = None) -> DataFrame:
-        """The rows of the current or an earlier version, or only those of the given partitions."""
+        """The rows of the current or an earlier version, but for those stored in other than the given partitions."""
         snapshot = as_of or self._existing_snapshot()
-        folders = [name for name, value in snapshot.folders.items() if partitions is None or value in partitions]
-        return self._scan(snapshot, folders)
+        wanted = {None, *(snapshot.folders.values() if partitions is None else partitions)}
+        return self._scan(snapshot, [name for name, value in snapshot.folders.items() if value in wanted])
 
     def position(self) -> int:
         """How far a table that is only ever appended to has got."""
@@ -86,15 +86,17 @@ class Table:
         rows: DataFrame,
         *,
         partition_by: str | None = None,
+        gather: bool = True,
         replacing: Collection[str] | None = None,
         tags: Tags | None = None,
     ) -> None:
         """Store ``rows`` in place of the partitions named in ``replacing``; by default, of all rows.
 
-        ``partition_by`` is a SQL expression whose values are fit for folder names, such as a month.
+        ``partition_by`` is a SQL expression whose values are fit for folder names, such as a month. Rows that
+        mostly lie together by it already need no shuffle to ``gather`` them.
         """
         version = self._next_version()
-        _write(rows, ["*"], self.location / version, partition_by)
+        _write(rows, ["*"], self.location / version, partition_by, gather)
         self._commit(version, rows.schema, self._folders(version, partition_by), replacing, tags)
 
     def append(self, rows: DataFrame, *, partition_by: str | None = None, tags: Tags | None = None) -> None:
@@ -162,6 +164,7 @@ def write_routed(
     destinations: Mapping[str, tuple[Table, Sequence[str]]],
     *,
     partition_by: str | None = None,
+    gather: bool = True,
     replacing: Collection[str] | None = None,
     tags: Tags | None = None,
 ) -> None:
@@ -174,7 +177,7 @@ def write_routed(
     staging = destinations[first][0].location / versions[first]
     schema = rows.schema
     wanted = {"destination"}.union(*(columns for _, columns in destinations.values()))
-    _write(rows, [name for name in schema.names if name in wanted], staging, partition_by, "destination")
+    _write(rows, [name for name in schema.names if name in wanted], staging, partition_by, gather, "destination")
     for name, (table, columns) in destinations.items():
         staged, folder = staging / f"destination={name}", f"{versions[name]}/rows"
         folders = {}
@@ -184,11 +187,13 @@ def write_routed(
         table._commit(versions[name], StructType([schema[column] for column in columns]), folders, replacing, tags)
 
 
-def _write(rows: DataFrame, columns: Sequence[str], target: Location, partition_by: str | None, *split_by: str) -> None:
-    if partition_by is None:
-        rows = rows.selectExpr(*columns)
-    else:
+def _write(
+    rows: DataFrame, columns: Sequence[str], target: Location, partition_by: str | None, gather: bool, *split_by: str
+) -> None:
+    if partition_by is not None:
+        columns, split_by = (*columns, f"{partition_by} AS {_PARTITION}"), (*split_by, _PARTITION)
+    rows = rows.selectExpr(*columns)
+    if partition_by is not None and gather:
         # Rebalancing gathers each partition into few files, and splits one that is too large for a task.
-        split_by = (*split_by, _PARTITION)
-        rows = rows.selectExpr(*columns, f"{partition_by} AS {_PARTITION}").hint("rebalance", *split_by)
+        rows = rows.hint("rebalance", *split_by)
     rows.write.partitionBy(*split_by).parquet(target.uri)
