@@ -3,7 +3,8 @@
 See Dong, Charikar and Li, "Efficient K-Nearest Neighbor Graph Construction" (WWW 2011). Each pass joins every
 node's circle, the nodes that it points to and a sample of those that point to it, with their vectors. The
 members of a circle are neighbours of neighbours of each other, and are offered to each other as neighbours.
-Circles are handled in blocks, to which a vector travels once however many of them need it.
+Circles are handled in blocks, to which a vector travels once however many of them need it. A pass so moves
+no more vectors than there are seats in all circles, and far fewer while there are few blocks.
 """
 
 from __future__ import annotations
@@ -67,22 +68,24 @@ def build_graph(
     degree: int = 32,
     settled_below: float = 0.15,
     max_passes: int = 20,
-    block_values: int = 1 << 18,
+    block_values: int = 1 << 19,
     seed: int = 0,
 ) -> NeighbourGraph:
     """Index every usable vector, starting from ``degree`` random neighbours each.
 
     Passes end when one replaces less than the share ``settled_below`` of all neighbours. Each is stored, so
     a lost executor repeats only its tasks. Equal vectors are one node, so any number of copies cost as much
-    as one. A block holds nodes with ``block_values`` components in all. Vectors of another than the most common
-    length take no part, like those that ``usable_vectors`` leaves out; other columns are ignored.
+    as one. There is a block per core, or more if one would hold over ``block_values`` components. Vectors of
+    another than the most common length take no part, like those that ``usable_vectors`` leaves out; other columns
+    are ignored.
     """
     prepare_workers(vectors.sparkSession)
     rows = stored(usable_vectors(vectors, key, vector), "vectors")
     dimension = rows.agg(F.mode(F.size("vector"), deterministic=True)).first()[0] or 1
     rows = rows.where(f"size(vector) = {dimension}")
     nodes = numbered(summarize(rows, ["vector"], first_id="min(vec_id)"), "number", order_by=["first_id"])
-    node_count, block_nodes = nodes.count(), max(1, block_values // max(dimension, 64))
+    node_count, cores = nodes.count(), vectors.sparkSession.sparkContext.defaultParallelism
+    block_nodes = max(1, min(block_values // max(dimension, 64), -(-node_count // cores)))
 
     drawn = f"transform(sequence(1, {degree}), draw -> pmod(xxhash64({seed}, number, draw), {max(node_count, 1)}))"
     graph = nodes.selectExpr("number - 1 AS node", "vector", f"array_distinct({drawn}) AS neighbours")
@@ -120,14 +123,14 @@ def _descend(graph: DataFrame, circles: DataFrame, degree: int, block_nodes: int
     def offer(circles: pa.Table, members: pa.Table) -> pa.Table:
         return _offers(circles, members.sort_by("member"), degree)
 
-    def accept(rows: pa.Table) -> pa.Table:
-        return _accept(rows, degree)
+    def accept(own: pa.Table, offered: pa.Table) -> pa.Table:
+        return _accept(own.sort_by("node"), offered, degree)
 
     lists = "node long, neighbours array<long>, distances array<float>"
     members = needed.join(described, "member").groupBy("needed_in")
     offers = circles.groupBy("block").cogroup(members).applyInArrow(offer, lists)
-    both = graph.drop("gained").unionByName(offers, allowMissingColumns=True).selectExpr("*", block)
-    return both.groupBy("block").applyInArrow(accept, f"{lists}, gained long, vector {dict(graph.dtypes)['vector']}")
+    own, offered = (rows.selectExpr("*", block).groupBy("block") for rows in (graph, offers))
+    return own.cogroup(offered).applyInArrow(accept, f"{lists}, gained long, vector {dict(graph.dtypes)['vector']}")
 
 
 def _offers(circles: pa.Table, members: pa.Table, degree: int) -> pa.Table:
@@ -161,12 +164,17 @@ def _offers(circles: pa.Table, members: pa.Table, degree: int) -> pa.Table:
     )
 
 
-def _accept(rows: pa.Table, degree: int) -> pa.Table:
-    """Merge the lists that a block's nodes have, in the rows with a vector, with those that they are offered."""
-    own = rows.filter(rows["vector"].is_valid()).sort_by("node")
-    (others, bounds), (distances, _) = from_lists(rows["neighbours"]), from_lists(rows["distances"])
-    owners = np.repeat(np.searchsorted(own["node"].to_numpy(), rows["node"].to_numpy()), np.diff(bounds))
-    was_known = np.repeat(np.asarray(rows["vector"].is_valid()), np.diff(bounds)) & (distances < _UNMEASURED)
+def _accept(own: pa.Table, offered: pa.Table, degree: int) -> pa.Table:
+    """Merge the lists that a block's nodes have with those that they are offered."""
+
+    def entries(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        others, bounds = from_lists(rows["neighbours"])
+        owners = np.searchsorted(own["node"].to_numpy(), rows["node"].to_numpy())
+        return np.repeat(owners, np.diff(bounds)), others, from_lists(rows["distances"])[0]
+
+    known = entries(own)
+    owners, others, distances = map(np.concatenate, zip(known, entries(offered)))
+    was_known = np.flatnonzero(known[2] < _UNMEASURED)
     best, bounds = _closest(owners, others, distances, degree)
     pairs = owners << _NODE_BITS | others
     is_gain = ~np.isin(pairs[best], pairs[was_known], assume_unique=True) & (distances[best] < _UNMEASURED)
