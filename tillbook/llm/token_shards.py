@@ -28,6 +28,9 @@ _SHARD = (
     "planes array<struct<ones_before: array<long>, blocks: array<binary>>>"
 )
 
+# Answers go back in batches of about this size, each of which the JVM holds outside its heap.
+_ANSWER_BYTES = 1 << 19
+
 
 @dataclass(frozen=True)
 class Shard:
@@ -75,7 +78,7 @@ class TokenShards:
                 "doc_id": shard.doc_ids,
                 "start": shard.start + shard.doc_bounds[:-1],
                 "n_tokens": np.diff(shard.doc_bounds),
-                "ids": to_bytes(shard.tokens.all_ids().astype("<u4"), shard.doc_bounds),
+                "ids": to_bytes(shard.tokens.all_ids().astype("<i4", copy=False), shard.doc_bounds),
             }
 
         return _ask(self._shards, unpack, "doc_id long, start long, n_tokens long, ids binary")
@@ -113,7 +116,8 @@ def _ask(shards: DataFrame, question: Callable[[Shard], Columns], schema: str) -
     def answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
-                yield pa.record_batch(question(Shard.from_row(batch, row)))
+                answer = pa.table(question(Shard.from_row(batch, row)))
+                yield from answer.to_batches(len(answer) * _ANSWER_BYTES // (answer.nbytes + 1) + 1)
 
     return shards.mapInArrow(answers, schema)
 

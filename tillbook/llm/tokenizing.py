@@ -17,6 +17,7 @@ from tillbook.llm.words import distinct, hash_strings
 # A worker has this many slots for words of up to this many ids: 80 MB when all are in use.
 _REMEMBERED_WORDS = 1 << 21
 _REMEMBERED_IDS = 8
+_WORDS_AT_ONCE = 1 << 17
 _WORDS_PER_CALL = 256
 
 # The last but one byte of every white space character beyond ASCII, in UTF-8.
@@ -56,8 +57,11 @@ class WordwiseEncoder(ABC):
         is_edge = np.zeros(len(content) + 1, bool)
         is_edge[bounds] = is_edge[self.cuts(content)] = True
         edges = np.flatnonzero(is_edge)
-        words, which = distinct(to_bytes(content, edges))
-        ids, word_bounds = from_lists(self._recall(words).take(which))
+        words, encoded = to_bytes(content, edges), []
+        for start in range(0, len(words), _WORDS_AT_ONCE):
+            some, which = distinct(words[start : start + _WORDS_AT_ONCE])
+            encoded.append(self._recall(some).take(which))
+        ids, word_bounds = from_lists(pa.chunked_array(encoded, pa.list_(pa.int32())))
         bounds = word_bounds[np.searchsorted(edges, bounds)]
         if end_id is None:
             return ids, bounds

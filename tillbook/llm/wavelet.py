@@ -81,15 +81,16 @@ class WaveletMatrix:
 
     @classmethod
     def of(cls, ids: np.ndarray) -> WaveletMatrix:
-        counts = np.bincount(ids)
+        blocks, size = np.split(ids, range(BLOCK_BITS, len(ids), BLOCK_BITS)), ids.max() + 1
+        counts = sum(np.bincount(block, minlength=size) for block in blocks)
         alphabet = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
         code_of = np.zeros(len(counts), np.min_scalar_type(len(alphabet)))
         code_of[alphabet] = np.arange(len(alphabet))
-        codes, planes = code_of[ids], []
+        codes, planes = np.concatenate([code_of.take(block) for block in blocks]), []
         for shift in reversed(range(max(len(alphabet) - 1, 1).bit_length())):
             bits = codes & (1 << shift) != 0
             planes.append(BitPlane.of(bits))
-            codes = np.concatenate([codes.compress(~bits), codes.compress(bits)])
+            codes = np.concatenate([codes[block].take(places) for block, places in _zeros_then_ones(bits)])
         return cls(alphabet.astype(np.int32), planes)
 
     def __len__(self) -> int:
@@ -99,9 +100,11 @@ class WaveletMatrix:
         """The whole sequence, by undoing each plane's reordering from the last plane up."""
         codes = np.zeros(len(self), np.min_scalar_type(len(self.alphabet)))
         for shift, plane in enumerate(reversed(self.planes)):
-            bits, above = plane.all_bits(), np.empty_like(codes)
-            above[np.flatnonzero(~bits)] = codes[: plane.zeros]
-            above[np.flatnonzero(bits)] = codes[plane.zeros :] | (1 << shift)
+            codes[plane.zeros :] |= 1 << shift
+            above, done = np.empty_like(codes), 0
+            for block, places in _zeros_then_ones(plane.all_bits()):
+                above[block][places] = codes[done : done + len(places)]
+                done += len(places)
             codes = above
         return self.alphabet[codes]
 
@@ -138,3 +141,11 @@ class WaveletMatrix:
             ones, _ = plane.rank(edges)
             edges = plane.zeros + ones if bit else edges - ones
         return path, range(*edges)
+
+
+def _zeros_then_ones(bits: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """The order of the next plane, as places within one block after the other, which stay in the CPU's cache."""
+    for side in (~bits, bits):
+        for start in range(0, len(bits), BLOCK_BITS):
+            block = slice(start, start + BLOCK_BITS)
+            yield block, np.flatnonzero(side[block])
