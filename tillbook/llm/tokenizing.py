@@ -9,9 +9,10 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tillbook.llm.arrays import bounds_of, from_bytes, from_lists, ranges, to_bytes, to_lists
+from tillbook.llm.arrays import bounds_of, find, from_bytes, from_lists, ranges, to_bytes, to_lists
 from tillbook.llm.words import distinct, hash_strings
 
 # A worker has this many slots for words of up to this many ids: 80 MB when all are in use.
@@ -25,6 +26,10 @@ _IN_WIDE_SPACES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 
 SENTENCE_MARKS = ".,;:!?"
 
+# A space and then characters whose length in bytes neither lower case nor Unicode composition changes.
+_PLAIN_WORD = "^ [!-~À-ÿ]+$"
+_SPACE_LETTER = "Ġ"
+
 _PROBE = "It's a test.\n\nOf the  1234 5 wörds, \t in (the) end!\nA  b \n"
 
 
@@ -113,16 +118,40 @@ class LibraryEncoder(WordwiseEncoder):
         probe = _PROBE + " ".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
         content, bounds = from_bytes(pa.array([probe]))
         words = to_bytes(content, np.union1d(bounds, super().cuts(content))).cast(pa.string()).to_pylist()
-        return self.encode_words(words).flatten().equals(self.encode_words([probe]).flatten())
+        return self._encode_apart(words).flatten().equals(self._encode_apart([probe]).flatten())
 
     def cuts(self, content: np.ndarray) -> np.ndarray:
         return super().cuts(content) if self._is_wordwise else np.zeros(0, np.int64)
 
     def encode_words(self, words: list[str]) -> pa.ListArray:
-        ids, lengths = [np.zeros(0, np.int32)], np.zeros(len(words), np.int64)
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.int32))
-            lengths[start : start + len(some)] = np.bincount(np.array(encoding.word_ids, int), minlength=len(some))
-        return to_lists(np.concatenate(ids), bounds_of(lengths))
+        """Plain words go to the library as one text, which takes half the time; the others go one by one."""
+        is_plain = np.asarray(pc.match_substring_regex(pa.array(words, pa.string()), _PLAIN_WORD)) & self._is_wordwise
+        plain, others = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
+        encoded, words = [pa.array([], pa.list_(pa.int32()))], np.array(words, object)
+        for places, encode in ((plain, self._encode_together), (others, self._encode_apart)):
+            for start in range(0, len(places), _WORDS_PER_CALL):
+                encoded.append(encode(words[places[start : start + _WORDS_PER_CALL]].tolist()))
+        return pa.concat_arrays(encoded).take(np.argsort(np.append(plain, others), kind="stable"))
+
+    def _encode_apart(self, words: list[str]) -> pa.ListArray:
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        lengths = np.bincount(np.array(encoding.word_ids, int), minlength=len(words))
+        return to_lists(np.array(encoding.ids, np.int32), bounds_of(lengths))
+
+    def _encode_together(self, words: list[str]) -> pa.ListArray:
+        """Tell the words' ids apart by counting bytes, if the tokens spell the words byte for byte."""
+        (encoding,) = self._tokenizer.encode_batch_fast(["".join(words)], add_special_tokens=False)
+        ids = np.array(encoding.ids, np.int32)
+        spelled = bounds_of(self._token_bytes[ids])
+        word_ends = bounds_of(np.array([len(word.encode()) - 1 for word in words]))
+        bounds = find(spelled, word_ends)
+        return to_lists(ids, bounds) if bounds.min() == 0 and bounds[-1] == len(ids) else self._encode_apart(words)
+
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """How many bytes other than spaces each id stands for, if the vocabulary has a letter for each byte."""
+        vocabulary, suffix = self._tokenizer.get_vocab(), getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        for token, number in vocabulary.items():
+            sizes[number] = len(token.removesuffix(suffix or "").replace(_SPACE_LETTER, ""))
+        return sizes
