@@ -92,6 +92,11 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     assert bag(keep_one_per_class(docs)) == bag(("x", *row, 0) for row in kept)
 
 
+def test_rows_of_one_id_are_one_document(spark):
+    rows = [(1, "a b c d e f g h"), (2, "a b c d e f"), (2, "b c d e f g"), (2, None), (3, "x"), (3, "x"), (3, "y")]
+    assert sorted(similarity_classes(with_ids(spark, rows)).collect()) == [(1, 4, 1), (2, 3, 1), (3, 2, 3)]
+
+
 @pytest.mark.parametrize("texts", [[], [None, " "]])
 def test_without_words_every_document_is_alone(spark, texts):
     assert sorted(similarity_classes(documents(spark, texts)).collect()) == [(n, 0, n) for n in range(len(texts))]

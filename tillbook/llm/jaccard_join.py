@@ -76,9 +76,8 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     labelled = derive(labelled, component="coalesce(component, doc_id)")
     far = merged(_seated_with_visitors(labelled, linkable, similarity)).toDF("component", "merged_into")
 
-    documents = docs.select(F.col("doc_id").cast("long")).where("doc_id IS NOT NULL").distinct()
-    sized = documents.join(sets.select("doc_id", "size"), "doc_id", "left").join(near, "doc_id", "left")
-    sized = stored(derive(sized, size="coalesce(size, 0)", component="coalesce(component, doc_id)"), "near-classes")
+    sized = sets.select("doc_id", "size").join(near, "doc_id", "left")
+    sized = stored(derive(sized, component="coalesce(component, doc_id)"), "near-classes")
     classes = lookup(sized, far, on=["component"], spread_by=["doc_id"])
     return classes.selectExpr("doc_id", "size AS n_shingles", "coalesce(merged_into, component) AS component_id")
 
@@ -161,13 +160,12 @@ def _itineraries(labelled: DataFrame) -> DataFrame:
         is_open=f"min(low) {of_token} < max(high) {of_token} AND any(early) {of_token}",
         part=f"block % ceil(count(*) {of_token} / {_BLOCKS_PER_LIST})",
     )
-    lists = summarize(
-        homes.where("is_open"), ["token", "part"], homes="collect_list(struct(block, low, early))", lowest="min(low)"
-    )
+    listed = {"homes": "collect_list(struct(block, low, early))", "lowest": "min(low)"}
+    lists = stored(summarize(homes.where("is_open"), ["token", "part"], **listed), "open-tokens")
     # Every set meets its token's empty list, and only those that have somewhere to go meet the others.
     empty = derive(lists.select("token").distinct(), part="0L", homes="array()")
-    wanted = Conditional(stored(stack([lists, empty]), "open-tokens"), "isnull(lowest) OR lowest < component")
-    met = lookup(entries, wanted, on=["token"], spread_by=["doc_id"], how="inner")
+    wanted = Conditional(stack([lists, empty]), "isnull(lowest) OR lowest < component")
+    met = lookup(sift(entries, lists.select("token"))[0], wanted, on=["token"], spread_by=["doc_id"], how="inner")
     met = derive(met, targets="filter(homes, home -> home.low < component AND (home.early OR is_early)).block")
     return summarize(met, [*own, "part"], targets="array_distinct(flatten(collect_list(targets)))").drop("part")
 

@@ -2,7 +2,7 @@
 
 A token is a shingle's 56-bit hash below a byte that holds its level, the logarithm of the number of documents
 that have it. Sorting tokens therefore sorts by frequency. A shingle of only one document cannot be part of any
-intersection, so it counts towards the size of its set and is then forgotten.
+intersection, so it is forgotten once it has been counted.
 
 Shingles are shuffled in parcels, one per slice of texts and bucket, at about seven bytes each.
 """
@@ -41,6 +41,9 @@ _HASH_BITS = 56
 _LEVELS_PER_DOUBLING = 3
 _SHINGLES_PER_BUCKET = 1 << 20
 
+# The size of each text's set travels among its tokens, at a level that no frequency has.
+_SIZE_LEVEL = 1
+
 # A first pass counts one occurrence in 256. The shingles that it meets 32 times are hot, up to about a million.
 _ONE_IN = 256
 _HOT_FROM = 32
@@ -63,7 +66,7 @@ def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]
 
 
 def shingle_sets(docs: DataFrame, width: int, threshold: Fraction, block_tokens: int) -> DataFrame:
-    """One stored row per ``doc_id`` that has a word, with the ``size`` of its set.
+    """One stored row per ``doc_id``, with the ``size`` of its set.
 
     If enough of the set is shared for it to reach ``threshold`` with another, the row also has its shared
     ``tokens`` in order, and ``cells``: hashes that similar sets are likely to have in common, each covering
@@ -78,13 +81,15 @@ def shingle_sets(docs: DataFrame, width: int, threshold: Fraction, block_tokens:
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hot_hashes, hot_levels = shared_hot.value
-        for owners, hashes in _occurrences(batches, width):
-            # A hot shingle has its level already, so it can go to any bucket: that of its document.
-            place, route = find(hot_hashes, hashes), hashes.view(np.uint64) << (64 - _HASH_BITS)
-            is_hot = np.flatnonzero(place >= 0)
-            route[is_hot] = mix(owners[is_hot])
-            hashes[is_hot] |= hot_levels[place[is_hot]]
-            yield _parcels(route, buckets, owners, hashes)
+        for doc_ids, sizes, hashes in _shingled(batches, width):
+            place = find(hot_hashes, hashes)
+            hashes[place >= 0] |= hot_levels[place[place >= 0]]
+            owners = np.append(np.repeat(doc_ids, sizes), doc_ids)
+            values = np.append(hashes, sizes | _SIZE_LEVEL << _HASH_BITS)
+            # What has its level already can go to any bucket: that of its document.
+            route, has_level = values.view(np.uint64) << (64 - _HASH_BITS), np.flatnonzero(values >> _HASH_BITS)
+            route[has_level] = mix(owners[has_level])
+            yield _parcels(route, buckets, owners, values)
 
     def count(parcels: pa.Table) -> pa.Table:
         owners, tokens = _with_levels(*_unpack(parcels))
@@ -98,11 +103,12 @@ def shingle_sets(docs: DataFrame, width: int, threshold: Fraction, block_tokens:
     return stored(sets.withColumn("n_tokens", F.size("tokens")), "shingle-sets")
 
 
-def _occurrences(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _shingled(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each slice of texts: their ids, the sizes of their sets, and the hashes of all their shingles."""
     for batch in batches:
         for rows in slices(batch["text"]):
             hashes, bounds = shingle_hashes(batch["text"][rows], width)
-            yield np.repeat(np.asarray(batch["doc_id"][rows]), np.diff(bounds)), hashes
+            yield np.asarray(batch["doc_id"][rows]), np.diff(bounds), hashes
 
 
 def _hot_shingles(texts: DataFrame, width: int) -> tuple[tuple[np.ndarray, np.ndarray], int]:
@@ -112,8 +118,8 @@ def _hot_shingles(texts: DataFrame, width: int) -> tuple[tuple[np.ndarray, np.nd
     """
 
     def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for owners, hashes in _occurrences(batches, width):
-            yield pa.record_batch({"shingle": hashes[mix(hashes ^ owners) % _ONE_IN == 0]})
+        for doc_ids, sizes, hashes in _shingled(batches, width):
+            yield pa.record_batch({"shingle": hashes[mix(hashes ^ np.repeat(doc_ids, sizes)) % _ONE_IN == 0]})
 
     counts = stored(texts.mapInArrow(thinned, "shingle long").groupBy("shingle").count(), "shingle-counts")
     hot = strongest(counts.where(f"count >= {_HOT_FROM}"), "count", "shingle", _MOST_HOT_SHINGLES)
@@ -126,28 +132,28 @@ def _level(frequencies: np.ndarray) -> np.ndarray:
 
 
 def _with_levels(owners: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The shared tokens of one bucket. An owner's other shingles become their number, a value of level 0."""
+    """Give each hash of one bucket its level, and leave out those that occur once."""
     order = np.argsort(tokens)
     frequencies = np.diff(run_bounds(tokens[order]))
     levels = np.empty_like(tokens)
     levels[order] = np.repeat(_level(frequencies), frequencies)
     tokens = np.where(tokens >> _HASH_BITS > 0, tokens, tokens | levels)
     shared = tokens >> _HASH_BITS > 0
-    alone = owners[~shared]
-    runs = run_bounds(alone)
-    return np.append(owners[shared], alone[runs[:-1]]), np.append(tokens[shared], np.diff(runs))
+    return owners[shared], tokens[shared]
 
 
 def _sets(owners: np.ndarray, values: np.ndarray, threshold: Fraction, block_tokens: int) -> pa.Table:
     order = np.argsort(owners)
     owners, values = owners[order], values[order]
     groups = run_bounds(owners)
-    doc_ids, is_token = owners[groups[:-1]], values >> _HASH_BITS > 0
-    tokens, bounds = sorted_distinct(values[is_token], bounds_of(row_sums(is_token, groups)))
+    doc_ids, is_token = owners[groups[:-1]], values >> _HASH_BITS != _SIZE_LEVEL
+    received = row_sums(is_token, groups)
+    tokens, bounds = sorted_distinct(values[is_token], bounds_of(received))
     shared = np.diff(bounds)
-    sizes = shared + row_sums(values * ~is_token, groups)
+    # A token arrives more than once only if several texts of one id have it.
+    sizes = row_sums(values % (1 << _HASH_BITS) * ~is_token, groups) - (received - shared)
 
-    can_link = shared * threshold.denominator >= sizes * threshold.numerator
+    can_link = (sizes > 0) & (shared * threshold.denominator >= sizes * threshold.numerator)
     tokens, bounds = tokens[np.repeat(can_link, shared)], bounds_of(shared * can_link)
     cells, used = np.zeros((len(sizes), 2), np.int64), np.zeros((len(sizes), 2), bool)
     weights = shared[can_link].clip(min=LIGHTEST_SET) / block_tokens
