@@ -4,7 +4,7 @@ from collections import defaultdict
 import pytest
 
 from tests.llm.corpus import AWKWARD, documents, library_ids, prose, unpacked, with_ids
-from tillbook.llm.packing import BestFit, assemble_sequences, cut_into_pieces, pack_pieces
+from tillbook.llm.packing import BestFit, assemble_sequences, cut_into_pieces, pack_pieces, pool_count
 from tillbook.llm.queries import BYTE_TOKENIZER
 from tillbook.llm.tokenizing import LibraryEncoder, tokenizer_file
 
@@ -39,7 +39,8 @@ def test_only_longer_documents_are_cut_and_the_remainder_comes_first(spark, enco
 def test_sequences_are_nearly_full_and_hold_every_document(spark, encoder):
     chance = random.Random(1)
     texts = [*AWKWARD, prose(chance, 5000), *(prose(chance, int(chance.expovariate(1 / 12))) for _ in range(1000))]
-    packed = pack_pieces(cut_into_pieces(documents(spark, texts), encoder, 128, 0), 128, pieces_per_pool=400)
+    docs = documents(spark, texts)
+    packed = pack_pieces(cut_into_pieces(docs, encoder, 128, 0), 128, pool_count(docs, docs_per_pool=300))
     sequences, parts = assemble_sequences(packed).collect(), defaultdict(dict)
     for sequence in sequences:
         ids = unpacked(sequence.ids)
@@ -54,6 +55,6 @@ def test_sequences_are_nearly_full_and_hold_every_document(spark, encoder):
 def test_null_and_repeated_ids_clashing_columns_and_no_rows(spark, encoder):
     docs = with_ids(spark, [(None, "a"), (1, "a b"), (1, "a b")]).selectExpr("*", "99 AS length")
     pieces = cut_into_pieces(docs, encoder, 8, 0).selectExpr("*", "'x' AS offset", "'mine' AS pool")
-    packed = pack_pieces(pieces, 8).select("doc_id", "sequence_id", "offset", "pool")
+    packed = pack_pieces(pieces, 8, 1).select("doc_id", "sequence_id", "offset", "pool")
     assert packed.collect() == [(1, 0, 0, "mine"), (1, 0, 3, "mine"), (None, 0, 6, "mine")]
-    assert pack_pieces(cut_into_pieces(docs.where("false"), encoder, 8, 0), 8).collect() == []
+    assert pack_pieces(cut_into_pieces(docs.where("false"), encoder, 8, 0), 8, 1).collect() == []

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from tillbook.llm.arrays import bounds_of, row_of_each, to_bytes
-from tillbook.llm.runtime import prepare_workers, slices, stored, whole_text
+from tillbook.llm.runtime import prepare_workers, slices, whole_text
 from tillbook.llm.tokenizing import WordwiseEncoder
 
 
@@ -98,16 +98,20 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, capacity: in
     )
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, pieces_per_pool: int = 1 << 16) -> DataFrame:
+def pool_count(docs: DataFrame, docs_per_pool: int = 1 << 15) -> int:
+    """Into how many pools to deal the pieces of ``docs``. Each costs about one partly filled sequence."""
+    return max(1, -(-docs.count() // docs_per_pool))
+
+
+def pack_pieces(pieces: DataFrame, capacity: int, pools: int) -> DataFrame:
     """Add or replace each piece's ``sequence_id`` and its ``offset`` there; all other columns pass through.
 
-    A hash of ``doc_id``, ``piece`` and ``length`` deals the pieces into pools of about ``pieces_per_pool``, each
-    with the corpus's mix of lengths. Spark sorts a pool by decreasing length, ties by id, and it streams through
-    ``BestFit``. Splitting costs about one partly filled sequence per pool. Repeated rows each get a place.
+    In one shuffle, a hash of ``doc_id``, ``piece`` and ``length`` deals the pieces into ``pools``, each with the
+    corpus's mix of lengths. Spark sorts a pool by decreasing length, ties by id, and it streams through
+    ``BestFit``, which holds nothing but the open bins. Repeated rows each get a place.
     """
     prepare_workers(pieces.sparkSession)
-    pieces = stored(pieces.drop("sequence_id", "offset"), "pieces")
-    pools = max(1, -(-pieces.count() // pieces_per_pool))
+    pieces = pieces.drop("sequence_id", "offset")
     pool = F.expr(f"pmod(xxhash64(doc_id, piece, length), {pools}) AS pool")
     dealt = pieces.select(pool, F.struct("*").alias("row"))
     ordered = dealt.repartition("pool").sortWithinPartitions("pool", F.desc("row.length"), "row.doc_id", "row.piece")

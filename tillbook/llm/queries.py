@@ -13,7 +13,7 @@ from tillbook.llm.graph_search import search
 from tillbook.llm.jaccard_join import similarity_classes
 from tillbook.llm.language import identify_languages, train_language_model
 from tillbook.llm.neighbour_graph import build_graph
-from tillbook.llm.packing import cut_into_pieces, pack_pieces
+from tillbook.llm.packing import cut_into_pieces, pack_pieces, pool_count
 from tillbook.llm.repetition import judge_repetition
 from tillbook.llm.sharding import assign_shards
 from tillbook.llm.token_shards import write_token_shards
@@ -97,16 +97,16 @@ def bpe_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """The sequence and offset of every piece of ``docs``, with a checksum in place of its ids."""
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """The pieces of ``docs`` that go into training sequences, each with its ids and their checksum."""
     pieces = cut_into_pieces(docs, LibraryEncoder(tokenizer_file(BYTE_TOKENIZER)), SEQUENCE_TOKENS, end_id=0)
-    digests = pieces.selectExpr("doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32")
-    return pack_pieces(digests, SEQUENCE_TOKENS)
+    return pieces.selectExpr("*", "crc32(ids) AS ids_crc32")
 
 
 def best_fit_packing(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All documents packed into training sequences."""
-    return packing_plan(read_table(spark, source_dir, "documents"))
+    """The sequence and the offset of every piece of every document."""
+    documents = read_table(spark, source_dir, "documents")
+    return pack_pieces(training_pieces(documents).drop("ids"), SEQUENCE_TOKENS, pool_count(documents))
 
 
 def near_duplicate_classes(spark: SparkSession, source_dir: str) -> DataFrame:
