@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.jaccard_join import keep_one_per_class
 from tillbook.llm.language import identify_languages, train_language_model
-from tillbook.llm.queries import HELD_OUT_FOR_LANGUAGE, HELD_OUT_FOR_TOXICITY, TOXIC_FROM, packing_plan, read_table
+from tillbook.llm.packing import pack_pieces, pool_count
+from tillbook.llm.queries import (
+    HELD_OUT_FOR_LANGUAGE,
+    HELD_OUT_FOR_TOXICITY,
+    SEQUENCE_TOKENS,
+    TOXIC_FROM,
+    read_table,
+    training_pieces,
+)
 from tillbook.llm.runtime import stored
 from tillbook.llm.toxicity import score_toxicity, train_toxicity_model
 
@@ -41,8 +49,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its sequence and offset. A null or empty text is one token."""
-    return packing_plan(docs)
+    """One row per piece of a document, with its token ids, sequence and offset. A null or empty text is one id."""
+    return pack_pieces(training_pieces(docs), SEQUENCE_TOKENS, pool_count(docs))
 
 
 STAGES = [
