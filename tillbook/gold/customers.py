@@ -8,7 +8,7 @@ from tillbook.functions.amounts import money, per, percent, total
 from tillbook.functions.rules import first_match
 from tillbook.gold import figures
 from tillbook.gold.baskets import basket_analysis
-from tillbook.operators.frames import derive, with_overall
+from tillbook.operators.frames import derive, summarize, with_overall
 from tillbook.operators.ranking import numbered
 from tillbook.silver.customers import dim_customer
 from tillbook.silver.returns import fact_returns
@@ -25,8 +25,9 @@ _BASKET_KINDS = {"promo": "is_promo_period", "coupon": "coupon_applied", "self_c
 
 
 def customer_basket_metrics(baskets: DataFrame) -> DataFrame:
-    """One row per buying customer. The set of purchase days is bounded by the calendar."""
-    customers = figures.basket_figures(
+    """One row per buying customer, in one pass. The set of purchase days is bounded by the calendar, and the
+    median comes from a sketch that is exact up to thousands of baskets."""
+    customers = summarize(
         baskets.where("isnotnull(customer_id)"),
         ["customer_id"],
         first_purchase_date="min(order_date)",
@@ -40,6 +41,8 @@ def customer_basket_metrics(baskets: DataFrame) -> DataFrame:
             for amount in ("pre_discount_sales_eur", "discount_amount_eur", "private_label_sales_eur")
         },
         **{f"{kind}_baskets": f"count_if({flag})" for kind, flag in _BASKET_KINDS.items()},
+        **figures.MEAN_BASKET,
+        median_basket_value_eur="percentile_approx(net_sales_eur, 0.5)",
     )
     return derive(
         customers,

@@ -42,6 +42,11 @@ BASKET_SHARES = {
     "promo_basket_share_pct": percent("promo_period_baskets", "basket_count"),
 }
 
+MEAN_BASKET = {
+    "average_basket_value_eur": per("sum(net_sales_eur)", "count(*)"),
+    "average_units_per_basket": per("sum(total_units)", "count(*)"),
+}
+
 DISCOUNT_RATE = percent("discount_amount_eur", "pre_discount_sales_eur")
 PRIVATE_LABEL_SHARE = percent("private_label_sales_eur", "net_sales_eur")
 
@@ -73,15 +78,11 @@ def store_details(stores: DataFrame, *more: str) -> DataFrame:
 
 
 def basket_figures(baskets: DataFrame, by: Sequence[str], **more: str) -> DataFrame:
-    """The mean and the median basket of each group, with further aggregates."""
-    means = {
-        "average_basket_value_eur": per("sum(net_sales_eur)", "count(*)"),
-        "average_units_per_basket": per("sum(total_units)", "count(*)"),
-    }
+    """The mean and the median basket of each of a few large groups, with further aggregates."""
     medians = lower_median(baskets, "median_basket_value_eur", of="net_sales_eur", within=by)
     keys = {name: f"median_of_{name}" for name in by}
     same_group = F.expr(" AND ".join(f"{name} <=> {other}" for name, other in keys.items()))
-    groups = summarize(baskets, by, **more, **means)
+    groups = summarize(baskets, by, **more, **MEAN_BASKET)
     return groups.join(medians.withColumnsRenamed(keys), same_group).drop(*keys.values())
 
 
