@@ -43,13 +43,19 @@ def test_only_the_seed_changes_the_shuffle(docs, assigned):
     assert sorted(assign_shards(docs, 7, seed=6).collect()) != sorted(assigned.collect())
 
 
-def test_written_files_ascend_by_slot(spark, assigned, tmp_path):
-    with settings(spark, AS_IF_LARGE):
-        write_shards(assigned, str(tmp_path / "out"))
-    for shard in range(7):
-        files = sorted(tmp_path.glob(f"out/shard={shard}/*.parquet"))
-        slots = [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()]
-        assert slots and slots == list(range(len(slots)))
+def test_written_files_hold_the_rows_in_the_order_of_their_slots(docs, assigned, tmp_path):
+    write_shards(docs.selectExpr("*", "string(doc_id) AS text"), str(tmp_path / "out"), 7, seed=5, rows_per_file=50)
+    files = sorted(tmp_path.glob("out/shard=*/*.parquet"))
+    texts = [text for file in files for text in pq.read_table(file)["text"].to_pylist()]
+    assert len(files) == 21 and texts == [str(row.doc_id) for row in assigned.orderBy("shard", "slot").collect()]
+
+
+def test_rows_that_share_an_id_are_each_written_once(spark, tmp_path):
+    docs = spark.createDataFrame([(None, None, text) for text in "abb"], "doc_id long, source string, place string")
+    write_shards(docs, str(tmp_path / "out"), 2)
+    written = spark.read.parquet(str(tmp_path / "out")).collect()
+    assert sorted(row.place for row in written) == list("abb")
+    assert sorted((row.shard, row.slot) for row in written) == [(0, 0), (0, 1), (1, 0)]
 
 
 def test_repeated_rows_clashing_columns_few_rows_and_no_rows(spark):

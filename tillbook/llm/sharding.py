@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.runtime import stored
+from tillbook.llm.runtime import stored, unused_name
 from tillbook.operators.frames import summarize
 from tillbook.operators.joins import lookup
 from tillbook.operators.ranking import numbered
@@ -48,7 +48,25 @@ def assign_shards(
     return interleaved.select(*kept, F.expr(f"int({shard}) AS shard"), F.expr(f"place - 1 - {first_of_shard} AS slot"))
 
 
-def write_shards(assigned: DataFrame, path: str) -> None:
-    """Write a new folder with one subfolder per shard, whose files in the order of their names ascend by slot."""
-    ordered = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    ordered.write.partitionBy("shard").parquet(path)
+def write_shards(docs: DataFrame, path: str, shard_count: int, *, seed: int = 0, rows_per_file: int = 100_000) -> None:
+    """Write ``docs`` to a new folder with a subfolder per shard, whose files in the order of names ascend by slot.
+
+    The places come from ``assign_shards`` over ``source`` and ``doc_id`` alone. The texts move twice: to their
+    place, and to its file.
+    """
+    identity, copy, place = (unused_name(docs, name) for name in ("identity", "copy", "place"))
+
+    def identified(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn(identity, F.struct("source", "doc_id"))
+        return rows.withColumn(copy, F.expr(f"row_number() OVER (PARTITION BY {identity} ORDER BY {identity})"))
+
+    places = identified(assign_shards(docs.select("source", "doc_id"), shard_count, seed=seed))
+    places = places.select(F.struct(identity, copy, "shard", "slot").alias(place))
+    # As a difference, the copy's number is no key of the join, which so needs no shuffle of its own.
+    is_own = F.expr(f"{identity} = {place}.{identity} AND {copy} - {place}.{copy} = 0")
+    placed = identified(docs.drop("shard", "slot")).join(places, is_own)
+    placed = placed.select("*", f"{place}.shard", f"{place}.slot").drop(identity, copy, place)
+
+    files = docs.count() // shard_count // rows_per_file + 1
+    in_files = placed.repartitionById(shard_count * files, F.expr(f"int(shard * {files} + slot div {rows_per_file})"))
+    in_files.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
