@@ -64,9 +64,9 @@ def test_a_block_reaches_every_alias_that_no_rule_allows(spark, size):
 
 def test_links_are_resolved_like_a_browser_does(spark):
     base = "https://site.net/a/b/page?q=1"
-    references = ["x", "./x/", "../x?k=../v", "../../../x", "/x/./y/..", "//other.net/x", "?p=2", "http://c.net/", ".."]
-    pages = spark.createDataFrame([(base, canonical(link)) for link in references], "url string, html string")
-    assert [row.target for row in declared_links(pages).collect()] == [urljoin(base, link) for link in references]
+    hrefs = ["x", "./x/", "../x?k=../v", "../../../x", "/x/./y/..", "//other.net/x", "?p=2", "http://c.net/", ".."]
+    pages = spark.createDataFrame([(base, canonical(link)) for link in hrefs], "url string, html string")
+    assert [row.target for row in declared_links(pages).collect()] == [urljoin(base, link) for link in hrefs]
 
 
 def test_only_live_markup_in_the_head_declares_a_link(spark):

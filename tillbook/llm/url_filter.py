@@ -86,10 +86,10 @@ def declared_links(pages: DataFrame) -> DataFrame:
     Only what stands before the body and outside comments and scripts counts.
     """
     head = F.regexp_replace(F.split("html", r"(?i)<body[\s>]", 2)[0], _INERT_MARKUP, "")
-    references = F.array(*(F.regexp_extract("head", pattern, 1) for pattern in (_CANONICAL_LINK, _META_REFRESH)))
-    found = pages.select("url", head.alias("head")).select("url", F.explode(references).alias("reference"))
-    target = _resolve(F.col("url"), F.replace("reference", F.lit("&amp;"), F.lit("&")))
-    return found.where("reference != ''").select("url", target.alias("target"))
+    hrefs = F.array(*(F.regexp_extract("head", pattern, 1) for pattern in (_CANONICAL_LINK, _META_REFRESH)))
+    found = pages.select("url", head.alias("head")).select("url", F.explode(hrefs).alias("href"))
+    target = _resolve(F.col("url"), F.replace("href", F.lit("&amp;"), F.lit("&")))
+    return found.where("href != ''").select("url", target.alias("target"))
 
 
 def _winning_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
@@ -137,17 +137,17 @@ def _address(url: Column) -> Column:
     return F.concat(F.nullif(_host(url), F.lit("")), F.lit("/"), _part(url, "://[^/?#]*/?([^#]*)"))
 
 
-def _resolve(base: Column, reference: Column) -> Column:
+def _resolve(base: Column, href: Column) -> Column:
     """A link as an absolute URL, by section 5.2 of RFC 3986."""
-    own_path = _part(reference, "^([^?#]*)")
+    own_path = _part(href, "^([^?#]*)")
     folder = F.concat(F.lit("/"), _part(_path(base), "(?s)^/(.*/)"))
     path = F.when(own_path == "", _path(base)).when(own_path.startswith("/"), own_path)
     path = _without_dot_segments(path.otherwise(F.concat(folder, own_path)))
     return (
-        F.when(reference.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), reference)
-        .when(reference.startswith("//"), F.concat(_part(base, "^(.*?:)//"), reference))
-        .when(reference.startswith("#"), base)
-        .otherwise(F.concat(_part(base, "^(.*?://[^/?#]*)"), path, _part(reference, "([?#].*)")))
+        F.when(href.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), href)
+        .when(href.startswith("//"), F.concat(_part(base, "^(.*?:)//"), href))
+        .when(href.startswith("#"), base)
+        .otherwise(F.concat(_part(base, "^(.*?://[^/?#]*)"), path, _part(href, "([?#].*)")))
     )
 
 
