@@ -23,17 +23,17 @@ class KeyIndex:
         if not settings.exists():
             settings.publish_text(spark.conf.get("spark.sql.shuffle.partitions"))
         namespace = f"key_index_{hashlib.sha256(location.uri.encode()).hexdigest()[:16]}"
-        self._table = f"{namespace}.entries"
+        self._table, self._buckets = f"{namespace}.entries", int(settings.read_text())
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{location / 'entries'}'")
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._table} (key BIGINT, month STRING) USING parquet"
-            f" CLUSTERED BY (key) INTO {settings.read_text()} BUCKETS LOCATION '{location / 'entries'}'"
+            f" CLUSTERED BY (key) INTO {self._buckets} BUCKETS LOCATION '{location / 'entries'}'"
         )
 
     def add(self, rows: DataFrame, *keys: str, month: str) -> None:
         """Note the ``month`` of each row under its value in each of the ``keys`` columns."""
         entries = rows.selectExpr(_hashes(keys), f"{month} AS month")
-        entries.distinct().repartition("key").write.insertInto(self._table)
+        entries.distinct().repartition(self._buckets, "key").write.insertInto(self._table)
 
     def entries_of(self, rows: DataFrame, *keys: str) -> DataFrame:
         self._spark.catalog.refreshTable(self._table)
