@@ -40,12 +40,13 @@ _TALLY = "label int, uses long, texts long, contexts long"
 class Smoothing:
     """``max_terms`` and ``max_bigrams`` bound the model; the mass of whatever they leave out is backed off.
 
-    An expression tells the classes apart if one class uses it in ``min_ratio`` times the share of texts, with a
-    G statistic of ``min_evidence``. The default for that is the 0.1% level of significance.
+    An expression tells the classes apart if one class uses it in ``min_ratio`` times the share of texts, and the
+    G statistics over its texts and over its contexts reach their limits: by default the 1% and the 0.01% level.
     """
 
     discount: float = 0.75
-    min_evidence: float = 10.83
+    min_text_evidence: float = 6.63
+    min_context_evidence: float = 15.14
     min_ratio: float = 3.0
     min_texts: int = 20
     max_terms: int = 1 << 16
@@ -156,8 +157,8 @@ def _totals(tallies: DataFrame, telling: str) -> DataFrame:
 def _telling(sizes: list[int], smoothing: Smoothing) -> str:
     """SQL for whether the classes use an expression at rates that chance does not explain.
 
-    The copies of a document are not so many witnesses. So the evidence must also hold when an expression counts
-    only once per word that precedes it, a number that is estimated from the 64 bits of ``contexts``.
+    The copies of a document are not so many witnesses. So an expression is also counted as Kneser and Ney count
+    it, once per word that precedes it. That number is estimated from the 64 bits of ``contexts``.
     """
 
     def evidence(counts: list[str]) -> str:
@@ -165,10 +166,11 @@ def _telling(sizes: list[int], smoothing: Smoothing) -> str:
         return " + ".join(f"if({seen} > 0, 2 * {seen} * ln({seen} / {due}), 0)" for seen, due in zip(counts, expected))
 
     texts = [f"texts_{label}" for label in _CLASSES]
-    witnesses = [f"least(texts_{label}, -64 * ln(1 - bit_count(contexts_{label}) / 64))" for label in _CLASSES]
+    witnesses = [f"least(uses_{label}, -64 * ln(1 - bit_count(contexts_{label}) / 64))" for label in _CLASSES]
     rates = ", ".join(f"{count} / {size}" for count, size in zip(texts, sizes))
     return (
-        f"{evidence(texts)} >= {smoothing.min_evidence} AND {evidence(witnesses)} >= {smoothing.min_evidence} "
+        f"{evidence(texts)} >= {smoothing.min_text_evidence} "
+        f"AND {evidence(witnesses)} >= {smoothing.min_context_evidence} "
         f"AND greatest({rates}) >= {smoothing.min_ratio} * least({rates})"
     )
 
