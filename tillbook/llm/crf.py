@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import pairwise
-
 import numpy as np
 
 from tillbook.llm.arrays import bounds_of, ranges, row_of_each
@@ -23,8 +21,11 @@ def forward_backward(
     running = np.searchsorted(-lengths[longest_first], -np.arange(lengths.max(initial=0)))
     edges = bounds_of(running)
     layout = bounds[longest_first[ranges(np.zeros_like(running), running)]] + row_of_each(edges)
-    steps = [slice(*step) for step in pairwise(edges.tolist())]
-    moves = [(slice(before.start, before.start + step.stop - step.start), step) for before, step in pairwise(steps)]
+
+    def move(number: int) -> tuple[slice, slice]:
+        """The items before those of a step, and those of the step."""
+        before, start, end = edges[number - 1 : number + 2].tolist()
+        return slice(before, before + end - start), slice(start, end)
 
     likelihood = emissions.take(layout, axis=0)
     likelihood = np.exp(likelihood - np.ascontiguousarray(likelihood.T).max(axis=0)[:, None])
@@ -32,14 +33,14 @@ def forward_backward(
     add_up = np.ones_like(carry[:, :1])
 
     forward = likelihood / (likelihood @ add_up)
-    for before, step in moves:
+    for before, step in map(move, range(1, len(running))):
         reached = (forward[before] @ carry) * likelihood[step]
         scale = reached @ add_up
         forward[step] = reached / scale
         likelihood[step] /= scale
 
     backward, expected = np.ones_like(forward), np.zeros(carry.shape)
-    for before, step in reversed(moves):
+    for before, step in map(move, reversed(range(1, len(running)))):
         ahead = likelihood[step] * backward[step]
         backward[before] = ahead @ carry.T
         expected += forward[before].T @ ahead
