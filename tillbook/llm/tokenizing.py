@@ -72,6 +72,10 @@ class WordwiseEncoder(ABC):
             return ids, bounds
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
+    def __getstate__(self) -> dict:
+        """An encoder travels without what it remembers."""
+        return {name: value for name, value in vars(self).items() if name != "_memory"}
+
     @cached_property
     def _memory(self) -> tuple[np.ndarray, np.ndarray]:
         """Per slot, the hash of the word that last used it, and that word's ids plus 1, padded with zeros."""
