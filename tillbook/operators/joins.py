@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.sizing import size_in_bytes
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import materialize, materialize_in_buckets
 
 # A key is hot if its rows would fill a task. One row in the first number always is, one in fewer than the second
 # never, so there are no more hot keys than that.
@@ -22,7 +22,12 @@ _MOST_FILTER_WORDS = 1 << 21
 # Hot keys are looked for in about this much of a table, which bounds what the sketch has to merge.
 _BYTES_TO_INSPECT = 256 << 20
 
+# Wide rows are stored in runs of neighbours, a few runs to a bucket, so that a task can sort a bucket in memory.
+_ROWS_PER_RUN = 1 << 16
+_RUNS_PER_BUCKET = 4
+
 _SALT = "join_salt"
+_ADDRESS = ("stored_run", "stored_place")
 
 
 @dataclass(frozen=True)
@@ -80,6 +85,28 @@ def lookup(
     return rows.drop(_SALT) if salts else rows
 
 
+def widen(rows: DataFrame, *lookups: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Give wide ``rows`` the columns that each of ``lookups`` adds, without shuffling the rows or parting neighbours.
+
+    A lookup takes the rows and returns each at most once, with further columns. The rows are stored in buckets, each
+    with an address. Only that and the columns that a lookup reads travel to its tables, and only the new columns
+    travel back to the bucket.
+    """
+    if not lookups:
+        return rows
+    spark, (run, place) = rows.sparkSession, _ADDRESS
+    addressed = rows.selectExpr("*", f"monotonically_increasing_id() AS {place}").selectExpr(
+        *rows.columns, f"{place} div {_ROWS_PER_RUN} AS {run}", f"int({place} % {_ROWS_PER_RUN}) AS {place}"
+    )
+    needed = max(rows.count() // (_ROWS_PER_RUN * _RUNS_PER_BUCKET), 2 * spark.sparkContext.defaultParallelism)
+    buckets = min(needed, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    stored = materialize_in_buckets(addressed, "wide-rows", run, buckets)
+    found = stored.select(*_ADDRESS)
+    for look_up in lookups:
+        found = found.join(look_up(stored).drop(*rows.columns).hint("merge"), list(_ADDRESS), "left")
+    return stored.join(found.hint("merge"), list(_ADDRESS)).drop(*_ADDRESS)
+
+
 def all_pairs(
     left: DataFrame, right: DataFrame, *, on: Sequence[str], keys_from: tuple[DataFrame, DataFrame] | None = None
 ) -> DataFrame:

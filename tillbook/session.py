@@ -8,9 +8,11 @@ from pyspark.sql import SparkSession
 
 # These only affect speed; no result depends on them.
 SQL_DEFAULTS = {
-    # Writing one pass to several destinations then needs no sort by destination.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Writing one pass to several destinations, months or buckets then needs no sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A table that is bucketed by one of a join's keys then stays where it is.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
 }
 
 

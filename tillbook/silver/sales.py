@@ -19,7 +19,7 @@ from tillbook.functions.calendar import ORDER_MONTH, is_sunday, utc_hour
 from tillbook.functions.keys import surrogate_key
 from tillbook.functions.rules import Rules, apart, broken_rules, carried, first_match
 from tillbook.operators.frames import derive, summarize
-from tillbook.operators.joins import Conditional, fits_broadcast, lookup
+from tillbook.operators.joins import Conditional, fits_broadcast, lookup, widen
 from tillbook.operators.sizing import stage_breaker
 from tillbook.silver.customers import dim_customer
 from tillbook.silver.lines import AGREEMENTS, TRACE, collapsed_lines, deduplicated, disputed_keys
@@ -108,8 +108,8 @@ def _tills_by_id(terminals: DataFrame) -> DataFrame:
 
 
 def _with_master_data(lines: DataFrame, dimensions: Dimensions, disputed: Sequence[DataFrame]) -> DataFrame:
-    """The tables that grow with trade have five different keys. If more than one of them needs a shuffle, all are
-    joined to the lines' ids alone, and the wide rows move once, to meet the result."""
+    """The tables that grow with trade have five different keys. Those too large for a broadcast meet the lines' ids
+    alone, so the wide rows never move."""
     stores = dimensions.stores.selectExpr("store_id", "struct(store_sk, source_system) AS store")
     products = dimensions.products.selectExpr("product_id", "struct(default_brand, category, subcategory) AS product")
     prices = dimensions.prices.selectExpr(
@@ -126,15 +126,17 @@ def _with_master_data(lines: DataFrame, dimensions: Dimensions, disputed: Sequen
     growing = {("product_id",): [products, price_in_force], ("customer_id",): [customers]}
     for rule, keys in zip(AGREEMENTS, disputed):
         growing[tuple(rule.key)] = [keys.selectExpr(*rule.key, f"true AS in_disputed_{rule.name}")]
-    shuffles = sum(not all(map(fits_broadcast, tables)) for tables in growing.values())
 
     attach = partial(lookup, spread_by=["record_hash"], keys_from=lines)
-    ids = ["order_date", *dict.fromkeys(column for key in growing for column in key)]
-    rows = lines.select("record_hash", *ids) if shuffles > 1 else lines
-    for key, tables in growing.items():
-        rows = attach(rows, *tables, on=key)
-    if shuffles > 1:
-        rows = lines.join(rows.drop(*ids), "record_hash")
+
+    def meet(key: tuple[str, ...], rows: DataFrame) -> DataFrame:
+        return attach(rows, *growing[key], on=key)
+
+    large = [key for key, tables in growing.items() if not all(map(fits_broadcast, tables))]
+    rows = widen(lines, *(partial(meet, key) for key in large))
+    for key in growing:
+        if key not in large:
+            rows = meet(key, rows)
     rows = attach(rows, _tills_by_id(dimensions.terminals), on=["pos_terminal_id"])
     return attach(rows, stores, on=["store_id"])
 
