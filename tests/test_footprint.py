@@ -2,8 +2,26 @@
 
 import re
 
+import pytest
+from pyspark.sql import DataFrameWriter
+
 from tests.comparison import AS_IF_LARGE, bag, settings
 from tillbook.operators import joins
+from tillbook.operators.copies import collapse_rare_repeats
+from tillbook.sources.scratch import materialize
+
+
+@pytest.fixture
+def shuffled(monkeypatch, capsys):
+    """The column lists of the shuffles in the plans of all Parquet writes since the last call."""
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, path):
+        writer._df.explain("formatted")
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    return lambda: re.findall(r"\) Exchange\n(Input.*)", capsys.readouterr().out)
 
 
 def test_widening_equals_left_joins_and_leaves_wide_rows_in_place(spark, monkeypatch, capsys):
@@ -19,3 +37,11 @@ def test_widening_equals_left_joins_and_leaves_wide_rows_in_place(spark, monkeyp
         assert bag(widened) == bag(expected.select(*rows.columns, "negated", "spelled"))
     exchanges = re.findall(r"\) Exchange\n(Input.*)", capsys.readouterr().out)
     assert exchanges and not any("bulk" in columns for columns in exchanges)
+
+
+def test_repeats_are_found_without_shuffling_the_keys(spark, shuffled):
+    rows = materialize(spark.range(100).selectExpr("md5(string(id % 98)) AS digest", "id % 2 AS value", "id"), "test")
+    collapsed = collapse_rare_repeats(rows, "digest", "value", ["id"])
+    exchanges = shuffled()
+    assert exchanges and not any("digest" in columns for columns in exchanges)
+    assert bag(collapsed.select("id", "source_row_count")) == bag((kept, 1 + (kept < 2)) for kept in range(98))
