@@ -8,7 +8,10 @@ from pyspark.sql import DataFrameWriter
 from tests.comparison import AS_IF_LARGE, bag, settings
 from tillbook.operators import joins
 from tillbook.operators.copies import collapse_rare_repeats
+from tillbook.operators.sizing import size_in_bytes
+from tillbook.sources.locations import Location
 from tillbook.sources.scratch import materialize
+from tillbook.sources.tables import Table
 
 
 @pytest.fixture
@@ -45,3 +48,12 @@ def test_repeats_are_found_without_shuffling_the_keys(spark, shuffled):
     exchanges = shuffled()
     assert exchanges and not any("digest" in columns for columns in exchanges)
     assert bag(collapsed.select("id", "source_row_count")) == bag((kept, 1 + (kept < 2)) for kept in range(98))
+
+
+def test_a_stored_digest_takes_little_more_than_its_bits(spark, tmp_path):
+    rows = spark.range(20_000).selectExpr("id", "sha2(string(id), 256) AS digest")
+    table = Table(Location(spark, tmp_path))
+    table.write(rows)
+    for stored in (table.read(), materialize(rows, "test")):
+        assert size_in_bytes(stored) < 40 * 20_000
+        assert bag(stored) == bag(rows)

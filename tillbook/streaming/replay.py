@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from tillbook.operators.frames import derive, with_overall
 from tillbook.sources.locations import Location
+from tillbook.sources.parquet import compact_writer
 from tillbook.streaming.runner import stream_parquet
 
 
@@ -22,7 +23,7 @@ def replay(rows: DataFrame, inbox: Location, deliveries: int, consume: Callable[
         delivery=" + ".join(f"int(ingestion_date > last_days[{part}])" for part in range(deliveries)),
     )
     draft = inbox.parent.new_draft()
-    cut.drop("last_days").write.partitionBy("delivery").parquet(draft.uri)
+    compact_writer(cut.drop("last_days")).partitionBy("delivery").parquet(draft.uri)
     stream = stream_parquet(inbox, rows.schema)
     parts = draft.partitions("delivery")
     for number in sorted(parts, key=int):
