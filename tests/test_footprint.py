@@ -5,13 +5,17 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from tests import shop
 from tests.comparison import AS_IF_LARGE, bag, settings
 from tillbook.operators import joins
 from tillbook.operators.copies import collapse_rare_repeats
 from tillbook.operators.sizing import size_in_bytes
+from tillbook.sources.key_index import KeyIndex
+from tillbook.sources.layouts import TRANSACTIONS
 from tillbook.sources.locations import Location
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Table
+from tillbook.streaming import line_status
 
 
 @pytest.fixture
@@ -57,3 +61,17 @@ def test_a_stored_digest_takes_little_more_than_its_bits(spark, tmp_path):
     for stored in (table.read(), materialize(rows, "test")):
         assert size_in_bytes(stored) < 40 * 20_000
         assert bag(stored) == bag(rows)
+
+
+def test_an_upsert_merges_only_the_hashes_that_repeat(spark, tmp_path, monkeypatch):
+    fold, merged = line_status._fold, []
+    table, homes = Table(Location(spark, tmp_path / "status")), KeyIndex(Location(spark, tmp_path / "index"))
+    first, second = (
+        TRANSACTIONS.typed(shop.frame(spark, TRANSACTIONS, map(shop.line, names))) for names in ("abcdd", "aefg")
+    )
+    table.declare(fold(line_status._as_status(first)).schema)
+    monkeypatch.setattr(line_status, "_fold", lambda rows: merged.append(rows.count()) or fold(rows))
+    for delivery, lines in enumerate((first, second)):
+        line_status.upsert_delivery(table, homes, lines, delivery)
+    assert merged == [2, 2]
+    assert bag(table.read().select("line_status", "copies")) == {("RETRIED", 2): 2, ("SINGLE", 1): 5}

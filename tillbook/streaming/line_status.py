@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from tillbook.functions.calendar import year_month
 from tillbook.functions.rules import first_match
+from tillbook.operators.copies import split_repeats
 from tillbook.operators.frames import derive, stack, summarize
 from tillbook.silver.lines import PAYLOAD
 from tillbook.sources.key_index import KeyIndex
@@ -29,8 +30,9 @@ def _as_status(lines: DataFrame) -> DataFrame:
         "1L AS copies",
         "ingestion_date AS first_ingestion_date",
         "ingestion_date AS last_ingestion_date",
-        f"{PAYLOAD} AS payload_hash",
         *_DETAILS,
+        f"{PAYLOAD} AS payload_hash",
+        "'SINGLE' AS line_status",
     )
 
 
@@ -55,16 +57,17 @@ def _fold(statuses: DataFrame) -> DataFrame:
 def upsert_delivery(table: Table, homes: KeyIndex, lines: DataFrame, delivery: int) -> None:
     """Merge accepted lines into the table. The delivery's number is committed with them, so a replay is skipped.
 
-    ``homes`` knows the month of every stored hash, so no other month is read.
+    ``homes`` knows the month of every stored hash, so no other month is read. Only the rows of a hash that comes more
+    than once are shuffled; the others are written as they lie.
     """
     if table.tag("delivery", -1) >= delivery:
         return
-    arrived = materialize(_fold(_as_status(lines)), "arrived-lines")
+    arrived = materialize(_as_status(lines), "arrived-lines")
     homes.add(arrived, "record_hash", month=_HOME)
     months = homes.months_of(arrived, "record_hash")
-    known, untouched = (table.read(months).join(arrived, "record_hash", how) for how in ("left_semi", "left_anti"))
-    merged = stack([_fold(stack([known, arrived])), untouched])
-    table.write(merged, partition_by=_HOME, replacing=months, tags={"delivery": delivery})
+    repeats, single = split_repeats(stack([table.read(months), arrived]), "record_hash")
+    merged = stack([_fold(repeats), single])
+    table.write(merged, partition_by=_HOME, gather=False, replacing=months, tags={"delivery": delivery})
 
 
 def line_status_table(warehouse: Warehouse) -> Table:
