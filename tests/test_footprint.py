@@ -7,9 +7,11 @@ from pyspark.sql import DataFrameWriter
 
 from tests import shop
 from tests.comparison import AS_IF_LARGE, bag, settings
+from tillbook import Sources, Warehouse
 from tillbook.operators import joins
 from tillbook.operators.copies import collapse_rare_repeats
 from tillbook.operators.sizing import size_in_bytes
+from tillbook.silver import sales
 from tillbook.sources.key_index import KeyIndex
 from tillbook.sources.layouts import TRANSACTIONS
 from tillbook.sources.locations import Location
@@ -75,3 +77,13 @@ def test_an_upsert_merges_only_the_hashes_that_repeat(spark, tmp_path, monkeypat
         line_status.upsert_delivery(table, homes, lines, delivery)
     assert merged == [2, 2]
     assert bag(table.read().select("line_status", "copies")) == {("RETRIED", 2): 2, ("SINGLE", 1): 5}
+
+
+def test_sales_are_stored_by_month_without_a_shuffle(spark, tmp_path, shuffled):
+    lines = [shop.line("march"), shop.line("may", order_date="2025-05-05")]
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), Sources(shop.write_tables(tmp_path / "raw", lines)))
+    sales.fact_sales.ensure(warehouse)
+    exchanges = shuffled()
+    assert exchanges and not any("net_sales_eur" in columns for columns in exchanges)
+    of_may = sales.fact_sales.table(warehouse).read(["2025-05"])
+    assert bag(of_may.select("record_hash")) == bag([(shop.record_hash("may"),)])

@@ -227,6 +227,7 @@ DESTINATIONS = {
     "voids_review": [*_LINE, "net_revenue_eur", "review_reasons"],
 }
 
+# The lines come from tables stored by month and stay with their neighbours, so they need no gathering.
 fact_sales, sales_review, fact_voids, voids_review = routed_datasets(
-    "silver", classified_lines, partition_by=ORDER_MONTH, **DESTINATIONS
+    "silver", classified_lines, partition_by=ORDER_MONTH, gather=False, **DESTINATIONS
 )

@@ -201,13 +201,15 @@ def routed_datasets(
     *,
     scope: Scope = "load",
     partition_by: str | None = None,
+    gather: bool = True,
     **columns: Sequence[str],
 ) -> list[Dataset]:
     """Declare one table per further keyword, all filled in one pass by the ``destination`` column of ``build``."""
 
     def step(warehouse: Warehouse, tags: Tags) -> None:
         partitions = partition_by if warehouse.partitioned else None
-        write_routed(build(warehouse), warehouse.destinations(layer, columns), partition_by=partitions, tags=tags)
+        destinations = warehouse.destinations(layer, columns)
+        write_routed(build(warehouse), destinations, partition_by=partitions, gather=gather, tags=tags)
 
     return [Dataset(layer, name, step, scope) for name in columns]
 
