@@ -13,11 +13,12 @@ from tillbook.operators.copies import collapse_rare_repeats
 from tillbook.operators.sizing import size_in_bytes
 from tillbook.silver import sales
 from tillbook.sources.key_index import KeyIndex
-from tillbook.sources.layouts import TRANSACTIONS
+from tillbook.sources.layouts import RETURNS, TRANSACTIONS
 from tillbook.sources.locations import Location
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Table
-from tillbook.streaming import line_status
+from tillbook.streaming import line_status, return_matching
+from tillbook.streaming.replay import replay
 
 
 @pytest.fixture
@@ -87,3 +88,20 @@ def test_sales_are_stored_by_month_without_a_shuffle(spark, tmp_path, shuffled):
     assert exchanges and not any("net_sales_eur" in columns for columns in exchanges)
     of_may = sales.fact_sales.table(warehouse).read(["2025-05"])
     assert bag(of_may.select("record_hash")) == bag([(shop.record_hash("may"),)])
+
+
+def test_sales_without_a_return_stay_out_of_the_matching(spark, tmp_path, monkeypatch):
+    paired = []
+
+    def counted_pairs(sold, returned, **options):
+        paired.append(sold.count())
+        return joins.all_pairs(sold, returned, **options)
+
+    monkeypatch.setattr(return_matching, "all_pairs", counted_pairs)
+    lines = shop.frame(spark, TRANSACTIONS, [shop.line(f"sale-{number % 200}") for number in range(210)])
+    returns = shop.frame(spark, RETURNS, [shop.taken_back("back", "sale-7")] * 2)
+    events = materialize(return_matching.as_events(TRANSACTIONS.typed(lines), RETURNS.typed(returns)), "test")
+    warehouse = Warehouse(spark, str(tmp_path))
+    replay(events, warehouse.location / "inbox", 1, lambda stream: return_matching.maintain_matches(warehouse, stream))
+    matches = return_matching.matches_table(warehouse).read().select("return_id", "record_hash")
+    assert bag(matches) == bag([("back", shop.record_hash("sale-7"))]) and sum(paired) < 10

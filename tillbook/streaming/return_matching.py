@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from tillbook.config import Parameters
 from tillbook.operators.frames import derive, distinct_values, stack
-from tillbook.operators.joins import all_pairs
+from tillbook.operators.joins import all_pairs, sift
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Table
 from tillbook.streaming.runner import for_each_delivery
@@ -63,9 +63,14 @@ def _seen_tables(warehouse: Warehouse) -> tuple[Table, Table]:
     return warehouse.table("silver", "matchable_sales"), warehouse.table("silver", "matchable_returns")
 
 
+def _returnable(sales: DataFrame, returns: DataFrame) -> DataFrame:
+    """The distinct sales that may match one of the stored ``returns``. Few come back, so most are never shuffled."""
+    return sift(sales, returns.select(*_PURCHASE))[0].distinct()
+
+
 def match_delivery(warehouse: Warehouse, events: DataFrame, delivery: int) -> None:
     """Note both sides, then match each against the months of the other that the return window can reach."""
-    events = materialize(events.drop("ingestion_date").distinct(), "delivered-events")
+    events = materialize(events.drop("ingestion_date"), "delivered-events")
     days = distinct_values(events, "struct(isnull(return_id), coalesce(order_date, return_date))")
     sale_days = [day for is_sale, day in days if is_sale]
     return_days = [day for is_sale, day in days if not is_sale]
@@ -80,11 +85,11 @@ def match_delivery(warehouse: Warehouse, events: DataFrame, delivery: int) -> No
     after_sales = _months_within(sale_days, range(parameters.return_window_days + 1))
     before_returns = _months_within(return_days, range(-parameters.return_window_days, 1))
     # The first join pairs this delivery's sales with its returns too, so the second leaves those sales out.
-    reachable = seen_sales.read(before_returns)
-    earlier = reachable.join(sales, list(_SALE), "left_anti")
+    reachable, awaiting = seen_sales.read(before_returns), seen_returns.read(after_sales)
+    earlier = _returnable(reachable, returns).join(_returnable(sales, returns), list(_SALE), "left_anti")
     pairs = [
-        all_pairs(sales, seen_returns.read(after_sales), on=_PURCHASE),
-        all_pairs(earlier, returns, on=_PURCHASE, keys_from=(reachable, returns)),
+        all_pairs(_returnable(sales, awaiting), awaiting, on=_PURCHASE, keys_from=(sales, awaiting)),
+        all_pairs(earlier, returns.distinct(), on=_PURCHASE, keys_from=(reachable, returns)),
     ]
     matches = _matches(stack(pairs), parameters)
     add_unseen(matches_table(warehouse), matches, "return_date", after_sales | months_of(return_days))

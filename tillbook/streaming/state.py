@@ -31,4 +31,5 @@ def add_unseen(table: Table, rows: DataFrame, day_column: str, months: Collectio
     Adding the same rows again changes nothing, which makes a replayed delivery harmless.
     """
     unseen = rows.distinct().join(table.read(months).selectExpr("*", "true AS seen"), rows.columns, "left")
-    table.append(unseen.where("isnull(seen)").drop("seen"), partition_by=year_month(day_column))
+    new = unseen.where("isnull(seen)").drop("seen")
+    table.write(new, partition_by=year_month(day_column), gather=False, replacing=())
