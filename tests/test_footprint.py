@@ -12,8 +12,9 @@ from tillbook.operators import joins
 from tillbook.operators.copies import collapse_rare_repeats
 from tillbook.operators.sizing import size_in_bytes
 from tillbook.silver import sales
+from tillbook.silver.prices import judge_prices
 from tillbook.sources.key_index import KeyIndex
-from tillbook.sources.layouts import RETURNS, TRANSACTIONS
+from tillbook.sources.layouts import PRICES, PRODUCTS, RETURNS, TRANSACTIONS
 from tillbook.sources.locations import Location
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Table
@@ -105,3 +106,15 @@ def test_sales_without_a_return_stay_out_of_the_matching(spark, tmp_path, monkey
     replay(events, warehouse.location / "inbox", 1, lambda stream: return_matching.maintain_matches(warehouse, stream))
     matches = return_matching.matches_table(warehouse).read().select("return_id", "record_hash")
     assert bag(matches) == bag([("back", shop.record_hash("sale-7"))]) and sum(paired) < 10
+
+
+def test_price_keys_are_derived_after_the_shuffles(spark, shuffled):
+    rivals = [shop.price("P1", "2025-03-01", effective_price_eur=amount) for amount in ("2.40", "2.50", "2.60")]
+    history = PRICES.typed(shop.frame(spark, PRICES, [shop.price("P1", end="2025-01-31"), *rivals]))
+    products = PRODUCTS.typed(shop.frame(spark, PRODUCTS, [shop.product("P1")]))
+    with settings(spark, AS_IF_LARGE):
+        judged = materialize(judge_prices(history, products), "test")
+    exchanges = shuffled()
+    assert exchanges and not any("price_version_sk" in columns for columns in exchanges)
+    after_the_gap = judged.where("NOT is_trusted").orderBy("price_version_sk").collect()
+    assert [version.has_gap_before for version in after_the_gap] == [True, False, False]

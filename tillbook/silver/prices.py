@@ -6,6 +6,8 @@ That leaves at most one price per product and day, so looking a price up can nev
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from tillbook.bronze import masters
@@ -13,7 +15,7 @@ from tillbook.functions.keys import surrogate_key
 from tillbook.functions.rules import broken_rules
 from tillbook.operators.frames import derive, send_to, summarize
 from tillbook.operators.intervals import spans
-from tillbook.operators.joins import lookup, measured
+from tillbook.operators.joins import lookup
 from tillbook.silver.profiles import dim_product, sold_as
 from tillbook.sources.scratch import materialize
 from tillbook.warehouse import Warehouse, routed_datasets
@@ -31,6 +33,7 @@ _COPIED = {
 }
 _SPAN = ("product_id", "effective_from", "effective_to")
 _VERSION = (*_SPAN, "effective_price_eur", "is_promo_price", *_COPIED)
+_VERSION_KEY = surrogate_key(*_VERSION)
 
 _REVIEW_RULES = {
     "EXACT_DUPLICATE_SCD2_ROW": "exact_duplicate_count > 1",
@@ -42,20 +45,22 @@ _REVIEW_RULES = {
 
 
 def judge_prices(accepted: DataFrame, products: DataFrame) -> DataFrame:
-    """One row per distinct price version, with ``is_trusted`` and its ``review_reasons``."""
+    """One row per distinct price version, with ``is_trusted`` and its ``review_reasons``.
+
+    A version's key takes more room than all its values, so it is derived after the shuffles.
+    """
     rows = derive(accepted, default_brand=sold_as("default_brand"))
-    distinct = summarize(rows, _VERSION, exact_duplicate_count="count(*)")
-    versions = materialize(derive(distinct, price_version_sk=surrogate_key(*_VERSION)), "price-versions")
+    versions = materialize(summarize(rows, _VERSION, exact_duplicate_count="count(*)"), "price-versions")
+    attach = partial(lookup, spread_by=_VERSION, keys_from=versions)
 
+    placed = spans(versions, *_SPAN).selectExpr(*_SPAN, "overlaps", "datediff(effective_from, previous_end) > 1 AS gap")
+    faulty = attach(versions, materialize(placed.where("overlaps OR gap"), "faulty-spans"), on=_SPAN, how="inner")
     # Of several versions with the same dates only the first follows the gap; the others follow that one.
-    faults = spans(versions, *_SPAN, first_version="min(price_version_sk)").selectExpr(
-        *_SPAN, "overlaps", "if(datediff(effective_from, previous_end) > 1, first_version, NULL) AS after_gap"
-    )
-    faults = measured(faults.where("overlaps OR isnotnull(after_gap)"))
+    faults = summarize(faulty, [*_SPAN, "overlaps"], after_gap=f"min(if(gap, {_VERSION_KEY}, NULL))")
     catalogue = products.selectExpr("product_id", f"struct({', '.join(_COPIED)}) AS catalogue")
 
-    judged = lookup(versions, faults, on=_SPAN, spread_by=["price_version_sk"])
-    judged = lookup(judged, catalogue, on=["product_id"], spread_by=["price_version_sk"], keys_from=versions)
+    judged = attach(versions, materialize(faults, "price-faults"), on=_SPAN)
+    judged = derive(attach(judged, catalogue, on=["product_id"]), price_version_sk=_VERSION_KEY)
     agrees = " AND ".join(f"{column} = catalogue.{column}" for column in _COPIED)
     return derive(
         derive(judged, has_gap_before="after_gap <=> price_version_sk"),
