@@ -11,8 +11,8 @@ from tillbook import Sources, Warehouse
 from tillbook.operators import joins
 from tillbook.operators.copies import collapse_rare_repeats
 from tillbook.operators.sizing import size_in_bytes
-from tillbook.silver import sales
-from tillbook.silver.prices import judge_prices
+from tillbook.silver import changes, sales
+from tillbook.silver.prices import dim_price, judge_prices
 from tillbook.sources.key_index import KeyIndex
 from tillbook.sources.layouts import PRICES, PRODUCTS, RETURNS, TRANSACTIONS
 from tillbook.sources.locations import Location
@@ -118,3 +118,15 @@ def test_price_keys_are_derived_after_the_shuffles(spark, shuffled):
     assert exchanges and not any("price_version_sk" in columns for columns in exchanges)
     after_the_gap = judged.where("NOT is_trusted").orderBy("price_version_sk").collect()
     assert [version.has_gap_before for version in after_the_gap] == [True, False, False]
+
+
+def test_dimensions_are_compared_without_the_hash_of_their_key(spark, capsys):
+    key = ("string(id) AS product_id", "DATE '2025-01-01' AS effective_from", "sha2(string(id), 256) AS product_sk")
+    old, new = (
+        materialize(spark.range(3).selectExpr(*key, f"sha2(string({version}), 256) AS price_version_sk"), "test")
+        for version in ("id", "id % 2")
+    )
+    changed = changes._differences(dim_price, old, new)
+    changed.explain("formatted")
+    assert "product_sk" not in capsys.readouterr().out
+    assert changed.collect() == [("silver_dim_price", "2|2025-01-01", "UPDATE", ["price_version_sk"])]
