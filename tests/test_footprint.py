@@ -8,8 +8,10 @@ from pyspark.sql import DataFrameWriter
 from tests import shop
 from tests.comparison import AS_IF_LARGE, bag, settings
 from tillbook import Sources, Warehouse
+from tillbook.audits import keys
 from tillbook.operators import joins
 from tillbook.operators.copies import collapse_rare_repeats
+from tillbook.operators.frames import summarize
 from tillbook.operators.sizing import size_in_bytes
 from tillbook.silver import changes, sales
 from tillbook.silver.prices import dim_price, judge_prices
@@ -130,3 +132,18 @@ def test_dimensions_are_compared_without_the_hash_of_their_key(spark, capsys):
     changed.explain("formatted")
     assert "product_sk" not in capsys.readouterr().out
     assert changed.collect() == [("silver_dim_price", "2|2025-01-01", "UPDATE", ["price_version_sk"])]
+
+
+def test_rows_with_known_ids_are_not_sorted_for_their_first_file(spark, monkeypatch):
+    sorted_rows = []
+
+    def counted_summary(rows, by, **aggregates):
+        if "first_source_file" in aggregates:
+            sorted_rows.append(rows.count())
+        return summarize(rows, by, **aggregates)
+
+    monkeypatch.setattr(keys, "summarize", counted_summary)
+    rows = spark.range(1000).selectExpr("'feed' AS name", "string(id % 100) AS store_id", "string(id) AS source_file")
+    stores = spark.range(1, 200).selectExpr("string(id) AS store_id")
+    assert keys.unknown_ids(rows, {"store_id": stores}, by=["name"]).collect() == [("feed", "store_id", "0", 10, "0")]
+    assert 10 <= sum(sorted_rows) < 100
