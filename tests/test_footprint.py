@@ -64,7 +64,7 @@ def test_a_stored_digest_takes_little_more_than_its_bits(spark, tmp_path):
     rows = spark.range(20_000).selectExpr("id", "sha2(string(id), 256) AS digest")
     table = Table(Location(spark, tmp_path))
     table.write(rows)
-    for stored in (table.read(), materialize(rows, "test")):
+    for stored in (table.read(), materialize(rows, "test", compact=True)):
         assert size_in_bytes(stored) < 40 * 20_000
         assert bag(stored) == bag(rows)
 

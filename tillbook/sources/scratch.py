@@ -28,15 +28,15 @@ def new_scratch_folder(spark: SparkSession, purpose: str) -> Location:
     return scratch_root(spark) / f"{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, compact: bool = False) -> DataFrame:
     """Write ``rows`` to scratch space and read them back.
 
     The result has no lineage, survives the loss of executors, and has a measured size that joins can
-    plan with.
+    plan with. ``compact`` suits bulky rows; it halves that size, and so makes them look like less work.
     """
     spark = rows.sparkSession
     folder = new_scratch_folder(spark, purpose).uri
-    compact_writer(rows).parquet(folder)
+    (compact_writer(rows) if compact else rows.write).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

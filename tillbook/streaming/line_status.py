@@ -62,7 +62,7 @@ def upsert_delivery(table: Table, homes: KeyIndex, lines: DataFrame, delivery: i
     """
     if table.tag("delivery", -1) >= delivery:
         return
-    arrived = materialize(_as_status(lines), "arrived-lines")
+    arrived = materialize(_as_status(lines), "arrived-lines", compact=True)
     homes.add(arrived, "record_hash", month=_HOME)
     months = homes.months_of(arrived, "record_hash")
     repeats, single = split_repeats(stack([table.read(months), arrived]), "record_hash")

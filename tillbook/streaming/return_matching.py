@@ -70,7 +70,7 @@ def _returnable(sales: DataFrame, returns: DataFrame) -> DataFrame:
 
 def match_delivery(warehouse: Warehouse, events: DataFrame, delivery: int) -> None:
     """Note both sides, then match each against the months of the other that the return window can reach."""
-    events = materialize(events.drop("ingestion_date"), "delivered-events")
+    events = materialize(events.drop("ingestion_date"), "delivered-events", compact=True)
     days = distinct_values(events, "struct(isnull(return_id), coalesce(order_date, return_date))")
     sale_days = [day for is_sale, day in days if is_sale]
     return_days = [day for is_sale, day in days if not is_sale]
