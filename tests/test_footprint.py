@@ -10,11 +10,13 @@ from tests import shop
 from tests.comparison import AS_IF_LARGE, bag, settings
 from tillbook import Sources, Warehouse
 from tillbook.audits import keys
+from tillbook.config import Parameters
 from tillbook.gold import daily, figures
 from tillbook.operators import joins
 from tillbook.operators.copies import collapse_rare_repeats
 from tillbook.operators.frames import summarize
 from tillbook.operators.sizing import size_in_bytes
+from tillbook.quality.silver_checks import measure_sales
 from tillbook.silver import changes, sales
 from tillbook.silver.prices import dim_price, judge_prices
 from tillbook.sources.key_index import KeyIndex
@@ -218,3 +220,12 @@ def test_a_table_in_buckets_reads_like_any_other(spark, tmp_path, count):
     assert bag(table.read_as_laid_out()) == bag(rows)
     table.append(spark.range(count, 12))
     assert bag(table.read_as_laid_out()) == bag(spark.range(12))
+
+
+def test_only_repeated_line_keys_are_shuffled_to_check_the_sales(spark, rows_moved):
+    names = """quantity unit_price_eur net_sales_eur unit_price_variance_eur customer_id store_sk terminal_sk
+        product_sk customer_sk price_version_sk""".split()
+    sold = spark.range(500).selectExpr("md5(string(nullif(id % 498, 7))) AS record_hash", *map("1 AS {}".format, names))
+    measured = measure_sales(materialize(sold, "test"), Parameters())
+    assert 0 < rows_moved(measured)["record_hash"] < 50
+    assert measured.first().fact_sales_unique_line_key == 3
