@@ -10,13 +10,14 @@ from tests import shop
 from tests.comparison import AS_IF_LARGE, bag, settings
 from tillbook import Sources, Warehouse
 from tillbook.audits import keys
-from tillbook.config import Parameters
+from tillbook.config import Layers, Parameters
 from tillbook.gold import daily, figures
 from tillbook.operators import joins
 from tillbook.operators.copies import collapse_rare_repeats
 from tillbook.operators.frames import summarize
 from tillbook.operators.sizing import size_in_bytes
 from tillbook.quality.silver_checks import measure_sales
+from tillbook.reporting import view_checks, views
 from tillbook.silver import changes, sales
 from tillbook.silver.prices import dim_price, judge_prices
 from tillbook.sources.key_index import KeyIndex
@@ -229,3 +230,13 @@ def test_only_repeated_line_keys_are_shuffled_to_check_the_sales(spark, rows_mov
     measured = measure_sales(materialize(sold, "test"), Parameters())
     assert 0 < rows_moved(measured)["record_hash"] < 50
     assert measured.first().fact_sales_unique_line_key == 3
+
+
+def test_only_repeated_line_keys_are_shuffled_to_check_the_sales_view(spark, tmp_path, rows_moved):
+    warehouse = Warehouse(spark, str(tmp_path), layers=Layers(reporting="views_with_repeats"))
+    views.create_namespace(warehouse)
+    rows = "SELECT sha2(string(id % 498), 256) AS sales_line_key FROM range(500)"
+    spark.sql(f"CREATE VIEW views_with_repeats.v_fact_sales AS {rows}")
+    measured = view_checks._actual("v_fact_sales", warehouse).select("check_name", "actual_value")
+    assert 0 < rows_moved(measured)["sales_line_key"] < 50
+    assert {("row_count", 500), ("unique_key", 2)} <= set(measured.collect())
