@@ -20,6 +20,7 @@ from tillbook.quality.silver_checks import measure_sales
 from tillbook.reporting import view_checks, views
 from tillbook.silver import changes, sales
 from tillbook.silver.prices import dim_price, judge_prices
+from tillbook.silver.returns import fact_returns, running_totals
 from tillbook.sources.key_index import KeyIndex
 from tillbook.sources.layouts import PRICES, PRODUCTS, RETURNS, STORES, TRANSACTIONS
 from tillbook.sources.locations import Location
@@ -240,3 +241,18 @@ def test_only_repeated_line_keys_are_shuffled_to_check_the_sales_view(spark, tmp
     measured = view_checks._actual("v_fact_sales", warehouse).select("check_name", "actual_value")
     assert 0 < rows_moved(measured)["sales_line_key"] < 50
     assert {("row_count", 500), ("unique_key", 2)} <= set(measured.collect())
+
+
+def test_only_purchases_with_several_returns_are_sorted(spark, tmp_path, monkeypatch):
+    ordered = []
+
+    def counted_totals(rows, **options):
+        ordered.append(rows.count())
+        return running_totals(rows, **options)
+
+    monkeypatch.setattr("tillbook.silver.returns.running_totals", counted_totals)
+    returns = [shop.taken_back(*names) for names in (("r1", "a"), ("r2", "a"), ("r3", "b"), ("r3", "b"))]
+    tables = shop.write_tables(tmp_path / "raw", [*map(shop.line, "ab")], returns)
+    trusted = fact_returns(Warehouse(spark, str(tmp_path / "warehouse"), Sources(tables), partitioned=False))
+    assert bag(trusted.select("return_id", "cumulative_return_quantity")) == bag([("r1", 1), ("r2", 2), ("r3", 1)])
+    assert ordered == [2]

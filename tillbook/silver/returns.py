@@ -13,13 +13,20 @@ from tillbook.functions.amounts import money, per
 from tillbook.functions.calendar import RETURN_MONTH, is_sunday
 from tillbook.functions.keys import surrogate_key
 from tillbook.functions.rules import Rules, apart, broken_rules, carried
-from tillbook.operators.copies import collapse, conflicting_rows, repeated_exactly, surplus_copies
-from tillbook.operators.frames import derive
+from tillbook.operators.copies import (
+    collapse_rare_repeats,
+    conflicting_rows,
+    repeated_exactly,
+    split_repeats,
+    surplus_copies,
+)
+from tillbook.operators.frames import derive, stack
 from tillbook.operators.joins import fits_broadcast, lookup, sift
 from tillbook.operators.ranking import running_totals
 from tillbook.silver.indexes import RETURN_KEYS
 from tillbook.silver.lines import TRACE, deduplicated
 from tillbook.silver.sales import fact_sales
+from tillbook.sources.scratch import materialize
 from tillbook.warehouse import Warehouse, dataset, routed_datasets
 
 ID_REUSED, EXACT_RETRY = "RETURN_ID_REUSED_WITH_DIFFERENT_PAYLOAD", "EXACT_RETURN_RETRY"
@@ -36,7 +43,7 @@ _PREFERENCE = ("ingestion_date", "source_file")
 def collapse_returns(accepted: DataFrame) -> DataFrame:
     """One row per return id, marked ``has_conflict`` if the id was used for different payloads."""
     rows = accepted.select(*feeds.RETURN_EVENTS.typed_columns, "warning_codes", *TRACE)
-    return collapse(rows, "return_id", _PAYLOAD, _PREFERENCE)
+    return collapse_rare_repeats(rows, "return_id", _PAYLOAD, _PREFERENCE)
 
 
 def reused_ids(accepted: DataFrame, collapsed: DataFrame) -> DataFrame:
@@ -126,18 +133,18 @@ def link_to_sales(returns: DataFrame, sales: DataFrame, parameters: Parameters)
 def classify_returns(linked: DataFrame, parameters: Parameters) -> DataFrame:
     """Linked returns with running totals per purchase, final ``review_reasons`` and a ``destination``.
 
-    Only returns that pass the linkage rules use up their purchase.
+    Only returns that pass the linkage rules use up their purchase. Most purchases come back only once, and such a
+    return is its own total, so only the others are sorted.
     """
     sound = "base_review_reasons = ''"
-    totalled = running_totals(
-        linked,
-        within=PURCHASE,
-        order_by=["return_timestamp", "return_id"],
-        units_so_far=f"if({sound}, return_quantity, 0)",
-        refunds_so_far=f"if({sound}, refund_amount_eur, 0)",
-    )
+    used = {
+        name: f"if({sound}, coalesce({amount}, 0), 0)"
+        for name, amount in (("units_so_far", "return_quantity"), ("refunds_so_far", "refund_amount_eur"))
+    }
+    several, lone = split_repeats(materialize(linked, "linked-returns", compact=True), *PURCHASE)
+    totalled = running_totals(several, within=PURCHASE, order_by=["return_timestamp", "return_id"], **used)
     limited = derive(
-        totalled,
+        stack([totalled, derive(lone, **used)]),
         cumulative_return_quantity=f"if({sound}, units_so_far, NULL)",
         cumulative_refund_amount_eur=f"if({sound}, {money('refunds_so_far')}, NULL)",
     )
