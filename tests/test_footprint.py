@@ -12,7 +12,7 @@ from tillbook import Sources, Warehouse
 from tillbook.audits import keys
 from tillbook.config import Layers, Parameters
 from tillbook.gold import daily, figures
-from tillbook.operators import joins
+from tillbook.operators import copies, joins
 from tillbook.operators.copies import collapse_rare_repeats
 from tillbook.operators.frames import summarize
 from tillbook.operators.sizing import size_in_bytes
@@ -256,3 +256,17 @@ def test_only_purchases_with_several_returns_are_sorted(spark, tmp_path, monkeyp
     trusted = fact_returns(Warehouse(spark, str(tmp_path / "warehouse"), Sources(tables), partitioned=False))
     assert bag(trusted.select("return_id", "cumulative_return_quantity")) == bag([("r1", 1), ("r2", 2), ("r3", 1)])
     assert ordered == [2]
+
+
+def test_rows_without_a_copy_are_not_shuffled_to_list_the_retries(spark, monkeypatch, rows_moved):
+    number, moved = copies.numbered, Counter()
+
+    def counted_numbering(rows, name, **order):
+        moved.update(rows_moved(rows))
+        return number(rows, name, **order)
+
+    monkeypatch.setattr(copies, "numbered", counted_numbering)
+    rows = materialize(spark.range(500).selectExpr("id", "id % 498 AS key", "md5(string(id)) AS bulk"), "test")
+    removed = copies.surplus_copies(rows, spark.range(2).toDF("key"), "key", [], "id")
+    assert 0 < moved["bulk"] < 50
+    assert bag(removed.select("id", "retry_rank")) == bag([(498, 2), (499, 2)])

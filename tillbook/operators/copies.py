@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.frames import derive, summarize
-from tillbook.operators.joins import fits_broadcast, lookup, measured, sift
+from tillbook.operators.joins import fits_broadcast, lookup, measured, sift, sifted_lookup
 from tillbook.operators.ranking import numbered
 from tillbook.sources.scratch import materialize
 
@@ -83,6 +83,6 @@ def surplus_copies(rows: DataFrame, kept: DataFrame, key: str, prefer: Sequence[
     ``kept`` holds the key and whatever each dropped row should say about the kept one.
     """
     order = {f"preference_{position}": value for position, value in enumerate(prefer)}
-    copies = derive(lookup(rows, measured(kept), on=[key], spread_by=[row_id], how="inner"), **order)
+    copies = derive(sifted_lookup(rows, measured(kept), on=[key], spread_by=[row_id]), **order)
     ranked = numbered(copies, "retry_rank", within=[key], order_by=[*order, row_id])
     return ranked.where("retry_rank > 1").drop(*order)
