@@ -19,6 +19,7 @@ from tillbook.operators.sizing import size_in_bytes
 from tillbook.quality.silver_checks import measure_sales
 from tillbook.reporting import view_checks, views
 from tillbook.silver import changes, sales
+from tillbook.silver.lines import AGREEMENTS, _route_violations
 from tillbook.silver.prices import dim_price, judge_prices
 from tillbook.silver.returns import fact_returns, running_totals
 from tillbook.sources.key_index import KeyIndex
@@ -270,3 +271,17 @@ def test_rows_without_a_copy_are_not_shuffled_to_list_the_retries(spark, monkeyp
     removed = copies.surplus_copies(rows, spark.range(2).toDF("key"), "key", [], "id")
     assert 0 < moved["bulk"] < 50
     assert bag(removed.select("id", "retry_rank")) == bag([(498, 2), (499, 2)])
+
+
+def test_lines_that_agree_are_not_shuffled_to_report_disputes(spark, tmp_path, rows_moved):
+    torn = [shop.line(store, transaction_id="TORN", basket_id="TORN", store_id=store) for store in ("S1", "S2")]
+    tables = shop.write_tables(tmp_path / "raw", [*torn, *(shop.line(f"sale-{number}") for number in range(300))])
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), Sources(tables), partitioned=False)
+    disputes = _route_violations(warehouse)
+    assert 0 < rows_moved(disputes)["basket_id"] < 50
+    found = disputes.selectExpr("destination", "coalesce(transaction_id, basket_id)", "contexts")
+    assert bag(found) == bag((f"disputed_{rule.name}", "TORN", 2) for rule in AGREEMENTS)
+    for rule in AGREEMENTS[:2]:
+        evidence = rule.evidence(sales.collapsed_lines(warehouse), materialize(disputes, "test"))
+        assert 0 < rows_moved(evidence)["store_id"] < 50
+        assert bag(evidence.select("store_id", "line_count")) == bag([("S1", 1), ("S2", 1)])

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 
 from tillbook.bronze import feeds
 from tillbook.bronze.feed_rules import RETRY_MARK
-from tillbook.operators.copies import collapse_rare_repeats, conflicting_rows
+from tillbook.operators.copies import collapse_rare_repeats, conflicting_rows, split_repeats
 from tillbook.operators.frames import derive, stack, summarize
-from tillbook.operators.joins import lookup, measured
+from tillbook.operators.joins import measured, sifted_lookup
 from tillbook.silver.indexes import LINE_KEYS
 from tillbook.warehouse import Dataset, Warehouse, dataset, routed_datasets
 
@@ -72,7 +72,8 @@ class Agreement:
 
     def evidence(self, lines: DataFrame, violations: DataFrame) -> DataFrame:
         """One row per violating key and context, so that no row grows with the size of the conflict."""
-        disputed = lookup(lines, violations.select(*self.key), on=self.key, spread_by=["record_hash"], how="left_semi")
+        keys = violations.select(*self.key)
+        disputed = sifted_lookup(lines, keys, on=self.key, spread_by=["record_hash"], how="left_semi")
         return summarize(disputed, [*self.key, *self.context], line_count="count(*)", review_reason=f"'{self.reason}'")
 
 
@@ -87,11 +88,14 @@ AGREEMENTS = (
 
 
 def _route_violations(warehouse: Warehouse) -> DataFrame:
-    """A transaction's context includes its basket's, so the lines are reduced to it once for both id rules."""
+    """A transaction's context includes its basket's, so the lines are reduced to it once for both id rules.
+
+    A key that occurs once cannot break a rule, so only the others are judged.
+    """
     lines, of_transactions = deduplicated(collapsed_lines(warehouse)), AGREEMENTS[0]
     contexts = measured(lines.select(*of_transactions.key, *of_transactions.context).distinct())
     return stack(
-        derive(rule.violations(rows), destination=f"'disputed_{rule.name}'")
+        derive(rule.violations(split_repeats(rows, *rule.key)[0]), destination=f"'disputed_{rule.name}'")
         for rule, rows in zip(AGREEMENTS, (contexts, contexts, lines))
     )
 
