@@ -285,3 +285,12 @@ def test_lines_that_agree_are_not_shuffled_to_report_disputes(spark, tmp_path, r
         evidence = rule.evidence(sales.collapsed_lines(warehouse), materialize(disputes, "test"))
         assert 0 < rows_moved(evidence)["store_id"] < 50
         assert bag(evidence.select("store_id", "line_count")) == bag([("S1", 1), ("S2", 1)])
+
+
+def test_rows_without_a_conflict_are_not_shuffled_to_hold_back_the_others(spark, monkeypatch, rows_moved):
+    moved = Counter()
+    monkeypatch.setattr(copies, "materialize", lambda rows, purpose: moved.update(rows_moved(rows)) or rows)
+    rows = materialize(spark.range(500).selectExpr("id", "id % 499 AS key", "md5(string(id)) AS bulk"), "test")
+    held = copies.conflicting_rows(rows, copies.collapse(rows, "key", "bulk"), "key", "bulk", "id")
+    assert 0 < moved["bulk"] < 50
+    assert bag(held.select("id", "source_row_count", "distinct_payload_count")) == bag([(0, 2, 2), (499, 2, 2)])

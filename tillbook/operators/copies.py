@@ -66,7 +66,7 @@ def variants(rows: DataFrame, key: str, content: str) -> DataFrame:
 def conflicting_rows(rows: DataFrame, collapsed: DataFrame, key: str, content: str, row_id: str) -> DataFrame:
     """Every row of the keys in conflict, with ``payload_hash`` and its key's row and payload counts."""
     disputed = measured(collapsed.where("has_conflict").select(key, "source_row_count"))
-    matched = lookup(rows, disputed, on=[key], spread_by=[row_id], how="inner")
+    matched = sifted_lookup(rows, disputed, on=[key], spread_by=[row_id])
     held = materialize(derive(matched, payload_hash=content), "conflicting-rows")
     payloads = summarize(held, [key], distinct_payload_count="count(DISTINCT payload_hash)")
     return lookup(held, payloads, on=[key], spread_by=[row_id], how="inner")
