@@ -294,3 +294,11 @@ def test_rows_without_a_conflict_are_not_shuffled_to_hold_back_the_others(spark,
     held = copies.conflicting_rows(rows, copies.collapse(rows, "key", "bulk"), "key", "bulk", "id")
     assert 0 < moved["bulk"] < 50
     assert bag(held.select("id", "source_row_count", "distinct_payload_count")) == bag([(0, 2, 2), (499, 2, 2)])
+
+
+def test_sound_prices_are_shuffled_only_to_meet_the_catalogue(spark, rows_moved):
+    names = [f"P{number}" for number in range(300)]
+    history = PRICES.typed(shop.frame(spark, PRICES, [*map(shop.price, names), shop.price("P1", "2025-03-01")]))
+    judged = judge_prices(history, PRODUCTS.typed(shop.frame(spark, PRODUCTS, [*map(shop.product, names)])))
+    assert 0 < rows_moved(judged)["effective_price_eur"] < 350
+    assert bag(judged.selectExpr("product_id = 'P1'", "is_trusted")) == {(True, False): 2, (False, True): 299}

@@ -15,7 +15,7 @@ from tillbook.functions.keys import surrogate_key
 from tillbook.functions.rules import broken_rules
 from tillbook.operators.frames import derive, send_to, summarize
 from tillbook.operators.intervals import spans
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import lookup, sifted_lookup
 from tillbook.silver.profiles import dim_product, sold_as
 from tillbook.sources.scratch import materialize
 from tillbook.warehouse import Warehouse, routed_datasets
@@ -47,20 +47,22 @@ _REVIEW_RULES = {
 def judge_prices(accepted: DataFrame, products: DataFrame) -> DataFrame:
     """One row per distinct price version, with ``is_trusted`` and its ``review_reasons``.
 
-    A version's key takes more room than all its values, so it is derived after the shuffles.
+    A version's key takes more room than all its values, so it is derived after the shuffles. Few versions have a gap
+    or an overlap, and only those are shuffled to learn of it.
     """
     rows = derive(accepted, default_brand=sold_as("default_brand"))
     versions = materialize(summarize(rows, _VERSION, exact_duplicate_count="count(*)"), "price-versions")
-    attach = partial(lookup, spread_by=_VERSION, keys_from=versions)
+    versions_with = partial(sifted_lookup, versions, on=_SPAN, spread_by=_VERSION)
 
     placed = spans(versions, *_SPAN).selectExpr(*_SPAN, "overlaps", "datediff(effective_from, previous_end) > 1 AS gap")
-    faulty = attach(versions, materialize(placed.where("overlaps OR gap"), "faulty-spans"), on=_SPAN, how="inner")
+    faulty = versions_with(materialize(placed.where("overlaps OR gap"), "faulty-spans"))
     # Of several versions with the same dates only the first follows the gap; the others follow that one.
     faults = summarize(faulty, [*_SPAN, "overlaps"], after_gap=f"min(if(gap, {_VERSION_KEY}, NULL))")
     catalogue = products.selectExpr("product_id", f"struct({', '.join(_COPIED)}) AS catalogue")
 
-    judged = attach(versions, materialize(faults, "price-faults"), on=_SPAN)
-    judged = derive(attach(judged, catalogue, on=["product_id"]), price_version_sk=_VERSION_KEY)
+    judged = versions_with(materialize(faults, "price-faults"), how="left")
+    judged = lookup(judged, catalogue, on=["product_id"], spread_by=_VERSION, keys_from=versions)
+    judged = derive(judged, price_version_sk=_VERSION_KEY)
     agrees = " AND ".join(f"{column} = catalogue.{column}" for column in _COPIED)
     return derive(
         derive(judged, has_gap_before="after_gap <=> price_version_sk"),
