@@ -302,3 +302,14 @@ def test_sound_prices_are_shuffled_only_to_meet_the_catalogue(spark, rows_moved)
     judged = judge_prices(history, PRODUCTS.typed(shop.frame(spark, PRODUCTS, [*map(shop.product, names)])))
     assert 0 < rows_moved(judged)["effective_price_eur"] < 350
     assert bag(judged.selectExpr("product_id = 'P1'", "is_trusted")) == {(True, False): 2, (False, True): 299}
+
+
+def test_wide_rows_are_not_sorted_to_take_their_new_columns(spark, capsys):
+    rows = spark.range(100).selectExpr("id", "id % 9 AS key", "md5(string(id)) AS bulk")
+    table = spark.range(5).selectExpr("id AS key", "-id AS negated")
+    with settings(spark, AS_IF_LARGE):
+        widened = joins.widen(rows, lambda ids: ids.join(table, "key"))
+        widened.explain("formatted")
+        assert bag(widened) == bag(rows.selectExpr("*", "if(key < 5, -key, NULL)"))
+    sorts = re.findall(r"\) Sort.*\n(Input.*)", capsys.readouterr().out)
+    assert sorts and not any("bulk" in columns for columns in sorts)

@@ -23,7 +23,7 @@ _MOST_FILTER_WORDS = 1 << 21
 # Hot keys are looked for in about this much of a table, which bounds what the sketch has to merge.
 _BYTES_TO_INSPECT = 256 << 20
 
-# Wide rows are stored in runs of neighbours, a few runs to a bucket, so that a task can sort a bucket in memory.
+# Wide rows are stored in runs of neighbours, a few runs to a bucket, so that a bucket's new columns fit in memory.
 _ROWS_PER_RUN = 1 << 16
 _RUNS_PER_BUCKET = 4
 
@@ -121,7 +121,8 @@ def widen(rows: DataFrame, *lookups: Callable[[DataFrame], DataFrame]) -> DataFr
 
     A lookup takes the rows and returns each at most once, with further columns. The rows lie in buckets, each with an
     address; unless they were stored ``addressed``, that takes a copy. Only the address and the columns that a lookup
-    reads travel to its tables, and only the new columns travel back to the bucket.
+    reads travel to its tables, and only the new columns travel back to the bucket. There the rows stream past a hash
+    table of them, so the rows are neither sorted nor spilled.
     """
     plain = rows.drop(*ADDRESS)
     if not lookups:
@@ -129,10 +130,10 @@ def widen(rows: DataFrame, *lookups: Callable[[DataFrame], DataFrame]) -> DataFr
     if rows.columns == plain.columns:
         numbered, buckets = addressed(rows, rows.count())
         rows = materialize_in_buckets(numbered, "wide-rows", buckets)
-    found = rows.select(*ADDRESS)
+    widened = rows
     for look_up in lookups:
-        found = found.join(look_up(rows).drop(*plain.columns).hint("merge"), list(ADDRESS), "left")
-    return rows.join(found.hint("merge"), list(ADDRESS)).drop(*ADDRESS)
+        widened = widened.join(look_up(rows).drop(*plain.columns).hint("shuffle_hash"), list(ADDRESS), "left")
+    return widened.drop(*ADDRESS)
 
 
 def all_pairs(
