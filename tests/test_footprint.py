@@ -313,3 +313,15 @@ def test_wide_rows_are_not_sorted_to_take_their_new_columns(spark, capsys):
         assert bag(widened) == bag(rows.selectExpr("*", "if(key < 5, -key, NULL)"))
     sorts = re.findall(r"\) Sort.*\n(Input.*)", capsys.readouterr().out)
     assert sorts and not any("bulk" in columns for columns in sorts)
+
+
+def test_price_descriptions_are_shuffled_once(spark, shuffled):
+    prices = [shop.price("P1"), shop.price("P1"), shop.price("P2", unit="crate"), shop.price("UNLISTED")]
+    history = PRICES.typed(shop.frame(spark, PRICES, [*prices, *(shop.price(f"X{number}") for number in range(99))]))
+    products = PRODUCTS.typed(shop.frame(spark, PRODUCTS, [shop.product("P1"), shop.product("P2")]))
+    with settings(spark, AS_IF_LARGE):
+        judged = materialize(judge_prices(history, products), "test").where("product_id NOT LIKE 'X%'")
+    assert sum("product_name" in columns and "catalogue" not in columns for columns in shuffled()) == 1
+    assert bag(judged.select("product_id", "exact_duplicate_count", "is_trusted")) == bag(
+        [("P1", 2, True), ("P2", 1, False), ("UNLISTED", 1, False)]
+    )

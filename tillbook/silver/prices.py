@@ -48,20 +48,21 @@ def judge_prices(accepted: DataFrame, products: DataFrame) -> DataFrame:
     """One row per distinct price version, with ``is_trusted`` and its ``review_reasons``.
 
     A version's key takes more room than all its values, so it is derived after the shuffles. Few versions have a gap
-    or an overlap, and only those are shuffled to learn of it.
+    or an overlap, and only those are shuffled to learn of it. The shuffle that takes the rows to a large catalogue
+    also brings their repeats together.
     """
-    rows = derive(accepted, default_brand=sold_as("default_brand"))
-    versions = materialize(summarize(rows, _VERSION, exact_duplicate_count="count(*)"), "price-versions")
+    rows = derive(accepted, default_brand=sold_as("default_brand")).select(*_VERSION)
+    catalogue = products.selectExpr("product_id", f"struct({', '.join(_COPIED)}) AS catalogue")
+    listed = lookup(rows, catalogue, on=["product_id"], spread_by=_VERSION)
+    versions = materialize(summarize(listed, listed.columns, exact_duplicate_count="count(*)"), "price-versions")
     versions_with = partial(sifted_lookup, versions, on=_SPAN, spread_by=_VERSION)
 
     placed = spans(versions, *_SPAN).selectExpr(*_SPAN, "overlaps", "datediff(effective_from, previous_end) > 1 AS gap")
     faulty = versions_with(materialize(placed.where("overlaps OR gap"), "faulty-spans"))
     # Of several versions with the same dates only the first follows the gap; the others follow that one.
     faults = summarize(faulty, [*_SPAN, "overlaps"], after_gap=f"min(if(gap, {_VERSION_KEY}, NULL))")
-    catalogue = products.selectExpr("product_id", f"struct({', '.join(_COPIED)}) AS catalogue")
 
     judged = versions_with(materialize(faults, "price-faults"), how="left")
-    judged = lookup(judged, catalogue, on=["product_id"], spread_by=_VERSION, keys_from=versions)
     judged = derive(judged, price_version_sk=_VERSION_KEY)
     agrees = " AND ".join(f"{column} = catalogue.{column}" for column in _COPIED)
     return derive(
