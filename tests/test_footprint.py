@@ -325,3 +325,12 @@ def test_price_descriptions_are_shuffled_once(spark, shuffled):
     assert bag(judged.select("product_id", "exact_duplicate_count", "is_trusted")) == bag(
         [("P1", 2, True), ("P2", 1, False), ("UNLISTED", 1, False)]
     )
+
+
+def test_lines_under_review_store_no_keys_that_their_table_lacks(spark, tmp_path):
+    tables = shop.write_tables(tmp_path / "raw", [shop.line("sound"), shop.line("odd", brand="Other")])
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), Sources(tables), partitioned=False)
+    for table, expected in ((sales.fact_sales, 1), (sales.sales_review, 0)):
+        files = spark.read.parquet(*table(warehouse).inputFiles())
+        counts = files.selectExpr("count(*)", "count(customer_sk)", "count(product_sk)", "count(price_version_sk)")
+        assert counts.first() == (1, expected, expected, expected)

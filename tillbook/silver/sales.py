@@ -151,6 +151,14 @@ def _with_master_data(lines: DataFrame, dimensions: Dimensions, disputed: Sequen
     return rows
 
 
+# The files of all destinations have the same columns. Review tables do not show these, so their lines leave them null.
+_BULKY_KEYS = {
+    "customer_sk": surrogate_key("customer_id"),
+    "product_sk": surrogate_key("product_id"),
+    "price_version_sk": "lower(hex(price.version_key))",
+}
+
+
 def classify_lines(
     lines: DataFrame, dimensions: Dimensions, disputed: Sequence[DataFrame], parameters: Parameters
 ) -> DataFrame:
@@ -177,7 +185,6 @@ def classify_lines(
         customer_age_group="customer.age_group",
         customer_gender_code="customer.gender_code",
         customer_master_is_member="customer.is_member IS TRUE",
-        price_version_sk="lower(hex(price.version_key))",
         effective_list_price_eur="price.effective_price_eur",
         is_promo_price="price.is_promo_price",
         vat_rate="price.vat_rate",
@@ -193,8 +200,7 @@ def classify_lines(
             },
             "voids_review",
         ),
-        customer_sk=surrogate_key("customer_id"),
-        product_sk=surrogate_key("product_id"),
+        **{name: f"if(review_reasons = '', {key}, NULL)" for name, key in _BULKY_KEYS.items()},
         customer_type=first_match({WALK_IN: "isnull(customer_id)", MEMBER: "membership_active"}, NON_MEMBER),
         order_hour=utc_hour("order_timestamp"),
         arrival_delay_days="datediff(ingestion_date, order_date)",
