@@ -10,6 +10,7 @@ from tests import shop
 from tests.comparison import AS_IF_LARGE, bag, settings
 from tillbook import Sources, Warehouse
 from tillbook.audits import keys
+from tillbook.bronze.feeds import transactions
 from tillbook.config import Layers, Parameters
 from tillbook.gold import daily, figures
 from tillbook.operators import copies, joins
@@ -334,3 +335,17 @@ def test_lines_under_review_store_no_keys_that_their_table_lacks(spark, tmp_path
         files = spark.read.parquet(*table(warehouse).inputFiles())
         counts = files.selectExpr("count(*)", "count(customer_sk)", "count(product_sk)", "count(price_version_sk)")
         assert counts.first() == (1, expected, expected, expected)
+
+
+def test_a_feed_is_judged_in_methods_that_the_jvm_compiles(spark, tmp_path, monkeypatch):
+    limit, write, limits = "spark.sql.codegen.hugeMethodLimit", DataFrameWriter.parquet, []
+
+    def note_and_write(writer, path):
+        limits.append(writer._df.sparkSession.conf.get(limit))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    before, tables = spark.conf.get(limit), shop.write_tables(tmp_path / "raw", [shop.line("a")])
+    accepted = transactions(Warehouse(spark, str(tmp_path / "warehouse"), Sources(tables)))
+    assert bag(accepted.select("record_hash")) == bag([(shop.record_hash("a"),)])
+    assert limits == ["8000"] and spark.conf.get(limit) == before != "8000"

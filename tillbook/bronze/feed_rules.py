@@ -6,6 +6,7 @@ looks wrong; the row goes on, and Silver decides whether to trust it.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -17,7 +18,6 @@ from tillbook.functions.keys import positional_key
 from tillbook.functions.parsing import matches, utc_timestamp
 from tillbook.functions.rules import Rules, apart, broken_rules, first_match, has_entry, missing, unlisted
 from tillbook.operators.frames import derive
-from tillbook.operators.sizing import stage_breaker
 from tillbook.sources.layouts import CODES, RETURNS, TRANSACTIONS, Layout
 
 # How far a sender's own arithmetic may be off before it draws a warning.
@@ -145,19 +145,30 @@ _RECORD_STATUS = first_match(
 )
 
 
+def _as_json(layout: Layout) -> str:
+    return f"to_json({layout.original}, map('ignoreNullFields', 'true'))"
+
+
+def _fingerprint(typed_ids: Iterable[str]) -> str:
+    return positional_key(*typed_ids, "source_file", "raw_record_json")
+
+
 def with_lineage(raw: DataFrame, layout: Layout) -> DataFrame:
     """Add a raw row's values as JSON, and a fingerprint of those and the file that they came in."""
-    described = derive(raw, raw_record_json=f"to_json({layout.original}, map('ignoreNullFields', 'true'))")
-    ids = map(layout.value, _FINGERPRINT_IDS[layout.name])
-    return derive(described, fingerprint=positional_key(*ids, "source_file", "raw_record_json"))
+    described = derive(raw, raw_record_json=_as_json(layout))
+    return derive(described, fingerprint=_fingerprint(map(layout.value, _FINGERPRINT_IDS[layout.name])))
 
 
 def _judge(raw: DataFrame, layout: Layout, event: str, errors: Rules, warnings: str) -> DataFrame:
-    end_stage = stage_breaker(raw)
-    typed = end_stage(layout.typed(with_lineage(raw, layout)))
-    timestamp = {f"{event}_timestamp": utc_timestamp(f"{event}_date", f"{event}_time")}
-    warned = end_stage(derive(typed, **timestamp, warning_codes=warnings))
-    return derive(derive(warned, quarantine_reasons=broken_rules(errors, "ERR:")), record_status=_RECORD_STATUS)
+    """Each projection copies the wide row, so one holds all that reads the text, and one all that reads the values."""
+    timestamp = {f"{event}_timestamp": utc_timestamp(layout.value(f"{event}_date"), layout.value(f"{event}_time"))}
+    judged = derive(
+        layout.typed(raw, raw_record_json=_as_json(layout), **timestamp),
+        fingerprint=_fingerprint(_FINGERPRINT_IDS[layout.name]),
+        warning_codes=warnings,
+        quarantine_reasons=broken_rules(errors, "ERR:"),
+    )
+    return derive(judged, record_status=_RECORD_STATUS)
 
 
 def judge_transactions(raw: DataFrame, parameters: Parameters) -> DataFrame:

@@ -29,6 +29,9 @@ ROW_NUMBER = "delivery_row"
 LINEAGE = ("fingerprint", "source_file", *PROVENANCE, "processed_at")
 _FOR_REPAIR = ("quarantine_reasons", "warning_codes", "raw_record_json", RESCUED, "repair_status")
 
+# A feed's rules fuse into a method that is too long for the JVM to compile. With this they run as many small ones.
+_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 
 def _stamped(raw: DataFrame) -> DataFrame:
     """In a stream this is the time of the micro-batch, which a replay keeps."""
@@ -91,7 +94,7 @@ class Feed:
         """Append whatever has arrived on any channel since the last run."""
         for channel, stream in self._channels(warehouse):
             checkpoint = warehouse.checkpoint("bronze", f"{self.name}-{channel}")
-            for_each_delivery(_stamped(stream), checkpoint, partial(self.append, warehouse, channel))
+            for_each_delivery(_stamped(stream), checkpoint, partial(self.append, warehouse, channel), _SETTINGS)
         for name, columns in self.columns.items():
             table = warehouse.table("bronze", name)
             if table.snapshot():

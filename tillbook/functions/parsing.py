@@ -42,7 +42,7 @@ UPPER_CASE = Kind(f"upper({_VALUE})")
 OPTIONAL = Kind(f"if({_VALUE} = '', NULL, {_VALUE})")
 INT = _guarded_cast(_INTEGER, "INT")
 DATE = _guarded_cast(_DAY, "DATE")
-BOOL = _guarded_cast("(?i:true|false|1|0)", "BOOLEAN")
+BOOL = Kind(f"try_element_at(map('false', false, 'true', true, '0', false, '1', true), lower({_VALUE}))")
 
 
 def utc_timestamp(day: str, time_text: str) -> str:

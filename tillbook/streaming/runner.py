@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -29,6 +29,20 @@ def drain(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     return query
 
 
-def for_each_delivery(stream: DataFrame, checkpoint: str, apply: Callable[[DataFrame, int], None]) -> None:
-    """Hand each new micro-batch and its number to ``apply``. After a crash the last one comes again."""
-    drain(stream.writeStream.foreachBatch(apply), checkpoint)
+def for_each_delivery(
+    stream: DataFrame,
+    checkpoint: str,
+    apply: Callable[[DataFrame, int], None],
+    settings: Mapping[str, str] | None = None,
+) -> None:
+    """Hand each new micro-batch and its number to ``apply``. After a crash the last one comes again.
+
+    A stream works in a copy of the session, so the ``settings`` for its batches reach no other job.
+    """
+
+    def deliver(rows: DataFrame, delivery: int) -> None:
+        for key, value in (settings or {}).items():
+            rows.sparkSession.conf.set(key, value)
+        apply(rows, delivery)
+
+    drain(stream.writeStream.foreachBatch(deliver), checkpoint)
