@@ -10,7 +10,8 @@ from tests import shop
 from tests.comparison import AS_IF_LARGE, bag, settings
 from tillbook import Sources, Warehouse
 from tillbook.audits import keys
-from tillbook.bronze.feeds import transactions
+from tillbook.audits.prices import prices_as_of
+from tillbook.bronze.feeds import ROW_NUMBER, transactions
 from tillbook.config import Layers, Parameters
 from tillbook.gold import daily, figures
 from tillbook.operators import copies, joins
@@ -349,3 +350,28 @@ def test_a_feed_is_judged_in_methods_that_the_jvm_compiles(spark, tmp_path, monk
     accepted = transactions(Warehouse(spark, str(tmp_path / "warehouse"), Sources(tables)))
     assert bag(accepted.select("record_hash")) == bag([(shop.record_hash("a"),)])
     assert limits == ["8000"] and spark.conf.get(limit) == before != "8000"
+
+
+def test_lines_are_shuffled_once_to_find_their_shelf_price(spark, shuffled):
+    def day(number):
+        return f"date_add(DATE '2025-03-01', int({number}))"
+
+    sold = ("'P1' AS product_id", f"{day('id')} AS order_date", "2 AS unit_price_eur", "'OK' AS data_quality_flag")
+    lines = spark.range(9).selectExpr(f"id AS {ROW_NUMBER}", *sold)
+    history = spark.createDataFrame([("P1", 1, 4, 2), ("P1", 3, 3, 5), ("P1", 6, 7, 2)]).selectExpr(
+        "_1 AS product_id", f"{day('_2')} AS effective_from", f"{day('_3')} AS effective_to", "_4 effective_price_eur"
+    )
+    with settings(spark, AS_IF_LARGE):
+        priced = materialize(prices_as_of(lines, history), "test").orderBy(ROW_NUMBER)
+    exchanges = shuffled()
+    assert sum("order_date" in columns for columns in exchanges) == 1
+    assert not any(re.search(r"\[(product_id#\d+, )?(order_date|day)#\d+\]", columns) for columns in exchanges)
+    assert priced.select("matching_intervals", "lookup_status", "as_of_price_eur", "price_matches").collect() == [
+        (0, "BEFORE_HISTORY", None, False),
+        *[(1, "FOUND", 2, True)] * 2,
+        (2, "FOUND", 5, False),
+        (1, "COVERAGE_GAP", None, True),
+        (0, "COVERAGE_GAP", None, False),
+        *[(1, "FOUND", 2, True)] * 2,
+        (0, "COVERAGE_GAP", None, False),
+    ]

@@ -10,7 +10,7 @@ from tillbook.bronze.feeds import ROW_NUMBER
 from tillbook.functions.rules import first_match
 from tillbook.operators.frames import derive, summarize, zero_filled
 from tillbook.operators.intervals import spans, timeline
-from tillbook.operators.joins import lookup, measured
+from tillbook.operators.joins import Conditional, lookup, measured
 
 LONGEST_OFFER_DAYS = 7
 
@@ -52,25 +52,31 @@ def history_faults(prices: DataFrame, catalogue: DataFrame, first_day: date, las
 
 
 def prices_as_of(lines: DataFrame, prices: DataFrame) -> DataFrame:
-    """Each line with the shelf price of its day, resolved once per product and day in a sweep over the calendar."""
-    sold = lines.selectExpr("product_id", "order_date AS day")
-    status = {
-        "NO_HISTORY": "max(opened) OVER (PARTITION BY product_id) = 0",
-        "BEFORE_HISTORY": "isnull(latest)",
-        "COVERAGE_GAP": "latest.effective_to < day",
-    }
-    days = derive(
-        timeline(prices, *_SPAN, "effective_price_eur", probes=sold), lookup_status=first_match(status, "FOUND")
-    )
-    resolved = days.where("is_probe").selectExpr(
+    """Each line with the shelf price of its day.
+
+    A sweep cuts each product's history into periods in which nothing changes, at most one per calendar day. They do
+    not overlap, so a line meets one at most. The first one also takes the lines from before it.
+    """
+    order = "OVER (PARTITION BY product_id ORDER BY day)"
+    status = {"BEFORE_HISTORY": "isnull(latest)", "COVERAGE_GAP": "latest.effective_to < day"}
+    periods = timeline(prices, *_SPAN, "effective_price_eur").selectExpr(
         "product_id",
-        "day AS order_date",
-        "open_count AS matching_intervals",
-        "lookup_status",
-        "if(lookup_status = 'FOUND', latest.effective_price_eur, NULL) AS as_of_price_eur",
+        "day AS period_start",
+        f"lead(day) {order} AS next_period_start",
+        f"isnull(lag(day) {order}) AS is_first_period",
+        f"{first_match(status, 'FOUND')} AS period_status",
+        "open_count",
+        "if(latest.effective_to >= day, latest.effective_price_eur, NULL) AS latest_price",
         "if(open_count = 1, CAST(open_total AS DECIMAL(10, 2)), NULL) AS sole_price",
     )
+    begun = "order_date >= period_start"
+    covers = f"({begun} OR is_first_period) AND (order_date < next_period_start OR isnull(next_period_start))"
+    unpriced = {"NO_HISTORY": "isnull(period_start)", "BEFORE_HISTORY": f"NOT {begun}"}
+    agrees = f"({begun} AND sole_price = unit_price_eur) IS TRUE"
     return derive(
-        lookup(lines, measured(resolved), on=["product_id", "order_date"], spread_by=[ROW_NUMBER]),
-        price_matches="if(contains(data_quality_flag, 'PRICE_'), NULL, sole_price <=> unit_price_eur)",
-    )
+        lookup(lines, Conditional(measured(periods), covers), on=["product_id"], spread_by=[ROW_NUMBER]),
+        matching_intervals=f"if({begun}, open_count, 0)",
+        lookup_status=f"coalesce({first_match(unpriced)}, period_status)",
+        as_of_price_eur=f"if({begun}, latest_price, NULL)",
+        price_matches=f"if(contains(data_quality_flag, 'PRICE_'), NULL, {agrees})",
+    ).drop(*periods.drop("product_id").columns)
