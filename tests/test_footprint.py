@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -10,6 +11,7 @@ from tests import shop
 from tests.comparison import AS_IF_LARGE, bag, settings
 from tillbook import Sources, Warehouse
 from tillbook.audits import keys
+from tillbook.audits.feeds import outside_opening_hours
 from tillbook.audits.prices import prices_as_of
 from tillbook.bronze.feeds import ROW_NUMBER, transactions
 from tillbook.config import Layers, Parameters
@@ -375,3 +377,16 @@ def test_lines_are_shuffled_once_to_find_their_shelf_price(spark, shuffled):
         *[(1, "FOUND", 2, True)] * 2,
         (0, "COVERAGE_GAP", None, False),
     ]
+
+
+def test_lines_of_open_hours_are_not_shuffled_to_meet_their_store(spark, rows_moved):
+    times = ["07:59:59", "08:29:59", "08:30:00", "19:58:59", "19:59:00", "23:00:00", *["12:00:00"] * 500]
+    rows = [(number, "S1", date(2025, 3, 3), time) for number, time in enumerate(times)]
+    lines = materialize(spark.createDataFrame(rows, [ROW_NUMBER, "store_id", "order_date", "order_time"]), "test")
+    stores = shop.frame(spark, STORES, [shop.store("S1", opening_hours='{"monday": "08:30-19:59"}')])
+    found = outside_opening_hours(lines, stores).select("order_time", "violation")
+    assert 0 < rows_moved(found)["order_time"] < 50
+    assert dict(found.collect()) == {
+        **dict.fromkeys(["07:59:59", "08:29:59"], "BEFORE_OPENING"),
+        **dict.fromkeys(["19:59:00", "23:00:00"], "AFTER_CLOSING"),
+    }

@@ -12,8 +12,9 @@ from tillbook.functions.calendar import WEEKDAYS, is_promo_day, is_sunday, promo
 from tillbook.functions.parsing import decimal, matches
 from tillbook.functions.rules import first_match, missing
 from tillbook.operators.frames import as_rows, derive, stack, summarize
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import sifted_lookup
 from tillbook.sources.layouts import RETURNS
+from tillbook.sources.scratch import materialize
 
 # The agreed share of till lines in each class, in percent, and how far a delivery may be from it.
 AGREED_RATES = {"ok": Decimal("97.2"), "warn": Decimal("1.5"), "err": Decimal("0.9"), "info": Decimal("0.4")}
@@ -109,7 +110,10 @@ def unstable_attributes(lines: DataFrame, stores: DataFrame) -> DataFrame:
 
 
 def outside_opening_hours(lines: DataFrame, stores: DataFrame) -> DataFrame:
-    """Accepted lines rung up while their store was shut. Each store's JSON is read once, not once per line."""
+    """Accepted lines rung up while their store was shut. Each store's JSON is read once, not once per line.
+
+    Only the hours in which a store is shut for some minute are looked up, so most lines stay out of any shuffle.
+    """
     weekdays = tuple(name.lower() for name in WEEKDAYS)
     windows = as_rows(
         stores,
@@ -124,13 +128,16 @@ def outside_opening_hours(lines: DataFrame, stores: DataFrame) -> DataFrame:
         "BEFORE_OPENING": "left(order_time, 5) < left(opening_window, 5)",
         "AFTER_CLOSING": "left(order_time, 5) >= right(opening_window, 5)",
     }
-    timed = lookup(
-        derive(lines, weekday=weekday_name("order_date", weekdays)),
-        derive(windows, violation=first_match(whole_day)),
-        on=["store_id", "weekday"],
-        spread_by=[ROW_NUMBER],
-        how="inner",
+    hours = derive(windows, violation=first_match(whole_day)).selectExpr(
+        "*", "explode(transform(sequence(0, 23), hour -> lpad(string(hour), 2, '0'))) AS clock_hour"
     )
+    partly_shut = "clock_hour || ':00' < left(opening_window, 5) OR clock_hour || ':59' >= right(opening_window, 5)"
+    timed = sifted_lookup(
+        derive(lines, weekday=weekday_name("order_date", weekdays), clock_hour="left(order_time, 2)"),
+        materialize(hours.where(f"isnotnull(violation) OR {partly_shut}"), "shut-hours"),
+        on=["store_id", "weekday", "clock_hour"],
+        spread_by=[ROW_NUMBER],
+    ).drop("clock_hour")
     return derive(timed, violation=f"coalesce(violation, {first_match(by_the_clock)})").where("isnotnull(violation)")
 
 
