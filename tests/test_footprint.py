@@ -388,3 +388,34 @@ def test_lines_of_open_hours_are_not_shuffled_to_meet_their_store(spark, rows_mo
         **dict.fromkeys(["07:59:59", "08:29:59"], "BEFORE_OPENING"),
         **dict.fromkeys(["19:59:00", "23:00:00"], "AFTER_CLOSING"),
     }
+
+
+def test_a_run_of_lines_asks_once_for_its_customer_and_price(spark, tmp_path, rows_moved):
+    tables = shop.write_tables(tmp_path / "raw", [shop.line(f"sale-{number}") for number in range(300)])
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), Sources(tables), partitioned=False)
+    classified = sales.classified_lines(warehouse)
+    moved = rows_moved(classified)
+    assert 0 < moved["customer"] < 20 and 0 < moved["price"] < 20 and moved["fingerprint"] == 0
+    assert [line.destination for line in classified.collect()] == ["fact_sales"] * 300
+
+
+def test_shared_tables_give_what_left_joins_give(spark, monkeypatch, rows_moved):
+    def day(number):
+        return f"date_add(DATE '1969-10-01', int({number}))"
+
+    monkeypatch.setattr(joins, "_ROWS_PER_RUN", 150)
+    rows = spark.range(900).selectExpr("nullif(id % 7, 0) AS key", f"{day('nullif(id % 300, 5)')} AS day", "id AS bulk")
+    names = spark.range(5).selectExpr("nullif(id, 0) AS key", "string(id) AS name")
+    periods = spark.range(400).selectExpr(
+        "nullif(id % 6, 0) AS key", f"{day('nullif(id, 9)')} AS since", f"{day('id + id * id % 150 - 3')} AS upto", "id"
+    )
+    widened = joins.widen(rows, joins.Shared(names, ["key"]), joins.Shared(periods, ["key"], ("day", "since", "upto")))
+    assert rows_moved(widened)["bulk"] == 0
+    expected = spark.sql(
+        "SELECT r.*, name, since, upto, p.id FROM {rows} r LEFT JOIN {names} n ON r.key = n.key"
+        " LEFT JOIN {periods} p ON r.key = p.key AND day BETWEEN since AND upto",
+        rows=rows,
+        names=names,
+        periods=periods,
+    )
+    assert bag(widened.select(expected.columns)) == bag(expected)

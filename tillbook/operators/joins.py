@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.frames import derive, summarize
 from tillbook.operators.sizing import size_in_bytes
 from tillbook.sources.parquet import Buckets
 from tillbook.sources.scratch import materialize, materialize_in_buckets
@@ -39,6 +40,22 @@ class Conditional:
     condition: str
 
 
+@dataclass(frozen=True)
+class Shared:
+    """A lookup table whose keys recur among neighbouring rows, as a basket's customer does.
+
+    With ``during``, a row's date (the first name) must lie in the table row's period (the others, both included).
+    """
+
+    table: DataFrame
+    on: Sequence[str]
+    during: tuple[str, str, str] | None = None
+
+    @property
+    def condition(self) -> str:
+        return "{} BETWEEN {} AND {}".format(*self.during) if self.during else "true"
+
+
 def fits_broadcast(table: DataFrame | Conditional) -> bool:
     """Whether the measured size of a stored table is within ``spark.sql.autoBroadcastJoinThreshold``."""
     rows = table.table if isinstance(table, Conditional) else table
@@ -116,13 +133,14 @@ def addressed(rows: DataFrame, row_count: int) -> tuple[DataFrame, Buckets]:
     return numbered, Buckets(run, min(needed, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))))
 
 
-def widen(rows: DataFrame, *lookups: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def widen(rows: DataFrame, *lookups: Callable[[DataFrame], DataFrame] | Shared) -> DataFrame:
     """Give wide ``rows`` the columns that each of ``lookups`` adds, without shuffling the rows or parting neighbours.
 
     A lookup takes the rows and returns each at most once, with further columns. The rows lie in buckets, each with an
     address; unless they were stored ``addressed``, that takes a copy. Only the address and the columns that a lookup
     reads travel to its tables, and only the new columns travel back to the bucket. There the rows stream past a hash
-    table of them, so the rows are neither sorted nor spilled.
+    table of them, so the rows are neither sorted nor spilled. A ``Shared`` table is asked only once for each key of a
+    run, however many of the run's rows have it.
     """
     plain = rows.drop(*ADDRESS)
     if not lookups:
@@ -132,10 +150,41 @@ def widen(rows: DataFrame, *lookups: Callable[[DataFrame], DataFrame]) -> DataFr
         rows = materialize_in_buckets(numbered, "wide-rows", buckets)
     widened = rows
     for look_up in lookups:
-        widened = widened.join(look_up(rows).drop(*plain.columns).hint("shuffle_hash"), list(ADDRESS), "left")
+        if isinstance(look_up, Shared):
+            widened = _join_by_run(widened, rows, look_up)
+        else:
+            widened = widened.join(look_up(rows).drop(*plain.columns).hint("shuffle_hash"), list(ADDRESS), "left")
     return widened.drop(*ADDRESS)
 
 
+def _join_by_run(rows: DataFrame, stored: DataFrame, shared: Shared) -> DataFrame:
+    """Send each run of ``stored`` the table rows that it needs.
+
+    Their key is wrapped in a struct. Spark would otherwise see that they lie by it, and bring the wide rows to them.
+    """
+    key = f"struct({', '.join(shared.on)})"
+    needed = derive(_needed_by_runs(stored, shared), shared_key=key).drop(*shared.on).hint("shuffle_hash")
+    condition = f"shared_key = {key}"
+    if shared.during:
+        condition += f" AND day_block = shiftright(unix_date({shared.during[0]}), 6) AND {shared.condition}"
+    return _join(rows, needed, ADDRESS[:1], condition, "left").drop("shared_key", "day_block")
+
+
+def _needed_by_runs(stored: DataFrame, shared: Shared) -> DataFrame:
+    """Each table row once for every run that has a match for it. A run asks once for a key, so no key is hot."""
+    keys = [ADDRESS[0], *shared.on]
+    if shared.during is None:
+        return stored.select(*keys).distinct().join(shared.table, list(shared.on))
+    # The dates travel as one bit each, in blocks of 64, and only the periods that hold one of them come back.
+    day, start, end = (f"unix_date({name})" for name in shared.during)
+    blocks = derive(stored, day_block=f"shiftright({day}, 6)")
+    asked = summarize(blocks, [*keys, "day_block"], day_bits=f"bit_or(shiftleft(1L, {day} & 63))")
+    first, last = f"greatest({start} - day_block * 64, 0)", f"least({end} - day_block * 64, 63)"
+    in_block = f"day_block BETWEEN shiftright({start}, 6) AND shiftright({end}, 6)"
+    holds_a_day = f"(day_bits & shiftleft(-1L, {first}) & shiftrightunsigned(-1L, 63 - {last})) != 0"
+    return _join(asked, shared.table, shared.on, f"{in_block} AND {holds_a_day}", "inner").drop("day_bits")
+
+
 def all_pairs(
     left: DataFrame, right: DataFrame, *, on: Sequence[str], keys_from: tuple[DataFrame, DataFrame] | None = None
 ) -> DataFrame:

@@ -19,7 +19,7 @@ from tillbook.functions.calendar import ORDER_MONTH, is_sunday, utc_hour
 from tillbook.functions.keys import surrogate_key
 from tillbook.functions.rules import Rules, apart, broken_rules, carried, first_match
 from tillbook.operators.frames import derive, summarize
-from tillbook.operators.joins import Conditional, fits_broadcast, lookup, sifted_lookup, widen
+from tillbook.operators.joins import Conditional, Shared, fits_broadcast, lookup, sifted_lookup, widen
 from tillbook.operators.sizing import stage_breaker
 from tillbook.silver.customers import dim_customer
 from tillbook.silver.lines import AGREEMENTS, TRACE, collapsed_lines, deduplicated, disputed_keys
@@ -121,33 +121,29 @@ def _with_master_data(lines: DataFrame, dimensions: Dimensions, disputed: Sequen
     customers = dimensions.customers.selectExpr(
         "customer_id", "struct(is_member, age_group, gender_code, age_quality_status) AS customer"
     )
-    price_in_force = Conditional(prices, "order_date BETWEEN effective_from AND effective_to")
-
-    rare = {
-        tuple(rule.key): [keys.selectExpr(*rule.key, f"true AS in_disputed_{rule.name}")]
-        for rule, keys in zip(AGREEMENTS, disputed)
-    }
-    tables = {
-        ("product_id",): [products, price_in_force],
-        ("customer_id",): [customers],
-        **rare,
-        ("pos_terminal_id",): [_tills_by_id(dimensions.terminals)],
-        ("store_id",): [stores],
-    }
-
-    attach = partial(lookup, spread_by=["record_hash"], keys_from=lines)
-
-    def meet(key: tuple[str, ...], rows: DataFrame) -> DataFrame:
-        return attach(rows, *tables[key], on=key)
-
-    def meet_ids(key: tuple[str, ...], ids: DataFrame) -> DataFrame:
-        return sifted_lookup(ids, *rare[key], on=key, spread_by=["record_hash"]) if key in rare else meet(key, ids)
-
-    large = [key for key in tables if not all(map(fits_broadcast, tables[key]))]
-    rows = widen(lines, *(partial(meet_ids, key) for key in large))
-    for key in tables:
-        if key not in large:
-            rows = meet(key, rows)
+    masters = [
+        Shared(products, ["product_id"]),
+        Shared(prices, ["product_id"], during=("order_date", "effective_from", "effective_to")),
+        Shared(customers, ["customer_id"]),
+        Shared(_tills_by_id(dimensions.terminals), ["pos_terminal_id"]),
+        Shared(stores, ["store_id"]),
+    ]
+    small, large = [], []
+    for master in masters:
+        if fits_broadcast(master.table):
+            small.append((Conditional(master.table, master.condition), master.on))
+        else:
+            large.append(master)
+    for rule, keys in zip(AGREEMENTS, disputed):
+        marks = keys.selectExpr(*rule.key, f"true AS in_disputed_{rule.name}")
+        if fits_broadcast(marks):
+            small.append((marks, rule.key))
+        else:
+            large.append(partial(sifted_lookup, table=marks, on=rule.key, spread_by=["record_hash"]))
+
+    rows = widen(lines, *large)
+    for table, key in small:
+        rows = lookup(rows, table, on=key, spread_by=["record_hash"], keys_from=lines)
     return rows
 
 
