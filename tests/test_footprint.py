@@ -419,3 +419,10 @@ def test_shared_tables_give_what_left_joins_give(spark, monkeypatch, rows_moved)
         periods=periods,
     )
     assert bag(widened.select(expected.columns)) == bag(expected)
+
+
+def test_a_recurring_key_is_stored_once_per_file(spark, tmp_path):
+    keys = "sha2(string(if(id % 2 = 0, id % 10, pmod(xxhash64(id), 40000))), 256) AS customer_sk"
+    table = Table(Location(spark, tmp_path))
+    table.write(spark.range(0, 400_000, numPartitions=1).selectExpr(keys))
+    assert size_in_bytes(table.read()) < 40 * 40_000 + 2 * 400_000

@@ -15,8 +15,14 @@ from tillbook.functions.rules import literal
 from tillbook.sources.locations import Location
 
 # Most of a stored line is hex digests. Snappy cannot shrink those, while Zstandard's fastest level halves them.
-# Version 2 pages keep row numbers and timestamps as differences.
-_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1", "parquet.writer.version": "v2"}
+# Version 2 pages keep row numbers and timestamps as differences. A dictionary of the default size is full after
+# 15,000 digests, and from there on a fact would spell out its dimension keys on every row.
+_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.writer.version": "v2",
+    "parquet.dictionary.page.size": str(4 << 20),
+}
 
 
 class Buckets(NamedTuple):
