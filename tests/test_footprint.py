@@ -20,6 +20,7 @@ from tillbook.operators import copies, joins
 from tillbook.operators.copies import collapse_rare_repeats
 from tillbook.operators.frames import summarize
 from tillbook.operators.sizing import size_in_bytes
+from tillbook.quality.checks import measure_surplus
 from tillbook.quality.silver_checks import measure_sales
 from tillbook.reporting import view_checks, views
 from tillbook.silver import changes, sales
@@ -426,3 +427,10 @@ def test_a_recurring_key_is_stored_once_per_file(spark, tmp_path):
     table = Table(Location(spark, tmp_path))
     table.write(spark.range(0, 400_000, numPartitions=1).selectExpr(keys))
     assert size_in_bytes(table.read()) < 40 * 40_000 + 2 * 400_000
+
+
+def test_only_repeated_keys_are_shuffled_to_check_a_grain_of_several_columns(spark, rows_moved):
+    cells = spark.range(500).selectExpr("string(nullif(id % 497, 1)) AS store_id", "id = 499 AS is_promo_period")
+    measured = measure_surplus(materialize(cells, "test"), "surplus", "store_id", "is_promo_period")
+    assert 0 < rows_moved(measured)["count"] < 50
+    assert measured.collect() == [(2,)]
