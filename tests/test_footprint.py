@@ -22,7 +22,7 @@ from tillbook.operators.frames import summarize
 from tillbook.operators.sizing import size_in_bytes
 from tillbook.quality.checks import measure_surplus
 from tillbook.quality.silver_checks import measure_sales
-from tillbook.reporting import view_checks, views
+from tillbook.reporting import evaluation, view_checks, views
 from tillbook.silver import changes, sales
 from tillbook.silver.lines import AGREEMENTS, _route_violations
 from tillbook.silver.prices import dim_price, judge_prices
@@ -434,3 +434,13 @@ def test_only_repeated_keys_are_shuffled_to_check_a_grain_of_several_columns(spa
     measured = measure_surplus(materialize(cells, "test"), "surplus", "store_id", "is_promo_period")
     assert 0 < rows_moved(measured)["count"] < 50
     assert measured.collect() == [(2,)]
+
+
+def test_amounts_are_not_shuffled_by_basket_to_count_the_baskets(spark, tmp_path, shuffled):
+    tables = shop.write_tables(tmp_path / "raw", [*map(shop.line, "ab")])
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), Sources(tables), partitioned=False)
+    report = evaluation.evaluate(warehouse, ["revenue_eur", "baskets"], by=["order_hour"], totals=["order_hour"])
+    shuffled()
+    assert bag(materialize(report, "test")) == bag([("10", 18, 2), ("(all)", 18, 2)])
+    by_basket = [columns for columns in shuffled() if "basket_id" in columns]
+    assert by_basket and not any("sum#" in columns for columns in by_basket)

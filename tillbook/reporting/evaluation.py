@@ -134,20 +134,30 @@ def _validate(selection: _Selection) -> None:
 def _aggregate(
     warehouse: Warehouse, fact: star.Fact, measures: Mapping[str, Total | Baskets], selection: _Selection
 ) -> DataFrame:
-    """The fact's measures at every level. Totals are rolled up from the finest groups, not from the rows."""
+    """The fact's measures at every level. Totals are rolled up from the finest groups, not from the rows.
+
+    Amounts are summed straight into their groups, so only ids are shuffled to count the baskets.
+    """
     selection = selection.only(fact.knows)
-    counts_baskets = [name for name, measure in measures.items() if isinstance(measure, Baskets)]
+    baskets = {name: measure for name, measure in measures.items() if isinstance(measure, Baskets)}
+    amounts = {name: measure for name, measure in measures.items() if name not in baskets}
     sums = {name: money(f"sum({name})") if name.endswith("_eur") else f"sum({name})" for name in measures}
-    per_basket = {**sums, **{name: f"max({name})" for name in counts_baskets}}
-    rows = _sliced(warehouse, fact, measures, selection, per_basket)
-
-    totals = selection.totals
-    if counts_baskets:
-        # A basket spans categories and hours, so totals over those must see the basket itself.
-        within_basket = [name for name in totals if name not in star.PER_BASKET]
-        rows = summarize_with_totals(rows, [*selection.by, "basket_id"], within_basket, **per_basket)
-        totals = [name for name in totals if name in star.PER_BASKET]
-    groups = summarize(rows, selection.by, **sums)
+    # A basket spans categories and hours, so totals over those must see the basket itself.
+    within_basket = [name for name in selection.totals if baskets and name not in star.PER_BASKET]
+    totals = [name for name in selection.totals if name not in within_basket]
+
+    parts = []
+    if amounts:
+        added = {name: sums[name] for name in amounts}
+        rows = _sliced(warehouse, fact, amounts, selection, added)
+        if within_basket:
+            rows = summarize_with_totals(summarize(rows, selection.by, **added), selection.by, within_basket, **added)
+        parts.append(rows)
+    if baskets:
+        seen = {name: f"max({name})" for name in baskets}
+        rows = _sliced(warehouse, fact, baskets, selection, seen)
+        parts.append(summarize_with_totals(rows, [*selection.by, "basket_id"], within_basket, **seen))
+    groups = summarize(stack(parts), selection.by, **sums)
     return summarize_with_totals(groups, selection.by, totals, **sums) if totals else groups
 
 
