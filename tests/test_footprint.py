@@ -22,7 +22,7 @@ from tillbook.operators.frames import summarize
 from tillbook.operators.sizing import size_in_bytes
 from tillbook.quality.checks import measure_surplus
 from tillbook.quality.silver_checks import measure_sales
-from tillbook.reporting import evaluation, view_checks, views
+from tillbook.reporting import evaluation, headlines, view_checks, views
 from tillbook.silver import changes, sales
 from tillbook.silver.lines import AGREEMENTS, _route_violations
 from tillbook.silver.prices import dim_price, judge_prices
@@ -444,3 +444,14 @@ def test_amounts_are_not_shuffled_by_basket_to_count_the_baskets(spark, tmp_path
     assert bag(materialize(report, "test")) == bag([("10", 18, 2), ("(all)", 18, 2)])
     by_basket = [columns for columns in shuffled() if "basket_id" in columns]
     assert by_basket and not any("sum#" in columns for columns in by_basket)
+
+
+def test_headline_amounts_are_not_shuffled_by_basket(spark, tmp_path, shuffled):
+    tables = shop.write_tables(tmp_path / "raw", [*map(shop.line, "ab")], [shop.taken_back("back", "a")])
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), Sources(tables), partitioned=False)
+    fact_returns.ensure(warehouse)
+    shuffled()
+    kpis = headlines.executive_kpis(warehouse).select("basket_count", "net_sales_eur", "average_basket_value_eur")
+    by_basket = [columns for columns in shuffled() if "basket_id" in columns]
+    assert by_basket and not any("sum#" in columns for columns in by_basket)
+    assert kpis.collect() == [(2, 18, 9)]

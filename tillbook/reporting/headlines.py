@@ -24,36 +24,29 @@ def dim_date(warehouse: Warehouse) -> DataFrame:
 
 @dataset("gold")
 def executive_kpis(warehouse: Warehouse) -> DataFrame:
-    """Lines are reduced to baskets first; a trusted basket is one transaction of at most one customer."""
+    """Only ids are shuffled, to count baskets; a trusted basket is one transaction of at most one customer."""
     sales, returns = warehouse.together(fact_sales, fact_returns)
-    baskets = summarize(
-        sales,
-        ["basket_id", "order_date", "customer_id", "customer_type", "is_self_checkout"],
-        lines="count(*)",
-        units="sum(quantity)",
-        gross=total("pre_discount_sales_eur"),
-        discount=total("discount_amount_eur"),
-        net=total("net_sales_eur"),
-        promoted=total("net_sales_eur", "is_promo_period"),
-    )
-    sold = summarize(
-        baskets,
+    visits = summarize(
+        summarize(sales, ["basket_id", "customer_id", "is_self_checkout"], lines="count(*)"),
         sales_line_count="coalesce(sum(lines), 0)",
         transaction_count="count(*)",
         basket_count="count(*)",
         identified_customer_count="count(DISTINCT customer_id)",
-        units_sold="sum(units)",
-        gross_sales_eur=total("gross"),
-        discount_amount_eur=total("discount"),
-        net_sales_eur=total("net"),
-        **{f"{kind}_sales_eur": total("net", condition) for kind, condition in CUSTOMER_TYPES.items()},
-        registered_customer_sales_eur=total("net", "isnotnull(customer_id)"),
-        promotion_sales_eur=total("promoted"),
-        self_checkout_sales_eur=total("net", "is_self_checkout"),
-        average_basket_value_eur=per("sum(net)", "count(*)"),
+    )
+    sold = summarize(
+        sales,
+        units_sold="sum(quantity)",
+        gross_sales_eur=total("pre_discount_sales_eur"),
+        discount_amount_eur=total("discount_amount_eur"),
+        net_sales_eur=total("net_sales_eur"),
+        **{f"{kind}_sales_eur": total("net_sales_eur", condition) for kind, condition in CUSTOMER_TYPES.items()},
+        registered_customer_sales_eur=total("net_sales_eur", "isnotnull(customer_id)"),
+        promotion_sales_eur=total("net_sales_eur", "is_promo_period"),
+        self_checkout_sales_eur=total("net_sales_eur", "is_self_checkout"),
         first_sales_date="min(order_date)",
         latest_sales_date="max(order_date)",
     )
+    sold = derive(side_by_side(visits, sold), average_basket_value_eur=per("net_sales_eur", "basket_count"))
     taken_back = summarize(
         returns,
         return_event_count="count(*)",
