@@ -455,3 +455,24 @@ def test_headline_amounts_are_not_shuffled_by_basket(spark, tmp_path, shuffled):
     by_basket = [columns for columns in shuffled() if "basket_id" in columns]
     assert by_basket and not any("sum#" in columns for columns in by_basket)
     assert kpis.collect() == [(2, 18, 9)]
+
+
+@pytest.mark.parametrize("rows_per_run", [1, 100])
+def test_disputes_are_found_within_and_across_runs_without_moving_contexts(
+    spark, tmp_path, monkeypatch, shuffled, rows_per_run
+):
+    monkeypatch.setattr(joins, "_ROWS_PER_RUN", rows_per_run)
+    twice = [shop.line(name, "twice") for name in "ab"]
+    sound = [shop.line(product, "sound", product_id=product) for product in ("P1", "P2")]
+    torn = [shop.line(store, "torn", store_id=store, product_id=store) for store in ("S1", "S2")]
+    tables = shop.write_tables(tmp_path / "raw", [*twice, *sound, *torn])
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), Sources(tables), partitioned=False)
+    disputes = _route_violations(warehouse)
+    assert not any("payment_type" in columns for columns in shuffled())
+    assert bag(disputes.selectExpr("destination", "coalesce(transaction_id, basket_id)", "contexts")) == bag(
+        [
+            ("disputed_transactions", "T-torn", 2),
+            ("disputed_baskets", "B-torn", 2),
+            ("disputed_basket_products", "B-twice", 2),
+        ]
+    )

@@ -11,8 +11,9 @@ from tillbook.bronze import feeds
 from tillbook.bronze.feed_rules import RETRY_MARK
 from tillbook.operators.copies import collapse_rare_repeats, conflicting_rows, split_repeats
 from tillbook.operators.frames import derive, stack, summarize
-from tillbook.operators.joins import measured, sifted_lookup
+from tillbook.operators.joins import ADDRESS, measured, sifted_lookup
 from tillbook.silver.indexes import LINE_KEYS
+from tillbook.sources.scratch import materialize
 from tillbook.warehouse import Dataset, Warehouse, dataset, routed_datasets
 
 PAYLOAD = feeds.TILL_LINES.payload
@@ -87,13 +88,31 @@ AGREEMENTS = (
 )
 
 
+def _reduce_within_runs(lines: DataFrame, context: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The contexts of each stored run, which take no shuffle, and the lines of the baskets that may repeat a product.
+
+    A basket that has one context and lies in one run shows there whether it does.
+    """
+    run = ADDRESS[0]
+    contexts = materialize(lines.select(run, *context).distinct(), "contexts", compact=True)
+    scattered, _ = split_repeats(contexts, "basket_id")
+    repeating = summarize(lines, [run, "basket_id", "product_id"], line_count="count(*)").where("line_count > 1")
+    baskets = materialize(stack([scattered, repeating]).select("basket_id").distinct(), "doubtful-baskets")
+    return contexts, sifted_lookup(lines, baskets, on=["basket_id"], spread_by=ADDRESS, how="left_semi")
+
+
 def _route_violations(warehouse: Warehouse) -> DataFrame:
     """A transaction's context includes its basket's, so the lines are reduced to it once for both id rules.
 
     A key that occurs once cannot break a rule, so only the others are judged.
     """
-    lines, of_transactions = deduplicated(collapsed_lines(warehouse)), AGREEMENTS[0]
-    contexts = measured(lines.select(*of_transactions.key, *of_transactions.context).distinct())
+    collapsed_lines.ensure(warehouse)
+    lines = deduplicated(collapsed_lines.table(warehouse).read_as_laid_out())
+    context = [*AGREEMENTS[0].key, *AGREEMENTS[0].context]
+    if ADDRESS[0] in lines.columns:
+        contexts, lines = _reduce_within_runs(lines, context)
+    else:
+        contexts = measured(lines.select(*context).distinct())
     return stack(
         derive(rule.violations(split_repeats(rows, *rule.key)[0]), destination=f"'disputed_{rule.name}'")
         for rule, rows in zip(AGREEMENTS, (contexts, contexts, lines))
