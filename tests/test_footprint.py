@@ -15,6 +15,7 @@ from tillbook.audits.feeds import outside_opening_hours
 from tillbook.audits.prices import prices_as_of
 from tillbook.bronze.feeds import ROW_NUMBER, transactions
 from tillbook.config import Layers, Parameters
+from tillbook.functions.parsing import BOOL
 from tillbook.gold import daily, figures
 from tillbook.operators import copies, joins
 from tillbook.operators.copies import collapse_rare_repeats
@@ -476,3 +477,10 @@ def test_disputes_are_found_within_and_across_runs_without_moving_contexts(
             ("disputed_basket_products", "B-twice", 2),
         ]
     )
+
+
+def test_flags_in_their_usual_spellings_are_read_without_lower_casing(spark):
+    expected = {"True": True, "true": True, "1": True, "False": False, "false": False, "0": False}
+    texts = spark.createDataFrame([(text,) for text in expected], "text STRING")
+    unable_to_lower = BOOL.read("text").replace("lower(text)", "string(raise_error(text))")
+    assert dict(texts.selectExpr("text", unable_to_lower).collect()) == expected

@@ -42,7 +42,11 @@ UPPER_CASE = Kind(f"upper({_VALUE})")
 OPTIONAL = Kind(f"if({_VALUE} = '', NULL, {_VALUE})")
 INT = _guarded_cast(_INTEGER, "INT")
 DATE = _guarded_cast(_DAY, "DATE")
-BOOL = Kind(f"try_element_at(map('false', false, 'true', true, '0', false, '1', true), lower({_VALUE}))")
+# Lower-casing looks up a locale for every value, so the usual spellings are tried first.
+BOOL = Kind(
+    f"CASE WHEN {_VALUE} IN ('False', 'false', '0') THEN false WHEN {_VALUE} IN ('True', 'true', '1') THEN true"
+    f" ELSE try_element_at(map('false', false, 'true', true), lower({_VALUE})) END"
+)
 
 
 def utc_timestamp(day: str, time_text: str) -> str:
